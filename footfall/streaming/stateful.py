@@ -1,0 +1,168 @@
+"""Live counts and matches that Spark's own stateful operators keep.
+
+None has a watermark on the sender's clock: events come days late and must count, and one clock that
+runs years ahead would expire everything else. State therefore grows with the stream, on disk. To
+bound it, give ``remember``, such as ``"14 days"``: rows are then forgotten that long after their
+arrival, and a copy or partner that comes even later is not recognised.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from footfall.functions.times import (
+    SECONDS_PER_HOUR,
+    epoch_seconds,
+    from_epoch_seconds,
+    is_plausible_time,
+    period_start,
+)
+from footfall.operators.frames import cached
+from footfall.operators.merge import insert_absent
+from footfall.plans.decoding.messages import decode_messages
+from footfall.schemas import EVENTS, MESSAGE_KEY, MESSAGES
+from footfall.scratch import new_folder
+from footfall.sources.summaries import CurrentRows
+from footfall.sources.table import Table
+from footfall.sources.warehouse import Dataset
+from footfall.streaming.running import REPLAY_BATCHES, Schedule, replay
+
+LATE_AFTER_SECONDS = 3600
+VIEW_TO_CART_SECONDS = 1800
+
+_STEP_COLUMNS = ("id", "device_id", "product_id", "time_stamp")
+
+
+def _once_per(stream: DataFrame, keys: Sequence[str], remember: str | None) -> DataFrame:
+    if remember is None:
+        return stream.dropDuplicates(list(keys))
+    arrived = stream.withColumn("arrived", F.timestamp_seconds(epoch_seconds("msg_time")))
+    return arrived.withWatermark("arrived", remember).dropDuplicatesWithinWatermark(list(keys))
+
+
+class HourlyProductViews:
+    """Distinct events per product and UTC hour of the sender's clock, from raw messages."""
+
+    _KEY = ("hour_start", "product_id")
+
+    def __init__(self, spark: SparkSession, target: str, remember: str | None = None) -> None:
+        self._counts = CurrentRows(Table(spark, target), self._KEY)
+        self._remember = remember
+
+    def start(self, messages: DataFrame, schedule: Schedule) -> StreamingQuery:
+        events = decode_messages(messages, ["product_id", "time_stamp"]).where(is_plausible_time("time_stamp"))
+        hour = from_epoch_seconds(period_start("time_stamp", SECONDS_PER_HOUR))
+        views = events.select(hour.alias("hour_start"), "product_id", "id", "msg_time").dropna(subset=["product_id", "id"])
+        counts = _once_per(views, [*self._KEY, "id"], self._remember).groupBy(*self._KEY).agg(F.count("*").alias("views"))
+        return schedule.run_with_state(counts, self._counts.upsert, "update")
+
+    def read(self) -> DataFrame:
+        return self._counts.read()
+
+
+class IngestMonitor:
+    """Volume, rejected messages and late events per log partition and hour of arrival."""
+
+    _KEY = ("msg_partition", "hour_start")
+
+    def __init__(self, spark: SparkSession, target: str, remember: str | None = None) -> None:
+        self._metrics = CurrentRows(Table(spark, target), self._KEY)
+        self._remember = remember
+
+    def start(self, messages: DataFrame, schedule: Schedule) -> StreamingQuery:
+        arrived = epoch_seconds("msg_time")
+        is_late = F.isnotnull("id") & is_plausible_time("time_stamp") & (F.col("time_stamp") < arrived - LATE_AFTER_SECONDS)
+        measured = decode_messages(messages, ["time_stamp"]).select(
+            *MESSAGE_KEY,
+            "msg_time",
+            from_epoch_seconds(period_start(arrived, SECONDS_PER_HOUR)).alias("hour_start"),
+            F.expr("coalesce(length(value), 0) AS size"),
+            F.isnull("id").alias("is_rejected"),
+            is_late.alias("is_late"),
+        )
+        metrics = (
+            _once_per(measured, MESSAGE_KEY, self._remember)
+            .groupBy(*self._KEY)
+            .agg(
+                F.count("*").alias("messages"),
+                F.sum("size").alias("payload_bytes"),
+                F.count_if("is_rejected").alias("rejected"),
+                F.count_if("is_late").alias("late"),
+                F.max("msg_offset").alias("last_offset"),
+            )
+        )
+        return schedule.run_with_state(metrics, self._metrics.upsert, "update")
+
+    def read(self) -> DataFrame:
+        return self._metrics.read()
+
+
+class ViewToCart:
+    """Cart adds paired with the views of that product, on that device, in the half hour before.
+
+    The two streams also join on the half hour of the view, and each cart add asks in the two that it
+    can reach. A busy device and product is thus spread over time instead of being one key.
+    """
+
+    def __init__(self, spark: SparkSession, target: str, remember: str | None = None) -> None:
+        self._pairs = Table(spark, target)
+        self._remember = remember
+
+    def start(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
+        def steps(collection: str) -> DataFrame:
+            rows = events.where((F.col("collection") == collection) & is_plausible_time("time_stamp"))
+            return _once_per(rows.select(*_STEP_COLUMNS, "msg_time").dropna(), _STEP_COLUMNS, self._remember)
+
+        own_slot = f"time_stamp DIV {VIEW_TO_CART_SECONDS}"
+        views = steps("product_view").selectExpr("*", f"{own_slot} AS slot").alias("view")
+        carts = steps("cart_add").selectExpr("*", f"explode(array({own_slot} - 1, {own_slot})) AS slot").alias("cart")
+        matches = F.expr(
+            f"""cart.device_id = view.device_id AND cart.product_id = view.product_id AND cart.slot = view.slot
+                AND cart.id <> view.id AND cart.time_stamp - view.time_stamp BETWEEN 0 AND {VIEW_TO_CART_SECONDS}"""
+        )
+        if self._remember is not None:
+            span = F.lit(self._remember).cast("interval")
+            matches &= F.col("view.arrived").between(F.col("cart.arrived") - span, F.col("cart.arrived") + span)
+        pairs = carts.join(views, matches).selectExpr(
+            "cart.id AS cart_id",
+            "view.id AS view_id",
+            "cart.device_id",
+            "cart.product_id",
+            "cart.time_stamp - view.time_stamp AS seconds_to_cart",
+        )
+        return schedule.run_with_state(pairs, self._append, "append")
+
+    def read(self) -> DataFrame:
+        return self._pairs.read()
+
+    def _append(self, found: DataFrame) -> None:
+        with cached(found.distinct()) as pairs:
+            insert_absent(self._pairs, pairs, pairs.columns, pairs.count())
+
+
+def stream_hourly_product_views(
+    spark: SparkSession, data: str, target: str | None = None, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """Stream the archived messages into live counts of views per product and hour."""
+    job = HourlyProductViews(spark, target or new_folder(spark, "hourly-product-views"))
+    return replay(Dataset(spark, data)[MESSAGES.name], job, batches)
+
+
+def stream_ingest_monitor(
+    spark: SparkSession, data: str, target: str | None = None, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """Stream the archived messages into health figures of the feed per log partition and hour."""
+    job = IngestMonitor(spark, target or new_folder(spark, "ingest-monitor"))
+    return replay(Dataset(spark, data)[MESSAGES.name], job, batches)
+
+
+def stream_view_to_cart(
+    spark: SparkSession, data: str, target: str | None = None, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """Stream the archived events into pairs of a cart add and the product views that led up to it."""
+    job = ViewToCart(spark, target or new_folder(spark, "view-to-cart"))
+    return replay(Dataset(spark, data)[EVENTS.name].select(*_STEP_COLUMNS, "collection", "msg_time"), job, batches)
