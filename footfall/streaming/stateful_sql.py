@@ -1,0 +1,24 @@
+"""What the stateful streams must hold in the end, in DuckDB SQL."""
+
+from footfall.functions.expressions_sql import PLAUSIBLE_TIME
+from footfall.plans.decoding.messages_sql import PARSE_EVENTS_SQL
+
+STREAM_HOURLY_PRODUCT_VIEWS_SQL = f"""
+SELECT make_timestamp(time_stamp // 3600 * 3600000000) AS hour_start, product_id, count(DISTINCT id) AS views
+FROM ({PARSE_EVENTS_SQL}) WHERE id IS NOT NULL AND product_id IS NOT NULL AND {PLAUSIBLE_TIME} GROUP BY ALL"""
+
+STREAM_INGEST_MONITOR_SQL = f"""
+SELECT msg_partition, date_trunc('hour', msg_time) AS hour_start, count(*) AS messages,
+       coalesce(sum(octet_length(value)), 0)::BIGINT AS payload_bytes, count(*) - count(id) AS rejected,
+       count(id) FILTER ({PLAUSIBLE_TIME} AND floor(epoch(msg_time)) - time_stamp > 3600) AS late,
+       max(msg_offset) AS last_offset
+FROM (SELECT DISTINCT * FROM view_messages)
+JOIN (SELECT DISTINCT msg_partition, msg_offset, id, time_stamp FROM ({PARSE_EVENTS_SQL}))
+USING (msg_partition, msg_offset) GROUP BY ALL"""
+
+STREAM_VIEW_TO_CART_SQL = f"""
+WITH timed AS (SELECT * FROM view_events WHERE {PLAUSIBLE_TIME})
+SELECT DISTINCT c.id AS cart_id, v.id AS view_id, device_id, product_id, c.time_stamp - v.time_stamp AS seconds_to_cart
+FROM timed c JOIN timed v USING (device_id, product_id)
+WHERE c.collection = 'cart_add' AND v.collection = 'product_view' AND c.id <> v.id
+  AND seconds_to_cart BETWEEN 0 AND 1800"""
