@@ -1,71 +1,57 @@
 """Strict reading of JSON message payloads.
 
 Left to itself ``from_json`` accepts single quotes, ignores whatever follows the first value and can
-resume after broken text. A message counts here only if it is exactly one well-formed JSON object.
+resume after broken text. A payload counts here only if it is exactly one well-formed JSON object in
+UTF-8; for anything else these functions give null.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "fault",
-}
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-
-STRING_MARK = "_"
+from footfall.schemas import ddl
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
-def payload_text(value: Column | str) -> Column:
-    """The payload's bytes as text; null if they are not UTF-8."""
-    return F.try_validate_utf8(value)
+# Any JSON value can be read as a string without a type error, but then 7 and "7" look alike. A mark
+# at the start of every JSON string, names included, keeps them apart.
+_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_MARK = "_"
 
 
-def parse_object(text: Column | str, body_type: str) -> Column:
-    """Parse text into ``struct<values, seal, fault>``; take the object out with ``whole_object``.
+def read_object(payload: str, fields: Mapping[str, str]) -> Column:
+    """The given fields of a binary payload, as a struct. A field of the wrong type is null.
 
-    The text is wrapped in an array and followed by its own checksum, which the parser only reaches
-    if the text ends where its last value does. ``fault`` is set if any part could not be read,
-    whether for a value of the wrong type or for broken syntax.
+    A clean payload is parsed once. Only one on which the parser stumbles is read again, with values
+    as text, to tell a wrong type from broken syntax.
     """
-    seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), seal, F.lit("}"))
-    return F.from_json(wrapped, f"values array<{body_type}>, seal bigint, fault string", _STRICT)
+    text = F.col(payload).cast("string")
 
+    def second_look(typed: Column) -> Column:
+        def checked(texts: Column) -> Column:
+            values = (_if_last(typed[name], texts[_MARK + name], kind).alias(name) for name, kind in fields.items())
+            return F.when(texts.isNotNull(), F.struct(*values))
 
-def whole_object(parsed: Column, text: Column | str) -> Column:
-    """The object that ``parse_object`` found; null unless the text holds just that."""
-    is_alone = (F.size(parsed["values"]) == 1) & (parsed["seal"] == F.xxhash64(text))
-    return F.when(is_alone, F.get(parsed["values"], 0))
+        return _using(_read_marked(text, f"struct<{ddl({_MARK + name: 'string' for name in fields})}>"), checked)
 
+    return F.when(F.is_valid_utf8(text), _parse(text, f"struct<{ddl(fields)}>", on_fault=second_look))
 
-def mark_strings(text: Column | str) -> Column:
-    """Put ``STRING_MARK`` at the start of every JSON string, names included.
 
-    Any JSON value can be read as a string without a type error, but then ``7`` and ``"7"`` look
-    alike. The mark keeps them apart.
-    """
-    return F.regexp_replace(text, _STRING_LITERAL, f'"{STRING_MARK}$1"')
+def object_shape(payload: str) -> Column:
+    """The top-level entries of a binary payload as ``array<struct<key, kind>>``, repeated names included."""
+    text = F.col(payload).cast("string")
 
+    def described(entry: Column) -> Column:
+        return F.struct(F.substr(entry["key"], F.lit(len(_MARK) + 1)).alias("key"), _kind(entry["value"]).alias("kind"))
 
-def json_kind(marked_value: Column) -> Column:
-    """The JSON kind of a value that was read as a string from marked text."""
-    first = F.substring(marked_value, 1, 1)
-    return (
-        F.when(first.isNull(), "null")
-        .when(first == STRING_MARK, "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .otherwise("number")
-    )
+    return F.when(F.is_valid_utf8(text), F.transform(F.map_entries(_read_marked(text, "map<string, string>")), described))
 
 
 def last_of_each_name(entries: Column) -> Column:
-    """A parsed map's entries without those that a later one repeats; ``from_json`` keeps them all."""
+    """An object's entries without those whose ``key`` a later one repeats; ``from_json`` keeps them all."""
     names = entries["key"]
 
     def is_last(entry: Column, index: Column) -> Column:
@@ -77,3 +63,52 @@ def last_of_each_name(entries: Column) -> Column:
 def evaluated_once(value: Column) -> Column:
     """The same value as a one-row generator, so that later filters do not each compute it again."""
     return F.explode(F.array(value))
+
+
+def _parse(text: Column, object_type: str, on_fault: Callable[[Column], Column | None]) -> Column:
+    """Parse the text inside an array that is followed by the text's own checksum.
+
+    The parser reaches the checksum, with one element behind it, only if the text is a single value.
+    ``on_fault`` gets what could be read if any part could not.
+    """
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
+
+    def unwrapped(parsed: Column) -> Column:
+        found = F.get(parsed["values"], 0)
+        is_alone = (F.size(parsed["values"]) == 1) & (parsed["seal"] == seal)
+        return F.when(is_alone, F.when(parsed["fault"].isNull(), found).otherwise(on_fault(found)))
+
+    return _using(F.from_json(wrapped, f"values array<{object_type}>, seal bigint, fault string", _STRICT), unwrapped)
+
+
+def _read_marked(text: Column, object_type: str) -> Column:
+    """Read values as marked text. No type can be wrong then, so a fault means broken syntax."""
+    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1"')
+    return _using(marked, lambda marked: _parse(marked, object_type, on_fault=lambda _: None))
+
+
+def _if_last(value: Column, last_text: Column, kind: str) -> Column:
+    """Of a repeated name the last value counts, also when only an earlier one has the right type."""
+    if kind == "string":
+        return value
+    if kind.startswith("array"):
+        return F.when(last_text.startswith("[") & F.from_json(last_text, kind).isNotNull(), value)
+    return F.when(last_text == value.cast("string"), value)
+
+
+def _kind(marked_text: Column) -> Column:
+    first = F.substring(marked_text, 1, 1)
+    return (
+        F.when(first.isNull(), "null")
+        .when(first == _MARK, "string")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
+
+
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]

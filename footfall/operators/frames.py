@@ -14,6 +14,15 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has far fewer splits than the cluster has cores, ahead of costly work per row.
+
+    A large input has enough splits and is returned as it is, so this only ever shuffles little.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows for the length of a block, and release them also if it fails.

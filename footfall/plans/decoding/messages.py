@@ -4,66 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.payload import (
-    STRING_MARK,
-    evaluated_once,
-    last_of_each_name,
-    mark_strings,
-    parse_object,
-    payload_text,
-    whole_object,
-)
-from footfall.schemas import EVENT_FIELDS, MESSAGES, POSITION, ddl
+from footfall.functions.payload import evaluated_once, last_of_each_name, read_object
+from footfall.schemas import EVENT_FIELDS, MESSAGES, POSITION
 from footfall.sources.warehouse import Dataset
 
-_TYPED_FIELDS = [name for name, kind in EVENT_FIELDS.items() if kind != "string"]
-
 
 def decode_messages(messages: DataFrame, fields: Iterable[str] = EVENT_FIELDS) -> DataFrame:
-    """Add ``id``, the other wanted event fields and ``reason`` to each message.
-
-    A field of the wrong type is null and leaves the others intact. ``reason`` says why a message
-    has no id (``empty``, ``malformed`` or ``missing_id``) and is null if it has one.
+    """Add ``id``, the other wanted event fields and ``reason`` to each message, in a table or a stream.
 
-    A clean message is parsed once. Only one on which the parser stumbles is read a second time, with
-    every value as text, to tell a wrong type from broken syntax.
+    ``reason`` says why a message has no id (``empty``, ``malformed`` or ``missing_id``) and is null
+    if it has one.
     """
     wanted = {name: EVENT_FIELDS[name] for name in ("id", *fields)}
-    as_text = {STRING_MARK + name: "string" for name in _TYPED_FIELDS}
-    stumbled = F.isnotnull("_typed.fault")
-
-    parsed = (
-        messages.withColumn("_text", payload_text("value"))
-        .withColumn("_typed", evaluated_once(parse_object("_text", f"struct<{ddl(wanted)}>")))
-        .withColumn("_marked", F.when(stumbled, mark_strings("_text")))
-        .withColumn("_untyped", evaluated_once(parse_object("_marked", f"struct<{ddl(as_text)}>")))
-        .withColumn("_raw", F.when(F.isnull("_untyped.fault"), whole_object(F.col("_untyped"), "_marked")))
-        .withColumn("_event", F.when(~stumbled | F.isnotnull("_raw"), whole_object(F.col("_typed"), "_text")))
-    )
-    reason = F.expr(
+    decoded = messages.withColumn("_event", evaluated_once(read_object("value", wanted))).selectExpr(
+        *messages.columns,
+        "_event.*",
         """CASE WHEN _event.id IS NOT NULL THEN NULL
                 WHEN value IS NULL OR length(value) = 0 THEN 'empty'
                 WHEN _event IS NULL THEN 'malformed'
-                ELSE 'missing_id' END"""
+                ELSE 'missing_id' END AS reason""",
     )
-    return parsed.select(*messages.columns, *(_field(name).alias(name) for name in wanted), reason.alias("reason"))
-
-
-def _field(name: str) -> Column:
-    """Of a repeated name the last value counts, also when only an earlier one has the right type."""
-    value = F.col(f"_event.{name}")
-    if name not in _TYPED_FIELDS:
-        return value
-    last = F.col(f"_raw.{STRING_MARK}{name}")
-    if name == "option":
-        last_fits = last.startswith("[") & F.from_json(last, EVENT_FIELDS[name]).isNotNull()
-        value = F.transform(value, lambda choices: F.map_from_entries(last_of_each_name(F.map_entries(choices))))
-    else:
-        last_fits = last == value.cast("string")
-    return F.when(F.isnull("_raw") | last_fits, value)
+    if "option" not in wanted:
+        return decoded
+    choices = F.transform("option", lambda choice: F.map_from_entries(last_of_each_name(F.map_entries(choice))))
+    return decoded.withColumn("option", choices)
 
 
 def parse_events(spark: SparkSession, data: str) -> DataFrame:

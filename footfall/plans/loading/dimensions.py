@@ -37,7 +37,9 @@ def members(dimension: TableSpec, events: DataFrame) -> DataFrame:
             F.lit(None).cast("string").alias("country_name"),
             "domain",
         )
-    values = events.select(*dimension.natural_key).dropna().distinct()
+    # Nulls are dropped after grouping; a filter before it would derive every event's value a second time.
+    key = dimension.natural_key
+    values = events.groupBy(*key).agg(F.count(key[0]).alias("known")).where("known > 0").drop("known")
     if dimension is DIM_DATE:
         return values.selectExpr(
             "date_key",

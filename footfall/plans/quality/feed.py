@@ -5,16 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.payload import (
-    STRING_MARK,
-    evaluated_once,
-    json_kind,
-    last_of_each_name,
-    mark_strings,
-    parse_object,
-    payload_text,
-    whole_object,
-)
+from footfall.functions.payload import last_of_each_name, object_shape
 from footfall.plans.decoding.messages import decode_messages
 from footfall.schemas import ARRIVAL_ORDER, EVENT_FIELDS, EVENTS, FACT, MESSAGE_KEY, MESSAGES, POSITION
 from footfall.sources.warehouse import Dataset
@@ -108,22 +99,17 @@ def payload_fields(messages: DataFrame) -> DataFrame:
     Each payload is reduced to its shape, the names and kinds without values, before any shuffle.
     Senders use few shapes, so only those are taken apart into fields.
     """
-    parsed = messages.withColumn("marked", mark_strings(payload_text("value"))).withColumn(
-        "parsed", evaluated_once(parse_object("marked", "map<string, string>"))
-    )
-    values = F.when(F.isnull("parsed.fault"), whole_object(F.col("parsed"), "marked"))
-    shape = F.map_entries(F.transform_values(values, lambda _, value: json_kind(value)))
     totals = [F.expr(f"{how}({name}) AS {name}") for name, how in _FIELD_TOTALS.items()]
     shapes = (
-        parsed.select(*POSITION, shape.alias("shape"))
+        messages.select(*POSITION, object_shape("value").alias("shape"))
         .distinct()
         .selectExpr("shape", "1 AS messages", "msg_time AS first_seen", "msg_time AS last_seen")
         .groupBy("shape")
         .agg(*totals)
     )
     fields = (
-        shapes.select(F.inline(last_of_each_name(F.col("shape"))), *_FIELD_TOTALS)
-        .groupBy(F.substr("key", F.lit(len(STRING_MARK) + 1)).alias("field_name"), F.col("value").alias("json_kind"))
+        shapes.select(F.inline(last_of_each_name(F.col("shape"))).alias("field_name", "json_kind"), *_FIELD_TOTALS)
+        .groupBy("field_name", "json_kind")
         .agg(*totals)
     )
     declared_kinds = ", ".join(f"'{name}', '{_JSON_KINDS[kind]}'" for name, kind in EVENT_FIELDS.items())

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.times import epoch_seconds
+from footfall.operators.frames import use_all_cores
 from footfall.schemas import ddl
 from footfall.scratch import scratch_folder
 from footfall.session import shuffle_partitions
@@ -103,6 +104,6 @@ def replay(rows: DataFrame, job: StreamJob, batches: int = REPLAY_BATCHES) -> Da
     state_partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     schedule = Schedule(f"{folder}/checkpoint", every=None, state_partitions=state_partitions)
     for stretch in arrival_slices(rows, batches):
-        feed.deliver(stretch)
+        feed.deliver(use_all_cores(stretch))
         job.start(feed.open(spark, schedule.checkpoint), schedule).awaitTermination()
     return job.read()
