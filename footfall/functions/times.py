@@ -43,6 +43,13 @@ def hourly_date_key(timestamp: Column | str) -> Column:
     return F.when(year < _FIRST_YEAR_WITHOUT_KEY, key)
 
 
+def date_key_parts(date_key: Column | str) -> dict[str, Column]:
+    """The ``year``, ``month``, ``day`` and ``hour`` that an hourly date key is made of."""
+    key = _column(date_key)
+    parts = {"year": key / 1_000_000, "month": key % 1_000_000 / 10_000, "day": key % 10_000 / 100, "hour": key % 100}
+    return {name: part.cast("int") for name, part in parts.items()}
+
+
 def is_plausible_time(seconds: Column | str) -> Column:
     """Whether a sender's epoch seconds can be used to order and group events."""
     return _column(seconds).between(*_PLAUSIBLE_SECONDS)

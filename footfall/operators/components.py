@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import look_up
+from footfall.operators.joins import Lookup, look_up
 from footfall.scratch import materialize
 
 
@@ -21,12 +21,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(levels)))
         levels.append(leaders)
-        ends = [(leaders.toDF(end, f"leader_{end}"), [end]) for end in ("a", "b")]
+        ends = [Lookup(leaders.toDF(end, f"leader_{end}"), [end]) for end in ("a", "b")]
         edges = _between_different_nodes(look_up(edges, *ends, spread_by=["a", "b"]), "leader_a", "leader_b")
 
     components = levels.pop() if levels else edges
     for leaders in reversed(levels):
-        merged = look_up(leaders, (components.toDF("leader", "component"), ["leader"]), spread_by=["node"])
+        merged = look_up(leaders, Lookup(components.toDF("leader", "component"), ["leader"]), spread_by=["node"])
         components = materialize(merged.selectExpr("node", "coalesce(component, leader) AS component"))
     return components.toDF("node", "component")
 

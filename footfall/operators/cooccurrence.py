@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import look_up
+from footfall.operators.joins import Lookup, look_up
 from footfall.operators.ranking import top_per_group
 from footfall.scratch import materialize
 from footfall.session import shuffle_partitions
@@ -37,7 +37,7 @@ def top_partners(
         .agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("mask"))
         .where(F.col("baskets") >= min_shared)
     )
-    members = look_up(contents.where(bit == 0), (items, ["item"]), (large, ["basket"]), spread_by=["basket", "item"])
+    members = look_up(contents.where(bit == 0), Lookup(items, ["item"]), Lookup(large, ["basket"]), spread_by=["basket", "item"])
     members = members.where("baskets IS NOT NULL").selectExpr("basket", "tiles", "struct(item, baskets, mask) AS member")
     counted = (
         _meetings(members)
@@ -120,7 +120,7 @@ def _partners_by_mask(items: DataFrame, limit: int, min_shared: int, tile_size:
         F.collect_list(F.struct("partner", "partner_baskets", "shared")).alias("partners")
     )
     return (
-        look_up(items, (best, ["mask"]), spread_by=["item"])
+        look_up(items, Lookup(best, ["mask"]), spread_by=["item"])
         .selectExpr("item", "baskets", "inline(partners)")
         .where("item <> partner")
         .selectExpr("item", "partner", "baskets + partner_baskets AS summed", "shared")

@@ -4,25 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.ranking import top_per_group
 from footfall.schemas import ARRIVAL_ORDER, MESSAGE_KEY
 
 
-def first_arrival(rows: DataFrame, key: str, columns: Sequence[str], **aggregates: Column) -> DataFrame:
+def first_arrival(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """For each non-null key, the given columns of the row that arrived first, nulls included.
 
-    This is an aggregation and not a window: every task reduces its own copies before the shuffle,
-    so a key sent a billion times costs the shuffle one row per task.
+    Every task keeps only its own first row of a key before the shuffle, so a key that was sent a
+    billion times costs the shuffle one row per task.
     """
-    first = F.min_by(F.struct(*columns), F.struct(*ARRIVAL_ORDER))
-    return (
-        rows.where(F.isnotnull(key))
-        .groupBy(key)
-        .agg(first.alias("_first"), *(value.alias(name) for name, value in aggregates.items()))
-        .select(key, "_first.*", *aggregates)
-    )
+    return top_per_group(rows.where(F.isnotnull(key)), [key], ARRIVAL_ORDER, limit=1).select(key, *columns)
 
 
 def first_deliveries(events: DataFrame, *columns: str) -> DataFrame:
@@ -31,5 +26,10 @@ def first_deliveries(events: DataFrame, *columns: str) -> DataFrame:
 
 
 def once_per_message(rows: DataFrame) -> DataFrame:
-    """Drop the further copies of rows that were read twice from the same position in the log."""
-    return rows.dropDuplicates(list(MESSAGE_KEY))
+    """Drop the further copies of rows that were read twice from the same position in the log.
+
+    Copies are equal in every column. Grouping by all of them lets Spark hash instead of sort, which it
+    cannot do for maps.
+    """
+    has_maps = any("map<" in kind for _, kind in rows.dtypes)
+    return rows.dropDuplicates(list(MESSAGE_KEY)) if has_maps else rows.distinct()

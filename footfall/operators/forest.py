@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from footfall.operators.joins import look_up
+from footfall.operators.joins import Lookup, look_up
 from footfall.scratch import materialize
 
 
@@ -32,7 +32,7 @@ def find_roots(nodes: DataFrame, order: Sequence[str]) -> DataFrame:
 def _jump(paths: DataFrame, onward: DataFrame) -> DataFrame:
     """Extend each unfinished path by the path that starts at its far end."""
     next_legs = onward.selectExpr("id AS ancestor", "struct(ancestor, depth, label, is_done) AS next")
-    extended = look_up(paths.where("NOT is_done"), (next_legs, ["ancestor"]), spread_by=["id"]).selectExpr(
+    extended = look_up(paths.where("NOT is_done"), Lookup(next_legs, ["ancestor"]), spread_by=["id"]).selectExpr(
         "id", "parent_id", "next.ancestor", "depth + next.depth AS depth", "next.label", "next.is_done"
     )
     return paths.where("is_done").unionByName(extended)

@@ -1,26 +1,42 @@
-"""Putting DataFrames together and reusing them."""
+"""Putting DataFrames together, sizing them and reusing them."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
+# Spark cuts files into splits no smaller than the first; parsing the second is already worth a task.
+_MIN_SPLIT_BYTES = 4 * 2**20
+_BYTES_WORTH_A_TASK = 2**18
+
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, with columns matched by name; a column that a part lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has far fewer splits than the cluster has cores, ahead of costly work per row.
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark itself plans with; for a scan it follows from the sizes of the files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def useful_tasks(scan: DataFrame) -> int:
+    """How many of the cluster's cores the scan has enough rows for; at least one."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(cores, estimated_bytes(scan) // _BYTES_WORTH_A_TASK))
+
+
+def use_idle_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has too few splits to keep the cluster busy, ahead of costly work per row.
 
     A large input has enough splits and is returned as it is, so this only ever shuffles little.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    tasks, splits = useful_tasks(scan), math.ceil(estimated_bytes(scan) / _MIN_SPLIT_BYTES)
+    return scan.repartition(tasks) if tasks > 2 * max(splits, 1) else scan
 
 
 @contextmanager

@@ -3,44 +3,53 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.frames import estimated_bytes
 from footfall.operators.skew import HotKeys, find_hot_keys
+from footfall.session import broadcast_limit
 
 # Up to this many 8-byte key hashes are broadcast, which takes about 100 MB on each executor.
 MAX_BROADCAST_KEYS = 2_000_000
 
-Lookup = tuple[DataFrame, Sequence[str]]
+# A history of up to this many times the broadcast limit is cheaper to shuffle than to filter first.
+_SHORT_HISTORY = 8
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``, as the planner sees it."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+@dataclass(frozen=True)
+class Lookup:
+    """A table that holds each value of its ``keys`` once, with its size if that has been measured."""
 
+    table: DataFrame
+    keys: Sequence[str]
+    measured_bytes: int | None = None
 
-def look_up(
-    rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str], profile: DataFrame | None = None
-) -> DataFrame:
-    """Left-join each ``(table, keys)`` to the rows. A table holds each value of its keys once.
+    def fits_broadcast(self) -> bool:
+        size = estimated_bytes(self.table) if self.measured_bytes is None else self.measured_bytes
+        return size <= broadcast_limit(self.table.sparkSession)
 
-    Spark broadcasts the tables that are small enough. The others are joined by a shuffle in which
-    the rows of a hot key, null included, are scattered by their ``spread_by`` columns and meet copies
-    of their table row. Hot keys are looked for in ``profile``, which defaults to the rows and can be
-    any frame that has about the same keys and is cheaper to read.
+
+def look_up(rows: DataFrame, *lookups: Lookup, spread_by: Sequence[str], profile: DataFrame | None = None) -> DataFrame:
+    """Left-join each lookup table to the rows.
+
+    Tables within the session's broadcast limit are broadcast. The others are joined by a shuffle in
+    which the rows of a hot key, null included, are scattered by their ``spread_by`` columns and meet
+    copies of their table row. Hot keys are looked for in ``profile``, which defaults to the rows and
+    can be any frame that has about the same keys and is cheaper to read.
     """
-    large = []
     profile = rows if profile is None else profile
-    for table, keys in lookups:
-        if fits_broadcast(table):
-            rows = rows.join(table, list(keys), "left")
+    large = []
+    for lookup in lookups:
+        if lookup.fits_broadcast():
+            rows = rows.join(F.broadcast(lookup.table), list(lookup.keys), "left")
         else:
-            large.append((table, keys))
+            large.append(lookup)
     if large:
-        for (table, _), hot in zip(large, find_hot_keys(profile, *(keys for _, keys in large))):
-            rows = salted_join(rows, table, hot, spread_by, "left")
+        for lookup, hot in zip(large, find_hot_keys(profile, *(lookup.keys for lookup in large))):
+            rows = salted_join(rows, lookup.table, hot, spread_by, "left")
     return rows
 
 
@@ -53,19 +62,29 @@ def salted_join(rows: DataFrame, table: DataFrame, hot: HotKeys, spread_by: Sequ
     return scattered.join(copies, [*hot.keys, "_salt"], how).drop("_salt")
 
 
-def narrow_to_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int | None) -> DataFrame:
+def is_long_history(stored: DataFrame) -> bool:
+    """Whether shuffling the stored rows for every batch would cost more than filtering them."""
+    return estimated_bytes(stored) > _SHORT_HISTORY * broadcast_limit(stored.sparkSession)
+
+
+def narrow_to_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop stored rows that no row of the batch can match, before they reach a shuffle.
 
-    ``batch_rows`` bounds the size of the batch. Hashes of a small batch's keys are broadcast and
-    filter the history as it is scanned. For a batch of large or unknown size, or a small history,
-    the stored rows are returned as they are and the caller's join does all the work.
+    If the history is long, the batch is counted. Hashes of a small batch's keys are then broadcast
+    and filter the history as it is scanned. In every other case the stored rows are returned as they
+    are, and the caller's join does all the work.
     """
-    if batch_rows is None or batch_rows > MAX_BROADCAST_KEYS or fits_broadcast(stored):
+    if not is_long_history(stored) or batch.count() > MAX_BROADCAST_KEYS:
         return stored
     wanted = batch.select(F.xxhash64(*keys).alias("_wanted")).distinct()
     return stored.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys ``stored`` lacks. Only its key columns are read."""
-    return rows.join(stored.select(*keys), list(keys), "left_anti")
+    """The rows whose keys ``stored`` lacks. Only its key columns are read.
+
+    This is an outer join because Spark moves an anti-join below the aggregation that made the rows
+    unique, where all copies of a key would meet in one task.
+    """
+    marked = stored.select(*keys, F.lit(True).alias("_stored"))
+    return rows.join(marked, list(keys), "left").where("_stored IS NULL").select(*rows.columns)

@@ -8,23 +8,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from footfall.operators.joins import absent_from, narrow_to_batch
+from footfall.operators.frames import cached
+from footfall.operators.joins import absent_from, is_long_history, narrow_to_batch
+from footfall.operators.periods import on_days_of
 from footfall.sources.table import Table
 
 
-def insert_absent(
-    table: Table, rows: DataFrame, keys: Sequence[str], batch_rows: int | None = None, among: Column | None = None
-) -> None:
+def insert_absent(table: Table, rows: DataFrame, keys: Sequence[str], time_key: str | None = None) -> None:
     """Append the rows whose keys the table lacks. The rows hold each key once.
 
-    Two hints keep a small batch cheap against a long history. With ``batch_rows``, an upper bound on
-    the number of rows, the history is not shuffled. ``among`` is a condition that every stored row
-    with one of the keys meets; it lets the scan skip files.
+    A long history is filtered by the rows before it is shuffled. If one of the keys holds epoch seconds
+    and is named as ``time_key``, only the days on which the rows lie are read at all.
     """
     before = table.snapshot()
-    if before.folders:
-        stored = table.read(before) if among is None else table.read(before).where(among)
-        rows = absent_from(rows, narrow_to_batch(stored, rows, keys, batch_rows), keys)
-    table.append(rows, based_on=before)
+    if not before.folders:
+        table.append(rows, based_on=before)
+        return
+    stored = table.read(before).select(*keys)
+    if not is_long_history(stored):
+        table.append(absent_from(rows, stored, keys), based_on=before)
+        return
+    with cached(rows):
+        if time_key is not None:
+            stored = stored.where(on_days_of(rows, time_key))
+        table.append(absent_from(rows, narrow_to_batch(stored, rows, keys), keys), based_on=before)

@@ -1,0 +1,32 @@
+"""Limiting the scan of a long history to the days that a batch touches."""
+
+from __future__ import annotations
+
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from footfall.functions.times import SECONDS_PER_DAY
+
+# A short condition reaches the Parquet reader, which then skips files and pages by their statistics.
+_MAX_RANGES = 16
+
+
+def on_days_of(batch: DataFrame, seconds: str) -> Column:
+    """A condition on the column ``seconds`` that holds throughout every day on which the batch has a row.
+
+    One range from the earliest to the latest row would cover the whole history as soon as one sender's
+    clock is wrong, so the longest gaps between the days are cut out. The column holds plausible epoch
+    seconds, which lets the calendar bound the list of days.
+    """
+    days = sorted(day for (day,) in batch.select(F.floor(F.col(seconds) / SECONDS_PER_DAY)).distinct().collect())
+    longest_first = sorted(pairwise(days), key=lambda gap: gap[0] - gap[1])
+    gaps = sorted((before, after) for before, after in longest_first[: _MAX_RANGES - 1] if after - before > 1)
+    first_days = [*days[:1], *(after for _, after in gaps)]
+    last_days = [*(before for before, _ in gaps), *days[-1:]]
+
+    condition = F.lit(False)
+    for first, last in zip(first_days, last_days):
+        condition |= F.col(seconds).between(first * SECONDS_PER_DAY, (last + 1) * SECONDS_PER_DAY - 1)
+    return condition

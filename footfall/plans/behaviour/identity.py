@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.components import connected_components
 from footfall.operators.dedupe import first_deliveries
-from footfall.operators.joins import look_up
+from footfall.operators.joins import Lookup, look_up
 from footfall.schemas import EVENTS
 from footfall.scratch import materialize
 from footfall.sources.warehouse import Dataset
@@ -27,7 +27,7 @@ def visitor_identity_groups(spark: SparkSession, data: str) -> DataFrame:
     )
     sign_ins = uses.where("address IS NOT NULL")
     anchors = sign_ins.groupBy("address").agg(F.min("device_id").alias("anchor"))
-    links = look_up(sign_ins, (anchors, ["address"]), spread_by=["device_id"])
+    links = look_up(sign_ins, Lookup(anchors, ["address"]), spread_by=["device_id"])
     components = connected_components(links.selectExpr("device_id AS a", "anchor AS b")).toDF("device_id", "component")
 
     devices = materialize(
@@ -44,4 +44,5 @@ def visitor_identity_groups(spark: SparkSession, data: str) -> DataFrame:
     alone = devices.where("component IS NULL").selectExpr(
         "device_id", "device_id AS visitor_id", "1L AS devices", "anchored AS addresses"
     )
-    return alone.union(look_up(linked, (visitors, ["component"]), spread_by=["device_id"]).select(*alone.columns))
+    grouped = look_up(linked, Lookup(visitors, ["component"]), spread_by=["device_id"])
+    return alone.union(grouped.select(*alone.columns))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.cooccurrence import top_partners
 from footfall.operators.dedupe import first_deliveries
-from footfall.operators.joins import look_up
+from footfall.operators.joins import Lookup, look_up
 from footfall.operators.random_walk import page_rank
 from footfall.plans.behaviour.visits import events_in_visits
 from footfall.schemas import EVENTS
@@ -28,7 +28,7 @@ def option_popularity(spark: SparkSession, data: str) -> DataFrame:
     option = ["product_id", "option_name"]
     counts = materialize(choices.dropna().groupBy(*option, "option_value").agg(F.count("*").alias("events")))
     totals = counts.groupBy(*option).agg(F.sum("events").alias("all_events"))
-    return look_up(counts, (totals, option), spread_by=["option_value"]).selectExpr(
+    return look_up(counts, Lookup(totals, option), spread_by=["option_value"]).selectExpr(
         *option, "option_value", "events", "events / all_events AS share"
     )
 

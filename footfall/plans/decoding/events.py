@@ -11,8 +11,8 @@ from footfall.functions.agent_catalog import CATALOG
 from footfall.functions.agents import AgentRule, agent_labels, read_rules
 from footfall.functions.times import hourly_date_key, local_timestamp
 from footfall.functions.urls import domain_country, url_domain
-from footfall.operators.dedupe import first_arrival
-from footfall.schemas import AGENT_RULES, EVENTS, MESSAGE_KEY, POSITION
+from footfall.operators.dedupe import once_per_message
+from footfall.schemas import AGENT_RULES, ARRIVAL_ORDER, EVENTS, MESSAGE_KEY, POSITION
 from footfall.sources.warehouse import Dataset
 
 DERIVED_COLUMNS = (
@@ -54,8 +54,13 @@ def _label_distinct_agents(events: DataFrame, rules: Sequence[AgentRule]) -> Dat
 def dedupe_events(spark: SparkSession, data: str) -> DataFrame:
     """The first delivery of every event id, with the number of times that the event was delivered."""
     columns = [*POSITION, "time_stamp", "ip", "device_id", "store_id", "product_id", "collection", "current_url"]
-    events = Dataset(spark, data)[EVENTS.name]
-    return first_arrival(events, "id", columns, deliveries=F.count_distinct(*MESSAGE_KEY))
+    events = Dataset(spark, data)[EVENTS.name].where("id IS NOT NULL")
+    return (
+        once_per_message(events.select("id", *columns))
+        .groupBy("id")
+        .agg(F.min_by(F.struct(*columns), F.struct(*ARRIVAL_ORDER)).alias("first"), F.count("*").alias("deliveries"))
+        .select("id", "first.*", "deliveries")
+    )
 
 
 def extract_domain(spark: SparkSession, data: str) -> DataFrame:

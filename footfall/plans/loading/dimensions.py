@@ -1,15 +1,23 @@
-"""Growing the six dimensions from events. Stored rows and their keys never change."""
+"""Growing the six dimensions from events. Stored rows and their keys never change.
+
+A *member* is one value of a dimension's natural key. The members of all dimensions go through the
+same steps, so they travel in one frame: one join finds the stored ones and one sort numbers the rest.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.agents import read_rules
+from footfall.functions.times import date_key_parts
 from footfall.functions.urls import domain_country
 from footfall.operators.dedupe import first_arrival
 from footfall.operators.frames import stack
-from footfall.operators.joins import absent_from, narrow_to_batch
+from footfall.operators.joins import Lookup, narrow_to_batch
 from footfall.operators.ranking import rank_all
 from footfall.plans.decoding.events import enrich
 from footfall.schemas import (
@@ -20,75 +28,129 @@ from footfall.schemas import (
     DIM_PRODUCT,
     DIM_REFERRER,
     DIM_STORE,
+    DIMENSIONS,
     EVENTS,
     TableSpec,
 )
 from footfall.session import run_together
-from footfall.sources.table import Table
 from footfall.sources.warehouse import Dataset, Tables, Warehouse
 
+# What a key and the bookkeeping of a row add to the text of a member.
+_BYTES_PER_MEMBER = 16
 
-def members(dimension: TableSpec, events: DataFrame) -> DataFrame:
-    """The rows, still without surrogate keys, that enriched events call for in a dimension."""
-    if dimension is DIM_LOCATION:
-        return first_arrival(events, "ip", ["domain"]).select(
-            F.col("ip").alias("ip_address"),
-            domain_country("domain").alias("country_code"),
-            F.lit(None).cast("string").alias("country_name"),
-            "domain",
-        )
-    # Nulls are dropped after grouping; a filter before it would derive every event's value a second time.
-    key = dimension.natural_key
-    values = events.groupBy(*key).agg(F.count(key[0]).alias("known")).where("known > 0").drop("known")
-    if dimension is DIM_DATE:
-        return values.selectExpr(
-            "date_key",
-            "int(date_key DIV 1000000) AS year",
-            "int(date_key DIV 10000 % 100) AS month",
-            "int(date_key DIV 100 % 100) AS day",
-            "int(date_key % 100) AS hour",
-        )
-    return values
 
+@dataclass(frozen=True)
+class Members:
+    """The members of a dimension that a batch of events refers to.
 
-def new_members(
-    dimension: TableSpec, events: DataFrame, stored: DataFrame, batch_rows: int | None = None
-) -> tuple[DataFrame, int]:
-    """The complete rows that the events add to the stored dimension, and how many they are.
+    Those that the dimension lacks have a null ``stored_key`` and consecutive values of ``place``,
+    which ``key_shift`` turns into their keys.
+    """
+
+    dimension: TableSpec
+    rows: DataFrame
+    key_shift: int = 0
+    new_count: int = 0
+    size_in_bytes: int = 0
+
+    def new_rows(self) -> DataFrame:
+        """The complete rows to add to the dimension."""
+        rows = self._keyed().where("stored_key IS NULL")
+        if self.dimension is DIM_DATE:
+            rows = rows.withColumns(date_key_parts("date_key"))
+        elif self.dimension is DIM_LOCATION:
+            unnamed = F.lit(None).cast("string")
+            rows = rows.withColumns({"country_code": domain_country("domain"), "country_name": unnamed})
+        return rows.select(*self.dimension.columns)
+
+    def keys(self) -> Lookup:
+        """The surrogate key of every member. Its size follows the batch and not the dimension."""
+        natural_key = self.dimension.natural_key
+        return Lookup(self._keyed().select(*natural_key, self.dimension.primary_key), natural_key, self.size_in_bytes)
+
+    def _keyed(self) -> DataFrame:
+        if not self.dimension.has_surrogate_key:
+            return self.rows
+        key = F.coalesce("stored_key", F.col("place") + self.key_shift)
+        return self.rows.withColumn(self.dimension.primary_key, key)
+
+
+def resolve_members(events: DataFrame, stored: Mapping[TableSpec, DataFrame]) -> list[Members]:
+    """For each of the stored dimensions, the members that the enriched events refer to.
 
     New surrogate keys continue from the largest stored one, without gaps and in the order of the
     natural key. They depend only on the values, so a replayed batch gets the same keys.
     """
-    key = dimension.natural_key
-    wanted = members(dimension, events)
-    ranking = rank_all(absent_from(wanted, narrow_to_batch(stored, wanted, key, batch_rows), key), key)
-    rows = ranking.rows
-    if dimension.has_surrogate_key:
-        largest = stored.agg(F.coalesce(F.max(dimension.primary_key), F.lit(0))).scalar()
-        rows = rows.withColumn(dimension.primary_key, largest + F.col("place"))
-    return rows.select(*dimension.columns), ranking.size
-
-
-def merge_dimension(dimension: TableSpec, table: Table, events: DataFrame, batch_rows: int | None = None) -> int:
-    """Add what the enriched events bring to the dimension's table; returns the number of new rows."""
-    before = table.snapshot()
-    rows, count = new_members(dimension, events, table.read(before), batch_rows)
-    if count:
-        table.append(rows, based_on=before)
-    return count
-
-
-def _accepted_events(tables: Tables, with_devices: bool = False) -> DataFrame:
-    rules = read_rules(tables[AGENT_RULES.name]) if with_devices else []
+    natural_keys = [name for dimension in stored for name in dimension.natural_key]
+    member = F.struct(*natural_keys).alias("member")
+    owner = _owning_dimension(list(stored))
+
+    wanted = _distinct_members(events, list(stored)).withColumns({"dimension": owner, "member": member})
+    wanted = wanted.drop(*natural_keys).where("dimension IS NOT NULL")
+    known = stack(
+        rows.select(*dimension.natural_key, F.col(dimension.primary_key).alias("stored_key"))
+        for dimension, rows in stored.items()
+    )
+    matched = wanted.join(narrow_to_batch(known.select(member, "stored_key"), wanted, ["member"]), "member", "left")
+    ranked = rank_all(matched, ["dimension", F.asc_nulls_first("stored_key"), "member"]).rows.select("*", "member.*")
+
+    size = F.octet_length(F.concat_ws("", *natural_keys)) + _BYTES_PER_MEMBER
+    both = stack([ranked.withColumn("size", size), known.select(owner.alias("dimension"), "stored_key")])
+    per_dimension = both.groupBy("dimension").agg(
+        F.expr("coalesce(max(stored_key), 0) + 1 - coalesce(min(place), 1) AS key_shift"),
+        F.expr("count_if(stored_key IS NULL) AS new_count"),
+        F.expr("coalesce(sum(size), 0) AS size_in_bytes"),
+    )
+    figures = {name: values for name, *values in per_dimension.collect()}
+    return [
+        Members(dimension, ranked.where(F.col("dimension") == dimension.name), *figures.get(dimension.name, ()))
+        for dimension in stored
+    ]
+
+
+def _distinct_members(events: DataFrame, dimensions: Sequence[TableSpec]) -> DataFrame:
+    """One row per member, null in the columns of other dimensions. An address has its first ``domain``."""
+    parts = []
+    key_sets = [dimension.natural_key for dimension in dimensions if dimension is not DIM_LOCATION]
+    if key_sets:
+        columns = [name for key in key_sets for name in key]
+        parts.append(events.groupingSets(key_sets, *columns).count().drop("count"))
+    if DIM_LOCATION in dimensions:
+        parts.append(first_arrival(events, "ip", ["domain"]).withColumnRenamed("ip", "ip_address"))
+    return stack(parts)
+
+
+def _owning_dimension(dimensions: Sequence[TableSpec]) -> Column:
+    """The name of the dimension whose natural key the row holds; null for a row that holds none."""
+    return F.coalesce(*(F.when(F.isnotnull(dimension.natural_key[0]), dimension.name) for dimension in dimensions))
+
+
+def merge_dimensions(
+    warehouse: Warehouse, events: DataFrame, dimensions: Sequence[TableSpec] = DIMENSIONS
+) -> list[Members]:
+    """Add to each dimension table what the enriched events bring; returns all members they refer to."""
+    tables = {dimension: warehouse.table(dimension) for dimension in dimensions}
+    before = {dimension: table.snapshot() for dimension, table in tables.items()}
+    resolved = resolve_members(events, {dimension: tables[dimension].read(before[dimension]) for dimension in tables})
+
+    def append(members: Members) -> None:
+        tables[members.dimension].append(members.new_rows(), based_on=before[members.dimension])
+
+    run_together(events.sparkSession, append, [members for members in resolved if members.new_count])
+    return resolved
+
+
+def _accepted_events(tables: Tables, dimensions: Sequence[TableSpec]) -> DataFrame:
+    rules = read_rules(tables[AGENT_RULES.name]) if DIM_DEVICE in dimensions else []
     return enrich(tables[EVENTS.name].where("id IS NOT NULL"), rules)
 
 
 def _merge_into_copy(spark: SparkSession, data: str, target: str | None, dimension: TableSpec) -> DataFrame:
-    table = Warehouse.copy_of(spark, data, target, [dimension]).table(dimension)
-    before = table.snapshot()
-    merge_dimension(dimension, table, _accepted_events(Dataset(spark, data), dimension is DIM_DEVICE))
+    warehouse = Warehouse.copy_of(spark, data, target, [dimension])
+    before = warehouse.table(dimension).snapshot()
+    merge_dimensions(warehouse, _accepted_events(Dataset(spark, data), [dimension]), [dimension])
     others = [name for name in dimension.columns if name not in dimension.natural_key]
-    return table.read_marking_new(before).select(*dimension.natural_key, *others, "is_new")
+    return warehouse.table(dimension).read_marking_new(before).select(*dimension.natural_key, *others, "is_new")
 
 
 def merge_dim_date(spark: SparkSession, data: str, target: str | None = None) -> DataFrame:
@@ -124,14 +186,12 @@ def merge_dim_location(spark: SparkSession, data: str, target: str | None = None
 def assign_surrogate_keys(spark: SparkSession, data: str) -> DataFrame:
     """The keys that the next load would give to new products, addresses and referrer domains."""
     tables = Dataset(spark, data)
-    events = _accepted_events(tables)
-
-    def keys_of(dimension: TableSpec) -> DataFrame:
-        rows, _ = new_members(dimension, events, tables[dimension.name])
-        return rows.select(
-            F.lit(dimension.name).alias("table_name"),
-            F.col(dimension.natural_key[0]).alias("natural_key"),
-            F.col(dimension.primary_key).alias("surrogate_key"),
+    stored = {dimension: tables[dimension.name] for dimension in (DIM_PRODUCT, DIM_LOCATION, DIM_REFERRER)}
+    return stack(
+        members.new_rows().select(
+            F.lit(members.dimension.name).alias("table_name"),
+            F.col(members.dimension.natural_key[0]).alias("natural_key"),
+            F.col(members.dimension.primary_key).alias("surrogate_key"),
         )
-
-    return stack(run_together(spark, keys_of, (DIM_PRODUCT, DIM_LOCATION, DIM_REFERRER)))
+        for members in resolve_members(_accepted_events(tables, list(stored)), stored)
+    )

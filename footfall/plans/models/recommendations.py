@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from footfall.functions.times import wall_clock
 from footfall.operators.dedupe import first_deliveries
 from footfall.operators.frames import stack
-from footfall.operators.joins import look_up
+from footfall.operators.joins import Lookup, look_up
 from footfall.operators.ranking import rank_all, top_per_group
 from footfall.operators.skew import find_hot_keys
 from footfall.schemas import EVENTS
@@ -39,7 +39,8 @@ def recommend(history: DataFrame, limit: int = 10) -> DataFrame:
     """
     history = materialize(history)
     audiences = history.groupBy("product_id").agg(F.count("*").alias("devices"))
-    related = look_up(history, (product_neighbours(history, audiences), ["product_id"]), spread_by=["device_id"])
+    neighbours = Lookup(product_neighbours(history, audiences), ["product_id"])
+    related = look_up(history, neighbours, spread_by=["device_id"])
     evidence = stack(
         [
             related.selectExpr("device_id", "inline(neighbours) AS (product_id, score)"),
@@ -87,7 +88,7 @@ def _popular_products(history: DataFrame, audiences: DataFrame, limit: int) -> D
         .repartition(shuffle_partitions(history.sparkSession), "device_id", "first")
         .selectExpr("device_id", f"explode(sequence(first, least(first + {_PLACES_PER_PAGE - 1}, last))) AS place")
     )
-    return look_up(places, (products, ["place"]), spread_by=["device_id"]).drop("place").dropna()
+    return look_up(places, Lookup(products, ["place"]), spread_by=["device_id"]).drop("place").dropna()
 
 
 def recommend_products(

@@ -6,9 +6,9 @@ Parquet enforces nothing, so these jobs measure each rule. A broken rule is a ro
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.frames import stack
@@ -16,26 +16,38 @@ from footfall.schemas import DIMENSIONS, FACT, STAGED_FACTS, STAR, TableSpec
 from footfall.session import run_together
 from footfall.sources.warehouse import Dataset, Tables
 
+_FOREIGN_KEYS = [dimension.primary_key for dimension in DIMENSIONS]
+
 
 class ConstraintError(RuntimeError):
     """The star breaks one of its rules."""
 
 
+def _per_rule(counts: DataFrame, names: Sequence[str], rules: Iterable[Sequence[str]]) -> DataFrame:
+    """Sum the counts for each rule, named by the columns ``names``; a rule without rows gets zeros."""
+    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
+    all_rules = counts.sparkSession.range(1, numPartitions=1).select(F.inline(listed).alias(*names))
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns if name not in names]
+    return stack([counts, all_rules]).groupBy(*names).agg(*sums)
+
+
 def unique_rules(tables: Tables, specs: Sequence[TableSpec] = STAR) -> DataFrame:
-    """One row for each primary and natural key. As in SQL, rows with a null in the key are ignored."""
-
-    def check(spec: TableSpec, key: Sequence[str]) -> DataFrame:
-        values = tables[spec.name].select(*key).dropna().groupBy(*key).count()
-        return values.selectExpr(
-            f"'{spec.name}' AS table_name",
-            f"'{','.join(key)}' AS column_names",
-            "coalesce(sum(count), 0) AS checked_rows",
-            "count_if(count > 1) AS repeated_values",
-            "coalesce(sum(count - 1), 0) AS surplus_rows",
-        )
+    """One row for each primary and natural key. As in SQL, rows with a null in the key are ignored.
+
+    The values of all rules are compared as text, so that one shuffle serves them all.
+    """
+
+    def values(rule: tuple[str, str], key: Sequence[str]) -> DataFrame:
+        text = F.col(key[0]).cast("string") if len(key) == 1 else F.to_json(F.struct(*key))
+        return tables[rule[0]].dropna(subset=list(key)).select(*map(F.lit, rule), text).toDF(*names, "value")
 
-    rules = [(spec, key) for spec in specs for key in dict.fromkeys([(spec.primary_key,), spec.natural_key])]
-    return stack(check(spec, key) for spec, key in rules).withColumn("passed", F.col("surplus_rows") == 0)
+    names = ("table_name", "column_names")
+    rules = {(spec.name, ",".join(key)): key for spec in specs for key in [(spec.primary_key,), spec.natural_key]}
+    copies = stack(values(rule, key) for rule, key in rules.items()).groupBy(*names, "value").count()
+    counts = copies.selectExpr(
+        *names, "count AS checked_rows", "int(count > 1) AS repeated_values", "count - 1 AS surplus_rows"
+    )
+    return _per_rule(counts, names, rules).withColumn("passed", F.col("surplus_rows") == 0)
 
 
 def not_null_rules(tables: Tables, specs: Sequence[TableSpec] = STAR) -> DataFrame:
@@ -54,26 +66,39 @@ def not_null_rules(tables: Tables, specs: Sequence[TableSpec] = STAR) -> DataFra
 
 
 def foreign_key_rules(tables: Tables, specs: Sequence[TableSpec] = (FACT,)) -> DataFrame:
-    """One row for each key column of the fact tables.
+    """One row for each key column of the fact tables, from a single pass over each.
 
     Facts are counted per key value first, so the join sees every value once however skewed it is.
     """
-
-    def check(spec: TableSpec, dimension: TableSpec) -> DataFrame:
-        key = dimension.primary_key
-        known = tables[dimension.name].selectExpr(f"{key} AS value", "true AS known")
-        used = tables[spec.name].groupBy(F.col(key).alias("value")).count()
-        return used.join(known, "value", "left").selectExpr(
-            f"'{spec.name}' AS table_name",
-            f"'{key}' AS key_column",
-            "coalesce(sum(count) FILTER (WHERE value IS NULL), 0) AS null_rows",
-            "coalesce(sum(count) FILTER (WHERE known), 0) AS matched_rows",
-            "coalesce(sum(count) FILTER (WHERE value IS NOT NULL AND known IS NULL), 0) AS orphan_rows",
-            "count_if(value IS NOT NULL AND known IS NULL) AS orphan_keys",
+    names = ("table_name", "key_column")
+    facts = stack(tables[spec.name].select(F.lit(spec.name).alias("table_name"), *_FOREIGN_KEYS) for spec in specs)
+    known = stack(
+        tables[dimension.name].select(*_as_key_value(dimension), F.lit(True).alias("known")) for dimension in DIMENSIONS
+    )
+    counts = (
+        _facts_per_key(facts, "table_name")
+        .join(known, ["key_column", "value"], "left")
+        .withColumn("is_orphan", F.isnotnull("value") & F.isnull("known"))
+        .selectExpr(
+            *names,
+            "if(value IS NULL, facts, 0) AS null_rows",
+            "if(known, facts, 0) AS matched_rows",
+            "if(is_orphan, facts, 0) AS orphan_rows",
+            "int(is_orphan) AS orphan_keys",
         )
+    )
+    rules = [(spec.name, key) for spec in specs for key in _FOREIGN_KEYS]
+    return _per_rule(counts, names, rules).withColumn("passed", F.col("orphan_rows") == 0)
+
+
+def _facts_per_key(facts: DataFrame, *by: str) -> DataFrame:
+    """How many ``facts`` hold each ``value`` of each ``key_column``."""
+    keys = facts.unpivot(list(by), _FOREIGN_KEYS, "key_column", "value")
+    return keys.groupBy(*by, "key_column", "value").agg(F.count("*").alias("facts"))
+
 
-    counts = stack(check(spec, dimension) for spec in specs for dimension in DIMENSIONS)
-    return counts.withColumn("passed", F.col("orphan_rows") == 0)
+def _as_key_value(dimension: TableSpec) -> list[Column]:
+    return [F.lit(dimension.primary_key).alias("key_column"), F.col(dimension.primary_key).alias("value")]
 
 
 def natural_key_usage(star: Tables) -> DataFrame:
@@ -83,17 +108,16 @@ def natural_key_usage(star: Tables) -> DataFrame:
     equal here however their batches were cut, stopped or repeated.
     """
 
-    def usage(spec: TableSpec) -> DataFrame:
-        rows = star[spec.name].withColumn("count", F.lit(1))
-        if spec is not FACT:
-            rows = star[spec.name].join(star[FACT.name].groupBy(spec.primary_key).count(), spec.primary_key, "left")
+    def named(spec: TableSpec, *columns: Column) -> DataFrame:
         natural_key = F.concat_ws("|", *(F.col(name).cast("string") for name in spec.natural_key))
-        return rows.select(F.lit(spec.name).alias("table_name"), natural_key.alias("natural_key"), "count")
+        return star[spec.name].select(F.lit(spec.name).alias("table_name"), natural_key.alias("natural_key"), *columns)
 
+    members = stack(named(dimension, *_as_key_value(dimension)) for dimension in DIMENSIONS)
+    members = members.join(_facts_per_key(star[FACT.name]), ["key_column", "value"], "left")
     return (
-        stack(map(usage, STAR))
+        stack([members, named(FACT, F.lit(1).alias("facts"))])
         .groupBy("table_name", "natural_key")
-        .agg(F.expr("count(*) AS copies"), F.expr("coalesce(sum(count), 0) AS facts"))
+        .agg(F.expr("count(*) AS copies"), F.expr("coalesce(sum(facts), 0) AS facts"))
     )
 
 

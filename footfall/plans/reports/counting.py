@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import Lookup
 from footfall.schemas import FACT, KEYED_DIMENSIONS
 from footfall.sources.warehouse import Tables
 
@@ -15,18 +16,29 @@ def count_views(star: Tables, by: Sequence[str], facts: DataFrame | None = None)
     """The number of ``views`` for each combination of the columns in ``by``.
 
     A column belongs to ``facts`` (by default all of the star's) or to a dimension. Facts without a
-    value for such a dimension column drop out. Facts are counted by their keys before any join, so
-    the joins see a popular product or address once and not once per view.
+    value for such a dimension column drop out. Spark broadcasts small dimensions. If one is too large
+    for that, facts are first counted by their keys, so that its join sees a popular product or
+    address once and not once per view.
     """
     facts = star[FACT.name] if facts is None else facts
     own = [name for name in by if name in facts.columns]
-    labels = {spec: [name for name in by if name in spec.columns and name not in own] for spec in KEYED_DIMENSIONS}
-    labels = {spec: names for spec, names in labels.items() if names}
-
-    counts = facts.groupBy(*own, *(spec.primary_key for spec in labels)).agg(F.count("*").alias("views"))
-    for spec, names in labels.items():
-        counts = counts.join(star[spec.name].select(spec.primary_key, *names).dropna(), spec.primary_key)
-    return counts.groupBy(*by).agg(F.sum("views").alias("views"))
+    lookups = []
+    for dimension in KEYED_DIMENSIONS:
+        labels = [name for name in by if name in dimension.columns and name not in own]
+        if labels:
+            key = dimension.primary_key
+            lookups.append(Lookup(star[dimension.name].select(key, *labels).dropna(), [key]))
+
+    counts = facts.withColumn("views", F.lit(1))
+    if not all(lookup.fits_broadcast() for lookup in lookups):
+        counts = _sum_views(counts, [*own, *(key for lookup in lookups for key in lookup.keys)])
+    for lookup in lookups:
+        counts = counts.join(lookup.table, list(lookup.keys))
+    return _sum_views(counts, by)
+
+
+def _sum_views(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    return counts.groupBy(*by).agg(F.coalesce(F.sum("views"), F.lit(0)).alias("views"))
 
 
 def dated_facts(star: Tables) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.frames import stack
 from footfall.plans.reports.counting import count_views
+from footfall.schemas import DIM_PRODUCT, FACT
 from footfall.scratch import new_folder
 from footfall.session import run_together
 from footfall.sources.table import Table
@@ -57,7 +58,12 @@ class Report:
         return counts.orderBy(*by_label) if by_label else counts
 
     def run(self, star: Tables, selection: Selection = Selection()) -> DataFrame:
-        return self.rank(count_views(star, self.counted_by), selection)
+        """The report from the star. A chosen product has one key, which filters the scan of the facts."""
+        facts = star[FACT.name]
+        if self.chosen == "product_id":
+            product = star[DIM_PRODUCT.name].where(F.col("product_id") == F.lit(selection.product_id))
+            facts = facts.where(F.col("product_key") == product.select("product_key").scalar())
+        return self.rank(count_views(star, self.counted_by, facts), selection)
 
 
 TOTAL_EVENTS = Report("total_events")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,7 +54,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     Like a checkpoint this cuts the lineage. In addition, later steps read only the columns they
     need, and the planner sees the true size instead of an estimate multiplied through every join.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.parquet(folder, mode="append")
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _through(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table lasts only for the block, so a stream can use one per batch."""
+    folder = new_folder(rows.sparkSession, "batch")
+    with Location(rows.sparkSession, folder).as_temporary_folder():
+        yield _through(rows, folder)
+
+
+def _through(rows: DataFrame, empty_folder: str) -> DataFrame:
+    rows.write.parquet(empty_folder, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)

@@ -1,8 +1,10 @@
-"""Small bookkeeping files on whatever file system Spark is set up for."""
+"""Small bookkeeping files and scratch folders on whatever file system Spark is set up for."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +23,11 @@ class Location:
         """The path with its scheme, valid from any working directory."""
         return self._file_system.makeQualified(self._path).toString()
 
+    def children(self) -> list[str]:
+        """The names in the folder; none if it does not exist."""
+        entries = self._file_system.listStatus(self._path) if self.exists() else []
+        return [entry.getPath().getName() for entry in entries]
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:
@@ -38,7 +45,10 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.exists() and self._file_system.rename(draft, self._path)
+        created = not self.exists() and self._file_system.rename(draft, self._path)
+        if not created and not self.exists():
+            raise OSError(f"could not create {self.absolute()}")
+        return created
 
     def make_temporary_folder(self) -> None:
         """Make a new folder that is removed when the application ends. An existing path is refused."""
@@ -46,3 +56,13 @@ class Location:
             raise FileExistsError(self.absolute())
         self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
+
+    @contextmanager
+    def as_temporary_folder(self) -> Iterator[None]:
+        """Like ``make_temporary_folder``, but the folder is removed as soon as the block ends."""
+        self.make_temporary_folder()
+        try:
+            yield
+        finally:
+            self._file_system.delete(self._path, True)
+            self._file_system.cancelDeleteOnExit(self._path)

@@ -60,7 +60,7 @@ class Dataset(Mapping[str, DataFrame]):
         if not table.exists():
             if not self._plain(name).exists():
                 raise FileNotFoundError(f"no table {name} in {self._folder}")
-            return [Folder(self._plain(name).absolute(), revision=1)]
+            return [Folder(self._plain(name).absolute())]
         return [
             dataclasses.replace(folder, path=Location(self._spark, table.path_of(folder)).absolute())
             for folder in table.snapshot().folders

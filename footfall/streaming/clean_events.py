@@ -8,12 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.operators.dedupe import first_deliveries
 from footfall.operators.frames import cached
 from footfall.operators.joins import absent_from, narrow_to_batch
-from footfall.operators.merge import insert_absent
 from footfall.schemas import EVENTS, FACT, POSITION
 from footfall.scratch import new_folder
 from footfall.sources.table import Table
 from footfall.sources.warehouse import Dataset
-from footfall.streaming.running import REPLAY_BATCHES, Schedule, replay
+from footfall.streaming.running import REPLAY_BATCHES, QueryOptions, replay, start_query
 
 _COLUMNS = (*POSITION, "ip", "store_id", "product_id", "collection")
 
@@ -26,18 +25,21 @@ class CleanEvents:
     """
 
     def __init__(self, spark: SparkSession, target: str, star: str) -> None:
+        self._spark = spark
         self._output = Table(spark, target)
         self._star = star
 
-    def start(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
-        return schedule.run(events.select("id", *_COLUMNS), self.add)
+    def start(self, events: DataFrame, options: QueryOptions) -> StreamingQuery:
+        return start_query(events.select("id", *_COLUMNS), self.add, options)
 
     def add(self, events: DataFrame) -> None:
-        loaded = Dataset(self._output.spark, self._star)[FACT.name].selectExpr("view_id AS id")
-        with cached(first_deliveries(events, *_COLUMNS)) as firsts:
-            size = firsts.count()
-            unloaded = absent_from(firsts, narrow_to_batch(loaded, firsts, ["id"], size), ["id"])
-            insert_absent(self._output, unloaded, ["id"], size)
+        before = self._output.snapshot()
+        seen = Dataset(self._spark, self._star)[FACT.name].selectExpr("view_id AS id")
+        if before.folders:
+            seen = seen.union(self._output.read(before).select("id"))
+        with cached(events):
+            unseen = absent_from(first_deliveries(events, *_COLUMNS), narrow_to_batch(seen, events, ["id"]), ["id"])
+            self._output.append(unseen, based_on=before)
 
     def read(self) -> DataFrame:
         return self._output.read()
@@ -48,4 +50,5 @@ def stream_dedupe_events(
 ) -> DataFrame:
     """Stream the archived events into a table that gets each event not yet in the star exactly once."""
     job = CleanEvents(spark, target or new_folder(spark, "clean-events"), star=data)
-    return replay(Dataset(spark, data)[EVENTS.name].select("id", *_COLUMNS), job, batches)
+    replay(Dataset(spark, data)[EVENTS.name].select("id", *_COLUMNS), job, batches)
+    return job.read()

@@ -9,17 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.functions.times import from_epoch_seconds, is_plausible_time, period_start
 from footfall.functions.urls import domain_country, url_domain
 from footfall.operators.frames import cached
-from footfall.operators.joins import look_up, narrow_to_batch
+from footfall.operators.joins import Lookup, look_up, narrow_to_batch
 from footfall.operators.merge import insert_absent
 from footfall.schemas import DIM_LOCATION, EVENTS
 from footfall.scratch import new_folder
 from footfall.sources.summaries import Totals
 from footfall.sources.table import Table
 from footfall.sources.warehouse import Dataset
-from footfall.streaming.running import REPLAY_BATCHES, Schedule, replay
+from footfall.streaming.running import REPLAY_BATCHES, QueryOptions, replay, start_query
 
+WINDOW_SECONDS = 3600
 SLIDE_SECONDS = 900
-WINDOWS_PER_EVENT = 4
 
 _COLUMNS = ("id", "ip", "time_stamp", "current_url")
 _KEY = ("window_start", "country_code")
@@ -31,40 +31,39 @@ class CountryWindows:
     The country is the one that the star in the folder ``star`` holds for the address, else that of
     the event's own page. Spark does not adapt the plan of a stateful query, so a stream-static join
     could not spread a hot address. The lookup runs per batch instead, and a ledger table takes the
-    place of the state; a batch reads only the part of it that covers the batch's own windows.
+    place of the state; a batch reads only the part of it that covers the batch's own days.
     """
 
     def __init__(self, spark: SparkSession, target: str, star: str) -> None:
+        self._spark = spark
         self._ledger = Table(spark, f"{target}/counted_events")
         self._windows = Totals(Table(spark, f"{target}/country_windows"), _KEY)
         self._star = star
 
-    def start(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
-        return schedule.run(events.select(*_COLUMNS), self.add)
-
-    def add(self, events: DataFrame) -> None:
-        usable = events.where(F.isnotnull("id") & is_plausible_time("time_stamp")).select(
+    def start(self, events: DataFrame, options: QueryOptions) -> StreamingQuery:
+        views = events.where(F.isnotnull("id") & is_plausible_time("time_stamp")).select(
             "id",
             F.col("ip").alias("ip_address"),
             period_start("time_stamp", SLIDE_SECONDS).alias("last_start"),
             url_domain("current_url").alias("domain"),
         )
-        reach = (WINDOWS_PER_EVENT - 1) * SLIDE_SECONDS
-        with cached(usable.distinct()) as batch:
-            size, earliest = batch.selectExpr("count(*)", "coalesce(min(last_start), 0)").first()
-            starts = f"explode(sequence(last_start - {reach}, last_start, {SLIDE_SECONDS})) AS window_start"
-            entries = self._with_country(batch, size).distinct().selectExpr(starts, "country_code", "id").distinct()
-            recent = F.col("window_start") >= earliest - reach
-            insert_absent(self._ledger, entries, entries.columns, size * WINDOWS_PER_EVENT, among=recent)
-        self._windows.catch_up(self._ledger, lambda rows: rows.groupBy(*_KEY).agg(F.count("*").alias("views")))
+        return start_query(views, self._add, options)
 
     def read(self) -> DataFrame:
         return self._windows.read().withColumn("window_start", from_epoch_seconds("window_start"))
 
-    def _with_country(self, batch: DataFrame, size: int) -> DataFrame:
-        locations = Dataset(self._ledger.spark, self._star)[DIM_LOCATION.name]
+    def _add(self, views: DataFrame) -> None:
+        starts = F.array(*(F.col("last_start") - back for back in range(0, WINDOW_SECONDS, SLIDE_SECONDS)))
+        with cached(views):
+            entries = self._with_country(views).select(F.explode(starts).alias("window_start"), "country_code", "id")
+            insert_absent(self._ledger, entries.distinct(), entries.columns, time_key="window_start")
+        self._windows.catch_up(self._ledger, lambda rows: rows.groupBy(*_KEY).agg(F.count("*").alias("views")))
+
+    def _with_country(self, views: DataFrame) -> DataFrame:
+        locations = Dataset(self._spark, self._star)[DIM_LOCATION.name]
         locations = locations.selectExpr("ip_address", "country_code AS stored_country", "true AS is_stored")
-        located = look_up(batch, (narrow_to_batch(locations, batch, ["ip_address"], size), ["ip_address"]), spread_by=["id"])
+        stored = Lookup(narrow_to_batch(locations, views, ["ip_address"]), ["ip_address"])
+        located = look_up(views.distinct(), stored, spread_by=["id", "last_start"], profile=views)
         country = F.when(F.col("is_stored"), F.col("stored_country")).otherwise(domain_country("domain"))
         return located.select("id", "last_start", country.alias("country_code")).dropna()
 
@@ -74,4 +73,5 @@ def stream_sliding_country_views(
 ) -> DataFrame:
     """Stream the archived events into live views per country over the last hour, moving every 15 minutes."""
     job = CountryWindows(spark, target or new_folder(spark, "country-windows"), star=data)
-    return replay(Dataset(spark, data)[EVENTS.name].select(*_COLUMNS, "msg_time"), job, batches)
+    replay(Dataset(spark, data)[EVENTS.name].select(*_COLUMNS, "msg_time"), job, batches)
+    return job.read()

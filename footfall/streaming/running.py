@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.times import epoch_seconds
-from footfall.operators.frames import use_all_cores
+from footfall.operators.frames import use_idle_cores, useful_tasks
 from footfall.schemas import ddl
 from footfall.scratch import scratch_folder
-from footfall.session import shuffle_partitions
+from footfall.session import shuffle_partitions, with_settings
 from footfall.sources.feeds import FileFeed
 
 REPLAY_BATCHES = 3
@@ -30,8 +29,8 @@ _STATE_SETTINGS = {
 
 
 @dataclass(frozen=True)
-class Schedule:
-    """Where a query records its progress and how often it runs a batch.
+class QueryOptions:
+    """Where a streaming query records its progress and how often it runs a batch.
 
     With ``every=None`` it processes what has arrived and stops. ``state_partitions`` is fixed by the
     first start of a stateful query and defaults to the session's shuffle partitions.
@@ -41,43 +40,35 @@ class Schedule:
     every: str | None = "30 seconds"
     state_partitions: int | None = None
 
-    def run(self, stream: DataFrame, on_batch: Callable[[DataFrame], object], mode: str = "append") -> StreamingQuery:
-        """Start handing batches to ``on_batch``, which gets the last one again after a failure."""
-        writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: on_batch(batch))
-        trigger = {"availableNow": True} if self.every is None else {"processingTime": self.every}
-        return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
-
-    def run_with_state(self, stream: DataFrame, on_batch: Callable[[DataFrame], object], mode: str) -> StreamingQuery:
-        """Like ``run``, with state in RocksDB unless the session has chosen otherwise."""
-        spark = stream.sparkSession
-        settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
-        settings["spark.sql.shuffle.partitions"] = str(self.state_partitions or shuffle_partitions(spark))
-        with _settings_for_start(spark, settings):
-            return self.run(stream, on_batch, mode)
-
-
-@contextmanager
-def _settings_for_start(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they can be put back right afterwards."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
 
 class StreamJob(Protocol):
-    def start(self, stream: DataFrame, schedule: Schedule) -> StreamingQuery:
-        """Start or resume the job."""
+    """Something that keeps tables current from a stream."""
+
+    def start(self, stream: DataFrame, options: QueryOptions) -> StreamingQuery:
+        """Start the job, or resume it from its checkpoint."""
+
+
+def start_query(
+    stream: DataFrame, on_batch: Callable[[DataFrame], object], options: QueryOptions, mode: str = "append"
+) -> StreamingQuery:
+    """Start handing batches to ``on_batch``, which gets the last one again after a failure."""
+    writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: on_batch(batch))
+    trigger = {"availableNow": True} if options.every is None else {"processingTime": options.every}
+    return writer.trigger(**trigger).start(checkpointLocation=options.checkpoint)
 
-    def read(self) -> DataFrame:
-        """The job's result after the batches processed so far."""
+
+def start_stateful_query(
+    stream: DataFrame, on_batch: Callable[[DataFrame], object], options: QueryOptions, mode: str
+) -> StreamingQuery:
+    """Like ``start_query``, with state in RocksDB unless the session has chosen otherwise.
+
+    A query copies the session's settings as it starts, so they are put back right afterwards.
+    """
+    spark = stream.sparkSession
+    settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+    settings["spark.sql.shuffle.partitions"] = options.state_partitions or shuffle_partitions(spark)
+    with with_settings(spark, settings):
+        return start_query(stream, on_batch, options, mode)
 
 
 def arrival_slices(rows: DataFrame, count: int) -> list[DataFrame]:
@@ -92,8 +83,8 @@ def arrival_slices(rows: DataFrame, count: int) -> list[DataFrame]:
     return [*slices, rest]
 
 
-def replay(rows: DataFrame, job: StreamJob, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Backfill a job from archived rows in their order of arrival, and return its result.
+def replay(rows: DataFrame, job: StreamJob, batches: int = REPLAY_BATCHES) -> None:
+    """Backfill a job from archived rows in their order of arrival.
 
     Each stretch of time lands in a folder as files, and the job resumes from its checkpoint to drain
     them. It never sees half of a stretch, which keeps the order exact however many files there are.
@@ -101,9 +92,7 @@ def replay(rows: DataFrame, job: StreamJob, batches: int = REPLAY_BATCHES) -> Da
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     feed = FileFeed(f"{folder}/landing", schema=ddl(dict(rows.dtypes)))
-    state_partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    schedule = Schedule(f"{folder}/checkpoint", every=None, state_partitions=state_partitions)
+    options = QueryOptions(f"{folder}/checkpoint", every=None, state_partitions=useful_tasks(rows))
     for stretch in arrival_slices(rows, batches):
-        feed.deliver(use_all_cores(stretch))
-        job.start(feed.open(spark, schedule.checkpoint), schedule).awaitTermination()
-    return job.read()
+        feed.deliver(use_idle_cores(stretch))
+        job.start(feed.open(spark, options.checkpoint), options).awaitTermination()

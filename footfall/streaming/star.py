@@ -1,86 +1,50 @@
-"""The main job: raw messages streamed into the star, with or without a live dashboard."""
+"""The main job: raw messages streamed into the star."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.operators.frames import cached, stack
 from footfall.plans.exports.flat import facts_with_labels
 from footfall.plans.loading.star import StarLoader, loader_for_copy
-from footfall.plans.reports.counting import count_views
-from footfall.plans.reports.dashboard import DEFAULT_COUNTRY, DEFAULT_PRODUCT, REPORTS, Dashboard, Report, Selection
-from footfall.schemas import FACT, KEYED_DIMENSIONS, MESSAGES
-from footfall.sources.summaries import Totals
-from footfall.sources.table import Table
+from footfall.plans.reports.dashboard import DEFAULT_COUNTRY, DEFAULT_PRODUCT, Selection
+from footfall.plans.reports.live_dashboard import LiveDashboard
+from footfall.schemas import MESSAGES
 from footfall.sources.warehouse import Dataset
-from footfall.streaming.running import REPLAY_BATCHES, Schedule, replay
+from footfall.streaming.running import REPLAY_BATCHES, QueryOptions, replay, start_query
 
 
 @dataclass(frozen=True)
 class StarStream:
-    """Loads each micro-batch of raw messages into the star.
+    """Loads each micro-batch of raw messages into the star, then runs the steps in ``after_batch``.
 
     The star itself remembers what has been loaded, so the query keeps no state and needs no
-    watermark: an event counts however late it is, and a lost checkpoint costs time but no data.
+    watermark: an event counts however late it is, and a lost checkpoint costs time but no data. A
+    batch is recorded as done only after its steps, which must therefore be safe to repeat.
     """
 
     loader: StarLoader
+    after_batch: Sequence[Callable[[], object]] = ()
 
-    def start(self, messages: DataFrame, schedule: Schedule) -> StreamingQuery:
-        return schedule.run(messages, self.loader.load_messages)
+    def start(self, messages: DataFrame, options: QueryOptions) -> StreamingQuery:
+        return start_query(self.loader.prepare(messages), self._load, options)
 
-    def read(self) -> DataFrame:
-        return facts_with_labels(self.loader.warehouse.read())
-
-
-class LiveDashboard:
-    """Loads each micro-batch into the star and then publishes the seven reports.
-
-    The reports are ranked from running counts to which only the new facts are added, so a refresh
-    does not grow slower with the history. The counts cover every country and product; the selection
-    can change from one start to the next.
-    """
-
-    def __init__(self, loader: StarLoader, selection: Selection = Selection()) -> None:
-        warehouse = loader.warehouse
-        keys = dict.fromkeys(column for report in REPORTS for column in report.counted_by)
-        self._loader = loader
-        self._selection = selection
-        self._counts = Totals(Table(warehouse.spark, f"{warehouse.root}/report_counts"), ["report", *keys])
-        self._dashboard = Dashboard(warehouse.spark, f"{warehouse.root}/reports")
-
-    def start(self, messages: DataFrame, schedule: Schedule) -> StreamingQuery:
-        return schedule.run(messages, self.add)
-
-    def add(self, messages: DataFrame) -> None:
-        self._loader.load_messages(messages)
-        self._counts.catch_up(self._loader.warehouse.table(FACT), self._count)
-        with cached(self._counts.read()) as counts:
-
-            def rows_of(report: Report) -> DataFrame:
-                return report.rank(counts.where(F.col("report") == report.name), self._selection)
-
-            self._dashboard.publish(rows_of)
-
-    def read(self) -> DataFrame:
-        return self._dashboard.read()
-
-    def _count(self, facts: DataFrame) -> DataFrame:
-        star = {spec.name: self._loader.warehouse.table(spec).read() for spec in KEYED_DIMENSIONS}
-        return stack(
-            count_views(star, report.counted_by, facts).withColumn("report", F.lit(report.name)) for report in REPORTS
-        )
+    def _load(self, prepared: DataFrame) -> None:
+        self.loader.load_prepared(prepared)
+        for step in self.after_batch:
+            step()
 
 
 def stream_star_load(
     spark: SparkSession, data: str, target: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Stream the archived messages into a copy of the stored star; returns all its facts with labels."""
-    return replay(Dataset(spark, data)[MESSAGES.name], StarStream(loader_for_copy(spark, data, target)), batches)
+    loader = loader_for_copy(spark, data, target)
+    replay(Dataset(spark, data)[MESSAGES.name], StarStream(loader), batches)
+    return facts_with_labels(loader.warehouse.read())
 
 
 def stream_live_dashboard(
@@ -92,5 +56,7 @@ def stream_live_dashboard(
     batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
     """Stream the archived messages into a copy of the star, publishing the reports after every batch."""
-    job = LiveDashboard(loader_for_copy(spark, data, target), Selection(country, product))
-    return replay(Dataset(spark, data)[MESSAGES.name], job, batches)
+    loader = loader_for_copy(spark, data, target)
+    dashboard = LiveDashboard(loader.warehouse, Selection(country, product))
+    replay(Dataset(spark, data)[MESSAGES.name], StarStream(loader, [dashboard.refresh]), batches)
+    return dashboard.read()

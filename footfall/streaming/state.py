@@ -1,0 +1,26 @@
+"""Recognising copies in a stream with Spark's state store.
+
+No job has a watermark on the sender's clock: events come days late and must count, and one clock that
+runs years ahead would expire everything else. State therefore grows with the stream, on disk. Jobs
+take a span to ``remember`` that bounds it: rows are forgotten that long after their *arrival*, and a
+copy or partner that comes even later is not recognised.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from footfall.functions.times import epoch_seconds
+
+
+def distinct_rows(stream: DataFrame, columns: Sequence[str], remember: timedelta | None) -> DataFrame:
+    """Each combination of the columns once. With ``remember``, rows also have the watermarked time ``arrived``."""
+    if remember is None:
+        return stream.select(*columns).dropDuplicates()
+    timed = stream.select(*columns, F.timestamp_seconds(epoch_seconds("msg_time")).alias("arrived"))
+    delay = f"{int(remember.total_seconds())} seconds"
+    return timed.withWatermark("arrived", delay).dropDuplicatesWithinWatermark(list(columns))

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.operators.frames import cached, stack
-from footfall.operators.joins import look_up, narrow_to_batch
+from footfall.functions.times import period_start
+from footfall.operators.frames import stack
+from footfall.operators.joins import Lookup, is_long_history, look_up, narrow_to_batch
+from footfall.operators.periods import on_days_of
 from footfall.plans.behaviour.visits import MAX_PAUSE_SECONDS, on_timeline
 from footfall.schemas import EVENTS
-from footfall.scratch import new_folder
+from footfall.scratch import new_folder, staged
 from footfall.sources.summaries import CurrentRows
 from footfall.sources.table import Table
 from footfall.sources.warehouse import Dataset
-from footfall.streaming.running import REPLAY_BATCHES, Schedule, replay
+from footfall.streaming.running import REPLAY_BATCHES, QueryOptions, replay, start_query
 
 _COLUMNS = ("id", "device_id", "time_stamp", "collection")
 
-# Slots are as long as the longest pause, so a device's events in one slot belong to one visit.
-_SLOT = f"time_stamp DIV {MAX_PAUSE_SECONDS} AS slot"
+
+def _slot(seconds: str) -> Column:
+    """Slots are as long as the longest pause, so a device's events in one slot belong to one visit."""
+    return period_start(seconds, MAX_PAUSE_SECONDS)
 
 
 class LiveVisits:
@@ -33,20 +37,23 @@ class LiveVisits:
         self._log = Table(spark, f"{target}/events")
         self._visits = CurrentRows(Table(spark, f"{target}/visits"), ["device_id", "started_at"])
 
-    def start(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
-        return schedule.run(events.select(*_COLUMNS), self.add)
+    def start(self, events: DataFrame, options: QueryOptions) -> StreamingQuery:
+        return start_query(events.select(*_COLUMNS), self.add, options)
 
     def add(self, events: DataFrame) -> None:
         """Log the events and update their visits. Visits count distinct ids, so logging twice is harmless."""
-        usable = events.where(F.isnotnull("id") & on_timeline())
-        logged = self._log.append(usable.selectExpr("device_id", "id", "time_stamp", "collection <=> 'cart_add' AS is_cart"))
+        entries = events.where(F.isnotnull("id") & on_timeline()).select(
+            "device_id",
+            _slot("time_stamp").alias("slot"),
+            "time_stamp",
+            "id",
+            F.col("collection").eqNullSafe("cart_add").alias("is_cart"),
+        )
+        logged = self._log.append(entries.sortWithinPartitions("slot"))
         fresh = self._log.read(logged.after(self._visits.table.snapshot().source_revision))
-        size = fresh.count()
-        with cached(self._touched_spans(fresh, size)) as spans:
-            earliest = spans.selectExpr("coalesce(min(started_at), 0)").first()[0]
-            history = self._log.read(logged).where(F.col("time_stamp") >= earliest)
+        with staged(self._touched_spans(fresh)) as spans:
             self._visits.upsert(
-                _recount(spans, narrow_to_batch(history, fresh, ["device_id"], size)),
+                _recount(spans, self._log.read(logged)),
                 removed=spans.where("is_stored AND started_at <> visit_start"),
                 source_revision=logged.revision,
             )
@@ -54,17 +61,18 @@ class LiveVisits:
     def read(self) -> DataFrame:
         return self._visits.read()
 
-    def _touched_spans(self, fresh: DataFrame, size: int) -> DataFrame:
+    def _touched_spans(self, fresh: DataFrame) -> DataFrame:
         """The spans of new events and the stored visits that they reach, each with its ``visit_start``.
 
         New events are reduced to one span per slot first, so the calendar bounds each device's window.
         """
-        spans = fresh.groupBy("device_id", F.expr(_SLOT)).agg(
-            F.min("time_stamp").alias("started_at"), F.max("time_stamp").alias("ended_at")
+        spans = (
+            fresh.groupBy("device_id", "slot")
+            .agg(F.min("time_stamp").alias("started_at"), F.max("time_stamp").alias("ended_at"))
+            .selectExpr("device_id", "started_at", "ended_at", "false AS is_stored")
         )
-        spans = spans.selectExpr("device_id", "started_at", "ended_at", "false AS is_stored")
         if self._visits.table.exists():
-            stored = self._visits.read(lambda rows: narrow_to_batch(rows, fresh, ["device_id"], size))
+            stored = self._visits.read(lambda rows: narrow_to_batch(rows, fresh, ["device_id"]))
             spans = stack([spans, stored.selectExpr("device_id", "started_at", "ended_at", "true AS is_stored")])
 
         in_order = Window.partitionBy("device_id").orderBy("started_at", "is_stored")
@@ -75,15 +83,19 @@ class LiveVisits:
             .withColumn("visit_start", F.max("opens_at").over(in_order))
             .withColumn("is_untouched", F.bool_and("is_stored").over(Window.partitionBy("device_id", "visit_start")))
             .where("NOT is_untouched")
+            .select(*spans.columns, "visit_start")
         )
 
 
-def _recount(spans: DataFrame, events: DataFrame) -> DataFrame:
+def _recount(spans: DataFrame, log: DataFrame) -> DataFrame:
     """The visits that the spans make up, counted from all logged events in their slots."""
-    covered = f"explode(sequence(started_at DIV {MAX_PAUSE_SECONDS}, ended_at DIV {MAX_PAUSE_SECONDS})) AS slot"
-    slots = spans.selectExpr("device_id", covered, "visit_start").distinct()
+    key = ["device_id", "slot"]
+    covered = F.sequence(_slot("started_at"), _slot("ended_at"), F.lit(MAX_PAUSE_SECONDS))
+    slots = spans.select("device_id", F.explode(covered).alias("slot"), "visit_start").distinct()
+    if is_long_history(log):
+        log = narrow_to_batch(log.where(on_days_of(slots, "slot")), slots, key)
     return (
-        look_up(events.selectExpr("*", _SLOT).distinct(), (slots, ["device_id", "slot"]), spread_by=["id"], profile=events.selectExpr("*", _SLOT))
+        look_up(log.distinct(), Lookup(slots, key), spread_by=["id"], profile=log)
         .where("visit_start IS NOT NULL")
         .groupBy("device_id", F.col("visit_start").alias("started_at"))
         .agg(
@@ -99,4 +111,5 @@ def stream_visit_sessions(
 ) -> DataFrame:
     """Stream the archived events into a table of visits, merging those that a late event bridges."""
     job = LiveVisits(spark, target or new_folder(spark, "live-visits"))
-    return replay(Dataset(spark, data)[EVENTS.name].select(*_COLUMNS, "msg_time"), job, batches)
+    replay(Dataset(spark, data)[EVENTS.name].select(*_COLUMNS, "msg_time"), job, batches)
+    return job.read()
