@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from footfall.schemas import DIMENSIONS, FACT, QUARANTINE
-from footfall.sources.table import Table
+from footfall.sources.table import Folder, Table
 from footfall.sources.warehouse import Warehouse
 
 
@@ -27,18 +27,21 @@ def _fingerprint(rows: DataFrame) -> Row:
     return rows.agg(F.count("*").alias("rows"), F.sum(row_hash.cast("decimal(38, 0)")).alias("checksum")).first()
 
 
-def compact_facts(facts: Table) -> None:
-    """Rewrite the fact table into one folder per event date, with files of even size.
+def compact_facts(facts: Table, everything: bool = False) -> None:
+    """Rewrite the facts loaded since the last compaction, or ``everything``, into one folder per event date.
 
-    Rebalancing joins small days into one task and splits a busy day over many. The new layout takes
-    over only after it is validated, and facts loaded in the meantime are kept.
+    Ranges of date and id join small days into one task and split a busy day over many. The new layout
+    takes over only after it is validated, and facts loaded in the meantime are kept.
     """
 
     def by_event_date(rows: DataFrame) -> DataFrame:
         dated = rows.withColumn("event_date", F.to_date("event_ts"))
-        return dated.hint("rebalance", "event_date").sortWithinPartitions("event_date", "view_id")
+        return dated.repartitionByRange("event_date", "view_id").sortWithinPartitions("event_date", "view_id")
 
-    facts.rewrite(by_event_date, partition_by=["event_date"], validate=require_same_rows)
+    def is_done(folder: Folder) -> bool:
+        return "event_date" in folder.partitions and not folder.borrowed and not everything
+
+    facts.rewrite(by_event_date, partition_by=["event_date"], validate=require_same_rows, leave=is_done)
 
 
 def facts_per_event_date(facts: DataFrame) -> DataFrame:
@@ -52,11 +55,11 @@ def facts_per_event_date(facts: DataFrame) -> DataFrame:
     )
 
 
-def compact_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    """Compact the facts, the dimensions and the quarantine of a warehouse; returns the facts per day."""
-    warehouse = Warehouse(spark, root)
-    facts = Table(spark, f"{warehouse.root}/{FACT.name}")
-    compact_facts(facts)
+def compact_warehouse(warehouse: Warehouse, everything: bool = False) -> None:
+    """Compact the facts, and each other table of a load that lies in several or borrowed folders."""
+    compact_facts(warehouse.table(FACT), everything)
     for spec in (*DIMENSIONS, QUARANTINE):
-        warehouse.table(spec).rewrite(lambda rows: rows.hint("rebalance"), validate=require_same_rows)
-    return facts_per_event_date(facts.read())
+        table = warehouse.table(spec)
+        folders = table.snapshot().folders
+        if len(folders) > 1 or any(folder.borrowed for folder in folders):
+            table.rewrite(lambda rows: rows.hint("rebalance"), validate=require_same_rows)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.payload import last_of_each_name, object_shape
+from footfall.operators.skew import find_hot_keys
 from footfall.plans.decoding.messages import decode_messages
 from footfall.schemas import ARRIVAL_ORDER, EVENT_FIELDS, EVENTS, FACT, MESSAGE_KEY, MESSAGES, POSITION
 from footfall.sources.warehouse import Dataset
@@ -72,12 +73,18 @@ def missing_offsets(messages: DataFrame, block_size: int = _OFFSETS_PER_BLOCK) -
     )
 
 
+def _with_repeated_id(events: DataFrame) -> DataFrame:
+    """The few rows whose id occurs more than once. Hot ids are known to, so they bypass the window."""
+    (hot,) = find_hot_keys(events, ["id"])
+    counted = events.where(~hot.holds_row()).withColumn("rows", F.count("*").over(Window.partitionBy("id")))
+    return counted.where("rows > 1").drop("rows").union(events.where(hot.holds_row()))
+
+
 def conflicting_deliveries(events: DataFrame) -> DataFrame:
     """The ids that were delivered in more than one version, with the fields in which those differ."""
     fields = sorted(set(EVENT_FIELDS) - {"id", "option"})
-    versions = (
-        events.where("id IS NOT NULL").groupBy("id", *fields).agg(F.count_distinct(*MESSAGE_KEY).alias("deliveries"))
-    )
+    repeated = _with_repeated_id(events.where("id IS NOT NULL").select("id", *fields, *MESSAGE_KEY))
+    versions = repeated.groupBy("id", *fields).agg(F.count_distinct(*MESSAGE_KEY).alias("deliveries"))
     names_if_different = [
         F.expr(f"if(min({name}) <> max({name}) OR count({name}) BETWEEN 1 AND count(*) - 1, '{name}', NULL)")
         for name in fields

@@ -50,6 +50,11 @@ class Location:
             raise OSError(f"could not create {self.absolute()}")
         return created
 
+    def rename(self, name: str) -> None:
+        """Give the path another name within its folder."""
+        if not self._file_system.rename(self._path, self._path.getParent().suffix(f"/{name}")):
+            raise OSError(f"could not rename {self.absolute()} to {name}")
+
     def make_temporary_folder(self) -> None:
         """Make a new folder that is removed when the application ends. An existing path is refused."""
         if self.exists():

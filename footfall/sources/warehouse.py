@@ -43,6 +43,12 @@ class Dataset(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
+    def sql(self, statement: str, /, **values: object) -> DataFrame:
+        """Run Spark SQL with the tables as temporary views; ``:name`` stands for one of the values."""
+        for name, rows in self.items():
+            rows.createOrReplaceTempView(name)
+        return self._spark.sql(statement, args=values)
+
     def star_between(self, first_day: date | None, last_day: date | None) -> Tables:
         """The star with only the facts whose event date lies in the range; None leaves an end open."""
         if first_day is None and last_day is None:
@@ -88,6 +94,13 @@ class Warehouse:
         self.root = str(root).rstrip("/")
         self._tables: dict[str, Table] = {}
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> Warehouse:
+        """The warehouse at ``root``, which must hold a star; a mistyped path does not become an empty one."""
+        if not Table(spark, f"{root}/{FACT.name}").exists():
+            raise FileNotFoundError(f"no warehouse at {root}")
+        return cls(spark, root)
+
     @classmethod
     def copy_of(
         cls, spark: SparkSession, folder: str, target: str | None = None, tables: Iterable[TableSpec] = STAR

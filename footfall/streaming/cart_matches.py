@@ -14,7 +14,8 @@ from footfall.schemas import EVENTS
 from footfall.scratch import new_folder, staged
 from footfall.sources.table import Table
 from footfall.sources.warehouse import Dataset
-from footfall.streaming.running import REPLAY_BATCHES, QueryOptions, replay, start_stateful_query
+from footfall.streaming.replay import REPLAY_BATCHES, replay
+from footfall.streaming.running import QueryOptions, start_stateful_query
 from footfall.streaming.state import distinct_rows
 
 MAX_SECONDS_TO_CART = 1800

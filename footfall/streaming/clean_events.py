@@ -12,7 +12,8 @@ from footfall.schemas import EVENTS, FACT, POSITION
 from footfall.scratch import new_folder
 from footfall.sources.table import Table
 from footfall.sources.warehouse import Dataset
-from footfall.streaming.running import REPLAY_BATCHES, QueryOptions, replay, start_query
+from footfall.streaming.replay import REPLAY_BATCHES, replay
+from footfall.streaming.running import QueryOptions, start_query
 
 _COLUMNS = (*POSITION, "ip", "store_id", "product_id", "collection")
 

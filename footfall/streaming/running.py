@@ -1,4 +1,4 @@
-"""Starting streaming queries, on a live feed or on a replay of archived rows."""
+"""Starting streaming queries."""
 
 from __future__ import annotations
 
@@ -6,18 +6,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.times import epoch_seconds
-from footfall.operators.frames import use_idle_cores, useful_tasks
-from footfall.schemas import ddl
-from footfall.scratch import scratch_folder
 from footfall.session import shuffle_partitions, with_settings
-from footfall.sources.feeds import FileFeed
+from footfall.sources.feeds import Feed
 
-REPLAY_BATCHES = 3
+BATCH_INTERVAL = "30 seconds"
 
 # State is kept on disk instead of the heap, and each batch uploads only its changes.
 _STATE_SETTINGS = {
@@ -37,7 +32,7 @@ class QueryOptions:
     """
 
     checkpoint: str
-    every: str | None = "30 seconds"
+    every: str | None = BATCH_INTERVAL
     state_partitions: int | None = None
 
 
@@ -71,28 +66,6 @@ def start_stateful_query(
         return start_query(stream, on_batch, options, mode)
 
 
-def arrival_slices(rows: DataFrame, count: int) -> list[DataFrame]:
-    """Cut the rows into up to ``count`` consecutive stretches of arrival time, about equal in size."""
-    arrived = epoch_seconds("msg_time")
-    shares = [index / count for index in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(arrived, shares, 100)).first()[0] if shares else None
-    slices, rest = [], rows
-    for cut in sorted(set(cuts or [])):
-        slices.append(rest.where(arrived <= cut))
-        rest = rows.where(arrived > cut)
-    return [*slices, rest]
-
-
-def replay(rows: DataFrame, job: StreamJob, batches: int = REPLAY_BATCHES) -> None:
-    """Backfill a job from archived rows in their order of arrival.
-
-    Each stretch of time lands in a folder as files, and the job resumes from its checkpoint to drain
-    them. It never sees half of a stretch, which keeps the order exact however many files there are.
-    """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    feed = FileFeed(f"{folder}/landing", schema=ddl(dict(rows.dtypes)))
-    options = QueryOptions(f"{folder}/checkpoint", every=None, state_partitions=useful_tasks(rows))
-    for stretch in arrival_slices(rows, batches):
-        feed.deliver(use_idle_cores(stretch))
-        job.start(feed.open(spark, options.checkpoint), options).awaitTermination()
+def run_job(spark: SparkSession, job: StreamJob, feed: Feed, options: QueryOptions) -> None:
+    """Run the job on the feed until it has drained it, is stopped or fails."""
+    job.start(feed.open(spark, options.checkpoint), options).awaitTermination()

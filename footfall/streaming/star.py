@@ -1,20 +1,26 @@
-"""The main job: raw messages streamed into the star."""
+"""The main job: raw messages streamed into the star.
+
+``footfall stream star`` runs it on a live topic or folder; the functions here run it on an archive.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.plans.exports.database import compare_with_database, mirror_star, named_or_new_database
 from footfall.plans.exports.flat import facts_with_labels
 from footfall.plans.loading.star import StarLoader, loader_for_copy
 from footfall.plans.reports.dashboard import DEFAULT_COUNTRY, DEFAULT_PRODUCT, Selection
 from footfall.plans.reports.live_dashboard import LiveDashboard
 from footfall.schemas import MESSAGES
 from footfall.sources.warehouse import Dataset
-from footfall.streaming.running import REPLAY_BATCHES, QueryOptions, replay, start_query
+from footfall.streaming.replay import REPLAY_BATCHES, replay
+from footfall.streaming.running import QueryOptions, start_query
 
 
 @dataclass(frozen=True)
@@ -60,3 +66,16 @@ def stream_live_dashboard(
     dashboard = LiveDashboard(loader.warehouse, Selection(country, product))
     replay(Dataset(spark, data)[MESSAGES.name], StarStream(loader, [dashboard.refresh]), batches)
     return dashboard.read()
+
+
+def stream_star_to_database(
+    spark: SparkSession, data: str, target: str | None = None, url: str | None = None, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """Stream the archived messages into a copy of the star, mirroring every batch to a SQL database.
+
+    Returns, per table, the rows that the database holds in the end and how many of the star's it lacks.
+    """
+    loader, database = loader_for_copy(spark, data, target), named_or_new_database(spark, url)
+    job = StarStream(loader, [partial(mirror_star, loader.warehouse, database)])
+    replay(Dataset(spark, data)[MESSAGES.name], job, batches)
+    return compare_with_database(loader.warehouse.read(), database)

@@ -2,6 +2,13 @@
 
 from footfall.plans.loading.star_sql import loaded_star
 from footfall.plans.reports.dashboard_sql import stacked_reports
+from footfall.schemas import STAR
 
 STREAM_STAR_LOAD_SQL = f"WITH {loaded_star()} SELECT * FROM labelled_facts"
 STREAM_LIVE_DASHBOARD_SQL = f"WITH {loaded_star()} {stacked_reports('merged_')}"
+
+STREAM_STAR_TO_DATABASE_SQL = f"WITH {loaded_star()} " + " UNION ALL ".join(
+    f"""SELECT '{spec.name}' AS table_name, count(*) AS database_rows, 0::BIGINT AS differing_rows
+        FROM merged_{spec.name}"""
+    for spec in STAR
+)

@@ -16,7 +16,8 @@ from footfall.scratch import new_folder, staged
 from footfall.sources.summaries import CurrentRows
 from footfall.sources.table import Table
 from footfall.sources.warehouse import Dataset
-from footfall.streaming.running import REPLAY_BATCHES, QueryOptions, replay, start_query
+from footfall.streaming.replay import REPLAY_BATCHES, replay
+from footfall.streaming.running import QueryOptions, start_query
 
 _COLUMNS = ("id", "device_id", "time_stamp", "collection")
 
