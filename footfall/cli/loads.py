@@ -12,6 +12,7 @@ from footfall.cli.arguments import Commands, add_command, add_setting
 from footfall.functions.agent_catalog import CATALOG
 from footfall.functions.agents import read_rules
 from footfall.plans.decoding.messages import decode_messages
+from footfall.plans.exports.compaction import compact_if_crowded
 from footfall.plans.exports.database import mirror_star
 from footfall.plans.loading.facts import merge_staged_facts
 from footfall.plans.loading.star import StarLoader
@@ -62,6 +63,7 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("--country", default=DEFAULT_COUNTRY, help="the country of the store report")
     parser.add_argument("--product", default=DEFAULT_PRODUCT, help="the product of the hourly report")
     parser.add_argument("--mirror", action="store_true", help=f"send new rows to the database at {URL_VARIABLE}")
+    parser.add_argument("--no-compaction", action="store_true", help="leave small files to a separate compact job")
 
     for name, (job, decode, options) in _LIVE_TABLES.items():
         parser = add_command(jobs, name, partial(stream_live_table, job, decode, options), described_by=job)
@@ -92,6 +94,8 @@ def stream_star(spark: SparkSession, arguments: Namespace) -> None:
         steps.append(LiveDashboard(loader.warehouse, Selection(arguments.country, arguments.product)).refresh)
     if arguments.mirror:
         steps.append(partial(mirror_star, loader.warehouse, Database.from_url()))
+    if not arguments.no_compaction:
+        steps.append(partial(compact_if_crowded, loader.warehouse))
     _run(StarStream(loader, steps), _messages(spark, arguments), arguments)
 
 

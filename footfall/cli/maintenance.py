@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,7 @@ from footfall.plans.exports.compaction import compact_warehouse
 from footfall.plans.exports.database import import_star, mirror_star
 from footfall.plans.quality.constraints import validate_star
 from footfall.sources.database import URL_VARIABLE, Database
+from footfall.sources.jdbc import JdbcSource
 from footfall.sources.table import Table
 from footfall.sources.warehouse import Dataset, Warehouse
 
@@ -22,10 +24,13 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("warehouse")
     parser.add_argument("--everything", action="store_true", help="also rewrite the facts compacted earlier")
 
-    for name, handler in {"to-database": to_database, "from-database": from_database}.items():
-        parser = add_command(commands, name, handler)
-        parser.add_argument("warehouse")
-        parser.add_argument("--url", help=f"sqlite:///FILE or postgresql://... [{URL_VARIABLE}]")
+    parser = add_command(commands, "to-database", to_database)
+    parser.add_argument("warehouse")
+    parser.add_argument("--url", help=f"sqlite:///FILE or postgresql://... [{URL_VARIABLE}]")
+
+    parser = add_command(commands, "from-database", from_database)
+    parser.add_argument("warehouse")
+    parser.add_argument("--url", help=f"sqlite:///FILE, postgresql://... or jdbc:... [{URL_VARIABLE}]")
 
     parser = add_command(commands, "folders", folders)
     parser.add_argument("table", help="the folder of a table, such as WAREHOUSE/fact_product_view")
@@ -49,7 +54,9 @@ def to_database(spark: SparkSession, arguments: Namespace) -> None:
 
 def from_database(spark: SparkSession, arguments: Namespace) -> None:
     """Make a new warehouse from the star in a SQL database, keys included."""
-    import_star(Database.from_url(arguments.url), Warehouse(spark, arguments.warehouse))
+    url = arguments.url or os.environ.get(URL_VARIABLE, "")
+    source = JdbcSource.from_url(url) if url.startswith("jdbc:") else Database.from_url(url)
+    import_star(source, Warehouse(spark, arguments.warehouse))
 
 
 def folders(spark: SparkSession, arguments: Namespace) -> None:

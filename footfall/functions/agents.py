@@ -45,12 +45,12 @@ def agent_labels(user_agent: str, rules: Sequence[AgentRule]) -> dict[str, Colum
         label = F.when(agent.isNull(), UNKNOWN)
         for rule in rules:
             if rule.facet == facet:
-                label = label.when(_is_found(rule.regex, agent), rule.label)
+                label = label.when(is_found(rule.regex, agent), rule.label)
         labels[facet] = label.otherwise(fallback)
     return labels
 
 
-def _is_found(regex: str, text: Column) -> Column:
+def is_found(regex: str, text: Column) -> Column:
     """Search for a pattern, using substring tests where they decide it or can rule it out.
 
     Most rules are literals joined by ``|`` and ``.*``. A substring test costs a fraction of a

@@ -47,7 +47,8 @@ def object_shape(payload: str) -> Column:
     def described(entry: Column) -> Column:
         return F.struct(F.substr(entry["key"], F.lit(len(_MARK) + 1)).alias("key"), _kind(entry["value"]).alias("kind"))
 
-    return F.when(F.is_valid_utf8(text), F.transform(F.map_entries(_read_marked(text, "map<string, string>")), described))
+    entries = F.map_entries(_read_marked(text, "map<string, string>"))
+    return F.when(F.is_valid_utf8(text), F.transform(entries, described))
 
 
 def last_of_each_name(entries: Column) -> Column:

@@ -17,7 +17,7 @@ _PLAUSIBLE_SECONDS = (1, 4_102_444_799)
 # From this year on yyyyMMddHH no longer fits the 32-bit key of a SQL copy of the star.
 _FIRST_YEAR_WITHOUT_KEY = 2148
 
-_LOCAL_TIME = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}\s+\d{1,2}:\d{1,2}:\d{1,2}\z"
+_DATE, _TIME = r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}", r"\d{1,2}:\d{1,2}:\d{1,2}\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -32,8 +32,12 @@ def wall_clock(moment: datetime) -> Column:
 
 def local_timestamp(text: Column | str) -> Column:
     """Read ``2025-03-17 09:05:59``, padded or not; null for any other form or an impossible time."""
-    single_spaced = F.regexp_replace(text, r"\s+", " ")
-    return F.when(_column(text).rlike(_LOCAL_TIME), single_spaced).try_cast("timestamp_ntz")
+    text = _column(text)
+    return (
+        F.when(text.rlike(f"{_DATE} {_TIME}"), text)
+        .when(text.rlike(rf"{_DATE}\s+{_TIME}"), F.regexp_replace(text, r"\s+", " "))
+        .try_cast("timestamp_ntz")
+    )
 
 
 def hourly_date_key(timestamp: Column | str) -> Column:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading blanks and control characters, an optional scheme, then the authority after "//".
-_AUTHORITY = r"^[\x00-\x20]*(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//([^/?#]*)"
+# Leading blanks and control characters, an optional scheme, then the authority after "//". Tabs and line
+# breaks count as absent wherever they stand; allowing for them here saves a pass over the whole URL.
+_AUTHORITY = r"^[\x00-\x20]*(?:[A-Za-z][A-Za-z0-9+.\-\t\r\n]*:[\t\r\n]*)?/[\t\r\n]*/([^/?#]*)"
+_DROPPED = ("\t", "\r", "\n", "www.")
 
 
 def url_domain(url: Column | str) -> Column:
@@ -16,9 +18,10 @@ def url_domain(url: Column | str) -> Column:
     authority with only one of the two square brackets. Spark's ``parse_url`` is not used because it
     drops the port and gives up on hosts with spaces, underscores or letters outside ASCII.
     """
-    authority = F.regexp_extract(F.regexp_replace(url, r"[\t\r\n]", ""), _AUTHORITY, 1)
-    readable = (authority.contains("[") == authority.contains("]")) & (F.octet_length(url) > 0)
-    return F.when(readable, F.replace(authority, F.lit("www.")))
+    domain = authority = F.regexp_extract(url, _AUTHORITY, 1)
+    for text in _DROPPED:
+        domain = F.replace(domain, F.lit(text))
+    return F.when((authority.contains("[") == authority.contains("]")) & (F.octet_length(url) > 0), domain)
 
 
 def domain_country(domain: Column | str) -> Column:

@@ -16,7 +16,7 @@ from footfall.plans.estimates import feed as feed_estimates
 from footfall.plans.exports import database, flat
 from footfall.plans.loading import dimensions, facts, star
 from footfall.plans.models import cart_prediction, forecast, recommendations, robots, segments
-from footfall.plans.quality import constraints, feed
+from footfall.plans.quality import audits, constraints, feed
 from footfall.plans.reports import daily_views, dashboard, rankings, traffic
 from footfall.streaming import cart_matches, clean_events, country_windows, ingest_monitor, product_hours
 from footfall.streaming import star as star_stream
@@ -61,6 +61,7 @@ BACKFILLS = (
 )
 REPORTS = (
     dashboard.dashboard_refresh,
+    dashboard.dashboard_for_latest_day,
     dashboard.report_total_events,
     dashboard.report_top_products,
     dashboard.report_top_countries,
@@ -84,6 +85,9 @@ QUALITY = (
     constraints.check_unique,
     constraints.check_not_null,
     constraints.check_foreign_keys,
+    audits.check_derived_columns,
+    audits.dimension_usage,
+    audits.agent_rule_usage,
     feed.reconcile_load,
     feed.offset_gaps,
     feed.redelivery_conflicts,
@@ -96,6 +100,7 @@ EXPORTS = (
 BEHAVIOUR = (
     visits.visit_sessions,
     visits.purchase_funnel,
+    visits.abandoned_carts,
     visits.weekly_retention,
     journeys.checkout_attribution,
     journeys.navigation_roots,

@@ -37,24 +37,37 @@ def top_partners(
         .agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("mask"))
         .where(F.col("baskets") >= min_shared)
     )
-    members = look_up(contents.where(bit == 0), Lookup(items, ["item"]), Lookup(large, ["basket"]), spread_by=["basket", "item"])
-    members = members.where("baskets IS NOT NULL").selectExpr("basket", "tiles", "struct(item, baskets, mask) AS member")
-    counted = (
-        _meetings(members)
-        .selectExpr("a.*", "b.item AS partner", "b.baskets AS partner_baskets", "b.mask AS partner_mask")
-        .groupBy("item", "partner", F.expr("baskets + partner_baskets AS summed"), F.expr("bit_count(mask & partner_mask) AS in_masked"))
-        .agg(F.count("*").alias("in_tiles"))
-        .selectExpr("stack(2, item, partner, partner, item) AS (item, partner)", "summed", "in_masked + in_tiles AS shared")
-        .where(F.col("shared") >= min_shared)
+    lookups = [Lookup(items, ["item"]), Lookup(large, ["basket"])]
+    members = (
+        look_up(contents.where(bit == 0), *lookups, spread_by=["basket", "item"])
+        .where("baskets IS NOT NULL")
+        .selectExpr("basket", "tiles", "struct(item, baskets, mask) AS member")
     )
 
-    best = _best(counted, "item", limit)
+    best = _best(_partners_in_tiles(members).where(F.col("shared") >= min_shared), "item", limit)
     if len(masked) >= min_shared:
         candidates = best.drop("place").unionByName(_partners_by_mask(items, limit, min_shared, tile_size))
-        best = _best(candidates.groupBy("item", "partner", "summed").agg(F.max("shared").alias("shared")), "item", limit)
+        candidates = candidates.groupBy("item", "partner", "summed").agg(F.max("shared").alias("shared"))
+        best = _best(candidates, "item", limit)
     return best.selectExpr("item", "partner", "place", "shared", "summed - shared AS either")
 
 
+def _partners_in_tiles(members: DataFrame) -> DataFrame:
+    """The items that meet in an unmasked basket, with all baskets ``shared`` and the two basket counts ``summed``."""
+    return (
+        _meetings(members)
+        .selectExpr(
+            "a.item AS item",
+            "b.item AS partner",
+            "a.baskets + b.baskets AS summed",
+            "bit_count(a.mask & b.mask) AS in_masked",
+        )
+        .groupBy("item", "partner", "summed", "in_masked")
+        .agg(F.expr("in_masked + count(*) AS shared"))
+        .selectExpr("stack(2, item, partner, partner, item) AS (item, partner)", "summed", "shared")
+    )
+
+
 def _best(candidates: DataFrame, group: str, limit: int) -> DataFrame:
     return top_per_group(candidates, [group], [F.desc("shared"), "partner"], limit)
 
@@ -114,7 +127,9 @@ def _partners_by_mask(items: DataFrame, limit: int, min_shared: int, tile_size:
         .withColumn("shared", F.expr("bigint(bit_count(own_mask & mask))"))
         .where(F.col("shared") >= min_shared)
     )
-    candidates = met.join(offers, "mask").selectExpr("own_mask", "shared", "inline(offered) AS (partner, partner_baskets)")
+    candidates = met.join(offers, "mask").selectExpr(
+        "own_mask", "shared", "inline(offered) AS (partner, partner_baskets)"
+    )
     best = _best(candidates, "own_mask", limit + 1)
     best = best.groupBy(F.col("own_mask").alias("mask")).agg(
         F.collect_list(F.struct("partner", "partner_baskets", "shared")).alias("partners")

@@ -17,7 +17,7 @@ def first_arrival(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFram
     Every task keeps only its own first row of a key before the shuffle, so a key that was sent a
     billion times costs the shuffle one row per task.
     """
-    return top_per_group(rows.where(F.isnotnull(key)), [key], ARRIVAL_ORDER, limit=1).select(key, *columns)
+    return top_per_group(rows.where(F.isnotnull(key)), [key], ARRIVAL_ORDER, limit=1).selectExpr(key, *columns)
 
 
 def first_deliveries(events: DataFrame, *columns: str) -> DataFrame:

@@ -1,13 +1,13 @@
-"""Putting DataFrames together, sizing them and reusing them."""
+"""Putting DataFrames together and sizing them."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Spark cuts files into splits no smaller than the first; parsing the second is already worth a task.
 _MIN_SPLIT_BYTES = 4 * 2**20
@@ -19,6 +19,12 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def constant_rows(spark: SparkSession, names: Sequence[str], rows: Iterable[Sequence[object]]) -> DataFrame:
+    """A few rows of literals. Stacked under others, they keep a group without rows in an aggregation."""
+    listed = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+    return spark.range(1, numPartitions=1).select(F.inline(listed)).toDF(*names)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark itself plans with; for a scan it follows from the sizes of the files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -37,16 +43,3 @@ def use_idle_cores(scan: DataFrame) -> DataFrame:
     """
     tasks, splits = useful_tasks(scan), math.ceil(estimated_bytes(scan) / _MIN_SPLIT_BYTES)
     return scan.repartition(tasks) if tasks > 2 * max(splits, 1) else scan
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows for the length of a block, and release them also if it fails.
-
-    The lineage stays, so whatever a lost executor held is computed again.
-    """
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

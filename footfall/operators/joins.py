@@ -86,5 +86,5 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     This is an outer join because Spark moves an anti-join below the aggregation that made the rows
     unique, where all copies of a key would meet in one task.
     """
-    marked = stored.select(*keys, F.lit(True).alias("_stored"))
-    return rows.join(marked, list(keys), "left").where("_stored IS NULL").select(*rows.columns)
+    marked = stored.selectExpr(*keys, "true AS _stored")
+    return rows.join(marked, list(keys), "left").where("_stored IS NULL").selectExpr(*rows.columns)

@@ -10,27 +10,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from footfall.operators.frames import cached
 from footfall.operators.joins import absent_from, is_long_history, narrow_to_batch
 from footfall.operators.periods import on_days_of
+from footfall.scratch import materialize
 from footfall.sources.table import Table
 
 
-def insert_absent(table: Table, rows: DataFrame, keys: Sequence[str], time_key: str | None = None) -> None:
-    """Append the rows whose keys the table lacks. The rows hold each key once.
+def not_yet_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str], time_key: str | None = None) -> DataFrame:
+    """The rows, which hold each key once, without those whose key is stored.
 
     A long history is filtered by the rows before it is shuffled. If one of the keys holds epoch seconds
     and is named as ``time_key``, only the days on which the rows lie are read at all.
     """
-    before = table.snapshot()
-    if not before.folders:
-        table.append(rows, based_on=before)
-        return
-    stored = table.read(before).select(*keys)
-    if not is_long_history(stored):
-        table.append(absent_from(rows, stored, keys), based_on=before)
-        return
-    with cached(rows):
+    stored = stored.select(*keys)
+    if is_long_history(stored):
+        rows = materialize(rows)
         if time_key is not None:
             stored = stored.where(on_days_of(rows, time_key))
-        table.append(absent_from(rows, narrow_to_batch(stored, rows, keys), keys), based_on=before)
+        stored = narrow_to_batch(stored, rows, keys)
+    return absent_from(rows, stored, keys)
+
+
+def insert_absent(table: Table, rows: DataFrame, keys: Sequence[str], time_key: str | None = None) -> None:
+    """Append, in one commit, the rows that are ``not_yet_stored`` in the table."""
+    before = table.snapshot()
+    table.append(not_yet_stored(rows, table.read(before), keys, time_key) if before.folders else rows, based_on=before)

@@ -3,20 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from footfall.scratch import pin
-
-
-class Ranking(NamedTuple):
-    """Ranked rows, how many there are, and the sum of their weights."""
-
-    rows: DataFrame
-    size: int
-    total: int
+from footfall.scratch import materialize
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
@@ -26,37 +18,68 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     huge group sends only ``limit`` rows per task.
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= limit)
+    return rows.withColumn("place", place).where(f"place <= {int(limit)}")
+
+
+@dataclass(frozen=True)
+class Ranking:
+    """Sorted rows in consecutive ``blocks``, and in the same order a summary line for each block."""
+
+    blocks: DataFrame
+    summaries: Sequence[Row]
+
+    def total(self, weight: str) -> int:
+        """The sum of one of the weights over all rows."""
+        return sum(summary[weight] for summary in self.summaries)
 
+    def within(self, group: object) -> Ranking:
+        """The ranking of one group alone."""
+        summaries = [summary for summary in self.summaries if summary["_group"] == group]
+        return Ranking(self.blocks.where(F.col("_group") == group), summaries)
 
-def rank_all(rows: DataFrame, order: Sequence[Column | str], weight: str | None = None) -> Ranking:
-    """Give every row its ``place`` from 1 and, for an integer ``weight``, its ``running_total``.
+    def rows(self, running: str | None = None) -> DataFrame:
+        """The rows with their ``place`` from 1 and, if a weight is named, its ``running_total``."""
+        first_serials = {summary["_block"]: summary["_first"] for summary in reversed(self.summaries)}
+        shifts = {block: rows + 1 - first_serials[block] for block, rows in self._before_each_block("_rows").items()}
+        ranked = self.blocks.selectExpr("*", f"_serial + {_of_block(shifts)} AS place")
+        if running is not None:
+            so_far = f"sum(`{running}`) OVER (PARTITION BY _block ORDER BY _serial ROWS UNBOUNDED PRECEDING)"
+            before = _of_block(self._before_each_block(running))
+            ranked = ranked.selectExpr("*", f"{so_far} + {before} AS running_total")
+        return ranked.drop("_group", "_block", "_serial")
+
+    def _before_each_block(self, measure: str) -> dict[int, int]:
+        before, so_far = {}, 0
+        for summary in self.summaries:
+            before.setdefault(summary["_block"], so_far)
+            so_far += summary[measure]
+        return before
+
+
+def rank_all(
+    rows: DataFrame, order: Sequence[Column | str], weights: Sequence[str] = (), group: str | None = None
+) -> Ranking:
+    """Sort the rows so that they can be numbered and their integer ``weights`` summed up along the order.
 
     A window without partitions would do this in one task. Here a distributed sort cuts the rows into
     consecutive blocks, one line per block is collected, and each block is shifted by what precedes
-    it. The checkpoint keeps the blocks the same for both steps even if an executor is lost.
+    it. The blocks are written out, so they stay the same for both steps even if an executor is lost.
+
+    ``group`` names a column with a handful of values, each of which can then be ranked on its own.
     """
-    blocks = pin(
-        rows.orderBy(*order).withColumns(
-            {"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
+    if group is None:
+        in_order = rows.orderBy(*order).withColumn("_group", F.lit(0))
+    else:
+        in_order = rows.orderBy(group, *order).withColumn("_group", F.col(group))
+    blocks = materialize(
+        in_order.selectExpr("*", "spark_partition_id() AS _block", "monotonically_increasing_id() AS _serial")
     )
-    summaries = blocks.groupBy("_block").agg(F.min("_serial"), F.count("*"), F.sum(weight or F.lit(0)))
-
-    place_shift, weight_shift = {}, {}
-    size = total = 0
-    for block, first_serial, block_size, block_weight in sorted(summaries.collect()):
-        place_shift[block], weight_shift[block] = size + 1 - first_serial, total
-        size += block_size
-        total += block_weight or 0
-
-    ranked = blocks.withColumn("place", F.col("_serial") + _of_block(place_shift))
-    if weight is not None:
-        so_far = Window.partitionBy("_block").orderBy("_serial").rowsBetween(Window.unboundedPreceding, 0)
-        ranked = ranked.withColumn("running_total", F.sum(weight).over(so_far) + _of_block(weight_shift))
-    return Ranking(ranked.drop("_block", "_serial"), size, total)
+    measures = ["min(_serial) AS _first", "count(*) AS _rows"]
+    measures += [f"coalesce(sum(`{weight}`), 0) AS `{weight}`" for weight in weights]
+    summaries = blocks.groupBy("_group", "_block").agg(*map(F.expr, measures)).collect()
+    return Ranking(blocks, sorted(summaries, key=lambda summary: summary["_first"]))
 
 
-def _of_block(values: Mapping[int, int]) -> Column:
+def _of_block(values: Mapping[int, int]) -> str:
     listed = ", ".join(f"{values.get(block, 0)}L" for block in range(max(values, default=0) + 1))
-    return F.expr(f"array({listed})[_block]")
+    return f"get(array({listed}), _block)"

@@ -56,7 +56,8 @@ def with_parent_page(events: DataFrame) -> DataFrame:
         return rows.selectExpr("device_id", *DEVICE_ORDER, roles).where("NOT is_page OR url <> ''")
 
     mentions = by_url(timed_events(events, "current_url", "referrer_url"))
-    pages = Sequences.of(mentions, ["device_id", "url"], [*DEVICE_ORDER, "is_page"], by_url(events.where(on_timeline())))
+    profile = by_url(events.where(on_timeline()))
+    pages = Sequences.of(mentions, ["device_id", "url"], [*DEVICE_ORDER, "is_page"], profile)
     linked = pages.previous(parent_id=F.when(F.col("is_page"), F.col("id"))).rows.where("NOT is_page")
     return linked.selectExpr("device_id", *DEVICE_ORDER, "url AS referrer_url", "parent_id")
 

@@ -38,7 +38,11 @@ def co_viewed_products(spark: SparkSession, data: str, limit: int = 5, min_devic
     seen = first_deliveries(Dataset(spark, data)[EVENTS.name], "device_id", "product_id")
     contents = seen.selectExpr("device_id AS basket", "product_id AS item").dropna().distinct()
     return top_partners(contents, limit, min_devices).selectExpr(
-        "item AS product_id", "partner AS other_product_id", "place", "shared AS shared_devices", "shared / either AS overlap"
+        "item AS product_id",
+        "partner AS other_product_id",
+        "place",
+        "shared AS shared_devices",
+        "shared / either AS overlap",
     )
 
 

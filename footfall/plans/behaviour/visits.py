@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import SECONDS_PER_DAY, is_plausible_time
 from footfall.operators.dedupe import first_deliveries
+from footfall.operators.joins import Lookup, look_up
 from footfall.operators.sequences import Sequences
 from footfall.schemas import EVENTS
+from footfall.scratch import materialize
 from footfall.sources.warehouse import Dataset
 
 MAX_PAUSE_SECONDS = 1800
@@ -39,6 +41,11 @@ def at_first_event(*columns: str) -> Column:
     return F.min_by(F.struct(*columns), F.struct(*DEVICE_ORDER))
 
 
+def moment_of(collection: str) -> Column:
+    """An event's place on its device's timeline if it is of the given collection, else null."""
+    return F.when(F.col("collection") == collection, F.struct(*DEVICE_ORDER))
+
+
 def visit_sessions(spark: SparkSession, data: str) -> DataFrame:
     """Every device's visits, cut at pauses of more than 30 minutes, with their first and last pages."""
     events = events_in_visits(Dataset(spark, data)[EVENTS.name], "product_id", "store_id", "current_url")
@@ -72,10 +79,6 @@ def purchase_funnel(spark: SparkSession, data: str) -> DataFrame:
     A visit has taken all three steps if the last cart add before any of its checkouts follows its
     first product view. That needs only extremes, so a visit's events are never gathered in a list.
     """
-
-    def moment_of(collection: str) -> Column:
-        return F.when(F.col("collection") == collection, F.struct(*DEVICE_ORDER))
-
     group = ["store_id", "show_recommendation"]
     events = events_in_visits(Dataset(spark, data)[EVENTS.name], *group, "collection", last_cart=moment_of("cart_add"))
     visits = events.rows.groupBy("device_id", "visit_no").agg(
@@ -97,6 +100,21 @@ def purchase_funnel(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
+def abandoned_carts(spark: SparkSession, data: str) -> DataFrame:
+    """For each product, the visits that put it in the cart, and how many of them never checked out afterwards."""
+    visit = ["device_id", "visit_no"]
+    events = events_in_visits(Dataset(spark, data)[EVENTS.name], "collection", "product_id").rows
+    steps = materialize(events.where("collection = 'checkout' OR collection = 'cart_add' AND product_id IS NOT NULL"))
+    checkouts = steps.groupBy(*visit).agg(F.max(moment_of("checkout")).alias("last_checkout"))
+    adds = steps.groupBy(*visit, "product_id").agg(F.min(moment_of("cart_add")).alias("first_add")).dropna()
+    return (
+        look_up(adds, Lookup(checkouts, visit), spread_by=["product_id"], profile=steps)
+        .groupBy("product_id")
+        .agg(F.expr("count(*) AS carts"), F.expr("count(*) - count_if(first_add < last_checkout) AS abandoned"))
+        .withColumn("abandoned_share", F.col("abandoned") / F.col("carts"))
+    )
+
+
 def weekly_retention(spark: SparkSession, data: str) -> DataFrame:
     """Of the devices first seen in a week (from Monday, UTC), how many are active in each later week."""
     day = F.date_from_unix_date(F.expr(f"int(time_stamp DIV {SECONDS_PER_DAY})"))

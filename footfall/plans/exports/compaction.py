@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from footfall.schemas import DIMENSIONS, FACT, QUARANTINE
-from footfall.sources.table import Folder, Table
+from footfall.sources.table import FOLD_AFTER, Snapshot, Table
 from footfall.sources.warehouse import Warehouse
 
+_BESIDE_FACTS = (*DIMENSIONS, QUARANTINE)
+
 
 class CompactionError(RuntimeError):
     """The rewritten table differs from the old one, which therefore stays in use."""
@@ -27,8 +29,8 @@ def _fingerprint(rows: DataFrame) -> Row:
     return rows.agg(F.count("*").alias("rows"), F.sum(row_hash.cast("decimal(38, 0)")).alias("checksum")).first()
 
 
-def compact_facts(facts: Table, everything: bool = False) -> None:
-    """Rewrite the facts loaded since the last compaction, or ``everything``, into one folder per event date.
+def compact_facts(facts: Table, chosen: Snapshot | None = None) -> None:
+    """Rewrite the chosen folders, by default those not yet compacted, into one folder per event date.
 
     Ranges of date and id join small days into one task and split a busy day over many. The new layout
     takes over only after it is validated, and facts loaded in the meantime are kept.
@@ -38,10 +40,8 @@ def compact_facts(facts: Table, everything: bool = False) -> None:
         dated = rows.withColumn("event_date", F.to_date("event_ts"))
         return dated.repartitionByRange("event_date", "view_id").sortWithinPartitions("event_date", "view_id")
 
-    def is_done(folder: Folder) -> bool:
-        return "event_date" in folder.partitions and not folder.borrowed and not everything
-
-    facts.rewrite(by_event_date, partition_by=["event_date"], validate=require_same_rows, leave=is_done)
+    chosen = chosen or facts.snapshot().only(lambda folder: folder.borrowed or "event_date" not in folder.partitions)
+    facts.rewrite(chosen, by_event_date, partition_by=["event_date"], validate=require_same_rows)
 
 
 def facts_per_event_date(facts: DataFrame) -> DataFrame:
@@ -56,10 +56,18 @@ def facts_per_event_date(facts: DataFrame) -> DataFrame:
 
 
 def compact_warehouse(warehouse: Warehouse, everything: bool = False) -> None:
-    """Compact the facts, and each other table of a load that lies in several or borrowed folders."""
-    compact_facts(warehouse.table(FACT), everything)
-    for spec in (*DIMENSIONS, QUARANTINE):
-        table = warehouse.table(spec)
-        folders = table.snapshot().folders
-        if len(folders) > 1 or any(folder.borrowed for folder in folders):
-            table.rewrite(lambda rows: rows.hint("rebalance"), validate=require_same_rows)
+    """Compact the new facts, or ``everything``, and each other table that lies in several or borrowed folders."""
+    facts = warehouse.table(FACT)
+    compact_facts(facts, facts.snapshot() if everything else None)
+    for table in map(warehouse.table, _BESIDE_FACTS):
+        now = table.snapshot()
+        if len(now.folders) > 1 or any(folder.borrowed for folder in now.folders):
+            table.rewrite(now, validate=require_same_rows)
+
+
+def compact_if_crowded(warehouse: Warehouse, limit: int = FOLD_AFTER) -> None:
+    """Compact only where more than ``limit`` folders have piled up. It is cheap enough to follow every batch."""
+    facts = warehouse.table(FACT)
+    compact_facts(facts, facts.snapshot().crowded(limit))
+    for table in map(warehouse.table, _BESIDE_FACTS):
+        table.rewrite(table.snapshot().crowded(limit), validate=require_same_rows)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from footfall.functions.times import date_key_parts
 from footfall.functions.urls import domain_country
 from footfall.operators.dedupe import first_arrival
 from footfall.operators.frames import stack
-from footfall.operators.joins import Lookup, narrow_to_batch
-from footfall.operators.ranking import rank_all
+from footfall.operators.joins import Lookup, is_long_history, narrow_to_batch
+from footfall.operators.ranking import Ranking, rank_all
 from footfall.plans.decoding.events import enrich
 from footfall.schemas import (
     AGENT_RULES,
@@ -32,6 +33,7 @@ from footfall.schemas import (
     EVENTS,
     TableSpec,
 )
+from footfall.scratch import materialize
 from footfall.session import run_together
 from footfall.sources.warehouse import Dataset, Tables, Warehouse
 
@@ -41,38 +43,26 @@ _BYTES_PER_MEMBER = 16
 
 @dataclass(frozen=True)
 class Members:
-    """The members of a dimension that a batch of events refers to.
-
-    Those that the dimension lacks have a null ``stored_key`` and consecutive values of ``place``,
-    which ``key_shift`` turns into their keys.
-    """
+    """The members of a dimension that a batch of events refers to, each with its key and ``is_new``."""
 
     dimension: TableSpec
     rows: DataFrame
-    key_shift: int = 0
-    new_count: int = 0
-    size_in_bytes: int = 0
+    new_count: int
+    size_in_bytes: int
 
     def new_rows(self) -> DataFrame:
         """The complete rows to add to the dimension."""
-        rows = self._keyed().where("stored_key IS NULL")
+        rows = self.rows.where("is_new = 1")
         if self.dimension is DIM_DATE:
             rows = rows.withColumns(date_key_parts("date_key"))
         elif self.dimension is DIM_LOCATION:
-            unnamed = F.lit(None).cast("string")
-            rows = rows.withColumns({"country_code": domain_country("domain"), "country_name": unnamed})
-        return rows.select(*self.dimension.columns)
+            rows = rows.withColumns({"country_code": domain_country("domain"), "country_name": F.expr("string(NULL)")})
+        return rows.selectExpr(*self.dimension.columns)
 
     def keys(self) -> Lookup:
         """The surrogate key of every member. Its size follows the batch and not the dimension."""
         natural_key = self.dimension.natural_key
-        return Lookup(self._keyed().select(*natural_key, self.dimension.primary_key), natural_key, self.size_in_bytes)
-
-    def _keyed(self) -> DataFrame:
-        if not self.dimension.has_surrogate_key:
-            return self.rows
-        key = F.coalesce("stored_key", F.col("place") + self.key_shift)
-        return self.rows.withColumn(self.dimension.primary_key, key)
+        return Lookup(self.rows.selectExpr(*natural_key, self.dimension.primary_key), natural_key, self.size_in_bytes)
 
 
 def resolve_members(events: DataFrame, stored: Mapping[TableSpec, DataFrame]) -> list[Members]:
@@ -81,31 +71,46 @@ def resolve_members(events: DataFrame, stored: Mapping[TableSpec, DataFrame]) ->
     New surrogate keys continue from the largest stored one, without gaps and in the order of the
     natural key. They depend only on the values, so a replayed batch gets the same keys.
     """
-    natural_keys = [name for dimension in stored for name in dimension.natural_key]
-    member = F.struct(*natural_keys).alias("member")
-    owner = _owning_dimension(list(stored))
-
-    wanted = _distinct_members(events, list(stored)).withColumns({"dimension": owner, "member": member})
-    wanted = wanted.drop(*natural_keys).where("dimension IS NOT NULL")
     known = stack(
-        rows.select(*dimension.natural_key, F.col(dimension.primary_key).alias("stored_key"))
-        for dimension, rows in stored.items()
+        rows.selectExpr(f"'{spec.name}' AS dimension", *spec.natural_key, f"{spec.primary_key} AS stored_key")
+        for spec, rows in stored.items()
+    )
+    ranking, largest_keys = run_together(
+        events.sparkSession,
+        [partial(_rank_members, events, known, list(stored)), known.groupBy("dimension").max("stored_key").collect],
+    )
+
+    def members_of(dimension: TableSpec) -> Members:
+        own = ranking.within(dimension.name)
+        rows = own.rows()
+        if dimension.has_surrogate_key:
+            largest = dict(largest_keys).get(dimension.name, 0)
+            rows = rows.selectExpr("*", f"coalesce(stored_key, place + {largest}) AS {dimension.primary_key}")
+        return Members(dimension, rows, own.total("is_new"), own.total("size"))
+
+    return [members_of(dimension) for dimension in stored]
+
+
+def _rank_members(events: DataFrame, known: DataFrame, dimensions: Sequence[TableSpec]) -> Ranking:
+    """The events' members with their ``stored_key``, sorted so that in each dimension the new ones come first."""
+    natural_keys = [name for dimension in dimensions for name in dimension.natural_key]
+    member = F.expr(f"struct({', '.join(natural_keys)})")
+    wanted = (
+        _distinct_members(events, dimensions)
+        .withColumns({"dimension": _owning_dimension(dimensions), "member": member})
+        .drop(*natural_keys)
+        .where("dimension IS NOT NULL")
     )
-    matched = wanted.join(narrow_to_batch(known.select(member, "stored_key"), wanted, ["member"]), "member", "left")
-    ranked = rank_all(matched, ["dimension", F.asc_nulls_first("stored_key"), "member"]).rows.select("*", "member.*")
-
-    size = F.octet_length(F.concat_ws("", *natural_keys)) + _BYTES_PER_MEMBER
-    both = stack([ranked.withColumn("size", size), known.select(owner.alias("dimension"), "stored_key")])
-    per_dimension = both.groupBy("dimension").agg(
-        F.expr("coalesce(max(stored_key), 0) + 1 - coalesce(min(place), 1) AS key_shift"),
-        F.expr("count_if(stored_key IS NULL) AS new_count"),
-        F.expr("coalesce(sum(size), 0) AS size_in_bytes"),
+    known = known.select(member.alias("member"), "stored_key")
+    if is_long_history(known):
+        wanted = materialize(wanted)
+        known = narrow_to_batch(known, wanted, ["member"])
+
+    size = f"octet_length(concat_ws('', {', '.join(f'member.{name}' for name in natural_keys)})) + {_BYTES_PER_MEMBER}"
+    matched = wanted.join(known, "member", "left").selectExpr(
+        "* EXCEPT (member)", "member.*", "int(stored_key IS NULL) AS is_new", f"{size} AS size"
     )
-    figures = {name: values for name, *values in per_dimension.collect()}
-    return [
-        Members(dimension, ranked.where(F.col("dimension") == dimension.name), *figures.get(dimension.name, ()))
-        for dimension in stored
-    ]
+    return rank_all(matched, [F.desc("is_new"), *natural_keys], weights=["is_new", "size"], group="dimension")
 
 
 def _distinct_members(events: DataFrame, dimensions: Sequence[TableSpec]) -> DataFrame:
@@ -122,7 +127,8 @@ def _distinct_members(events: DataFrame, dimensions: Sequence[TableSpec]) -> Dat
 
 def _owning_dimension(dimensions: Sequence[TableSpec]) -> Column:
     """The name of the dimension whose natural key the row holds; null for a row that holds none."""
-    return F.coalesce(*(F.when(F.isnotnull(dimension.natural_key[0]), dimension.name) for dimension in dimensions))
+    cases = " ".join(f"WHEN {spec.natural_key[0]} IS NOT NULL THEN '{spec.name}'" for spec in dimensions)
+    return F.expr(f"CASE {cases} END")
 
 
 def merge_dimensions(
@@ -136,7 +142,7 @@ def merge_dimensions(
     def append(members: Members) -> None:
         tables[members.dimension].append(members.new_rows(), based_on=before[members.dimension])
 
-    run_together(events.sparkSession, append, [members for members in resolved if members.new_count])
+    run_together(events.sparkSession, (partial(append, members) for members in resolved if members.new_count))
     return resolved
 
 

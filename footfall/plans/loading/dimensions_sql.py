@@ -11,7 +11,8 @@ def _merged(table: str, key: str, natural_key: str, members: str, stored_if: str
             SELECT *, false AS is_new FROM stored_{table}
             UNION ALL BY NAME
             SELECT *, true AS is_new,
-                   (SELECT coalesce(max({key}), 0) FROM stored_{table}) + row_number() OVER (ORDER BY {natural_key}) AS {key}
+                   (SELECT coalesce(max({key}), 0) FROM stored_{table})
+                       + row_number() OVER (ORDER BY {natural_key}) AS {key}
             FROM ({members}) ANTI JOIN stored_{table} USING ({natural_key}))"""
 
 

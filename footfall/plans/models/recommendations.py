@@ -1,94 +1,123 @@
-"""Item-to-item recommendations from what devices viewed one after the other."""
+"""Item-to-item recommendations from what devices viewed one after the other.
+
+Every product suggests the products that its viewers found close to it, and one more list suggests all
+products by popularity. A device's score for a product is the best that any of its lists gives.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.times import wall_clock
 from footfall.operators.dedupe import first_deliveries
 from footfall.operators.frames import stack
 from footfall.operators.joins import Lookup, look_up
-from footfall.operators.ranking import rank_all, top_per_group
-from footfall.operators.skew import find_hot_keys
+from footfall.operators.ranking import top_per_group
+from footfall.operators.sequences import Sequences
 from footfall.schemas import EVENTS
 from footfall.scratch import materialize
-from footfall.session import shuffle_partitions
 from footfall.sources.warehouse import Dataset
 
 # Two products are related if a device discovered them within this many products of each other.
-_CONTEXT = 4
-
-# The model is a nearest-neighbour graph with this many neighbours per product.
-_NEIGHBOURS = 20
+CONTEXT = 4
 
 # Added to a product's audience, so that chance meetings of rare products weigh little.
-_SHRINKAGE = 10
+SHRINKAGE = 10
 
-_PLACES_PER_PAGE = 10_000
+# Lists are stored and read in pages. The size changes how much is read, never the result.
+_PAGE_SIZE = 20
 
+# A list is named by its product; the list by popularity has none.
+_OWN_LIST = "struct(product_id) AS list"
+_POPULAR_LIST = "struct(string(NULL) AS product_id) AS list"
 
-def recommend(history: DataFrame, limit: int = 10) -> DataFrame:
-    """The ``limit`` best unseen products per device, from distinct ``(device_id, product_id, seen_at)``.
 
-    A product's score is its share of all viewing plus its affinity to each product that the device
-    has seen. Every product has such a score, but only the neighbours of seen products and the most
-    popular unseen ones can reach the top, so scoring just those gives the exact ranking.
+def suggestions(history: DataFrame) -> DataFrame:
+    """The entries ``(list, product_id, score)`` of all lists.
+
+    In a product's list the score is the share of its audience that found the entry close to it. In the
+    list by popularity it is the entry's share of all viewing.
     """
-    history = materialize(history)
     audiences = history.groupBy("product_id").agg(F.count("*").alias("devices"))
-    neighbours = Lookup(product_neighbours(history, audiences), ["product_id"])
-    related = look_up(history, neighbours, spread_by=["device_id"])
-    evidence = stack(
-        [
-            related.selectExpr("device_id", "inline(neighbours) AS (product_id, score)"),
-            _popular_products(history, audiences, limit),
-            history.selectExpr("device_id", "product_id", "true AS seen"),
-        ]
+    found = Sequences.of(history, ["device_id"], ["seen_at", "product_id"]).running_sum(step=F.lit(1)).rows
+    shortly_before = found.selectExpr(
+        "device_id", f"explode(sequence(step + 1, step + {CONTEXT})) AS step", "product_id AS other"
     )
-    unseen = (
-        evidence.groupBy("device_id", "product_id")
-        .agg(F.sum("score").alias("score"), F.count("seen").alias("seen"))
-        .where("seen = 0")
-    )
-    top = top_per_group(unseen, ["device_id"], [F.desc("score"), "product_id"], limit)
-    return top.select("device_id", "place", "product_id", "score")
-
-
-def product_neighbours(history: DataFrame, audiences: DataFrame) -> DataFrame:
-    """For each product, its ``neighbours`` with the share of its audience that viewed them close to it."""
-    (hot,) = find_hot_keys(history, ["device_id"])
-    discovery = Window.partitionBy("device_id", hot.salt("product_id")).orderBy("seen_at", "product_id")
-    context = F.array(*(F.lag("product_id", back).over(discovery) for back in range(1, _CONTEXT + 1)))
     meetings = (
-        history.select("product_id", context.alias("context"))
-        .selectExpr("product_id", "explode(context) AS other")
-        .dropna()
+        found.join(shortly_before, ["device_id", "step"])
         .selectExpr("stack(2, product_id, other, other, product_id) AS (product_id, other)")
         .groupBy("product_id", "other")
         .count()
     )
-    nearest = top_per_group(meetings, ["product_id"], [F.desc("count"), "other"], _NEIGHBOURS)
-    affinity = F.expr(f"struct(other, count / (devices + {_SHRINKAGE}) AS affinity)")
-    return materialize(
-        nearest.join(audiences, "product_id").groupBy("product_id").agg(F.collect_list(affinity).alias("neighbours"))
+    related = look_up(meetings, Lookup(audiences, ["product_id"]), spread_by=["other"], profile=history)
+    related = related.selectExpr(_OWN_LIST, "other AS product_id", f"count / (devices + {SHRINKAGE}) AS score")
+    return related.union(audiences.selectExpr(_POPULAR_LIST, "product_id", f"try_divide(devices, {history.count()})"))
+
+
+def recommend(history: DataFrame, limit: int = 10, page_size: int = _PAGE_SIZE) -> DataFrame:
+    """Exactly the ``limit`` best unseen products per device, from distinct ``(device_id, product_id, seen_at)``.
+
+    Giving every device its whole lists would pair it with the whole catalog. It first gets the top page
+    of each, and then reads on only in those lists that could still change its result.
+    """
+    history = materialize(history)
+    pages = materialize(_in_pages(materialize(suggestions(history)), page_size))
+    lists = history.selectExpr("device_id", _OWN_LIST).union(
+        history.select("device_id").distinct().selectExpr("device_id", _POPULAR_LIST)
+    )
+    draft = materialize(_best_unseen(_entries(lists.selectExpr("*", "0L AS page"), pages), history, limit))
+    further = _entries(_pages_still_needed(lists, pages, draft, history, limit, page_size), pages)
+    return _best_unseen(draft.drop("place").unionByName(further), history, limit)
+
+
+def _in_pages(entries: DataFrame, page_size: int) -> DataFrame:
+    """Each list, best entries first, cut into numbered pages that know their ``top_score``."""
+    best_first = Sequences.of(entries.withColumn("cost", -F.col("score")), ["list"], ["cost", "product_id"])
+    return (
+        best_first.running_sum(place=F.lit(1))
+        .rows.groupBy("list", F.expr(f"(place - 1) DIV {page_size} AS page"))
+        .agg(F.expr("collect_list(struct(product_id, score)) AS entries"), F.expr("max(score) AS top_score"))
     )
 
 
-def _popular_products(history: DataFrame, audiences: DataFrame, limit: int) -> DataFrame:
-    """Enough of the most popular products for each device that ``limit`` of them are unseen."""
-    popularity = rank_all(audiences, [F.desc("devices"), "product_id"], weight="devices")
-    products = popularity.rows.select("place", "product_id", (F.col("devices") / popularity.total).alias("score"))
-    places = (
-        history.groupBy("device_id")
-        .agg((F.count("*") + limit).alias("last"))
-        .selectExpr("*", f"explode(sequence(1, last, {_PLACES_PER_PAGE})) AS first")
-        .repartition(shuffle_partitions(history.sparkSession), "device_id", "first")
-        .selectExpr("device_id", f"explode(sequence(first, least(first + {_PLACES_PER_PAGE - 1}, last))) AS place")
+def _entries(wanted_pages: DataFrame, pages: DataFrame) -> DataFrame:
+    read = look_up(wanted_pages, Lookup(pages, ["list", "page"]), spread_by=["device_id"])
+    return read.selectExpr("device_id", "inline(entries)")
+
+
+def _best_unseen(offers: DataFrame, history: DataFrame, limit: int) -> DataFrame:
+    unseen = (
+        stack([offers, history.selectExpr("device_id", "product_id", "true AS seen")])
+        .groupBy("device_id", "product_id")
+        .agg(F.max("score").alias("score"), F.count("seen").alias("seen"))
+        .where("seen = 0")
+    )
+    top = top_per_group(unseen, ["device_id"], [F.desc("score"), "product_id"], limit)
+    return top.select("device_id", "place", "product_id", "score")
+
+
+def _pages_still_needed(
+    lists: DataFrame, pages: DataFrame, draft: DataFrame, history: DataFrame, limit: int, page_size: int
+) -> DataFrame:
+    """The further pages of each list whose unread part is as good as the last product in a device's draft.
+
+    A device that has seen n products finds ``limit`` unseen ones in a list's first n + ``limit`` entries.
+    """
+    unread = pages.where("page > 0").groupBy("list").agg(F.expr("max(page) AS last"), F.expr("max(top_score) AS next"))
+    devices = (
+        stack([history.select("device_id"), draft.where(F.col("place") == limit).select("device_id", "score")])
+        .groupBy("device_id")
+        .agg(F.expr(f"(count_if(score IS NULL) + {limit - 1}) DIV {page_size} AS reach"), F.expr("max(score) AS bar"))
+        .where("reach > 0")
+    )
+    return (
+        look_up(lists, Lookup(unread, ["list"]), Lookup(devices, ["device_id"]), spread_by=["device_id", "list"])
+        .where("reach > 0 AND next >= coalesce(bar, 0)")
+        .selectExpr("device_id", "list", "explode(sequence(1, least(last, reach))) AS page")
     )
-    return look_up(places, Lookup(products, ["place"]), spread_by=["device_id"]).drop("place").dropna()
 
 
 def recommend_products(

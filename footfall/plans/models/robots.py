@@ -42,7 +42,8 @@ class Mixture:
         """The chance that an address is a robot, given its ``events`` and its count of each trait."""
         per_event = np.log((1 - self.robot) / (1 - self.person))
         per_trait = np.log(self.robot / self.person) - per_event
-        weights = F.lit([float(np.log(self.robot_share / (1 - self.robot_share))), float(per_event.sum()), *per_trait.tolist()])
+        prior = np.log(self.robot_share / (1 - self.robot_share))
+        weights = F.lit([float(weight) for weight in (prior, per_event.sum(), *per_trait)])
         terms = F.zip_with(weights, F.array(F.lit(1), "events", *TRAITS), lambda weight, count: weight * count)
         log_odds = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
         return (1 + F.tanh(log_odds / 2)) / 2
@@ -65,7 +66,7 @@ def address_behaviour(events: DataFrame, rules: Sequence[AgentRule]) -> DataFram
         first_deliveries(marked, "ip", "device_id", "moment", "declared", "unreferred")
         .where("ip IS NOT NULL")
         .groupBy("ip", "device_id", "moment")
-        .agg(F.expr("count(*) AS sent"), F.expr("count_if(unreferred) AS unreferred"), F.expr("count_if(declared) AS declared"))
+        .agg(F.count("*").alias("sent"), *(F.count_if(flag).alias(flag) for flag in ("unreferred", "declared")))
     )
     return moments.groupBy(F.col("ip").alias("ip_address")).agg(
         F.expr("sum(sent) AS events"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +49,8 @@ def with_segment(devices: DataFrame, segments: int) -> DataFrame:
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, weightCol="count", maxIter=20, tol=1e-2).fit(points)
 
-    model = min(run_together(devices.sparkSession, fit, range(_STARTS)), key=lambda model: model.summary.trainingCost)
+    models = run_together(devices.sparkSession, (partial(fit, seed) for seed in range(_STARTS)))
+    model = min(models, key=lambda model: model.summary.trainingCost)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     by_activity = F.lit([sorted(centres).index(centre) for centre in centres])
     clustered = model.transform(devices.withColumn("features", features))

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.frames import stack
+from footfall.operators.frames import constant_rows, stack
 from footfall.schemas import DIMENSIONS, FACT, STAGED_FACTS, STAR, TableSpec
 from footfall.session import run_together
 from footfall.sources.warehouse import Dataset, Tables
@@ -25,10 +25,8 @@ class ConstraintError(RuntimeError):
 
 def _per_rule(counts: DataFrame, names: Sequence[str], rules: Iterable[Sequence[str]]) -> DataFrame:
     """Sum the counts for each rule, named by the columns ``names``; a rule without rows gets zeros."""
-    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
-    all_rules = counts.sparkSession.range(1, numPartitions=1).select(F.inline(listed).alias(*names))
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns if name not in names]
-    return stack([counts, all_rules]).groupBy(*names).agg(*sums)
+    return stack([counts, constant_rows(counts.sparkSession, names, rules)]).groupBy(*names).agg(*sums)
 
 
 def unique_rules(tables: Tables, specs: Sequence[TableSpec] = STAR) -> DataFrame:
@@ -73,10 +71,10 @@ def foreign_key_rules(tables: Tables, specs: Sequence[TableSpec] = (FACT,)) -> D
     names = ("table_name", "key_column")
     facts = stack(tables[spec.name].select(F.lit(spec.name).alias("table_name"), *_FOREIGN_KEYS) for spec in specs)
     known = stack(
-        tables[dimension.name].select(*_as_key_value(dimension), F.lit(True).alias("known")) for dimension in DIMENSIONS
+        tables[dimension.name].select(*as_key_value(dimension), F.lit(True).alias("known")) for dimension in DIMENSIONS
     )
     counts = (
-        _facts_per_key(facts, "table_name")
+        facts_per_key(facts, "table_name")
         .join(known, ["key_column", "value"], "left")
         .withColumn("is_orphan", F.isnotnull("value") & F.isnull("known"))
         .selectExpr(
@@ -91,13 +89,14 @@ def foreign_key_rules(tables: Tables, specs: Sequence[TableSpec] = (FACT,)) -> D
     return _per_rule(counts, names, rules).withColumn("passed", F.col("orphan_rows") == 0)
 
 
-def _facts_per_key(facts: DataFrame, *by: str) -> DataFrame:
+def facts_per_key(facts: DataFrame, *by: str) -> DataFrame:
     """How many ``facts`` hold each ``value`` of each ``key_column``."""
     keys = facts.unpivot(list(by), _FOREIGN_KEYS, "key_column", "value")
     return keys.groupBy(*by, "key_column", "value").agg(F.count("*").alias("facts"))
 
 
-def _as_key_value(dimension: TableSpec) -> list[Column]:
+def as_key_value(dimension: TableSpec) -> list[Column]:
+    """A dimension's key in the form in which ``facts_per_key`` lists it."""
     return [F.lit(dimension.primary_key).alias("key_column"), F.col(dimension.primary_key).alias("value")]
 
 
@@ -112,8 +111,8 @@ def natural_key_usage(star: Tables) -> DataFrame:
         natural_key = F.concat_ws("|", *(F.col(name).cast("string") for name in spec.natural_key))
         return star[spec.name].select(F.lit(spec.name).alias("table_name"), natural_key.alias("natural_key"), *columns)
 
-    members = stack(named(dimension, *_as_key_value(dimension)) for dimension in DIMENSIONS)
-    members = members.join(_facts_per_key(star[FACT.name]), ["key_column", "value"], "left")
+    members = stack(named(dimension, *as_key_value(dimension)) for dimension in DIMENSIONS)
+    members = members.join(facts_per_key(star[FACT.name]), ["key_column", "value"], "left")
     return (
         stack([members, named(FACT, F.lit(1).alias("facts"))])
         .groupBy("table_name", "natural_key")
@@ -124,7 +123,7 @@ def natural_key_usage(star: Tables) -> DataFrame:
 def validate_star(star: Tables) -> None:
     """Raise ``ConstraintError``, naming every broken rule, unless all rules of the star hold."""
     checks = [unique_rules(star), not_null_rules(star), foreign_key_rules(star)]
-    failures = run_together(checks[0].sparkSession, lambda rules: rules.where("NOT passed").collect(), checks)
+    failures = run_together(checks[0].sparkSession, (rules.where("NOT passed").collect for rules in checks))
     broken = [str(rule.asDict()) for rules in failures for rule in rules]
     if broken:
         raise ConstraintError("the star breaks these rules:\n" + "\n".join(broken))

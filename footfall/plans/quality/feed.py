@@ -49,7 +49,7 @@ def missing_offsets(messages: DataFrame, block_size: int = _OFFSETS_PER_BLOCK) -
     offsets = (
         messages.groupBy(*MESSAGE_KEY)
         .agg(F.min("msg_time").alias("msg_time"))
-        .selectExpr("msg_partition", f"msg_offset DIV {int(block_size)} AS block", "struct(msg_offset, msg_time) AS high")
+        .selectExpr("msg_partition", f"msg_offset DIV {block_size} AS block", "struct(msg_offset, msg_time) AS high")
     )
     in_block = Window.partitionBy("msg_partition", "block").orderBy("high.msg_offset")
     neighbours = offsets.withColumns(

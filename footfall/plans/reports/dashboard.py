@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -87,7 +88,11 @@ class Dashboard:
 
     def publish(self, rows_of: Callable[[Report], DataFrame]) -> None:
         """Replace every report's table whole."""
-        run_together(self.spark, lambda report: self.tables[report].replace(rows_of(report)), REPORTS)
+
+        def replace(report: Report) -> None:
+            self.tables[report].replace(rows_of(report))
+
+        run_together(self.spark, (partial(replace, report) for report in REPORTS))
 
     def read(self) -> DataFrame:
         """All published reports in one frame: report, place, label, sublabel and views."""
@@ -157,3 +162,18 @@ def dashboard_refresh(
     dashboard = Dashboard(spark, target or new_folder(spark, "dashboard"))
     dashboard.publish(lambda report: report.run(star, Selection(country, product)))
     return dashboard.read()
+
+
+def dashboard_for_latest_day(
+    spark: SparkSession,
+    data: str,
+    target: str | None = None,
+    country: str = DEFAULT_COUNTRY,
+    product: str = DEFAULT_PRODUCT,
+) -> DataFrame:
+    """Publish the seven reports for the events of "today", the date of the latest load.
+
+    The latest event date would not do, since some senders' clocks are years ahead.
+    """
+    today = Dataset(spark, data)[FACT.name].agg(F.to_date(F.max("ingested_at"))).first()[0]
+    return dashboard_refresh(spark, data, target, country, product, first_day=today, last_day=today)

@@ -54,3 +54,8 @@ REPORT_STORES_BY_COUNTRY_SQL = _STORES_BY_COUNTRY.format("")
 REPORT_HOURLY_VIEWS_SQL = _HOURLY_VIEWS.format("")
 REPORT_BROWSER_OS_SQL = _BROWSER_OS.format("")
 DASHBOARD_REFRESH_SQL = stacked_reports("")
+
+DASHBOARD_FOR_LATEST_DAY_SQL = f"""
+WITH todays_facts AS (
+    SELECT * FROM fact_product_view WHERE event_ts::DATE = (SELECT max(ingested_at)::DATE FROM fact_product_view))
+{stacked_reports("").replace("fact_product_view", "todays_facts")}"""

@@ -41,7 +41,8 @@ def hourly_views_every_product(spark: SparkSession, data: str) -> DataFrame:
     """Every product's 24 counts by hour of day and its peak hour, also for products without views."""
     star = Dataset(spark, data)
     hours = ", ".join(f"count_if(event_hour = {hour})" for hour in range(24))
-    profiles = star[FACT.name].groupBy("product_key").agg(F.expr("count(*) AS facts"), F.expr(f"array({hours}) AS hours"))
+    measures = (F.expr("count(*) AS facts"), F.expr(f"array({hours}) AS hours"))
+    profiles = star[FACT.name].groupBy("product_key").agg(*measures)
     products = star[DIM_PRODUCT.name].join(profiles, "product_key", "left").selectExpr(
         "product_id", "coalesce(facts, 0) AS views", "coalesce(hours, array_repeat(0L, 24)) AS views_by_hour"
     )
@@ -57,15 +58,14 @@ def product_view_ranking(spark: SparkSession, data: str) -> DataFrame:
     star = Dataset(spark, data)
     counts = star[FACT.name].groupBy("product_key").count()
     products = star[DIM_PRODUCT.name].join(counts, "product_key", "left")
-    ranking = rank_all(
-        products.selectExpr("product_id", "coalesce(count, 0) AS views"), [F.desc("views"), "product_id"], weight="views"
-    )
-    return ranking.rows.select(
+    views = products.selectExpr("product_id", "coalesce(count, 0) AS views")
+    ranking = rank_all(views, [F.desc("views"), "product_id"], weights=["views"])
+    return ranking.rows(running="views").select(
         "product_id",
         "views",
         "place",
         F.col("running_total").alias("running_views"),
-        F.try_divide("running_total", F.lit(ranking.total)).alias("running_share"),
+        F.try_divide("running_total", F.lit(ranking.total("views"))).alias("running_share"),
     )
 
 

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from footfall.sources.files import Location
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
@@ -36,35 +39,33 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make an empty folder that lasts until the application ends."""
+    """An unused folder that lasts until the enclosing ``scratch_scope`` ends, or else the application."""
+    if scope := _scope_folder.get():
+        return f"{scope}/{uuid.uuid4().hex}"
     folder = new_folder(spark, "scratch")
     Location(spark, folder).make_temporary_folder()
     return folder
 
 
-def pin(rows: DataFrame) -> DataFrame:
-    """Fix the rows and their split into partitions with a reliable checkpoint."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made within the block when it ends, so that a stream does not pile them up."""
+    folder = new_folder(spark, "batch")
+    with Location(spark, folder).as_temporary_folder():
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to a scratch table and read it back.
 
-    Like a checkpoint this cuts the lineage. In addition, later steps read only the columns they
-    need, and the planner sees the true size instead of an estimate multiplied through every join.
+    Like a checkpoint this cuts the lineage and survives lost executors. In addition, later steps read
+    only the columns they need, and the planner sees the true size instead of an estimate multiplied
+    through every join.
     """
-    return _through(rows, scratch_folder(rows.sparkSession))
-
-
-@contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but the table lasts only for the block, so a stream can use one per batch."""
-    folder = new_folder(rows.sparkSession, "batch")
-    with Location(rows.sparkSession, folder).as_temporary_folder():
-        yield _through(rows, folder)
-
-
-def _through(rows: DataFrame, empty_folder: str) -> DataFrame:
-    rows.write.parquet(empty_folder, mode="append")
-    return rows.sparkSession.read.schema(rows.schema).parquet(empty_folder)
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder, mode="append")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

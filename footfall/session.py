@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No result depends on these settings; they keep long-running jobs tidy and plan building quick.
+# No result depends on these settings. They make plans quicker to build, let every batch of a stream reuse
+# the code generated for the batches before, and keep jobs from serving a web page.
 _SETTINGS = {
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
 }
 
 
@@ -58,12 +60,13 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def run_together(spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
-    """Run a Spark action for each of a few items at once, so that small jobs share the cluster.
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run a few Spark actions at once, so that small jobs share the cluster; returns their results in order.
 
     Each inherits the caller's job group, so stopping a stream cancels them too. All have ended when
     this returns or raises: a retry never races with a write of the failed attempt.
     """
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    actions = list(actions)
+    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -1,7 +1,7 @@
 """Tables with one row per key that are kept current without rewriting their history.
 
 An update appends only the keys that changed, and reading merges the rows of each key. Now and then
-the appended pieces are folded into one, which keeps reads cheap.
+the recent pieces are folded into one, which keeps reads cheap.
 """
 
 from __future__ import annotations
@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.frames import stack
-from footfall.sources.table import Snapshot, Table
-
-FOLD_AFTER = 32
+from footfall.sources.table import FOLD_AFTER, Table
 
 
 @dataclass(frozen=True)
@@ -30,22 +28,19 @@ class Totals:
     keys: Sequence[str]
     fold_after: int = FOLD_AFTER
 
-    def catch_up(
-        self, source: Table, summarise: Callable[[DataFrame], DataFrame], snapshot: Snapshot | None = None
-    ) -> None:
+    def catch_up(self, source: Table, summarise: Callable[[DataFrame], DataFrame]) -> None:
         """Add what the source has gained. ``summarise`` turns source rows into keys and sums.
 
         Only new rows are read, unless a compaction has merged them with rows already counted.
         """
-        snapshot, own = snapshot or source.snapshot(), self.table.snapshot()
+        snapshot, own = source.snapshot(), self.table.snapshot()
         if own.source_revision == snapshot.revision:
             return
         if own.source_revision < snapshot.base_revision:
             self.table.replace(summarise(source.read(snapshot)), source_revision=snapshot.revision)
             return
-        gained = summarise(source.read(snapshot.after(own.source_revision)))
-        if len(self.table.append(gained, own, snapshot.revision).folders) > self.fold_after:
-            self.table.rewrite(self._merged)
+        self.table.append(summarise(source.read(snapshot.after(own.source_revision))), own, snapshot.revision)
+        self.table.fold(self._merged, self.fold_after)
 
     def read(self) -> DataFrame:
         return self._merged(self.table.read())
@@ -70,14 +65,15 @@ class CurrentRows:
         if removed is not None:
             changes.append(removed.select(*self.keys, F.lit(False).alias("_live")))
         stamped = stack(changes).withColumn("_revision", F.lit(own.revision + 1).cast("bigint"))
-        if len(self.table.append(stamped, own, source_revision).folders) > self.fold_after:
-            self.table.rewrite(self._merged)
+        self.table.append(stamped, own, source_revision)
+        self.table.fold(self._merged, self.fold_after)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows. ``narrow`` may drop whole keys before their rows are merged."""
-        return self._merged(narrow(self.table.read())).drop("_live", "_revision")
+        return self._merged(narrow(self.table.read())).where("_live").drop("_live", "_revision")
 
     def _merged(self, rows: DataFrame) -> DataFrame:
+        """The last change of each key. Removals stay, since an older folder may still hold the row."""
         values = F.struct(*(name for name in rows.columns if name not in self.keys))
         latest = F.max_by(values, F.struct("_revision", "_live")).alias("_latest")
-        return rows.groupBy(*self.keys).agg(latest).select(*self.keys, "_latest.*").where("_live")
+        return rows.groupBy(*self.keys).agg(latest).select(*self.keys, "_latest.*")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.functions.times import is_plausible_time
 from footfall.operators.merge import insert_absent
 from footfall.schemas import EVENTS
-from footfall.scratch import new_folder, staged
+from footfall.scratch import materialize, new_folder
 from footfall.sources.table import Table
 from footfall.sources.warehouse import Dataset
 from footfall.streaming.replay import REPLAY_BATCHES, replay
@@ -67,8 +67,8 @@ class ViewToCart:
 
         The pairs are staged so that the join, and with it the update of its state, runs exactly once.
         """
-        with staged(found) as pairs:
-            insert_absent(self._pairs, pairs.distinct(), pairs.columns)
+        insert_absent(self._pairs, materialize(found).distinct(), found.columns)
+        self._pairs.fold()
 
 
 def stream_view_to_cart(

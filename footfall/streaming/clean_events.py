@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.operators.dedupe import first_deliveries
-from footfall.operators.frames import cached
-from footfall.operators.joins import absent_from, narrow_to_batch
+from footfall.operators.merge import not_yet_stored
 from footfall.schemas import EVENTS, FACT, POSITION
 from footfall.scratch import new_folder
 from footfall.sources.table import Table
@@ -38,9 +37,8 @@ class CleanEvents:
         seen = Dataset(self._spark, self._star)[FACT.name].selectExpr("view_id AS id")
         if before.folders:
             seen = seen.union(self._output.read(before).select("id"))
-        with cached(events):
-            unseen = absent_from(first_deliveries(events, *_COLUMNS), narrow_to_batch(seen, events, ["id"]), ["id"])
-            self._output.append(unseen, based_on=before)
+        self._output.append(not_yet_stored(first_deliveries(events, *_COLUMNS), seen, ["id"]), based_on=before)
+        self._output.fold()
 
     def read(self) -> DataFrame:
         return self._output.read()

@@ -8,11 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.times import from_epoch_seconds, is_plausible_time, period_start
 from footfall.functions.urls import domain_country, url_domain
-from footfall.operators.frames import cached
 from footfall.operators.joins import Lookup, look_up, narrow_to_batch
 from footfall.operators.merge import insert_absent
 from footfall.schemas import DIM_LOCATION, EVENTS
-from footfall.scratch import new_folder
+from footfall.scratch import materialize, new_folder
 from footfall.sources.summaries import Totals
 from footfall.sources.table import Table
 from footfall.sources.warehouse import Dataset
@@ -55,10 +54,11 @@ class CountryWindows:
 
     def _add(self, views: DataFrame) -> None:
         starts = F.array(*(F.col("last_start") - back for back in range(0, WINDOW_SECONDS, SLIDE_SECONDS)))
-        with cached(views):
-            entries = self._with_country(views).select(F.explode(starts).alias("window_start"), "country_code", "id")
-            insert_absent(self._ledger, entries.distinct(), entries.columns, time_key="window_start")
+        located = self._with_country(materialize(views))
+        entries = located.select(F.explode(starts).alias("window_start"), "country_code", "id")
+        insert_absent(self._ledger, entries.distinct(), entries.columns, time_key="window_start")
         self._windows.catch_up(self._ledger, lambda rows: rows.groupBy(*_KEY).agg(F.count("*").alias("views")))
+        self._ledger.fold(lambda rows: rows.orderBy("window_start", "id"))
 
     def _with_country(self, views: DataFrame) -> DataFrame:
         locations = Dataset(self._spark, self._star)[DIM_LOCATION.name]

@@ -9,6 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.scratch import scratch_scope
 from footfall.session import shuffle_partitions, with_settings
 from footfall.sources.feeds import Feed
 
@@ -46,8 +47,16 @@ class StreamJob(Protocol):
 def start_query(
     stream: DataFrame, on_batch: Callable[[DataFrame], object], options: QueryOptions, mode: str = "append"
 ) -> StreamingQuery:
-    """Start handing batches to ``on_batch``, which gets the last one again after a failure."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: on_batch(batch))
+    """Start handing batches to ``on_batch``, which gets the last one again after a failure.
+
+    Scratch tables that it makes are removed when the batch ends.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            on_batch(batch)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
     trigger = {"availableNow": True} if options.every is None else {"processingTime": options.every}
     return writer.trigger(**trigger).start(checkpointLocation=options.checkpoint)
 

@@ -12,7 +12,7 @@ from footfall.operators.joins import Lookup, is_long_history, look_up, narrow_to
 from footfall.operators.periods import on_days_of
 from footfall.plans.behaviour.visits import MAX_PAUSE_SECONDS, on_timeline
 from footfall.schemas import EVENTS
-from footfall.scratch import new_folder, staged
+from footfall.scratch import materialize, new_folder
 from footfall.sources.summaries import CurrentRows
 from footfall.sources.table import Table
 from footfall.sources.warehouse import Dataset
@@ -52,12 +52,13 @@ class LiveVisits:
         )
         logged = self._log.append(entries.sortWithinPartitions("slot"))
         fresh = self._log.read(logged.after(self._visits.table.snapshot().source_revision))
-        with staged(self._touched_spans(fresh)) as spans:
-            self._visits.upsert(
-                _recount(spans, self._log.read(logged)),
-                removed=spans.where("is_stored AND started_at <> visit_start"),
-                source_revision=logged.revision,
-            )
+        spans = materialize(self._touched_spans(fresh))
+        self._visits.upsert(
+            _recount(spans, self._log.read(logged)),
+            removed=spans.where("is_stored AND started_at <> visit_start"),
+            source_revision=logged.revision,
+        )
+        self._log.fold(lambda rows: rows.orderBy("slot", "id"))
 
     def read(self) -> DataFrame:
         return self._visits.read()

@@ -30,12 +30,13 @@ URLS = [
     *("HTTPS://WWW.SHOP.De", "https://me@www.shop.es:8443", " https://www.sh\top.se", "https://shop.it."),
     *("https://www.awww.b.test?x", "http://192.0.2.44#top", "https://läden.prüfung", "https://search.example/"),
 ]
-AGENTS = ["Chrome/1 Windows", "iPhone Safari/1", "Android Chrome/1 Mobile", "Android\nMobile", "Shelfbot/2", "chrome/1", ""]
+AGENTS = ["Chrome/1 Windows", "iPhone", "Android Chrome/1 Mobile", "Android\nMobile", "Shelfbot/2", "chrome/1", ""]
 ODD_TIMES = [
     *("2025-3-7 9:5:1", "2025-03-17 \t 09:05:59", "2025-03-30 02:30:00", "2024-02-29 23:59:59", "1970-01-01 00:00:00"),
     *("2147-12-31 23:00:00", "2148-01-01 00:00:00", "1582-10-10 12:00:00", "0001-01-01 00:00:00"),
-    *("0000-01-01 00:00:00", "2025-02-29 10:00:00", "2025-03-17 24:00:00", "2025-03-17 10:00:60", "2025-03-17T10:00:00"),
-    *("2025-03-17 10:00:00\n", " 2025-03-17 10:00:00", "2025-03-17 10:00:00.5", "2025-03-17", "", "２025-03-17 10:00:00"),
+    *("0000-01-01 00:00:00", "2025-02-29 10:00:00", "2025-03-17 24:00:00", "2025-03-17 10:00:60"),
+    *("2025-03-17T10:00:00", "2025-03-17 10:00:00\n", " 2025-03-17 10:00:00", "2025-03-17 10:00:00.5"),
+    *("2025-03-17", "", "２025-03-17 10:00:00"),
 ]
 OPTIONS = [[], [{}], [None], [{"metal": "rose"}] * 2, [{"metal": "Rose", "size": ""}, None], [{"size": None, "": "x"}]]
 
@@ -131,6 +132,7 @@ class _Maker:
             key = f"{name.removeprefix('dim_')}_key"
             keys[key] = self.pick([*(row[key] for row in rows), -5])
         day = self.pick([datetime(2025, 3, day) for day in (30, 1, 2, 8, 9, 10, 11)] + [datetime(2150, 1, 1)])
+        load_day, microsecond = self.random.randint(8, 11), self.random.choice([0, 1, 120_000])
         return {
             "view_id": view_id,
             **keys,
@@ -142,16 +144,17 @@ class _Maker:
             "ip_address": self.pick(ADDRESSES),
             "collection": self.pick(COLLECTIONS),
             "api_version": self.pick(["1.0"]),
-            "ingested_at": datetime(2025, 3, self.random.randint(28, 31), 2, 30, 0, self.random.choice([0, 1, 120_000])),
+            "ingested_at": datetime(2025, 3, self.pick([30, load_day], 0), 2, 30, 0, microsecond),
         }
 
 
 def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     maker = _Maker(seed)
     countries = ["DE", "FR", "FR:80", ""]
+    referrers = ["shop.de", "", "shop.fr", "Shop.de", "a.test", "b.test", "c.test"]
     dimensions = {
         "dim_date": [
-            {"date_key": 2025030000 + 100 * day + hour, "year": maker.pick([2025]), "month": 3, "day": day, "hour": hour}
+            dict(date_key=2025030000 + 100 * day + hour, year=maker.pick([2025]), month=3, day=day, hour=hour)
             for day in (8, 9, 30)
             for hour in range(3)
         ]
@@ -174,17 +177,15 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
                 for kind in ("Desktop", "Mobile")
             ],
         ),
-        "dim_referrer": maker.keyed(
-            "referrer_key",
-            [{"referrer_domain": value} for value in ("shop.de", "", "shop.fr", "Shop.de", "a.test", "b.test", "c.test")],
-        ),
+        "dim_referrer": maker.keyed("referrer_key", [{"referrer_domain": value} for value in referrers]),
     }
     payloads = [json.dumps(event, ensure_ascii=maker.random.random() < 0.5).encode() for event in maker.events(400)]
+    stored_ids = ["F1", "f1 ", *(f"f{n}" for n in range(700))]
     staged_ids = [maker.pick(["s1", "", "f1", *(f"s{n}" for n in range(100))]) for _ in range(150)]
     return write_tables(
         folder,
         **dimensions,
-        fact_product_view=[maker.fact(view_id, dimensions) for view_id in ["F1", "f1 ", *(f"f{n}" for n in range(700))]],
+        fact_product_view=[maker.fact(view_id, dimensions) for view_id in stored_ids],
         staged_facts=maker.positioned([maker.fact(view_id, dimensions) for view_id in staged_ids]),
         view_events=maker.positioned(maker.events(800)),
         view_messages=maker.positioned([{"value": value} for value in payloads + ODD_PAYLOADS]),

@@ -5,16 +5,16 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from footfall.operators.skew import MIN_ROWS_SETTING
 from footfall.schemas import AGENT_RULES, EVENTS, MESSAGES, STAGED_FACTS, STAR, TableSpec, ddl
 
 INPUT_TABLES = (*STAR, MESSAGES, EVENTS, STAGED_FACTS, AGENT_RULES)
@@ -31,6 +31,14 @@ _ARROW_TYPES = {
 }
 
 
+def as_if_large(spark: SparkSession) -> SparkSession:
+    """A session in which jobs treat small tables like huge ones: nothing fits a broadcast, and keys get hot."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(MIN_ROWS_SETTING, "10")
+    return session
+
+
 def sample_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
@@ -52,13 +60,30 @@ def table(spark: SparkSession, spec: TableSpec, rows: Sequence[Mapping]) -> Data
 
 def write_tables(folder: Path, **rows: Sequence[Mapping]) -> str:
     """Write all input tables into the folder; those not given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
     for spec in INPUT_TABLES:
-        pq.write_table(to_arrow(spec.columns, rows.pop(spec.name, [])), folder / f"{spec.name}.parquet")
+        write_rows(folder / f"{spec.name}.parquet", spec, rows.pop(spec.name, []))
     assert not rows, f"unknown tables {list(rows)}"
     return str(folder)
 
 
+def write_rows(path: Path, spec: TableSpec, rows: Sequence[Mapping]) -> str:
+    """Write one Parquet file with a table's declared columns. It appears whole, as a file stream requires."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(to_arrow(spec.columns, rows), hidden)
+    return str(hidden.rename(path))
+
+
+def evaluate(spark: SparkSession, kind: str, values: Sequence[object], result: Column) -> list:
+    """The result of an expression over the column ``value``, for each of the values in order."""
+    rows = frame(spark, f"position int, value {kind}", list(enumerate(values))).repartition(2)
+    return [found for _, found in rows_of(rows.select("position", result.alias("result")))]
+
+
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def at(offset: int, **columns: object) -> dict:
     """A row that arrives ``offset`` seconds after ``START``, unless the columns say otherwise."""
     return {"msg_partition": 0, "msg_offset": offset, "msg_time": START + timedelta(seconds=offset), **columns}
@@ -69,7 +94,7 @@ def message(offset: int, **fields: object) -> dict:
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": "2"}) as connection:
         for spec in INPUT_TABLES:
             connection.execute(f"CREATE VIEW {spec.name} AS SELECT * FROM '{folder}/{spec.name}.parquet'")
         return connection.sql(sql).to_arrow_table()
@@ -98,17 +123,3 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for one, other in zip(found, wanted):
         assert all(map(_same, one, other)), f"first difference: got {one}, expected {other}"
     assert len(found) == len(wanted)
-
-
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key)
-            if value is not None:
-                spark.conf.set(key, value)
