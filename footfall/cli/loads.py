@@ -63,6 +63,7 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("--country", default=DEFAULT_COUNTRY, help="the country of the store report")
     parser.add_argument("--product", default=DEFAULT_PRODUCT, help="the product of the hourly report")
     parser.add_argument("--mirror", action="store_true", help=f"send new rows to the database at {URL_VARIABLE}")
+    parser.add_argument("--validate", action="store_true", help="check the rules of the whole star after every batch")
     parser.add_argument("--no-compaction", action="store_true", help="leave small files to a separate compact job")
 
     for name, (job, decode, options) in _LIVE_TABLES.items():
@@ -90,6 +91,8 @@ def load(spark: SparkSession, arguments: Namespace) -> None:
 def stream_star(spark: SparkSession, arguments: Namespace) -> None:
     """Stream raw messages into the star, optionally with a live dashboard and a copy in a SQL database."""
     loader, steps = _loader(spark, arguments), []
+    if arguments.validate:
+        steps.append(lambda: validate_star(loader.warehouse.read()))
     if arguments.dashboard:
         steps.append(LiveDashboard(loader.warehouse, Selection(arguments.country, arguments.product)).refresh)
     if arguments.mirror:
@@ -125,6 +128,14 @@ def _add_stream_options(parser: ArgumentParser) -> None:
     add_setting(parser, "checkpoint", "the folder in which the stream records its progress")
     parser.add_argument("--servers", help="Kafka bootstrap servers [KAFKA_BOOTSTRAP_SERVERS]")
     parser.add_argument("--topic", help="Kafka topic [KAFKA_TOPIC]")
+    parser.add_argument(
+        "--kafka-option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="any further option of Spark's Kafka source, such as kafka.ssl.truststore.location",
+    )
     parser.add_argument(
         "--start-from",
         choices=["earliest", "latest"],
@@ -150,7 +161,8 @@ def _messages(spark: SparkSession, arguments: Namespace) -> DataFrame:
     if arguments.source:
         feed = FileFeed(arguments.source, start_from or "earliest", limit)
     else:
-        feed = KafkaFeed.from_environment(arguments.servers, arguments.topic, start_from or "latest", limit)
+        further = dict(arguments.kafka_option)
+        feed = KafkaFeed.from_environment(arguments.servers, arguments.topic, start_from or "latest", limit, further)
     return feed.open(spark, arguments.checkpoint)
 
 

@@ -34,7 +34,7 @@ def add_commands(commands: Commands) -> None:
 
     parser = add_command(commands, "folders", folders)
     parser.add_argument("table", help="the folder of a table, such as WAREHOUSE/fact_product_view")
-    parser.add_argument("--unused", action="store_true", help="list instead those that the table no longer needs")
+    parser.add_argument("--unused", action="store_true", help="list instead what the table no longer needs")
 
 
 def validate(spark: SparkSession, arguments: Namespace) -> None:
@@ -43,7 +43,7 @@ def validate(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def compact(spark: SparkSession, arguments: Namespace) -> None:
-    """Merge the small files that loads leave behind. It is safe beside a running stream."""
+    """Merge the small files that loads leave behind. It may run beside a stream that does not compact."""
     compact_warehouse(Warehouse.existing(spark, arguments.warehouse), arguments.everything)
 
 
@@ -64,5 +64,5 @@ def folders(spark: SparkSession, arguments: Namespace) -> None:
     table = Table(spark, arguments.table)
     if not table.exists():
         raise FileNotFoundError(f"no table at {table.path}")
-    for path in table.unused_folders() if arguments.unused else map(table.path_of, table.snapshot().folders):
+    for path in table.unused_paths() if arguments.unused else map(table.path_of, table.snapshot().folders):
         print(path)

@@ -61,6 +61,12 @@ def last_of_each_name(entries: Column) -> Column:
     return F.when(F.size(F.array_distinct(names)) < F.size(names), F.filter(entries, is_last)).otherwise(entries)
 
 
+def without_repeated_keys(pairs: Column) -> Column:
+    """A parsed map with only the last value of each key. Nearly all maps are returned untouched."""
+    has_repeats = F.size(F.array_distinct(F.map_keys(pairs))) < F.size(pairs)
+    return F.when(has_repeats, F.map_from_entries(last_of_each_name(F.map_entries(pairs)))).otherwise(pairs)
+
+
 def evaluated_once(value: Column) -> Column:
     """The same value as a one-row generator, so that later filters do not each compute it again."""
     return F.explode(F.array(value))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.frames import estimated_bytes
+from footfall.operators.pruning import near_keys_of
 from footfall.operators.skew import HotKeys, find_hot_keys
 from footfall.session import broadcast_limit
 
@@ -70,11 +71,15 @@ def is_long_history(stored: DataFrame) -> bool:
 def narrow_to_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop stored rows that no row of the batch can match, before they reach a shuffle.
 
-    If the history is long, the batch is counted. Hashes of a small batch's keys are then broadcast
-    and filter the history as it is scanned. In every other case the stored rows are returned as they
-    are, and the caller's join does all the work.
+    A long history is read only near the batch's values if the key is one text column. The batch is then
+    counted, and hashes of a small batch's keys are broadcast to filter the history as it is scanned.
+    Whatever remains is left to the caller's join.
     """
-    if not is_long_history(stored) or batch.count() > MAX_BROADCAST_KEYS:
+    if not is_long_history(stored):
+        return stored
+    if [kind for _, kind in stored.select(*keys).dtypes] == ["string"]:
+        stored = stored.where(near_keys_of(batch, *keys))
+    if batch.count() > MAX_BROADCAST_KEYS:
         return stored
     wanted = batch.select(F.xxhash64(*keys).alias("_wanted")).distinct()
     return stored.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")

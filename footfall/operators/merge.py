@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from footfall.operators.joins import absent_from, is_long_history, narrow_to_batch
-from footfall.operators.periods import on_days_of
+from footfall.operators.pruning import on_days_of
 from footfall.scratch import materialize
 from footfall.sources.table import Table
 

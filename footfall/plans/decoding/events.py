@@ -11,8 +11,9 @@ from footfall.functions.agent_catalog import CATALOG
 from footfall.functions.agents import AgentRule, agent_labels, read_rules
 from footfall.functions.times import hourly_date_key, local_timestamp
 from footfall.functions.urls import domain_country, url_domain
-from footfall.operators.dedupe import once_per_message
-from footfall.schemas import AGENT_RULES, ARRIVAL_ORDER, EVENTS, MESSAGE_KEY, POSITION
+from footfall.operators.dedupe import first_deliveries, once_per_message
+from footfall.operators.frames import use_idle_cores
+from footfall.schemas import AGENT_RULES, EVENTS, MESSAGE_KEY, POSITION
 from footfall.sources.warehouse import Dataset
 
 DERIVED_COLUMNS = (
@@ -52,14 +53,17 @@ def _label_distinct_agents(events: DataFrame, rules: Sequence[AgentRule]) -> Dat
 
 
 def dedupe_events(spark: SparkSession, data: str) -> DataFrame:
-    """The first delivery of every event id, with the number of times that the event was delivered."""
+    """The first delivery of every event id, with the number of times that the event was delivered.
+
+    Deliveries are counted on the positions alone, so the wide rows are shuffled only once.
+    """
     columns = [*POSITION, "time_stamp", "ip", "device_id", "store_id", "product_id", "collection", "current_url"]
     events = Dataset(spark, data)[EVENTS.name].where("id IS NOT NULL")
+    resent = once_per_message(events.select("id", *MESSAGE_KEY)).groupBy("id").count().where("count > 1")
     return (
-        once_per_message(events.select("id", *columns))
-        .groupBy("id")
-        .agg(F.min_by(F.struct(*columns), F.struct(*ARRIVAL_ORDER)).alias("first"), F.count("*").alias("deliveries"))
-        .select("id", "first.*", "deliveries")
+        first_deliveries(events, *columns)
+        .join(resent, "id", "left")
+        .selectExpr("id", *columns, "coalesce(count, 1) AS deliveries")
     )
 
 
@@ -97,5 +101,5 @@ def classify_agents_full_catalog(spark: SparkSession, data: str) -> DataFrame:
 def enrich_events(spark: SparkSession, data: str) -> DataFrame:
     """Every event row with the eight derived columns from which dimensions and facts are built."""
     tables = Dataset(spark, data)
-    enriched = enrich(tables[EVENTS.name], read_rules(tables[AGENT_RULES.name]))
+    enriched = enrich(use_idle_cores(tables[EVENTS.name]), read_rules(tables[AGENT_RULES.name]))
     return enriched.select(*MESSAGE_KEY, "id", *DERIVED_COLUMNS)

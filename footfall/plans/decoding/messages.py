@@ -7,7 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.payload import evaluated_once, last_of_each_name, read_object
+from footfall.functions.payload import evaluated_once, read_object, without_repeated_keys
+from footfall.operators.frames import use_idle_cores
 from footfall.schemas import EVENT_FIELDS, MESSAGES, POSITION
 from footfall.sources.warehouse import Dataset
 
@@ -29,10 +30,10 @@ def decode_messages(messages: DataFrame, fields: Iterable[str] = EVENT_FIELDS) -
     )
     if "option" not in wanted:
         return decoded
-    choices = F.transform("option", lambda choice: F.map_from_entries(last_of_each_name(F.map_entries(choice))))
-    return decoded.withColumn("option", choices)
+    return decoded.withColumn("option", F.transform("option", without_repeated_keys))
 
 
 def parse_events(spark: SparkSession, data: str) -> DataFrame:
     """Every raw message as its position in the log and the 16 typed event fields."""
-    return decode_messages(Dataset(spark, data)[MESSAGES.name]).select(*POSITION, *EVENT_FIELDS)
+    messages = use_idle_cores(Dataset(spark, data)[MESSAGES.name])
+    return decode_messages(messages).selectExpr(*POSITION, *EVENT_FIELDS)

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.dedupe import first_deliveries
@@ -41,20 +41,29 @@ def with_segment(devices: DataFrame, segments: int) -> DataFrame:
 
     Most devices have the same few small counts, so the model is fitted on distinct points with weights.
     """
-    features = array_to_vector(F.array(*map(F.log1p, _COUNTS)))
-    points = materialize(devices.groupBy(*_COUNTS).count().orderBy(*_COUNTS)).withColumn("features", features)
-    if points.isEmpty():
-        return devices.withColumn("segment", F.lit(0))
+    point = F.array(*map(F.log1p, _COUNTS))
+    points = materialize(devices.groupBy(*_COUNTS).count().orderBy(*_COUNTS))
+    centres = sorted(_fit_centres(points.withColumn("features", array_to_vector(point)), segments))
+
+    def distance(centre: list[float]) -> Column:
+        return sum((F.log1p(name) - value) ** 2 for name, value in zip(_COUNTS, centre))
+
+    distances = F.array(*map(distance, centres)).cast("array<double>")
+    return devices.withColumn("segment", F.array_position(distances, F.array_min(distances)).cast("int") - 1)
+
+
+def _fit_centres(points: DataFrame, segments: int) -> list[list[float]]:
+    """With no more points than segments, where Spark's k-means fails, every point is a centre."""
+    few = points.select("features").take(segments + 1)
+    if len(few) <= segments:
+        return [row.features.toArray().tolist() for row in few]
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, weightCol="count", maxIter=20, tol=1e-2).fit(points)
 
-    models = run_together(devices.sparkSession, (partial(fit, seed) for seed in range(_STARTS)))
-    model = min(models, key=lambda model: model.summary.trainingCost)
-    centres = [tuple(centre) for centre in model.clusterCenters()]
-    by_activity = F.lit([sorted(centres).index(centre) for centre in centres])
-    clustered = model.transform(devices.withColumn("features", features))
-    return clustered.select(*devices.columns, by_activity[F.col("prediction")].alias("segment"))
+    models = run_together(points.sparkSession, (partial(fit, seed) for seed in range(_STARTS)))
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in tightest.clusterCenters()]
 
 
 def segment_visitors(spark: SparkSession, data: str, segments: int = 5) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.payload import last_of_each_name, object_shape
+from footfall.operators.frames import use_idle_cores
 from footfall.operators.skew import find_hot_keys
 from footfall.plans.decoding.messages import decode_messages
 from footfall.schemas import ARRIVAL_ORDER, EVENT_FIELDS, EVENTS, FACT, MESSAGE_KEY, MESSAGES, POSITION
@@ -132,7 +133,7 @@ def payload_fields(messages: DataFrame) -> DataFrame:
 def reconcile_load(spark: SparkSession, data: str) -> DataFrame:
     """What a load of the raw messages into the stored star would do with each row, per log partition."""
     tables = Dataset(spark, data)
-    return account_for_messages(tables[MESSAGES.name], tables[FACT.name])
+    return account_for_messages(use_idle_cores(tables[MESSAGES.name]), tables[FACT.name])
 
 
 def offset_gaps(spark: SparkSession, data: str) -> DataFrame:
@@ -147,4 +148,4 @@ def redelivery_conflicts(spark: SparkSession, data: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data: str) -> DataFrame:
     """The fields and value kinds that senders really use, to catch what the event schema drops or nulls."""
-    return payload_fields(Dataset(spark, data)[MESSAGES.name])
+    return payload_fields(use_idle_cores(Dataset(spark, data)[MESSAGES.name]))

@@ -23,10 +23,12 @@ class Location:
         """The path with its scheme, valid from any working directory."""
         return self._file_system.makeQualified(self._path).toString()
 
-    def children(self) -> list[str]:
-        """The names in the folder; none if it does not exist."""
-        entries = self._file_system.listStatus(self._path) if self.exists() else []
-        return [entry.getPath().getName() for entry in entries]
+    def children(self) -> Iterator[str]:
+        """The names in the folder, fetched as they are needed; none if it does not exist."""
+        if self.exists():
+            entries = self._file_system.listStatusIterator(self._path)
+            while entries.hasNext():
+                yield entries.next().getPath().getName()
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)

@@ -15,32 +15,48 @@ from footfall.scratch import materialize, new_folder
 from footfall.sources.table import Table
 from footfall.sources.warehouse import Dataset
 from footfall.streaming.replay import REPLAY_BATCHES, replay
-from footfall.streaming.running import QueryOptions, start_stateful_query
+from footfall.streaming.running import QueryOptions, start_query
 from footfall.streaming.state import distinct_rows
 
 MAX_SECONDS_TO_CART = 1800
 
+# With slots this long, three in four cart adds reach back into no other slot than their own.
+_SLOT_SECONDS = 4 * MAX_SECONDS_TO_CART
+
 _STEP = ("id", "device_id", "product_id", "time_stamp")
+_JOIN_KEY = ("device_id", "product_id", "slot", "slice")
 
 
 class ViewToCart:
     """Cart adds paired with the views of that product, on that device, in the half hour before.
 
-    The two streams also join on the half hour of the view, and each cart add asks in the two that it
-    can reach. A busy device and product is thus spread over time instead of being one key.
+    The two streams also join on the time slot of the view and on one of ``slices`` hashes of it,
+    and each cart add asks in all that it can reach. A busy device and product is thus spread over time
+    and over several tasks instead of being one key. ``slices`` must stay the same for a checkpoint.
     """
 
-    def __init__(self, spark: SparkSession, target: str, remember: timedelta | None = None) -> None:
+    def __init__(self, spark: SparkSession, target: str, remember: timedelta | None = None, slices: int = 4) -> None:
         self._pairs = Table(spark, target)
         self._remember = remember
+        self._slices = slices
 
     def start(self, events: DataFrame, options: QueryOptions) -> StreamingQuery:
-        slot = F.floor(F.col("time_stamp") / MAX_SECONDS_TO_CART)
-        views = self._steps(events, "product_view").withColumn("slot", slot).alias("view")
-        carts = self._steps(events, "cart_add").withColumn("slot", F.explode(F.array(slot - 1, slot))).alias("cart")
+        slot = f"time_stamp DIV {_SLOT_SECONDS}"
+        earliest_slot = f"(time_stamp - {MAX_SECONDS_TO_CART}) DIV {_SLOT_SECONDS}"
+        views = (
+            self._steps(events, "product_view")
+            .selectExpr("*", f"{slot} AS slot", f"pmod(hash(id, time_stamp), {self._slices}) AS slice")
+            .alias("view")
+        )
+        carts = (
+            self._steps(events, "cart_add")
+            .selectExpr("*", f"explode(sequence({earliest_slot}, {slot})) AS slot")
+            .selectExpr("*", f"explode(sequence(0, {self._slices - 1})) AS slice")
+            .alias("cart")
+        )
 
         seconds_to_cart = F.col("cart.time_stamp") - F.col("view.time_stamp")
-        conditions = [F.col(f"cart.{name}") == F.col(f"view.{name}") for name in ("device_id", "product_id", "slot")]
+        conditions = [F.col(f"cart.{name}") == F.col(f"view.{name}") for name in _JOIN_KEY]
         conditions += [F.col("cart.id") != F.col("view.id"), seconds_to_cart.between(0, MAX_SECONDS_TO_CART)]
         if self._remember is not None:
             span, arrived = F.lit(self._remember), F.col("cart.arrived")
@@ -53,7 +69,7 @@ class ViewToCart:
             "cart.product_id",
             seconds_to_cart.alias("seconds_to_cart"),
         )
-        return start_stateful_query(pairs, self._append, options, mode="append")
+        return start_query(pairs, self._append, options, stateful=True)
 
     def read(self) -> DataFrame:
         return self._pairs.read()
@@ -65,7 +81,7 @@ class ViewToCart:
     def _append(self, found: DataFrame) -> None:
         """Events resent with shifted times can make a pair again, and so does a replayed batch.
 
-        The pairs are staged so that the join, and with it the update of its state, runs exactly once.
+        The pairs are written out first so that the join, and with it the update of its state, runs exactly once.
         """
         insert_absent(self._pairs, materialize(found).distinct(), found.columns)
         self._pairs.fold()

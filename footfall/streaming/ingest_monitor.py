@@ -22,7 +22,7 @@ from footfall.sources.summaries import CurrentRows
 from footfall.sources.table import Table
 from footfall.sources.warehouse import Dataset
 from footfall.streaming.replay import REPLAY_BATCHES, replay
-from footfall.streaming.running import QueryOptions, start_stateful_query
+from footfall.streaming.running import QueryOptions, start_query
 from footfall.streaming.state import distinct_rows
 
 LATE_AFTER_SECONDS = 3600
@@ -61,7 +61,7 @@ class IngestMonitor:
                 F.max("msg_offset").alias("last_offset"),
             )
         )
-        return start_stateful_query(metrics, self._metrics.upsert, options, mode="update")
+        return start_query(metrics, self._metrics.upsert, options, mode="update", stateful=True)
 
     def read(self) -> DataFrame:
         return self._metrics.read()

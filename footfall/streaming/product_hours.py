@@ -16,7 +16,7 @@ from footfall.sources.summaries import CurrentRows
 from footfall.sources.table import Table
 from footfall.sources.warehouse import Dataset
 from footfall.streaming.replay import REPLAY_BATCHES, replay
-from footfall.streaming.running import QueryOptions, start_stateful_query
+from footfall.streaming.running import QueryOptions, start_query
 from footfall.streaming.state import distinct_rows
 
 _KEY = ("hour_start", "product_id")
@@ -39,7 +39,7 @@ class HourlyProductViews:
             .withColumn("hour_start", from_epoch_seconds(period_start("time_stamp", SECONDS_PER_HOUR)))
         )
         counts = distinct_rows(events, [*_KEY, "id"], self._remember).groupBy(*_KEY).agg(F.count("*").alias("views"))
-        return start_stateful_query(counts, self._counts.upsert, options, mode="update")
+        return start_query(counts, self._counts.upsert, options, mode="update", stateful=True)
 
     def read(self) -> DataFrame:
         return self._counts.read()

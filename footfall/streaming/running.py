@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.scratch import scratch_scope
-from footfall.session import shuffle_partitions, with_settings
+from footfall.session import with_settings
 from footfall.sources.feeds import Feed
 
 BATCH_INTERVAL = "30 seconds"
 
-# State is kept on disk instead of the heap, and each batch uploads only its changes.
-_STATE_SETTINGS = {
+# Defaults for every query. State is kept on disk instead of the heap, and each batch uploads only its
+# changes. The query shares generated code and Python workers with its session instead of starting afresh.
+_QUERY_SETTINGS = {
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -45,34 +47,30 @@ class StreamJob(Protocol):
 
 
 def start_query(
-    stream: DataFrame, on_batch: Callable[[DataFrame], object], options: QueryOptions, mode: str = "append"
+    stream: DataFrame,
+    on_batch: Callable[[DataFrame], object],
+    options: QueryOptions,
+    mode: str = "append",
+    stateful: bool = False,
 ) -> StreamingQuery:
     """Start handing batches to ``on_batch``, which gets the last one again after a failure.
 
-    Scratch tables that it makes are removed when the batch ends.
+    Scratch tables that it makes are removed when the batch ends. The query copies the session's
+    settings as it starts, so those changed for it are put back right afterwards.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
             on_batch(batch)
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
-    trigger = {"availableNow": True} if options.every is None else {"processingTime": options.every}
-    return writer.trigger(**trigger).start(checkpointLocation=options.checkpoint)
-
-
-def start_stateful_query(
-    stream: DataFrame, on_batch: Callable[[DataFrame], object], options: QueryOptions, mode: str
-) -> StreamingQuery:
-    """Like ``start_query``, with state in RocksDB unless the session has chosen otherwise.
-
-    A query copies the session's settings as it starts, so they are put back right afterwards.
-    """
     spark = stream.sparkSession
-    settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
-    settings["spark.sql.shuffle.partitions"] = options.state_partitions or shuffle_partitions(spark)
+    settings = {key: spark.conf.get(key, default) for key, default in _QUERY_SETTINGS.items()}
+    if stateful and options.state_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = options.state_partitions
+    trigger = {"availableNow": True} if options.every is None else {"processingTime": options.every}
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
     with with_settings(spark, settings):
-        return start_query(stream, on_batch, options, mode)
+        return writer.start(checkpointLocation=options.checkpoint)
 
 
 def run_job(spark: SparkSession, job: StreamJob, feed: Feed, options: QueryOptions) -> None:

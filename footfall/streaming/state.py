@@ -8,19 +8,40 @@ copy or partner that comes even later is not recognised.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.times import epoch_seconds
+from footfall.schemas import ddl
 
 
 def distinct_rows(stream: DataFrame, columns: Sequence[str], remember: timedelta | None) -> DataFrame:
     """Each combination of the columns once. With ``remember``, rows also have the watermarked time ``arrived``."""
+    rows = _without_nearby_copies(stream.select(*columns, epoch_seconds("msg_time").alias("arrived")))
     if remember is None:
-        return stream.select(*columns).dropDuplicates()
-    timed = stream.select(*columns, F.timestamp_seconds(epoch_seconds("msg_time")).alias("arrived"))
-    delay = f"{int(remember.total_seconds())} seconds"
-    return timed.withWatermark("arrived", delay).dropDuplicatesWithinWatermark(list(columns))
+        return rows.drop("arrived").dropDuplicates()
+    return (
+        rows.withColumn("arrived", F.timestamp_seconds("arrived"))
+        .withWatermark("arrived", f"{int(remember.total_seconds())} seconds")
+        .dropDuplicatesWithinWatermark(list(columns))
+    )
+
+
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Within each Arrow batch, merge the rows that differ only in ``arrived``.
+
+    In a stream Spark drops copies only after the shuffle, so a row that is sent without end would
+    bring all its copies to one task.
+    """
+    keys = [name for name in rows.columns if name != "arrived"]
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            merged = pa.table(batch).group_by(keys, use_threads=False).aggregate([("arrived", "max")])
+            yield from merged.select([*keys, "arrived_max"]).rename_columns(batch.schema.names).to_batches()
+
+    return rows.mapInArrow(merge, ddl(dict(rows.dtypes)))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.functions.times import period_start
 from footfall.operators.frames import stack
 from footfall.operators.joins import Lookup, is_long_history, look_up, narrow_to_batch
-from footfall.operators.periods import on_days_of
+from footfall.operators.pruning import on_days_of
 from footfall.plans.behaviour.visits import MAX_PAUSE_SECONDS, on_timeline
 from footfall.schemas import EVENTS
 from footfall.scratch import materialize, new_folder

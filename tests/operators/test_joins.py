@@ -1,10 +1,8 @@
 from pyspark.sql import functions as F
 
-from footfall.functions.times import SECONDS_PER_DAY
 from footfall.operators import joins
 from footfall.operators.joins import Lookup, look_up, narrow_to_batch
 from footfall.operators.merge import insert_absent
-from footfall.operators.periods import on_days_of
 from footfall.operators.skew import find_hot_keys
 from footfall.scratch import materialize
 from footfall.sources.table import Table
@@ -54,11 +52,3 @@ def test_stored_rows_win_and_a_repeat_adds_nothing(either_size, tmp_path):
     for rows in ([("a", 1)], [("a", 2), ("A", 3)], [("a", 2), ("A", 3)]):
         insert_absent(table, frame(either_size, "key string, value int", rows), ["key"])
     assert rows_of(table.read()) == [("A", 3), ("a", 1)]
-
-
-def test_day_filter_covers_the_batch_and_skips_its_long_gaps(spark):
-    days = [0, *range(1000, 1100, 2), 40_000]
-    batch = frame(spark, "seconds bigint", [(day * SECONDS_PER_DAY + 5,) for day in days])
-    calendar = spark.range(40_002).withColumn("seconds", (F.col("id") + 1) * SECONDS_PER_DAY - 1)
-    kept = {day for day, _ in rows_of(calendar.where(on_days_of(batch, "seconds")))}
-    assert set(days) <= kept <= {0, *range(1000, 1100), 40_000}

@@ -1,0 +1,21 @@
+from footfall.schemas import EVENTS, ddl
+from footfall.sources.feeds import FileFeed
+from footfall.streaming.running import QueryOptions, start_query
+from footfall.streaming.state import distinct_rows
+from tests.support import at, rows_of, write_rows
+
+
+def test_copies_of_a_hot_row_are_merged_before_they_reach_the_state_store(spark, tmp_path):
+    write_rows(tmp_path / "feed" / "1.parquet", EVENTS, [at(n, id=["hot", None, ""][n % 3]) for n in range(3000)])
+    options, found = QueryOptions(str(tmp_path / "checkpoint"), every=None, state_partitions=2), []
+    stream = FileFeed(str(tmp_path / "feed"), schema=ddl(EVENTS.columns)).open(spark, options.checkpoint)
+
+    ids = distinct_rows(stream, ["id"], remember=None)
+    query = start_query(ids, lambda batch: found.extend(rows_of(batch)), options, stateful=True)
+    query.awaitTermination()
+
+    (state,) = query.lastProgress.stateOperators
+    assert found == [(None,), ("",), ("hot",)]
+    assert state.customMetrics["numDroppedDuplicateRows"] == 0
+    assert state.numShufflePartitions == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

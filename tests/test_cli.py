@@ -30,15 +30,17 @@ def test_from_raw_messages_to_a_report(spark, tmp_path, capsys):
 
     assert main(["stream", "star", "--source", feed, "--target", warehouse, "--checkpoint", checkpoint, "--drain"]) == 0
     assert main(["load", "--messages", feed, "--target", warehouse]) == 0
+    assert main(["folders", f"{warehouse}/fact_product_view"]) == 0
+    loaded_folders = capsys.readouterr().out.splitlines()
     assert main(["compact", warehouse]) == 0
+    assert main(["folders", f"{warehouse}/fact_product_view", "--unused"]) == 0
+    unused_folders = [path for path in capsys.readouterr().out.splitlines() if not path.endswith(".json")]
+    assert unused_folders == loaded_folders != []
+
     assert main(["run", "report_stores_by_country", warehouse, "--country", "FR", "--output", output]) == 0
     assert rows_of(pq.read_table(output)) == [("7", 2)]
-
-    capsys.readouterr()
     assert main(["sql", warehouse, "SELECT browser FROM dim_device WHERE os = :os", "--value", "os", "Other"]) == 0
     assert "curl" in capsys.readouterr().out
-    assert main(["folders", f"{warehouse}/fact_product_view", "--unused"]) == 0
-    assert len(capsys.readouterr().out.splitlines()) == 1
 
 
 def test_a_broken_rule_gives_exit_status_one(spark, awkward):
