@@ -20,13 +20,24 @@ MAX_RULES = 5_000
 
 _LITERAL = re.compile(r"[^\\^$.|?*+()\[\]{}]+")
 
+# Where Windows phones, Apple, Android and BlackBerry devices put their model. Android may put a locale first.
+_MODELS = (
+    r"Windows Phone[^)]*; ([^;)]+)\)",
+    r"\((iPhone|iPad|iPod)",
+    r"Android [\d.]+; (?:[a-z]{2}[-_][A-Za-z]{2}; )?(?!Mobile;|Tablet;)([^;)]+?)(?: Build/[^;)]*)?[;)]",
+    r"(BlackBerry ?\d+|PlayBook)",
+)
+
 
 class AgentRule(NamedTuple):
-    """Gives ``label`` to agents in which ``regex`` is found. The first match of a facet wins."""
+    """Gives ``label`` to agents in which ``regex`` is found. The first match of a facet wins.
+
+    Without a label, the agent names itself: the label is what the first group of ``regex`` matched.
+    """
 
     facet: str
     regex: str
-    label: str
+    label: str | None
 
 
 def read_rules(rule_table: DataFrame) -> list[AgentRule]:
@@ -45,11 +56,17 @@ def agent_labels(user_agent: str, rules: Sequence[AgentRule]) -> dict[str, Colum
         label = F.when(agent.isNull(), UNKNOWN)
         for rule in rules:
             if rule.facet == facet:
-                label = label.when(is_found(rule.regex, agent), rule.label)
+                name = F.regexp_extract(agent, rule.regex, 1) if rule.label is None else rule.label
+                label = label.when(is_found(rule.regex, agent), name)
         labels[facet] = label.otherwise(fallback)
     return labels
 
 
+def device_model(user_agent: str) -> Column:
+    """The model that a phone or tablet names in its agent; null if it names none."""
+    return F.coalesce(*(F.nullif(F.regexp_extract(user_agent, pattern, 1), F.lit("")) for pattern in _MODELS))
+
+
 def is_found(regex: str, text: Column) -> Column:
     """Search for a pattern, using substring tests where they decide it or can rule it out.
 

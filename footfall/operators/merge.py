@@ -10,28 +10,38 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from footfall.operators.frames import stack
 from footfall.operators.joins import absent_from, is_long_history, narrow_to_batch
 from footfall.operators.pruning import on_days_of
 from footfall.scratch import materialize
 from footfall.sources.table import Table
 
 
-def not_yet_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str], time_key: str | None = None) -> DataFrame:
-    """The rows, which hold each key once, without those whose key is stored.
+def insert_absent(
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    time_key: str | None = None,
+    also_stored: DataFrame | None = None,
+) -> None:
+    """Append the rows, which hold each key once, whose key is neither in the table nor ``also_stored``.
 
     A long history is filtered by the rows before it is shuffled. If one of the keys holds epoch seconds
     and is named as ``time_key``, only the days on which the rows lie are read at all.
     """
-    stored = stored.select(*keys)
+    before = table.snapshot()
+    histories = [table.read(before)] if before.folders else []
+    if also_stored is not None:
+        histories.append(also_stored)
+    if histories:
+        rows = _not_in(stack(history.select(*keys) for history in histories), rows, keys, time_key)
+    table.append(rows, based_on=before)
+
+
+def _not_in(stored: DataFrame, rows: DataFrame, keys: Sequence[str], time_key: str | None) -> DataFrame:
     if is_long_history(stored):
         rows = materialize(rows)
         if time_key is not None:
             stored = stored.where(on_days_of(rows, time_key))
         stored = narrow_to_batch(stored, rows, keys)
     return absent_from(rows, stored, keys)
-
-
-def insert_absent(table: Table, rows: DataFrame, keys: Sequence[str], time_key: str | None = None) -> None:
-    """Append, in one commit, the rows that are ``not_yet_stored`` in the table."""
-    before = table.snapshot()
-    table.append(not_yet_stored(rows, table.read(before), keys, time_key) if before.folders else rows, based_on=before)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.agent_catalog import CATALOG
-from footfall.functions.agents import AgentRule, agent_labels, read_rules
+from footfall.functions.agents import AgentRule, agent_labels, device_model, read_rules
 from footfall.functions.times import hourly_date_key, local_timestamp
 from footfall.functions.urls import domain_country, url_domain
 from footfall.operators.dedupe import first_deliveries, once_per_message
@@ -94,8 +94,9 @@ def classify_user_agents(spark: SparkSession, data: str) -> DataFrame:
 
 
 def classify_agents_full_catalog(spark: SparkSession, data: str) -> DataFrame:
-    """Every user agent labelled from the built-in catalog of browsers, systems and device models."""
-    return _label_distinct_agents(Dataset(spark, data)[EVENTS.name], CATALOG)
+    """Every user agent labelled from the built-in catalog, with the phone or tablet model that it names."""
+    labelled = _label_distinct_agents(Dataset(spark, data)[EVENTS.name], CATALOG)
+    return labelled.withColumn("model", device_model("user_agent"))
 
 
 def enrich_events(spark: SparkSession, data: str) -> DataFrame:

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.agent_catalog import ROBOT_BROWSERS
+from footfall.functions.agent_catalog import ROBOT_LABEL
 from footfall.functions.agents import AgentRule, agent_labels, read_rules
 from footfall.functions.times import is_plausible_time, period_start
 from footfall.operators.dedupe import first_deliveries
@@ -57,7 +57,7 @@ def address_behaviour(events: DataFrame, rules: Sequence[AgentRule]) -> DataFram
     """Each address with its number of events, of events with each trait, and of self-declared ones."""
     marked = events.withColumns(
         {
-            "declared": agent_labels("user_agent", rules)["browser"].isin(*ROBOT_BROWSERS),
+            "declared": agent_labels("user_agent", rules)["browser"].rlike(ROBOT_LABEL),
             "unreferred": F.expr("coalesce(referrer_url, '') = ''"),
             "moment": F.when(is_plausible_time("time_stamp"), period_start("time_stamp", _HURRIED_SECONDS)),
         }

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import local_timestamp
 from footfall.operators.dedupe import first_deliveries
-from footfall.operators.joins import absent_from
 from footfall.operators.merge import insert_absent
 from footfall.plans.reports.counting import count_views, dated_facts
 from footfall.schemas import EVENTS, FACT
-from footfall.scratch import new_folder
+from footfall.scratch import new_folder, scratch_scope
 from footfall.sources.summaries import Totals
 from footfall.sources.table import Table
 from footfall.sources.warehouse import Dataset, Tables
@@ -34,12 +33,12 @@ class DailyProductViews:
 
     def add(self, events: DataFrame, stored_facts: DataFrame) -> None:
         """Upsert the counts of the events that are neither among the stored facts nor counted yet."""
-        fresh = absent_from(
-            first_deliveries(events, "local_time", "product_id"), stored_facts.selectExpr("view_id AS id"), ["id"]
-        )
-        event_date = F.to_date(local_timestamp("local_time")).alias("event_date")
-        insert_absent(self._ledger, fresh.select("id", event_date, "product_id"), ["id"])
+        event_date = F.to_date(local_timestamp("local_time"))
+        dated = first_deliveries(events.withColumn("event_date", event_date), *_KEY)
+        with scratch_scope(events.sparkSession):
+            insert_absent(self._ledger, dated, ["id"], also_stored=stored_facts.selectExpr("view_id AS id"))
         self._summary.catch_up(self._ledger, _count_new)
+        self._ledger.fold(lambda rows: rows.orderBy("id"))
 
     def read(self) -> DataFrame:
         """The views, and whether new events ``inserted`` or ``updated`` the row or it was ``kept``."""

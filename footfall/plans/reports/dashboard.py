@@ -170,10 +170,11 @@ def dashboard_for_latest_day(
     target: str | None = None,
     country: str = DEFAULT_COUNTRY,
     product: str = DEFAULT_PRODUCT,
+    days_back: int = 1,
 ) -> DataFrame:
-    """Publish the seven reports for the events of "today", the date of the latest load.
+    """Publish the seven reports for the latest complete day, or with ``days_back=0`` for today so far.
 
-    The latest event date would not do, since some senders' clocks are years ahead.
+    Today is the date of the latest load. The latest event date would not do: some clocks are years ahead.
     """
-    today = Dataset(spark, data)[FACT.name].agg(F.to_date(F.max("ingested_at"))).first()[0]
-    return dashboard_refresh(spark, data, target, country, product, first_day=today, last_day=today)
+    day = Dataset(spark, data)[FACT.name].agg(F.date_sub(F.to_date(F.max("ingested_at")), days_back)).first()[0]
+    return dashboard_refresh(spark, data, target, country, product, first_day=day, last_day=day)

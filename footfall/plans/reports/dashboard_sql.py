@@ -56,6 +56,6 @@ REPORT_BROWSER_OS_SQL = _BROWSER_OS.format("")
 DASHBOARD_REFRESH_SQL = stacked_reports("")
 
 DASHBOARD_FOR_LATEST_DAY_SQL = f"""
-WITH todays_facts AS (
-    SELECT * FROM fact_product_view WHERE event_ts::DATE = (SELECT max(ingested_at)::DATE FROM fact_product_view))
-{stacked_reports("").replace("fact_product_view", "todays_facts")}"""
+WITH facts_of_day AS (
+    SELECT * FROM fact_product_view WHERE event_ts::DATE = (SELECT max(ingested_at)::DATE - 1 FROM fact_product_view))
+{stacked_reports("").replace("fact_product_view", "facts_of_day")}"""

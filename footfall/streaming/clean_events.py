@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.operators.dedupe import first_deliveries
-from footfall.operators.merge import not_yet_stored
+from footfall.operators.merge import insert_absent
 from footfall.schemas import EVENTS, FACT, POSITION
 from footfall.scratch import new_folder
 from footfall.sources.table import Table
@@ -33,12 +33,9 @@ class CleanEvents:
         return start_query(events.select("id", *_COLUMNS), self.add, options)
 
     def add(self, events: DataFrame) -> None:
-        before = self._output.snapshot()
-        seen = Dataset(self._spark, self._star)[FACT.name].selectExpr("view_id AS id")
-        if before.folders:
-            seen = seen.union(self._output.read(before).select("id"))
-        self._output.append(not_yet_stored(first_deliveries(events, *_COLUMNS), seen, ["id"]), based_on=before)
-        self._output.fold()
+        in_star = Dataset(self._spark, self._star)[FACT.name].selectExpr("view_id AS id")
+        insert_absent(self._output, first_deliveries(events, *_COLUMNS), ["id"], also_stored=in_star)
+        self._output.fold(lambda rows: rows.orderBy("id"))
 
     def read(self) -> DataFrame:
         return self._output.read()

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.functions.agent_catalog import CATALOG
-from footfall.functions.agents import MAX_RULES, AgentRule, agent_labels, is_found, read_rules
+from footfall.functions.agents import MAX_RULES, AgentRule, agent_labels, device_model, is_found, read_rules
 from tests.support import evaluate, frame
 
 WEBKIT = "AppleWebKit/537.36 (KHTML, like Gecko)"
@@ -37,7 +37,11 @@ LABELS = {
     android("SM-T870", "SamsungBrowser/25.0 Chrome/121.0 Mobile"): ["Samsung Internet", "Android", "Tablet"],
     android("BRAVIA 4K", "Chrome/130.0"): ["Chrome", "Android", "Desktop"],
     "Mozilla/5.0 (compatible; Googlebot/2.1)": ["Googlebot", "Other", "Desktop"],
-    "Mozilla/5.0 (compatible; Shelfbot/2.1)": ["Bot", "Other", "Desktop"],
+    "Mozilla/5.0 (compatible; Shelfbot/2.1)": ["Shelfbot", "Other", "Desktop"],
+    "Googlebot-Image/1.0": ["Googlebot-Image", "Other", "Desktop"],
+    android("Cubot X30", "Chrome/130.0 Mobile") + " OPR/80.0": ["Opera Mobile", "Android", "Mobile"],
+    "Mozilla/5.0 (X11; FreeBSD amd64) Gecko/20100101 Firefox/91.0 SeaMonkey/2.53": ["SeaMonkey", "FreeBSD", "Desktop"],
+    "Wishlist/3.1 CFNetwork/1494.0 Darwin/23.4.0": ["Wishlist", "iOS", "Desktop"],
     "curl/8.5.0": ["curl", "Other", "Desktop"],
     "": ["Other", "Other", "Desktop"],
     None: ["Unknown", "Unknown", "Unknown"],
@@ -52,6 +56,19 @@ def test_catalog_labels_common_agents(spark):
     assert dict(zip(LABELS, labels_of(spark, list(LABELS), CATALOG))) == LABELS
 
 
+def test_phones_and_tablets_name_their_model(spark):
+    models = {
+        IPHONE: "iPhone",
+        android("Pixel 8 Pro", ""): "Pixel 8 Pro",
+        android("de-de; QX-1 Build/A1; wv", ""): "QX-1",
+        "Mozilla/5.0 (Windows Phone 10.0; Android 6.0.1; Microsoft; Lumia 950)": "Lumia 950",
+        "Mozilla/5.0 (Android 14; Mobile; rv:126.0)": None,
+        WINDOWS: None,
+        None: None,
+    }
+    assert dict(zip(models, evaluate(spark, "string", list(models), device_model("value")))) == models
+
+
 def test_lowest_rule_id_wins_whatever_the_row_order(spark):
     rows = [(20, "browser", "a", "late"), (10, "browser", "ab", "early"), (5, "os", "b", "it's")]
     rules = read_rules(frame(spark, "rule_id bigint, facet string, regex string, label string", rows))
