@@ -38,7 +38,7 @@ def add_commands(commands: Commands) -> None:
 
 
 def validate(spark: SparkSession, arguments: Namespace) -> None:
-    """Check the unique, not-null and reference rules of the star; the exit status is 1 if one is broken."""
+    """Check the unique, not-null and foreign-key rules of the star; the exit status is 1 if one is broken."""
     validate_star(Dataset(spark, arguments.data))
 
 

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that the edges ``(a, b)`` link to another node.
 
     A component is named after an arbitrary one of its nodes. In each pass every node merges into the
-    neighbour with the least hash, or stays. That shrinks any graph, long chains included, by a constant
-    factor on average: the passes are logarithmic in number and their total work is linear.
+    node with the least hash that it reaches within one Arrow batch of edges. That shrinks any graph, long
+    chains included, by a constant factor on average, and finishes once the edges left fit in a batch.
     """
     levels = []
     edges = _between_different_nodes(edges, "a", "b")
@@ -37,6 +41,29 @@ def _between_different_nodes(edges: DataFrame, one: str, other: str) -> DataFram
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    preferred = f"least(struct(xxhash64({seed}, a), a AS node), struct(xxhash64({seed}, b), b AS node))"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{preferred} AS preferred")
-    return offers.groupBy("node").agg(F.min("preferred")["node"].alias("leader"))
+    """Each batch proposes a leader for the nodes that it holds, and the proposal with the least hash wins."""
+
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+            codes, hashes = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
+            hashes[codes] = np.concatenate([batch["hash_a"], batch["hash_b"]])
+
+            # Nodes are numbered in order of their hashes; each edge then hooks the larger number to the smaller.
+            by_hash = np.argsort(hashes)
+            linked, leader = np.argsort(by_hash)[codes].reshape(2, -1), np.arange(len(hashes))
+            while (leader[linked[0]] != leader[linked[1]]).any():
+                np.minimum.at(leader, leader[linked].max(axis=0), leader[linked].min(axis=0))
+                for _ in range(len(leader).bit_length()):
+                    leader = leader[leader]
+
+            nodes, chosen = ends.dictionary, by_hash[leader]
+            yield pa.record_batch({"node": nodes.take(by_hash), "hash": hashes[chosen], "leader": nodes.take(chosen)})
+
+    kind = dict(edges.dtypes)["a"]
+    return (
+        edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
+        .mapInArrow(propose, f"node {kind}, hash bigint, leader {kind}")
+        .groupBy("node")
+        .agg(F.min(F.struct("hash", "leader"))["leader"].alias("leader"))
+    )

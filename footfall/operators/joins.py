@@ -71,14 +71,14 @@ def is_long_history(stored: DataFrame) -> bool:
 def narrow_to_batch(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop stored rows that no row of the batch can match, before they reach a shuffle.
 
-    A long history is read only near the batch's values if the key is one text column. The batch is then
+    A long history is read only near the batch's values if the first key is text. The batch is then
     counted, and hashes of a small batch's keys are broadcast to filter the history as it is scanned.
     Whatever remains is left to the caller's join.
     """
     if not is_long_history(stored):
         return stored
-    if [kind for _, kind in stored.select(*keys).dtypes] == ["string"]:
-        stored = stored.where(near_keys_of(batch, *keys))
+    if dict(stored.dtypes)[keys[0]] == "string":
+        stored = stored.where(near_keys_of(batch, keys[0]))
     if batch.count() > MAX_BROADCAST_KEYS:
         return stored
     wanted = batch.select(F.xxhash64(*keys).alias("_wanted")).distinct()

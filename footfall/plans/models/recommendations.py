@@ -28,7 +28,7 @@ CONTEXT = 4
 SHRINKAGE = 10
 
 # Lists are stored and read in pages. The size changes how much is read, never the result.
-_PAGE_SIZE = 20
+_PAGE_SIZE = 12
 
 # A list is named by its product; the list by popularity has none.
 _OWN_LIST = "struct(product_id) AS list"

@@ -23,13 +23,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
+    if folder := spark.conf.get(_SHARED_FOLDER_SETTING, None):
+        return Location(spark, f"{folder}/{context.applicationId}").absolute()
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get(_SHARED_FOLDER_SETTING, None)
-        if not folder:
-            if not context.master.startswith("local"):
-                raise ValueError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-            folder = tempfile.mkdtemp(prefix="footfall-")
-        context.setCheckpointDir(folder)
+        if not context.master.startswith("local"):
+            raise ValueError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-"))
     return context.getCheckpointDir()
 
 

@@ -1,4 +1,4 @@
-"""Reading the star's tables from any SQL database through Spark's JDBC source."""
+"""Reading the star's tables from a database with standard SQL, through Spark's JDBC source."""
 
 from __future__ import annotations
 

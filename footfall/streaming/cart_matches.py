@@ -84,7 +84,7 @@ class ViewToCart:
         The pairs are written out first so that the join, and with it the update of its state, runs exactly once.
         """
         insert_absent(self._pairs, materialize(found).distinct(), found.columns)
-        self._pairs.fold()
+        self._pairs.fold(lambda rows: rows.orderBy("cart_id", "view_id"))
 
 
 def stream_view_to_cart(

@@ -20,6 +20,7 @@ from footfall.streaming.replay import REPLAY_BATCHES, replay
 from footfall.streaming.running import QueryOptions, start_query
 
 _COLUMNS = ("id", "device_id", "time_stamp", "collection")
+_SLOT_KEY = ("slot", "device_id")
 
 
 def _slot(seconds: str) -> Column:
@@ -30,8 +31,8 @@ def _slot(seconds: str) -> Column:
 class LiveVisits:
     """A table of visits in which a late event, however late, extends a visit or joins two.
 
-    Spark's ``session_window`` emits a visit only once a watermark has closed it for good. Here the
-    events are kept in a log table, and each batch recounts just the visits that it touches.
+    Spark's ``session_window`` emits a visit only once a watermark has closed it for good. Here each
+    batch updates just the visits that it touches, and a log table tells which ids they have counted.
     """
 
     def __init__(self, spark: SparkSession, target: str) -> None:
@@ -39,10 +40,6 @@ class LiveVisits:
         self._visits = CurrentRows(Table(spark, f"{target}/visits"), ["device_id", "started_at"])
 
     def start(self, events: DataFrame, options: QueryOptions) -> StreamingQuery:
-        return start_query(events.select(*_COLUMNS), self.add, options)
-
-    def add(self, events: DataFrame) -> None:
-        """Log the events and update their visits. Visits count distinct ids, so logging twice is harmless."""
         entries = events.where(F.isnotnull("id") & on_timeline()).select(
             "device_id",
             _slot("time_stamp").alias("slot"),
@@ -50,32 +47,47 @@ class LiveVisits:
             "id",
             F.col("collection").eqNullSafe("cart_add").alias("is_cart"),
         )
-        logged = self._log.append(entries.sortWithinPartitions("slot"))
-        fresh = self._log.read(logged.after(self._visits.table.snapshot().source_revision))
-        spans = materialize(self._touched_spans(fresh))
-        self._visits.upsert(
-            _recount(spans, self._log.read(logged)),
-            removed=spans.where("is_stored AND started_at <> visit_start"),
-            source_revision=logged.revision,
-        )
-        self._log.fold(lambda rows: rows.orderBy("slot", "id"))
+        return start_query(entries, self._add, options)
 
     def read(self) -> DataFrame:
         return self._visits.read()
 
+    def _add(self, entries: DataFrame) -> None:
+        """Log the events and update their visits. Visits count distinct ids, so logging twice is harmless."""
+        logged = self._log.append(entries.sortWithinPartitions("slot", "id"))
+        counted_up_to = self._visits.table.snapshot().source_revision
+        fresh = self._log.read(logged.after(counted_up_to))
+        earlier = self._log.read(logged.only(lambda folder: folder.revision <= counted_up_to))
+
+        spans = materialize(self._touched_spans(fresh))
+        visits = (
+            stack([spans.withColumn("events", F.expr("if(is_merger, 0, events)")), _uncounted(spans, fresh, earlier)])
+            .groupBy("device_id", F.col("visit_start").alias("started_at"))
+            .agg(
+                F.max("ended_at").alias("ended_at"),
+                F.sum("events").alias("events"),
+                F.bool_or("has_cart").alias("has_cart"),
+            )
+        )
+        self._visits.upsert(visits, spans.where("is_stored AND started_at <> visit_start"), logged.revision)
+        self._log.fold(lambda rows: rows.orderBy("slot", "id"))
+
     def _touched_spans(self, fresh: DataFrame) -> DataFrame:
         """The spans of new events and the stored visits that they reach, each with its ``visit_start``.
 
-        New events are reduced to one span per slot first, so the calendar bounds each device's window.
+        ``is_merger`` marks visits that unite several stored ones. New events are reduced to one span
+        per slot first, so the calendar bounds each device's window.
         """
-        spans = (
-            fresh.groupBy("device_id", "slot")
-            .agg(F.min("time_stamp").alias("started_at"), F.max("time_stamp").alias("ended_at"))
-            .selectExpr("device_id", "started_at", "ended_at", "false AS is_stored")
+        spans = fresh.groupBy(*_SLOT_KEY).agg(
+            F.expr("min(time_stamp) AS started_at"),
+            F.expr("max(time_stamp) AS ended_at"),
+            F.expr("0L AS events"),
+            F.expr("bool_or(is_cart) AS has_cart"),
+            F.expr("false AS is_stored"),
         )
         if self._visits.table.exists():
             stored = self._visits.read(lambda rows: narrow_to_batch(rows, fresh, ["device_id"]))
-            spans = stack([spans, stored.selectExpr("device_id", "started_at", "ended_at", "true AS is_stored")])
+            spans = stack([spans, stored.selectExpr("*", "true AS is_stored")])
 
         in_order = Window.partitionBy("device_id").orderBy("started_at", "is_stored")
         reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -83,28 +95,37 @@ class LiveVisits:
         return (
             spans.withColumn("opens_at", F.when(~continues, F.col("started_at")))
             .withColumn("visit_start", F.max("opens_at").over(in_order))
-            .withColumn("is_untouched", F.bool_and("is_stored").over(Window.partitionBy("device_id", "visit_start")))
+            .selectExpr(
+                "* EXCEPT (slot, opens_at)",
+                "count_if(is_stored) OVER (PARTITION BY device_id, visit_start) > 1 AS is_merger",
+                "bool_and(is_stored) OVER (PARTITION BY device_id, visit_start) AS is_untouched",
+            )
             .where("NOT is_untouched")
-            .select(*spans.columns, "visit_start")
         )
 
 
-def _recount(spans: DataFrame, log: DataFrame) -> DataFrame:
-    """The visits that the spans make up, counted from all logged events in their slots."""
-    key = ["device_id", "slot"]
+def _uncounted(spans: DataFrame, fresh: DataFrame, earlier: DataFrame) -> DataFrame:
+    """One row with ``events`` = 1 for each id that a touched visit has yet to count.
+
+    A visit that merely grows needs earlier events only to recognise resent ids, so a robot's endless
+    visit is not read again and again. Visits that merge may share ids, so theirs are all counted anew.
+    """
     covered = F.sequence(_slot("started_at"), _slot("ended_at"), F.lit(MAX_PAUSE_SECONDS))
-    slots = spans.select("device_id", F.explode(covered).alias("slot"), "visit_start").distinct()
-    if is_long_history(log):
-        log = narrow_to_batch(log.where(on_days_of(slots, "slot")), slots, key)
+    slots = spans.select("device_id", F.explode(covered).alias("slot"), "visit_start", "is_merger").distinct()
+    if is_long_history(earlier):
+        merging = slots.where("is_merger")
+        resent = narrow_to_batch(earlier.where(on_days_of(slots, "slot")), fresh, ["id"])
+        earlier = resent.union(narrow_to_batch(earlier.where(on_days_of(merging, "slot")), merging, _SLOT_KEY))
+
+    entries = fresh.selectExpr(*_SLOT_KEY, "id", "true AS is_fresh")
+    entries = entries.union(earlier.selectExpr(*_SLOT_KEY, "id", "false AS is_fresh"))
     return (
-        look_up(log.distinct(), Lookup(slots, key), spread_by=["id"], profile=log)
+        look_up(entries.distinct(), Lookup(slots, _SLOT_KEY), spread_by=["id"], profile=entries)
         .where("visit_start IS NOT NULL")
-        .groupBy("device_id", F.col("visit_start").alias("started_at"))
-        .agg(
-            F.max("time_stamp").alias("ended_at"),
-            F.count_distinct("id").alias("events"),
-            F.bool_or("is_cart").alias("has_cart"),
-        )
+        .groupBy("device_id", "visit_start", "id")
+        .agg(F.expr("bool_and(is_fresh OR is_merger) AS counts"))
+        .where("counts")
+        .selectExpr("device_id", "visit_start", "1L AS events")
     )
 
 

@@ -12,13 +12,16 @@ from footfall.plans.behaviour.products_sql import PRODUCT_MOVES_SQL
 from tests.support import frame, rows_of, run_sql
 
 
-def test_components_of_a_long_chain_a_star_and_small_pieces(spark):
+@pytest.mark.parametrize("edges_per_batch", [8, 10_000])
+def test_components_of_a_long_chain_a_star_and_small_pieces(spark, edges_per_batch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
     chain, star = list(range(120)), list(range(200, 260))
     random.Random(6).shuffle(chain)
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), (300, 301), (301, 300), (400, 400)]
 
     members = defaultdict(set)
-    for node, component in rows_of(connected_components(frame(spark, "a int, b int", edges))):
+    for node, component in rows_of(connected_components(frame(session, "a int, b int", edges))):
         members[component].add(node)
     assert sorted(members.values(), key=min) == [set(chain), set(star), {300, 301}]
 

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -87,6 +88,13 @@ def test_mirroring_sends_only_new_rows_and_never_changes_stored_ones(spark, data
     assert ("dim_product", 2, 2) in rows_of(compare_with_database(warehouse.read(), database))
 
 
+def test_nul_is_replaced_for_a_database_that_cannot_store_it(spark, database):
+    database = replace(database, stores_nul=False)
+    database.create_table(DIM_STORE)
+    database.insert_absent(DIM_STORE, table(spark, DIM_STORE, [{"store_key": 1, "store_id": "a\0"}]))
+    assert database.execute("SELECT store_id FROM dim_store") == [("a\N{SYMBOL FOR NULL}",)]
+
+
 def test_a_database_has_no_default_address(monkeypatch):
     monkeypatch.delenv(URL_VARIABLE, raising=False)
     with pytest.raises(ValueError, match=URL_VARIABLE):

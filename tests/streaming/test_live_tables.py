@@ -88,16 +88,17 @@ def test_an_event_lies_in_four_windows_of_the_stored_country(spark, run, target,
     assert found == sorted([(start, "DE", 1) for start in starts] + [(start, "FR", 1) for start in starts[:4]])
 
 
-def test_a_late_event_joins_two_visits_and_leaves_others_alone(spark, run, target):
+def test_late_events_join_and_extend_visits_and_resent_ids_count_once(either_size, run, target):
     def event(offset, seconds, **columns):
         return at(offset, **{"id": f"e{offset}", "device_id": "d", "time_stamp": seconds, **columns})
 
-    first = [event(1, 10_000), event(2, 13_600, collection="cart_add"), event(3, 15_401), event(4, 50_000)]
-    second = [event(5, 11_800), event(6, 10_001, id="e1"), event(7, 49_000)]
-    assert run(LiveVisits(spark, target), EVENTS, first, second) == [
+    to_be_joined = [event(1, 10_000), event(2, 13_600, collection="cart_add"), event(3, 13_599, id="e1")]
+    first = [*to_be_joined, event(4, 15_401), event(5, 50_000), event(6, 50_500)]
+    second = [event(7, 11_800), event(8, 10_001, id="e1"), event(9, 49_000), event(10, 52_300, id="e5")]
+    assert run(LiveVisits(either_size, target), EVENTS, first, second) == [
         ("d", 10_000, 13_600, 3, True),
         ("d", 15_401, 15_401, 1, False),
-        ("d", 49_000, 50_000, 2, False),
+        ("d", 49_000, 52_300, 3, False),
     ]
 
 
