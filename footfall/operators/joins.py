@@ -17,7 +17,7 @@ from footfall.session import broadcast_limit
 MAX_BROADCAST_KEYS = 2_000_000
 
 # A history of up to this many times the broadcast limit is cheaper to shuffle than to filter first.
-_SHORT_HISTORY = 8
+_SHORT_HISTORY = 2
 
 
 @dataclass(frozen=True)

@@ -43,11 +43,13 @@ def near_keys_of(batch: DataFrame, key: str) -> Column:
     """A condition on the text column ``key`` that holds in a few ranges around all of the batch's values.
 
     Event ids commonly begin with their time of creation. A batch's ids then cluster in the recent past
-    and a few strays, and most of the history lies outside those ranges. Random ids exclude nothing.
+    and a few strays, and most of the history lies outside those ranges. Nothing is excluded if the keys
+    are random, or hold broken UTF-8 that would not survive as the bound of a range.
     """
     clusters = batch.where(F.isnotnull(key)).groupBy(F.substring(key, 1, _CLUSTER_LETTERS))
-    extents = clusters.agg(F.min(key).alias("low"), F.max(key).alias("high")).take(_MAX_CLUSTERS + 1)
-    if len(extents) > _MAX_CLUSTERS:
+    measures = [F.min(key).alias("low"), F.max(key).alias("high"), F.bool_and(F.is_valid_utf8(key)).alias("is_text")]
+    extents = clusters.agg(*measures).take(_MAX_CLUSTERS + 1)
+    if len(extents) > _MAX_CLUSTERS or not all(extent.is_text for extent in extents):
         return F.lit(True)
 
     ranges, letters = sorted((extent.low, extent.high) for extent in extents), _CLUSTER_LETTERS

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
@@ -13,6 +15,8 @@ from footfall.scratch import scratch_scope
 from footfall.session import with_settings
 from footfall.sources.feeds import Feed
 
+logger = logging.getLogger(__name__)
+
 BATCH_INTERVAL = "30 seconds"
 
 # Defaults for every query. State is kept on disk instead of the heap, and each batch uploads only its
@@ -60,8 +64,10 @@ def start_query(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        started = time.monotonic()
         with scratch_scope(batch.sparkSession):
             on_batch(batch)
+        logger.info("%s: batch %d took %.1f s", options.checkpoint, batch_id, time.monotonic() - started)
 
     spark = stream.sparkSession
     settings = {key: spark.conf.get(key, default) for key, default in _QUERY_SETTINGS.items()}

@@ -42,6 +42,12 @@ def test_no_key_of_the_batch_is_excluded_however_scattered_they_are(spark, size)
     assert kept_near(spark, batch, batch) == set(batch)
 
 
+def test_a_key_with_broken_bytes_is_not_excluded(spark):
+    # Invalid UTF-8, made up for the test.
+    broken = spark.range(1).selectExpr("CAST(X'61FF' AS string) AS id")
+    assert broken.where(near_keys_of(broken, "id")).count() == 1
+
+
 def test_the_ranges_reach_the_parquet_reader(large):
     narrowed = narrow_to_batch(materialize(ids(large, HOURLY_IDS)), ids(large, HOURLY_IDS[-1:]), ["id"])
     assert f"GreaterThanOrEqual(id,{HOURLY_IDS[-1]})" in plan_of(narrowed)
