@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.cli.arguments import Commands, add_command, add_setting
+from footfall.cli.live_tables import LIVE_TABLES, LiveTable
 from footfall.functions.agent_catalog import CATALOG
 from footfall.functions.agents import read_rules
 from footfall.plans.decoding.messages import decode_messages
@@ -23,24 +24,8 @@ from footfall.schemas import AGENT_RULES, EVENTS, MESSAGES, STAGED_FACTS, TableS
 from footfall.sources.database import URL_VARIABLE, Database
 from footfall.sources.feeds import FileFeed, KafkaFeed
 from footfall.sources.warehouse import Warehouse
-from footfall.streaming.cart_matches import ViewToCart
-from footfall.streaming.clean_events import CleanEvents
-from footfall.streaming.country_windows import CountryWindows
-from footfall.streaming.ingest_monitor import IngestMonitor
-from footfall.streaming.product_hours import HourlyProductViews
 from footfall.streaming.running import BATCH_INTERVAL, QueryOptions, StreamJob
 from footfall.streaming.star import StarStream
-from footfall.streaming.visits import LiveVisits
-
-# Each live table's job, whether it wants decoded events, and which options its constructor takes.
-_LIVE_TABLES = {
-    "ingest-monitor": (IngestMonitor, False, ["remember"]),
-    "product-hours": (HourlyProductViews, False, ["remember"]),
-    "cart-matches": (ViewToCart, True, ["remember"]),
-    "clean-events": (CleanEvents, True, ["star"]),
-    "country-windows": (CountryWindows, True, ["star"]),
-    "visits": (LiveVisits, True, []),
-}
 
 
 def add_commands(commands: Commands) -> None:
@@ -66,12 +51,12 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("--validate", action="store_true", help="check the rules of the whole star after every batch")
     parser.add_argument("--no-compaction", action="store_true", help="leave small files to a separate compact job")
 
-    for name, (job, decode, options) in _LIVE_TABLES.items():
-        parser = add_command(jobs, name, partial(stream_live_table, job, decode, options), described_by=job)
+    for name, table in LIVE_TABLES.items():
+        parser = add_command(jobs, name, partial(stream_live_table, table), described_by=table.job)
         _add_stream_options(parser)
-        if "remember" in options:
+        if "remember" in table.options:
             _add_remember(parser)
-        if "star" in options:
+        if "star" in table.options:
             parser.add_argument("--star", required=True, help="the warehouse in which to look things up")
 
 
@@ -102,10 +87,10 @@ def stream_star(spark: SparkSession, arguments: Namespace) -> None:
     _run(StarStream(loader, steps), _messages(spark, arguments), arguments)
 
 
-def stream_live_table(job: type, decode: bool, options: list[str], spark: SparkSession, arguments: Namespace) -> None:
+def stream_live_table(table: LiveTable, spark: SparkSession, arguments: Namespace) -> None:
+    job = table.job(spark, arguments.target, **{name: getattr(arguments, name) for name in table.options})
     messages = _messages(spark, arguments)
-    chosen = {name: getattr(arguments, name) for name in options}
-    _run(job(spark, arguments.target, **chosen), decode_messages(messages) if decode else messages, arguments)
+    _run(job, decode_messages(messages) if table.wants_events else messages, arguments)
 
 
 def days(text: str) -> timedelta:

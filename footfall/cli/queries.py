@@ -1,4 +1,4 @@
-"""``footfall run`` and ``footfall sql``: asking questions of a folder of tables."""
+"""``footfall run``, ``footfall sql`` and ``footfall show``: asking questions of stored tables."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.cli.arguments import DATA_HELP, Commands, add_command
+from footfall.cli.live_tables import LIVE_TABLES, LiveTable
 from footfall.jobs import JOBS, Job
 from footfall.sources.warehouse import Dataset
 
@@ -32,6 +33,13 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("--value", nargs=2, action="append", default=[], metavar=("NAME", "TEXT"))
     _add_output_options(parser)
 
+    show = commands.add_parser("show", help="Print or export the current rows of a live table.")
+    tables = show.add_subparsers(required=True, metavar="TABLE")
+    for name, table in LIVE_TABLES.items():
+        parser = add_command(tables, name, partial(show_live_table, table), described_by=table.job)
+        parser.add_argument("target", help="the folder that the stream writes to")
+        _add_output_options(parser)
+
 
 def run_named_job(job: Job, spark: SparkSession, arguments: Namespace) -> None:
     values = {parameter.name: getattr(arguments, parameter.name) for parameter in _optional_parameters(job)}
@@ -43,6 +51,11 @@ def run_sql(spark: SparkSession, arguments: Namespace) -> None:
     _present(Dataset(spark, arguments.data).sql(arguments.statement, **dict(arguments.value)), arguments)
 
 
+def show_live_table(table: LiveTable, spark: SparkSession, arguments: Namespace) -> None:
+    """A job's options matter only for writing, so they are left empty."""
+    _present(table.job(spark, arguments.target, **dict.fromkeys(table.options)).read(), arguments)
+
+
 def _optional_parameters(job: Job) -> list[inspect.Parameter]:
     parameters = inspect.signature(job, eval_str=True).parameters.values()
     return [parameter for parameter in parameters if parameter.default is not parameter.empty]

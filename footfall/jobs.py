@@ -18,7 +18,7 @@ from footfall.plans.loading import dimensions, facts, star
 from footfall.plans.models import cart_prediction, forecast, recommendations, robots, segments
 from footfall.plans.quality import audits, constraints, feed
 from footfall.plans.reports import daily_views, dashboard, rankings, traffic
-from footfall.streaming import cart_matches, clean_events, country_windows, ingest_monitor, product_hours
+from footfall.streaming import cart_matches, clean_events, country_windows, event_archive, ingest_monitor, product_hours
 from footfall.streaming import star as star_stream
 from footfall.streaming import visits as live_visits
 
@@ -52,6 +52,7 @@ BACKFILLS = (
     star_stream.stream_star_load,
     star_stream.stream_live_dashboard,
     star_stream.stream_star_to_database,
+    event_archive.stream_event_archive,
     clean_events.stream_dedupe_events,
     product_hours.stream_hourly_product_views,
     country_windows.stream_sliding_country_views,

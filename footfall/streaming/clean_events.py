@@ -30,9 +30,9 @@ class CleanEvents:
         self._star = star
 
     def start(self, events: DataFrame, options: QueryOptions) -> StreamingQuery:
-        return start_query(events.select("id", *_COLUMNS), self.add, options)
+        return start_query(events.select("id", *_COLUMNS), self._add, options)
 
-    def add(self, events: DataFrame) -> None:
+    def _add(self, events: DataFrame) -> None:
         in_star = Dataset(self._spark, self._star)[FACT.name].selectExpr("view_id AS id")
         insert_absent(self._output, first_deliveries(events, *_COLUMNS), ["id"], also_stored=in_star)
         self._output.fold(lambda rows: rows.orderBy("id"))

@@ -5,11 +5,14 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from footfall.plans.decoding.events import dedupe_events
 from footfall.schemas import EVENTS, MESSAGES, ddl
 from footfall.sources.feeds import FileFeed
+from footfall.sources.table import Snapshot
 from footfall.streaming.cart_matches import ViewToCart
 from footfall.streaming.clean_events import CleanEvents
 from footfall.streaming.country_windows import CountryWindows
+from footfall.streaming.event_archive import EventArchive
 from footfall.streaming.ingest_monitor import IngestMonitor
 from footfall.streaming.product_hours import HourlyProductViews
 from footfall.streaming.running import QueryOptions, run_job
@@ -27,8 +30,13 @@ def target(tmp_path):
 
 
 @pytest.fixture
-def run(spark, tmp_path):
-    """Resuming from a copy of the earlier checkpoint is a stop after a batch's writes but before its record."""
+def run(spark, tmp_path, monkeypatch):
+    """Resuming from a copy of the earlier checkpoint is a stop after a batch's writes but before its record.
+
+    Folders are merged as soon as there are two, which a real stream does only after many batches.
+    """
+    crowded = Snapshot.crowded
+    monkeypatch.setattr(Snapshot, "crowded", lambda snapshot, limit: crowded(snapshot, 1))
 
     def run_batches(job, spec, first, second):
         feed = FileFeed(str(tmp_path / "feed"), schema=ddl(spec.columns))
@@ -47,6 +55,13 @@ def run(spark, tmp_path):
     return run_batches
 
 
+def test_archived_events_serve_the_analyses_also_after_a_replay(spark, run, tmp_path):
+    job = EventArchive(spark, str(tmp_path / "warehouse" / EVENTS.name))
+    run(job, MESSAGES, [message(1, id="a", device_id="d")], [message(2, id="a"), message(3, id="b")])
+    events = dedupe_events(spark, str(tmp_path / "warehouse"))
+    assert rows_of(events.select("id", "device_id", "deliveries")) == [("a", "d", 2), ("b", None, 1)]
+
+
 def test_clean_events_keep_first_deliveries_that_the_star_lacks(spark, run, target, tmp_path):
     star = write_tables(tmp_path / "star", fact_product_view=[{"view_id": "stored"}])
     first = [at(2, id="a", ip="resent"), at(1, id="a"), at(3, id="stored"), at(4)]

@@ -43,6 +43,15 @@ def test_from_raw_messages_to_a_report(spark, tmp_path, capsys):
     assert "curl" in capsys.readouterr().out
 
 
+def test_a_live_table_is_streamed_and_exported(spark, tmp_path):
+    feed, target, checkpoint, output = (str(tmp_path / name) for name in ("feed", "visits", "checkpoint", "output"))
+    write_rows(tmp_path / "feed" / "1.parquet", MESSAGES, [message(1, id="a", device_id="d", time_stamp=100)])
+
+    assert main(["stream", "visits", "--source", feed, "--target", target, "--checkpoint", checkpoint, "--drain"]) == 0
+    assert main(["show", "visits", target, "--output", output]) == 0
+    assert rows_of(pq.read_table(output)) == [("d", 100, 100, 1, False)]
+
+
 def test_a_broken_rule_gives_exit_status_one(spark, awkward):
     assert main(["validate", awkward]) == 1
 
