@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import SECONDS_PER_DAY
 
+# Beyond this many ranges, neighbouring ones are joined.
 _MAX_RANGES = 32
 
 # Keys cluster by this many leading letters. With more clusters than the second number they count as random.

@@ -3,7 +3,8 @@
 No job has a watermark on the sender's clock: events come days late and must count, and one clock that
 runs years ahead would expire everything else. State therefore grows with the stream, on disk. Jobs
 take a span to ``remember`` that bounds it: rows are forgotten that long after their *arrival*, and a
-copy or partner that comes even later is not recognised.
+copy or partner that comes even later is not recognised. The span must be longer than one partition of
+the log ever lags behind the others, because Spark drops rows that are behind the watermark.
 """
 
 from __future__ import annotations

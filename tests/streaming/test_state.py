@@ -1,5 +1,9 @@
+from datetime import timedelta
+
+from footfall.functions.times import SECONDS_PER_DAY
 from footfall.schemas import EVENTS, ddl
 from footfall.sources.feeds import FileFeed
+from footfall.streaming.cart_matches import ViewToCart
 from footfall.streaming.running import QueryOptions, start_query
 from footfall.streaming.state import distinct_rows
 from tests.support import at, rows_of, write_rows
@@ -19,3 +23,25 @@ def test_copies_of_a_hot_row_are_merged_before_they_reach_the_state_store(spark,
     assert state.customMetrics["numDroppedDuplicateRows"] == 0
     assert state.numShufflePartitions == 2
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_rows_that_arrived_before_the_span_to_remember_leave_the_state(spark, tmp_path):
+    feed = FileFeed(str(tmp_path / "feed"), schema=ddl(EVENTS.columns))
+    options = QueryOptions(str(tmp_path / "checkpoint"), every=None, state_partitions=1)
+    job = ViewToCart(spark, str(tmp_path / "target"), remember=timedelta(days=1))
+
+    def state_sizes_after_a_cart_add_on(day):
+        seconds = 5000 + day * SECONDS_PER_DAY
+        steps = [
+            at(seconds + step, id=f"{day} {step}", device_id="d", product_id="p", time_stamp=seconds, collection=kind)
+            for step, kind in enumerate(["product_view", "cart_add"])
+        ]
+        write_rows(tmp_path / "feed" / f"{day}.parquet", EVENTS, steps)
+        query = job.start(feed.open(spark, options.checkpoint), options)
+        query.awaitTermination()
+        return [state.numRowsTotal for state in query.lastProgress.stateOperators]
+
+    at_first = state_sizes_after_a_cart_add_on(0)
+    assert len(at_first) == 3 and all(at_first)
+    assert state_sizes_after_a_cart_add_on(10) == at_first
+    assert job.read().count() == 2
