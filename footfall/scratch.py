@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.session import with_settings
 from footfall.sources.files import Location
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_DROP_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -65,6 +68,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     only the columns they need, and the planner sees the true size instead of an estimate multiplied
     through every join.
     """
-    folder = scratch_folder(rows.sparkSession)
+    return _written_to(scratch_folder(rows.sparkSession), rows)
+
+
+def materialized(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame leave nothing on disk but its materialized result.
+
+    Its shuffle files go as soon as the query that needed them has ended, and its scratch tables when it returns.
+    """
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments: object, **options: object) -> DataFrame:
+        spark = rows.sparkSession
+        folder = scratch_folder(spark)
+        with scratch_scope(spark), with_settings(spark, _DROP_FINISHED_SHUFFLES):
+            return _written_to(folder, step(rows, *arguments, **options))
+
+    return run
+
+
+def _written_to(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
