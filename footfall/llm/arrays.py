@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 
 # Texts are worked on in slices of about this size, which bounds a task's memory and suits the CPU's caches.
 SLICE_BYTES = 2**19
+_BYTES_PER_ROW = 256
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -32,6 +33,11 @@ class Ragged:
     def from_rows(cls, rows: Sequence[np.ndarray]) -> Ragged:
         return cls.with_sizes(np.concatenate(rows), [len(row) for row in rows])
 
+    @classmethod
+    def stack(cls, parts: Sequence[Ragged]) -> Ragged:
+        """All rows of all parts."""
+        return cls.with_sizes(*map(np.concatenate, zip(*((part.values, part.sizes) for part in parts))))
+
     @classmethod
     def from_arrow(cls, column: pa.Array, dtype: np.dtype | str = "u1") -> Ragged:
         """The bytes of a string or binary column, read as numbers of the given type; null is empty."""
@@ -56,6 +62,10 @@ class Ragged:
         """The row of each value."""
         return np.repeat(np.arange(len(self)), self.sizes)
 
+    def is_among(self, wanted: bytes) -> np.ndarray:
+        """For rows of bytes, whether each is one of the wanted."""
+        return np.frombuffer(self.values.tobytes().translate(bytes(byte in wanted for byte in range(256))), bool)
+
     def sums(self, amounts: np.ndarray) -> np.ndarray:
         """Per row, the sum of amounts that stand beside its values."""
         return self.reduce(np.add, amounts.astype(np.result_type(amounts, np.int64), copy=False))
@@ -112,10 +122,24 @@ def cuts_by_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``limit`` bytes in the column ``text``. A text is never cut."""
     for batch in batches:
-        for start, end in cuts_by_size(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), limit):
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _BYTES_PER_ROW
+        for start, end in cuts_by_size(sizes, limit):
             yield batch.slice(start, end - start)
 
 
+def code_points(texts: pa.Array) -> Ragged:
+    strings = texts.to_pylist()
+    return Ragged.with_sizes(np.frombuffer("".join(strings).encode("utf-32-le"), "<u4"), list(map(len, strings)))
+
+
+def recode(points: np.ndarray, function: Callable[[str], int], dtype: type) -> np.ndarray:
+    """The function's value for each code point; it is called once for each distinct character."""
+    counts = np.bincount(points)
+    table = np.zeros(len(counts), dtype)
+    table[counts > 0] = [function(chr(point)) for point in np.flatnonzero(counts)]
+    return table[points]
+
+
 def mix(numbers: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers one to one, with the finalizer of the SplitMix64 generator."""
     numbers = numbers ^ (numbers >> np.uint64(30))
@@ -136,8 +160,7 @@ class Words:
 
     def __init__(self, texts: pa.Array, separators: bytes = WHITE_SPACE) -> None:
         self.text = Ragged.from_arrow(texts)
-        belongs = bytes(byte not in separators for byte in range(256))
-        inside = np.frombuffer(self.text.values.tobytes().translate(belongs), bool)
+        inside = ~self.text.is_among(separators)
         continues = np.zeros(len(inside) + 1, bool)
         continues[1:-1] = inside[1:] & inside[:-1]
         continues[self.text.offsets] = False

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from footfall.llm.arrays import SPREAD, Ragged, cuts_by_size, mix, ranges, running_total, text_slices
 from footfall.llm.corpus import ids_and_texts
 from footfall.llm.tasks import share
-from footfall.llm.vocabularies import WordVocabulary
+from footfall.llm.vocabularies import ENCODED_AT_ONCE, WordEncoder, WordVocabulary
 from footfall.scratch import materialize
 
 # BM25's usual constants: how quickly a term's count saturates, and how much a document's length discounts it.
@@ -33,7 +33,6 @@ _K1, _B = 1.2, 0.75
 # A document takes at least this much room in its shard, which bounds the documents per shard as well.
 _MIN_ROOM = 512
 
-_ENCODED_AT_ONCE = 2**22
 _TOKENS_AT_ONCE = 2**18
 
 _PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
@@ -66,7 +65,7 @@ def pack_by_retrieval(
     """
     size = max(vocabulary.size, end_id + 1)
     kind = "<u2" if size <= 2**16 else "<u4"
-    encode = partial(_encode, share(docs.sparkSession, vocabulary), end_id, size, kind)
+    encode = partial(_encode, share(docs.sparkSession, WordEncoder(vocabulary)), end_id, size, kind)
     encoded = materialize(ids_and_texts(docs).mapInArrow(encode, "doc_id bigint, ids binary, tokens bigint, topic int"))
     statistics = _corpus_statistics(encoded, size, kind)
 
@@ -95,11 +94,11 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def _encode(
-    vocabulary: Broadcast, end_id: int, size: int, kind: str, batches: Iterator[pa.RecordBatch]
+    encoder: Broadcast, end_id: int, size: int, kind: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     shuffled = np.argsort(mix(np.arange(size, dtype=np.uint64) + SPREAD)).astype(np.int32)
-    for batch in text_slices(batches, _ENCODED_AT_ONCE):
-        ids = vocabulary.value.encode(batch["text"])
+    for batch in text_slices(batches, ENCODED_AT_ONCE):
+        ids = encoder.value.encode(batch["text"])
         ended = Ragged.with_sizes(np.insert(ids.values.astype(kind), ids.offsets[1:], end_id), ids.sizes + 1)
         topics = ids.reduce(np.minimum, shuffled[ids.values])
         yield pa.record_batch(

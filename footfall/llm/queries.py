@@ -2,18 +2,39 @@
 
 from __future__ import annotations
 
+import logging
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.attribution import tokens_per_sentence
 from footfall.llm.contamination import flag_contamination
-from footfall.llm.corpus import read_table
+from footfall.llm.corpus import in_fold, read_table
+from footfall.llm.fertility import judge_fertility
+from footfall.llm.language import learn_profiles
+from footfall.llm.near_duplicates import ChosenPaths, near_duplicate_groups
 from footfall.llm.packing import pack_by_retrieval
+from footfall.llm.pseudonyms import pseudonymized
+from footfall.llm.quality import fit_quality_model
 from footfall.llm.repeats import remove_repeats
-from footfall.llm.vocabularies import ByteVocabulary, WordVocabulary
+from footfall.llm.vocabularies import ByteVocabulary, PieceVocabulary, WordVocabulary
 from footfall.llm.warc import PAGE_ID_HEADER, read_archives, resolve_revisits, write_archives
 from footfall.scratch import materialize, scratch_folder
 
+logger = logging.getLogger(__name__)
+
+KEY_VARIABLE = "FOOTFALL_PSEUDONYM_KEY"
+PACKING_VOCABULARY, END_OF_DOCUMENT = "word_bpe_49k.json", 1
+
+
+def pseudonym_key() -> str:
+    """The key from the environment. Without one, trial runs get a key that is public, and a warning."""
+    if key := os.environ.get(KEY_VARIABLE):
+        return key
+    logger.warning("%s is not set, so anyone can undo these pseudonyms", KEY_VARIABLE)
+    return "public key for trial runs"
+
 
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages and read them back: each page's payload size and digest, and the page that it revisits."""
@@ -34,6 +55,34 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return resolved.selectExpr("page_id", "payload_bytes", "payload_digest", "record_type", refers_to)
 
 
+def tokeniser_fertility(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's base counts, how two public vocabularies cut it, and whether that is usual for its language."""
+    vocabularies = {
+        "pieces": PieceVocabulary("piece_bpe_32k.model"),
+        "bytes": ByteVocabulary("byte_bpe_multi_50k.tiktoken"),
+    }
+    return judge_fertility(read_table(spark, folder, "documents"), vocabularies)
+
+
+def feistel_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text with pseudonyms for its personal data, and the kinds of values that were replaced."""
+    docs = read_table(spark, folder, "documents")
+    replaced = docs.select("doc_id", F.inline(F.array(pseudonymized("text", pseudonym_key()))))
+    return replaced.withColumn("n_replaced", F.size("kinds").cast("long"))
+
+
+def chosen_path_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies: chains of texts that share 85% of their three-word shingles."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"), ChosenPaths(threshold=0.85, shingle_words=3))
+
+
+def hyperdimensional_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's predicted language, learned from all but a held-out quarter of the documents."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(2, folds=4)
+    identified = learn_profiles(docs.where(~held_out)).identify(docs)
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document contains benchmark items, which ones, and how much of the best one."""
     flagged = flag_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
@@ -54,10 +103,18 @@ def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def retrieval_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
-    pieces = pack_by_retrieval(read_table(spark, folder, "documents"), WordVocabulary("word_bpe_49k.json"), end_id=1)
+    docs = read_table(spark, folder, "documents")
+    pieces = pack_by_retrieval(docs, WordVocabulary(PACKING_VOCABULARY), END_OF_DOCUMENT)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def token_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """The tokens of every sentence of every document; one that crosses a border goes where its middle lies."""
     return tokens_per_sentence(read_table(spark, folder, "documents"), ByteVocabulary("byte_bpe_50k.tiktoken"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality score and verdict, learned from the labels of all but a held-out fifth."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(0, folds=5)
+    model = fit_quality_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    return model.classify(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")

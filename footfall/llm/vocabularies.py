@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from itertools import chain
 from pathlib import Path
 from typing import Any
 
@@ -19,6 +20,9 @@ from footfall.llm.arrays import Ragged
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
+# A ``WordEncoder`` goes through its memory on every call, so it is best given about this many bytes at a time.
+ENCODED_AT_ONCE = 2**22
+
 # How byte-level vocabularies cut a text before they merge its bytes.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -46,8 +50,8 @@ class Vocabulary:
             self._tokenizer = self._build()
         return self._tokenizer
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        """The token ids of each whole text, without special tokens added. There is at least one text."""
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        """The token ids of each word, as it is encoded after a space."""
         raise NotImplementedError
 
     def _build(self) -> Any:
@@ -57,11 +61,13 @@ class Vocabulary:
 class PieceVocabulary(Vocabulary):
     """A SentencePiece model, which spells characters that it does not know as single bytes."""
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        return Ragged.from_rows([np.array(self.tokenizer.encode(text), np.uint32) for text in texts.to_pylist()])
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        return self.tokenizer.encode(words, num_threads=1)
 
-    def is_fallback(self, token: int) -> bool:
-        return self.tokenizer.is_byte(token) or self.tokenizer.is_unknown(token)
+    def fallbacks(self) -> np.ndarray:
+        """By id, whether the token stands for a single byte or for something unknown."""
+        model = self.tokenizer
+        return np.array([model.is_byte(token) or model.is_unknown(token) for token in range(model.vocab_size())])
 
     def _build(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self._definition)
@@ -71,16 +77,23 @@ class ByteVocabulary(Vocabulary):
     """A byte-level BPE vocabulary given as ranks. Its tokens' bytes, end to end, are the text."""
 
     def encode(self, texts: pa.Array) -> Ragged:
+        """The token ids of each whole text. The names of special tokens are ordinary text."""
         return Ragged.from_rows([self._encode_one(text) for text in texts.to_pylist()])
 
-    def is_fallback(self, token: int) -> bool:
-        """Whether the token holds only a part of some character."""
-        content = self.tokenizer.decode_single_token_bytes(token)
-        return content.decode(errors="ignore").encode() != content
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        encode = self.tokenizer.encode_ordinary
+        return [encode(f" {word}") if word else [] for word in words]
+
+    def fallbacks(self) -> np.ndarray:
+        """By id, whether the token holds only a part of some character."""
+        return np.array([content.decode(errors="ignore").encode() != content for content in self._contents()])
 
     def token_lengths(self) -> np.ndarray:
-        """The number of bytes of every token, by id."""
-        return np.array([len(content) for content in self.tokenizer.decode_tokens_bytes(range(self.tokenizer.n_vocab))])
+        """By id, the number of bytes of the token."""
+        return np.array([len(content) for content in self._contents()])
+
+    def _contents(self) -> list[bytes]:
+        return self.tokenizer.decode_tokens_bytes(range(self.tokenizer.n_vocab))
 
     def _encode_one(self, text: str) -> np.ndarray:
         cuts = []
@@ -96,25 +109,40 @@ class ByteVocabulary(Vocabulary):
 
 
 class WordVocabulary(Vocabulary):
-    """A ``tokenizers`` file that drops white space, so that a text's ids are those of its words, end to end.
-
-    That lets each process encode a word once and remember it. Beyond ``remembered_words`` it forgets the
-    half that it met last, which are the rarer ones.
-    """
+    """A ``tokenizers`` file that drops white space, so that a text's ids are exactly those of its words, end to end."""
 
-    def __init__(self, name: str, remembered_words: int = 2**21) -> None:
+    def __init__(self, name: str) -> None:
         super().__init__(name)
-        self._limit = remembered_words
-        self._words = pa.array([], pa.large_string())
-        self._ids = Ragged.with_sizes(np.empty(0, np.uint32), [])
-        if self._ids_of(["one two\n\nthree"]).values.tolist() != self._ids_of(["one", "two", "three"]).values.tolist():
+        whole, *words = self.encode_words(["one two\n\nthree", "one", "two", "three"])
+        if whole != list(chain(*words)):
             raise ValueError(f"{name} has tokens for white space, so it cannot encode word by word")
 
     @property
     def size(self) -> int:
         return self.tokenizer.get_vocab_size()
 
+    def encode_words(self, words: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _build(self) -> tokenizers.Tokenizer:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return tokenizers.Tokenizer.from_buffer(self._definition)
+
+
+class WordEncoder:
+    """Encodes texts word by word, and asks the vocabulary only about words that it has not met.
+
+    Beyond ``remembered_words`` it forgets the half that it met last, which are the rarer ones.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, remembered_words: int = 2**21) -> None:
+        self._vocabulary, self._limit = vocabulary, remembered_words
+        self._words = pa.array([], pa.large_string())
+        self._ids = Ragged.with_sizes(np.empty(0, np.uint32), [])
+
     def encode(self, texts: pa.Array) -> Ragged:
+        """The ids of all words of each text, which must not be null."""
         split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
         words = split.flatten().dictionary_encode()
         ids = self._recall(words.dictionary).take(words.indices.to_numpy())
@@ -131,22 +159,10 @@ class WordVocabulary(Vocabulary):
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._words) + np.arange(len(unknown))
         new_words = words.take(unknown)
-        new_ids = self._ids_of(new_words.to_pylist())
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._ids = Ragged.with_sizes(
-            np.concatenate([self._ids.values, new_ids.values]), np.concatenate([self._ids.sizes, new_ids.sizes])
-        )
+        new_ids = [self._ask(new_words[start : start + 512]) for start in range(0, len(new_words), 512)]
+        self._words, self._ids = pa.concat_arrays([self._words, new_words]), Ragged.stack([self._ids, *new_ids])
         return self._ids.take(places)
 
-    def _ids_of(self, words: list[str]) -> Ragged:
-        ids, sizes = [], []
-        for start in range(0, len(words), 1024):
-            for encoding in self.tokenizer.encode_batch_fast(words[start : start + 1024], add_special_tokens=False):
-                ids += encoding.ids
-                sizes.append(len(encoding))
-        return Ragged.with_sizes(np.array(ids, np.uint32), sizes)
-
-    def _build(self) -> tokenizers.Tokenizer:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return tokenizers.Tokenizer.from_buffer(self._definition)
+    def _ask(self, words: pa.Array) -> Ragged:
+        ids = self._vocabulary.encode_words(words.to_pylist())
+        return Ragged.with_sizes(np.fromiter(chain.from_iterable(ids), np.uint32), list(map(len, ids)))
