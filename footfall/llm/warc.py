@@ -12,7 +12,6 @@ from datetime import datetime, timezone
 from functools import partial
 from itertools import chain
 from typing import Any
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
@@ -164,7 +163,7 @@ def _page_record(page: Mapping[str, Any], date: str) -> bytes:
 def _read_splits(split_bytes: int, skip_damage: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for split in chain.from_iterable(batch.to_pylist() for batch in batches):
-        for row in _read_split(unquote(split["path"]), split["length"], split["start"], split_bytes, skip_damage):
+        for row in _read_split(split["path"], split["length"], split["start"], split_bytes, skip_damage):
             rows.append(row)
             held += len(row["payload"]) + sum(map(len, row["headers"].values()))
             if held >= _BATCH_BYTES:
