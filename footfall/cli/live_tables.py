@@ -23,9 +23,9 @@ class LiveTable(NamedTuple):
 
 LIVE_TABLES = {
     "events": LiveTable(EventArchive),
-    "ingest-monitor": LiveTable(IngestMonitor, ("remember",)),
-    "product-hours": LiveTable(HourlyProductViews, ("remember",)),
-    "cart-matches": LiveTable(ViewToCart, ("remember",), wants_events=True),
+    "ingest-monitor": LiveTable(IngestMonitor),
+    "product-hours": LiveTable(HourlyProductViews),
+    "cart-matches": LiveTable(ViewToCart, wants_events=True),
     "clean-events": LiveTable(CleanEvents, ("star",), wants_events=True),
     "country-windows": LiveTable(CountryWindows, ("star",), wants_events=True),
     "visits": LiveTable(LiveVisits, wants_events=True),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,8 +53,6 @@ def add_commands(commands: Commands) -> None:
     for name, table in LIVE_TABLES.items():
         parser = add_command(jobs, name, partial(stream_live_table, table), described_by=table.job)
         _add_stream_options(parser)
-        if "remember" in table.options:
-            _add_remember(parser)
         if "star" in table.options:
             parser.add_argument("--star", required=True, help="the warehouse in which to look things up")
 
@@ -93,18 +90,8 @@ def stream_live_table(table: LiveTable, spark: SparkSession, arguments: Namespac
     _run(job, decode_messages(messages) if table.wants_events else messages, arguments)
 
 
-def days(text: str) -> timedelta:
-    return timedelta(days=float(text))
-
-
-def _add_remember(parser: ArgumentParser) -> None:
-    meaning = "recognise a redelivery only within this many days, which bounds the cost (default: for ever)"
-    parser.add_argument("--remember", type=days, metavar="DAYS", help=meaning)
-
-
 def _add_loader_options(parser: ArgumentParser) -> None:
     parser.add_argument("--rules", help="a Parquet table of user-agent rules (default: the built-in catalog)")
-    _add_remember(parser)
 
 
 def _add_stream_options(parser: ArgumentParser) -> None:
@@ -138,7 +125,7 @@ def _read(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
 
 def _loader(spark: SparkSession, arguments: Namespace) -> StarLoader:
     rules = read_rules(_read(spark, AGENT_RULES, arguments.rules)) if arguments.rules else CATALOG
-    return StarLoader(Warehouse(spark, arguments.target), rules, arguments.remember)
+    return StarLoader(Warehouse(spark, arguments.target), rules)
 
 
 def _messages(spark: SparkSession, arguments: Namespace) -> DataFrame:

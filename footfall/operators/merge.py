@@ -6,42 +6,43 @@ nothing. That turns at-least-once delivery into exactly-once content.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from footfall.operators.frames import stack
 from footfall.operators.joins import absent_from, is_long_history, narrow_to_batch
-from footfall.operators.pruning import on_days_of
 from footfall.scratch import materialize
 from footfall.sources.table import Table
 
+Vicinity = Callable[[DataFrame], Column]
+
 
 def insert_absent(
     table: Table,
     rows: DataFrame,
     keys: Sequence[str],
-    time_key: str | None = None,
+    near: Vicinity | None = None,
     also_stored: DataFrame | None = None,
 ) -> None:
     """Append the rows, which hold each key once, whose key is neither in the table nor ``also_stored``.
 
-    A long history is filtered by the rows before it is shuffled. If one of the keys holds epoch seconds
-    and is named as ``time_key``, only the days on which the rows lie are read at all.
+    A long history is filtered by the rows before it is shuffled. ``near`` turns the rows into a
+    condition that all their stored copies meet, so that the rest of the history is not read at all.
     """
     before = table.snapshot()
     histories = [table.read(before)] if before.folders else []
     if also_stored is not None:
         histories.append(also_stored)
     if histories:
-        rows = _not_in(stack(history.select(*keys) for history in histories), rows, keys, time_key)
+        rows = _not_in(stack(history.select(*keys) for history in histories), rows, keys, near)
     table.append(rows, based_on=before)
 
 
-def _not_in(stored: DataFrame, rows: DataFrame, keys: Sequence[str], time_key: str | None) -> DataFrame:
+def _not_in(stored: DataFrame, rows: DataFrame, keys: Sequence[str], near: Vicinity | None) -> DataFrame:
     if is_long_history(stored):
         rows = materialize(rows)
-        if time_key is not None:
-            stored = stored.where(on_days_of(rows, time_key))
+        if near is not None:
+            stored = stored.where(near(rows))
         stored = narrow_to_batch(stored, rows, keys)
     return absent_from(rows, stored, keys)

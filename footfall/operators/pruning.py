@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.times import SECONDS_PER_DAY
+from footfall.schemas import MESSAGE_KEY
 
 # Beyond this many ranges, neighbouring ones are joined.
 _MAX_RANGES = 32
@@ -24,8 +25,13 @@ _CLUSTER_LETTERS = 4
 _MAX_CLUSTERS = 1024
 
 
-def on_days_of(batch: DataFrame, seconds: str) -> Column:
-    """A condition on the column ``seconds`` that holds throughout every day on which the batch has a row.
+def on_days_of(batch: DataFrame, seconds: str, margin: int = 0) -> Column:
+    """A condition on the column ``seconds`` that holds throughout the batch's ``day_ranges_of``."""
+    return overlaps(seconds, seconds, day_ranges_of(batch, seconds, margin))
+
+
+def day_ranges_of(batch: DataFrame, seconds: str, margin: int = 0) -> list[tuple[int, int]]:
+    """A few ranges of seconds that cover every day on which the batch has a row, and ``margin`` seconds around it.
 
     One range from the earliest to the latest row would cover the whole history as soon as one sender's
     clock is wrong, so the longest gaps between the days are cut out. The column holds plausible epoch
@@ -36,30 +42,47 @@ def on_days_of(batch: DataFrame, seconds: str) -> Column:
     gaps = sorted((before, after) for before, after in longest_first[: _MAX_RANGES - 1] if after - before > 1)
     first_days = [*days[:1], *(after for _, after in gaps)]
     last_days = [*(before for before, _ in gaps), *days[-1:]]
-    ranges = ((first * SECONDS_PER_DAY, (last + 1) * SECONDS_PER_DAY - 1) for first, last in zip(first_days, last_days))
-    return _in_any(seconds, ranges)
+    return [
+        (first * SECONDS_PER_DAY - margin, (last + 1) * SECONDS_PER_DAY - 1 + margin)
+        for first, last in zip(first_days, last_days)
+    ]
+
+
+def at_offsets_of(batch: DataFrame) -> Column:
+    """A condition that holds, in each partition of the log, from the batch's first offset there to its last."""
+    group = F.pmod("msg_partition", F.lit(_MAX_RANGES))
+    extents = batch.groupBy(group).agg(*(bound(name) for name in MESSAGE_KEY for bound in (F.min, F.max))).collect()
+    boxes = (F.col("msg_partition").between(*row[1:3]) & F.col("msg_offset").between(*row[3:]) for row in extents)
+    return reduce(operator.or_, boxes, F.lit(False))
 
 
 def near_keys_of(batch: DataFrame, key: str) -> Column:
-    """A condition on the text column ``key`` that holds in a few ranges around all of the batch's values.
+    """A condition on the text column ``key`` that holds in a few ranges around all of the batch's values."""
+    ranges = key_ranges_of(batch, key)
+    return F.lit(True) if ranges is None else overlaps(key, key, ranges)
+
+
+def key_ranges_of(batch: DataFrame, key: str) -> list[tuple[str, str]] | None:
+    """A few ranges that cover all of the batch's values in the text column ``key``.
 
     Event ids commonly begin with their time of creation. A batch's ids then cluster in the recent past
-    and a few strays, and most of the history lies outside those ranges. Nothing is excluded if the keys
+    and a few strays, and most of the history lies outside those ranges. The answer is None if the keys
     are random, or hold broken UTF-8 that would not survive as the bound of a range.
     """
     clusters = batch.where(F.isnotnull(key)).groupBy(F.substring(key, 1, _CLUSTER_LETTERS))
     measures = [F.min(key).alias("low"), F.max(key).alias("high"), F.bool_and(F.is_valid_utf8(key)).alias("is_text")]
     extents = clusters.agg(*measures).take(_MAX_CLUSTERS + 1)
     if len(extents) > _MAX_CLUSTERS or not all(extent.is_text for extent in extents):
-        return F.lit(True)
+        return None
 
     ranges, letters = sorted((extent.low, extent.high) for extent in extents), _CLUSTER_LETTERS
     while len(ranges) > _MAX_RANGES:
         letters -= 1
         wider = (list(alike) for _, alike in groupby(ranges, key=lambda bounds: bounds[0][:letters]))
         ranges = [(alike[0][0], alike[-1][1]) for alike in wider]
-    return _in_any(key, ranges)
+    return ranges
 
 
-def _in_any(column: str, ranges: Iterable[tuple[object, object]]) -> Column:
-    return reduce(operator.or_, (F.col(column).between(low, high) for low, high in ranges), F.lit(False))
+def overlaps(first: str, last: str, ranges: Iterable[tuple[object, object]]) -> Column:
+    """Whether the span from the column ``first`` to the column ``last`` meets one of the ranges."""
+    return reduce(operator.or_, ((F.col(last) >= low) & (F.col(first) <= high) for low, high in ranges), F.lit(False))

@@ -1,0 +1,58 @@
+"""Opening only those files of a long table that can hold a batch's keys."""
+
+from __future__ import annotations
+
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from footfall.operators.frames import stack
+from footfall.operators.pruning import key_ranges_of, overlaps
+from footfall.sources.table import Snapshot, Table
+
+# Opening this many files costs less than finding out which of them to skip.
+MIN_FILES_SETTING = "spark.footfall.keyRanges.minFiles"
+_DEFAULT_MIN_FILES = 200
+
+_COLUMNS = {"folder": "string", "file": "string", "low": "string", "high": "string"}
+
+
+class KeyRanges:
+    """The least and greatest value of a text column in every file of a table, kept in a small table beside it.
+
+    A table's folders never change, so each is looked at once, by the first batch that finds it unlisted.
+    """
+
+    def __init__(self, table: Table, key: str) -> None:
+        self._spark, self._table, self._key = table.spark, table, key
+        self._ranges = Table(table.spark, f"{table.path}_{key}_ranges")
+
+    def keys_near(self, snapshot: Snapshot, batch: DataFrame) -> DataFrame:
+        """The key column of the snapshot, without files that hold none of the batch's keys for certain."""
+        if not self._ranges.exists():
+            everything = self._table.read(snapshot).select(self._key)
+            if len(everything.inputFiles()) <= int(self._spark.conf.get(MIN_FILES_SETTING, str(_DEFAULT_MIN_FILES))):
+                return everything
+        if (wanted := key_ranges_of(batch, self._key)) is None:
+            return self._table.read(snapshot).select(self._key)
+
+        listed = self._listing([self._table.path_of(folder) for folder in snapshot.folders])
+        files = [unquote(row.file) for row in listed.where(overlaps("low", "high", wanted)).select("file").collect()]
+        return self._keys_in(*files)
+
+    def _listing(self, folders: list[str]) -> DataFrame:
+        self._ranges.create(_COLUMNS)
+        is_current = F.col("folder").isin(folders)
+        known = {row.folder for row in self._ranges.read().where(is_current).select("folder").distinct().collect()}
+        if unlisted := [folder for folder in folders if folder not in known]:
+            self._ranges.append(stack(map(self._measure, unlisted)).repartition(1))
+            self._ranges.fold(lambda rows: rows.where(is_current).orderBy("high"))
+        return self._ranges.read().where(is_current)
+
+    def _measure(self, folder: str) -> DataFrame:
+        by_file = self._keys_in(folder).groupBy(F.col("_metadata.file_path").alias("file"))
+        return by_file.agg(F.min(self._key).alias("low"), F.max(self._key).alias("high"), F.lit(folder).alias("folder"))
+
+    def _keys_in(self, *paths: str) -> DataFrame:
+        return self._spark.read.schema(f"`{self._key}` string").parquet(*paths, recursiveFileLookup=True)

@@ -18,7 +18,7 @@ from footfall.sources.table import FOLD_AFTER, Table
 
 @dataclass(frozen=True)
 class Totals:
-    """Sums per key over an append-only source table.
+    """Sums per key over an append-only source table, and maxima for the columns in ``maxima``.
 
     Every update is committed together with the source revision that it covers. A row of the source
     is therefore counted exactly once, wherever a job was stopped and however often it is repeated.
@@ -27,27 +27,37 @@ class Totals:
     table: Table
     keys: Sequence[str]
     fold_after: int = FOLD_AFTER
+    maxima: Sequence[str] = ()
 
-    def catch_up(self, source: Table, summarise: Callable[[DataFrame], DataFrame]) -> None:
+    def catch_up(self, source: Table, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Add what the source has gained. ``summarise`` turns source rows into keys and sums.
 
         Only new rows are read, unless a compaction has merged them with rows already counted.
+        Returns rows with the keys whose totals may have changed.
         """
         snapshot, own = source.snapshot(), self.table.snapshot()
         if own.source_revision == snapshot.revision:
-            return
+            return self.table.read(own.after(own.revision))
         if own.source_revision < snapshot.base_revision:
-            self.table.replace(summarise(source.read(snapshot)), source_revision=snapshot.revision)
-            return
+            self.table.replace(self._by_key(summarise(source.read(snapshot))), source_revision=snapshot.revision)
+            return self.table.read()
         self.table.append(summarise(source.read(snapshot.after(own.source_revision))), own, snapshot.revision)
-        self.table.fold(self._merged, self.fold_after)
+        added = self.table.read_added_since(own)
+        self.table.fold(lambda rows: self._by_key(self._merged(rows)), self.fold_after)
+        return added
 
-    def read(self) -> DataFrame:
-        return self._merged(self.table.read())
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The totals. ``narrow`` may drop whole keys before their rows are merged."""
+        return self._merged(narrow(self.table.read()))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in rows.columns if name not in self.keys]
-        return rows.groupBy(*self.keys).agg(*sums)
+        values = [name for name in rows.columns if name not in self.keys]
+        merged = [(F.max if name in self.maxima else F.sum)(name).alias(name) for name in values]
+        return rows.groupBy(*self.keys).agg(*merged)
+
+    def _by_key(self, rows: DataFrame) -> DataFrame:
+        """Sorted files let a reader of a few keys skip most pages."""
+        return rows.sortWithinPartitions(*self.keys) if self.keys else rows
 
 
 @dataclass(frozen=True)
@@ -59,17 +69,17 @@ class CurrentRows:
     fold_after: int = FOLD_AFTER
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None, source_revision: int = 0) -> None:
-        """Insert or replace ``rows`` and drop the keys in ``removed``, all in one commit."""
+        """Insert or replace ``rows`` and drop the ``removed`` ones, all in one commit."""
         own = self.table.snapshot()
         changes = [rows.withColumn("_live", F.lit(True))]
         if removed is not None:
-            changes.append(removed.select(*self.keys, F.lit(False).alias("_live")))
+            changes.append(removed.select(*rows.columns, F.lit(False).alias("_live")))
         stamped = stack(changes).withColumn("_revision", F.lit(own.revision + 1).cast("bigint"))
         self.table.append(stamped, own, source_revision)
         self.table.fold(self._merged, self.fold_after)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. ``narrow`` may drop whole keys before their rows are merged."""
+        """The current rows. ``narrow`` may drop any changes of a key, but its last one only with all others."""
         return self._merged(narrow(self.table.read())).where("_live").drop("_live", "_revision")
 
     def _merged(self, rows: DataFrame) -> DataFrame:

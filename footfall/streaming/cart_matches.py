@@ -2,95 +2,91 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.times import is_plausible_time
+from footfall.operators.joins import is_long_history, narrow_to_batch, salted_join
 from footfall.operators.merge import insert_absent
+from footfall.operators.pruning import on_days_of
+from footfall.operators.skew import HotKeys, find_hot_keys
 from footfall.schemas import EVENTS
 from footfall.scratch import materialize, new_folder
 from footfall.sources.table import Table
 from footfall.sources.warehouse import Dataset
-from footfall.streaming.replay import REPLAY_BATCHES, replay
+from footfall.streaming.ledger import Ledger
+from footfall.streaming.replay import replay
 from footfall.streaming.running import QueryOptions, start_query
-from footfall.streaming.state import distinct_rows
 
 MAX_SECONDS_TO_CART = 1800
 
 # With slots this long, three in four cart adds reach back into no other slot than their own.
 _SLOT_SECONDS = 4 * MAX_SECONDS_TO_CART
 
-_STEP = ("id", "device_id", "product_id", "time_stamp")
-_JOIN_KEY = ("device_id", "product_id", "slot", "slice")
+_STEP = ("time_stamp", "id", "device_id", "product_id", "collection")
+_JOIN_KEY = ("device_id", "product_id", "slot")
 
 
 class ViewToCart:
     """Cart adds paired with the views of that product, on that device, in the half hour before.
 
-    The two streams also join on the time slot of the view and on one of ``slices`` hashes of it,
-    and each cart add asks in all that it can reach. A busy device and product is thus spread over time
-    and over several tasks instead of being one key. ``slices`` must stay the same for a checkpoint.
+    Views and cart adds go into a ledger, and each batch meets the part of it that lies within half an
+    hour of the batch's own days. So a pair is found whichever of its two rows comes last, and however late.
     """
 
-    def __init__(self, spark: SparkSession, target: str, remember: timedelta | None = None, slices: int = 4) -> None:
-        self._pairs = Table(spark, target)
-        self._remember = remember
-        self._slices = slices
+    def __init__(self, spark: SparkSession, target: str) -> None:
+        self._steps = Ledger(Table(spark, f"{target}/steps"), _STEP)
+        self._pairs = Table(spark, f"{target}/pairs")
 
     def start(self, events: DataFrame, options: QueryOptions) -> StreamingQuery:
-        slot = f"time_stamp DIV {_SLOT_SECONDS}"
-        earliest_slot = f"(time_stamp - {MAX_SECONDS_TO_CART}) DIV {_SLOT_SECONDS}"
-        views = (
-            self._steps(events, "product_view")
-            .selectExpr("*", f"{slot} AS slot", f"pmod(hash(id, time_stamp), {self._slices}) AS slice")
-            .alias("view")
-        )
-        carts = (
-            self._steps(events, "cart_add")
-            .selectExpr("*", f"explode(sequence({earliest_slot}, {slot})) AS slot")
-            .selectExpr("*", f"explode(sequence(0, {self._slices - 1})) AS slice")
-            .alias("cart")
-        )
-
-        seconds_to_cart = F.col("cart.time_stamp") - F.col("view.time_stamp")
-        conditions = [F.col(f"cart.{name}") == F.col(f"view.{name}") for name in _JOIN_KEY]
-        conditions += [F.col("cart.id") != F.col("view.id"), seconds_to_cart.between(0, MAX_SECONDS_TO_CART)]
-        if self._remember is not None:
-            span, arrived = F.lit(self._remember), F.col("cart.arrived")
-            conditions.append(F.col("view.arrived").between(arrived - span, arrived + span))
-
-        pairs = carts.join(views, conditions).select(
-            F.col("cart.id").alias("cart_id"),
-            F.col("view.id").alias("view_id"),
-            "cart.device_id",
-            "cart.product_id",
-            seconds_to_cart.alias("seconds_to_cart"),
-        )
-        return start_query(pairs, self._append, options, stateful=True)
+        steps = events.where(F.col("collection").isin("product_view", "cart_add") & is_plausible_time("time_stamp"))
+        return start_query(steps.select(*_STEP).dropna(), self._add, options)
 
     def read(self) -> DataFrame:
         return self._pairs.read()
 
-    def _steps(self, events: DataFrame, collection: str) -> DataFrame:
-        rows = events.where((F.col("collection") == collection) & is_plausible_time("time_stamp"))
-        return distinct_rows(rows.dropna(subset=list(_STEP)), _STEP, self._remember)
+    def _add(self, batch: DataFrame) -> None:
+        """Events resent with shifted times can make a pair again, and so does a replayed batch."""
+        fresh = materialize(batch.distinct())
+        self._steps.record(fresh)
+        nearby = self._steps.table.read()
+        if is_long_history(nearby):
+            nearby = nearby.where(on_days_of(fresh, "time_stamp", MAX_SECONDS_TO_CART))
+            nearby = materialize(narrow_to_batch(nearby, fresh, ["device_id", "product_id"]))
+
+        (hot,) = find_hot_keys(_views(nearby), _JOIN_KEY)
+        pairs = _pairs(_views(nearby), _cart_adds(fresh), hot).union(_pairs(_views(fresh), _cart_adds(nearby), hot))
+        insert_absent(self._pairs, pairs.distinct(), pairs.columns)
+        self._pairs.fold(lambda rows: rows.orderBy("cart_id", "view_id"))
+
 
-    def _append(self, found: DataFrame) -> None:
-        """Events resent with shifted times can make a pair again, and so does a replayed batch.
+def _views(steps: DataFrame) -> DataFrame:
+    return steps.where("collection = 'product_view'").selectExpr(
+        "device_id", "product_id", f"time_stamp DIV {_SLOT_SECONDS} AS slot", "id AS view_id", "time_stamp AS viewed_at"
+    )
 
-        The pairs are written out first so that the join, and with it the update of its state, runs exactly once.
-        """
-        insert_absent(self._pairs, materialize(found).distinct(), found.columns)
-        self._pairs.fold(lambda rows: rows.orderBy("cart_id", "view_id"))
+
+def _cart_adds(steps: DataFrame) -> DataFrame:
+    """Each cart add once for every slot of time in which its views can lie."""
+    slots = f"sequence((time_stamp - {MAX_SECONDS_TO_CART}) DIV {_SLOT_SECONDS}, time_stamp DIV {_SLOT_SECONDS})"
+    return steps.where("collection = 'cart_add'").selectExpr(
+        "device_id", "product_id", f"explode({slots}) AS slot", "id AS cart_id", "time_stamp AS added_at"
+    )
+
+
+def _pairs(views: DataFrame, cart_adds: DataFrame, hot: HotKeys) -> DataFrame:
+    return (
+        salted_join(views, cart_adds, hot, ["view_id", "viewed_at"], "inner")
+        .selectExpr("cart_id", "view_id", "device_id", "product_id", "added_at - viewed_at AS seconds_to_cart")
+        .where(f"cart_id <> view_id AND seconds_to_cart BETWEEN 0 AND {MAX_SECONDS_TO_CART}")
+    )
 
 
 def stream_view_to_cart(
-    spark: SparkSession, data: str, target: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data: str, target: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Stream the archived events into pairs of a cart add and the product views that led up to it."""
     job = ViewToCart(spark, target or new_folder(spark, "view-to-cart"))
-    replay(Dataset(spark, data)[EVENTS.name].select(*_STEP, "collection", "msg_time"), job, batches)
+    replay(Dataset(spark, data)[EVENTS.name].select(*_STEP, "msg_time"), job, batches)
     return job.read()

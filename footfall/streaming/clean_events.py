@@ -11,7 +11,7 @@ from footfall.schemas import EVENTS, FACT, POSITION
 from footfall.scratch import new_folder
 from footfall.sources.table import Table
 from footfall.sources.warehouse import Dataset
-from footfall.streaming.replay import REPLAY_BATCHES, replay
+from footfall.streaming.replay import replay
 from footfall.streaming.running import QueryOptions, start_query
 
 _COLUMNS = (*POSITION, "ip", "store_id", "product_id", "collection")
@@ -42,7 +42,7 @@ class CleanEvents:
 
 
 def stream_dedupe_events(
-    spark: SparkSession, data: str, target: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data: str, target: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Stream the archived events into a table that gets each event not yet in the star exactly once."""
     job = CleanEvents(spark, target or new_folder(spark, "clean-events"), star=data)

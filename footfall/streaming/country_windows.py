@@ -9,13 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.functions.times import from_epoch_seconds, is_plausible_time, period_start
 from footfall.functions.urls import domain_country, url_domain
 from footfall.operators.joins import Lookup, look_up, narrow_to_batch
-from footfall.operators.merge import insert_absent
 from footfall.schemas import DIM_LOCATION, EVENTS
 from footfall.scratch import materialize, new_folder
 from footfall.sources.summaries import Totals
 from footfall.sources.table import Table
 from footfall.sources.warehouse import Dataset
-from footfall.streaming.replay import REPLAY_BATCHES, replay
+from footfall.streaming.ledger import Ledger
+from footfall.streaming.replay import replay
 from footfall.streaming.running import QueryOptions, start_query
 
 WINDOW_SECONDS = 3600
@@ -36,7 +36,7 @@ class CountryWindows:
 
     def __init__(self, spark: SparkSession, target: str, star: str) -> None:
         self._spark = spark
-        self._ledger = Table(spark, f"{target}/counted_events")
+        self._ledger = Ledger(Table(spark, f"{target}/counted_events"), [*_KEY, "id"])
         self._windows = Totals(Table(spark, f"{target}/country_windows"), _KEY)
         self._star = star
 
@@ -56,9 +56,7 @@ class CountryWindows:
         starts = F.array(*(F.col("last_start") - back for back in range(0, WINDOW_SECONDS, SLIDE_SECONDS)))
         located = self._with_country(materialize(views))
         entries = located.select(F.explode(starts).alias("window_start"), "country_code", "id")
-        insert_absent(self._ledger, entries.distinct(), entries.columns, time_key="window_start")
-        self._windows.catch_up(self._ledger, lambda rows: rows.groupBy(*_KEY).agg(F.count("*").alias("views")))
-        self._ledger.fold(lambda rows: rows.orderBy("window_start", "id"))
+        self._ledger.count(entries, self._windows, lambda rows: rows.groupBy(*_KEY).agg(F.count("*").alias("views")))
 
     def _with_country(self, views: DataFrame) -> DataFrame:
         locations = Dataset(self._spark, self._star)[DIM_LOCATION.name]
@@ -70,7 +68,7 @@ class CountryWindows:
 
 
 def stream_sliding_country_views(
-    spark: SparkSession, data: str, target: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data: str, target: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Stream the archived events into live views per country over the last hour, moving every 15 minutes."""
     job = CountryWindows(spark, target or new_folder(spark, "country-windows"), star=data)

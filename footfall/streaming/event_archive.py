@@ -5,20 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.operators.dedupe import once_per_message
+from footfall.operators.merge import insert_absent
+from footfall.operators.pruning import at_offsets_of
 from footfall.plans.decoding.messages import decode_messages
-from footfall.schemas import ARRIVAL_ORDER, EVENT_FIELDS, MESSAGES, POSITION
+from footfall.schemas import EVENT_FIELDS, MESSAGE_KEY, MESSAGES, POSITION
 from footfall.scratch import new_folder
-from footfall.sources.table import Table, in_even_files
+from footfall.sources.table import Table
 from footfall.sources.warehouse import Dataset
-from footfall.streaming.replay import REPLAY_BATCHES, replay
+from footfall.streaming.replay import replay
 from footfall.streaming.running import QueryOptions, start_query
 
 
 class EventArchive:
     """Every raw message, decoded. In ``WAREHOUSE/view_events``, it is the table that the analyses read.
 
-    A batch that is replayed after a failure is appended again. Its rows then look like messages that
-    were read twice from the log, which every job on events expects, so no history has to be searched.
+    Each position of the log is stored once, so a replayed batch adds nothing. To know what is stored, a
+    batch reads only the positions within its own ranges of offsets.
     """
 
     def __init__(self, spark: SparkSession, target: str) -> None:
@@ -31,12 +34,12 @@ class EventArchive:
         return self._events.read()
 
     def _add(self, events: DataFrame) -> None:
-        self._events.append(events)
-        self._events.fold(lambda rows: in_even_files(rows).sortWithinPartitions(*ARRIVAL_ORDER))
+        insert_absent(self._events, once_per_message(events), MESSAGE_KEY, near=at_offsets_of)
+        self._events.fold(lambda rows: rows.orderBy(*MESSAGE_KEY))
 
 
 def stream_event_archive(
-    spark: SparkSession, data: str, target: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data: str, target: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Stream the archived messages into a table of decoded events with all their fields."""
     job = EventArchive(spark, target or new_folder(spark, "events"))

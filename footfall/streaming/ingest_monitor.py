@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,12 +16,12 @@ from footfall.functions.times import (
 from footfall.plans.decoding.messages import decode_messages
 from footfall.schemas import MESSAGE_KEY, MESSAGES
 from footfall.scratch import new_folder
-from footfall.sources.summaries import CurrentRows
+from footfall.sources.summaries import Totals
 from footfall.sources.table import Table
 from footfall.sources.warehouse import Dataset
-from footfall.streaming.replay import REPLAY_BATCHES, replay
+from footfall.streaming.ledger import Ledger
+from footfall.streaming.replay import replay
 from footfall.streaming.running import QueryOptions, start_query
-from footfall.streaming.state import distinct_rows
 
 LATE_AFTER_SECONDS = 3600
 
@@ -33,42 +31,41 @@ _KEY = ("msg_partition", "hour_start")
 class IngestMonitor:
     """Volume, rejected messages and late events per log partition and hour of arrival.
 
-    A message is reduced to a few numbers before copies are dropped, so no payload enters the state.
+    A message is reduced to a few numbers before copies are dropped, so no payload is shuffled or stored.
     """
 
-    def __init__(self, spark: SparkSession, target: str, remember: timedelta | None = None) -> None:
-        self._metrics = CurrentRows(Table(spark, target), _KEY)
-        self._remember = remember
+    def __init__(self, spark: SparkSession, target: str) -> None:
+        self._ledger = Ledger(Table(spark, f"{target}/counted_messages"), ["hour_start", *MESSAGE_KEY])
+        self._metrics = Totals(Table(spark, f"{target}/ingest_metrics"), _KEY, maxima=["last_offset"])
 
     def start(self, messages: DataFrame, options: QueryOptions) -> StreamingQuery:
         arrived = epoch_seconds("msg_time")
         sent_long_ago = is_plausible_time("time_stamp") & (F.col("time_stamp") < arrived - LATE_AFTER_SECONDS)
-        measures = {
-            "hour_start": from_epoch_seconds(period_start(arrived, SECONDS_PER_HOUR)),
-            "size": F.coalesce(F.length("value"), F.lit(0)),
-            "is_rejected": F.isnull("id"),
-            "is_late": F.isnotnull("id") & sent_long_ago,
-        }
-        measured = decode_messages(messages, ["time_stamp"]).withColumns(measures)
-        metrics = (
-            distinct_rows(measured, [*MESSAGE_KEY, *measures], self._remember)
-            .groupBy(*_KEY)
-            .agg(
-                F.count("*").alias("messages"),
-                F.sum("size").alias("payload_bytes"),
-                F.count_if("is_rejected").alias("rejected"),
-                F.count_if("is_late").alias("late"),
-                F.max("msg_offset").alias("last_offset"),
-            )
+        measured = decode_messages(messages, ["time_stamp"]).select(
+            period_start(arrived, SECONDS_PER_HOUR).alias("hour_start"),
+            *MESSAGE_KEY,
+            F.coalesce(F.length("value"), F.lit(0)).alias("size"),
+            F.isnull("id").alias("is_rejected"),
+            (F.isnotnull("id") & sent_long_ago).alias("is_late"),
         )
-        return start_query(metrics, self._metrics.upsert, options, mode="update", stateful=True)
+        return start_query(measured, lambda batch: self._ledger.count(batch, self._metrics, _summarise), options)
 
     def read(self) -> DataFrame:
-        return self._metrics.read()
+        return self._metrics.read().withColumn("hour_start", from_epoch_seconds("hour_start"))
+
+
+def _summarise(measured: DataFrame) -> DataFrame:
+    return measured.groupBy(*_KEY).agg(
+        F.count("*").alias("messages"),
+        F.sum("size").alias("payload_bytes"),
+        F.count_if("is_rejected").alias("rejected"),
+        F.count_if("is_late").alias("late"),
+        F.max("msg_offset").alias("last_offset"),
+    )
 
 
 def stream_ingest_monitor(
-    spark: SparkSession, data: str, target: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data: str, target: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Stream the archived messages into health figures of the feed per log partition and hour."""
     job = IngestMonitor(spark, target or new_folder(spark, "ingest-monitor"))

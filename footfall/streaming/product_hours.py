@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,12 +10,12 @@ from footfall.functions.times import SECONDS_PER_HOUR, from_epoch_seconds, is_pl
 from footfall.plans.decoding.messages import decode_messages
 from footfall.schemas import MESSAGES
 from footfall.scratch import new_folder
-from footfall.sources.summaries import CurrentRows
+from footfall.sources.summaries import Totals
 from footfall.sources.table import Table
 from footfall.sources.warehouse import Dataset
-from footfall.streaming.replay import REPLAY_BATCHES, replay
+from footfall.streaming.ledger import Ledger
+from footfall.streaming.replay import replay
 from footfall.streaming.running import QueryOptions, start_query
-from footfall.streaming.state import distinct_rows
 
 _KEY = ("hour_start", "product_id")
 
@@ -25,28 +23,30 @@ _KEY = ("hour_start", "product_id")
 class HourlyProductViews:
     """Distinct events per product and UTC hour of the sender's clock, from raw messages.
 
-    Each batch writes only the counts that it changed, as new totals, so a replayed batch is harmless.
+    Each batch adds only the events that its ledger lacks, so a copy never counts and a late event always does.
     """
 
-    def __init__(self, spark: SparkSession, target: str, remember: timedelta | None = None) -> None:
-        self._counts = CurrentRows(Table(spark, target), _KEY)
-        self._remember = remember
+    def __init__(self, spark: SparkSession, target: str) -> None:
+        self._ledger = Ledger(Table(spark, f"{target}/counted_events"), [*_KEY, "id"])
+        self._counts = Totals(Table(spark, f"{target}/product_hours"), _KEY)
 
     def start(self, messages: DataFrame, options: QueryOptions) -> StreamingQuery:
         events = (
             decode_messages(messages, ["product_id", "time_stamp"])
             .where(F.isnotnull("id") & F.isnotnull("product_id") & is_plausible_time("time_stamp"))
-            .withColumn("hour_start", from_epoch_seconds(period_start("time_stamp", SECONDS_PER_HOUR)))
+            .select(period_start("time_stamp", SECONDS_PER_HOUR).alias("hour_start"), "product_id", "id")
         )
-        counts = distinct_rows(events, [*_KEY, "id"], self._remember).groupBy(*_KEY).agg(F.count("*").alias("views"))
-        return start_query(counts, self._counts.upsert, options, mode="update", stateful=True)
+        return start_query(events, self._add, options)
 
     def read(self) -> DataFrame:
-        return self._counts.read()
+        return self._counts.read().withColumn("hour_start", from_epoch_seconds("hour_start"))
+
+    def _add(self, events: DataFrame) -> None:
+        self._ledger.count(events, self._counts, lambda rows: rows.groupBy(*_KEY).agg(F.count("*").alias("views")))
 
 
 def stream_hourly_product_views(
-    spark: SparkSession, data: str, target: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data: str, target: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Stream the archived messages into live counts of views per product and hour."""
     job = HourlyProductViews(spark, target or new_folder(spark, "hourly-product-views"))

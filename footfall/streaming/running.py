@@ -19,28 +19,19 @@ logger = logging.getLogger(__name__)
 
 BATCH_INTERVAL = "30 seconds"
 
-# Defaults for every query. State is kept on disk instead of the heap, and each batch uploads only its
-# changes. The query shares generated code and Python workers with its session instead of starting afresh.
-_QUERY_SETTINGS = {
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# By default a query shares generated code and Python workers with its session instead of starting afresh.
+_QUERY_SETTINGS = {"spark.sql.artifact.isolation.enabled": "false"}
 
 
 @dataclass(frozen=True)
 class QueryOptions:
     """Where a streaming query records its progress and how often it runs a batch.
 
-    With ``every=None`` it processes what has arrived and stops. ``state_partitions`` is fixed by the
-    first start of a stateful query and defaults to the session's shuffle partitions.
+    With ``every=None`` it processes what has arrived and stops.
     """
 
     checkpoint: str
     every: str | None = BATCH_INTERVAL
-    state_partitions: int | None = None
 
 
 class StreamJob(Protocol):
@@ -50,13 +41,7 @@ class StreamJob(Protocol):
         """Start the job, or resume it from its checkpoint."""
 
 
-def start_query(
-    stream: DataFrame,
-    on_batch: Callable[[DataFrame], object],
-    options: QueryOptions,
-    mode: str = "append",
-    stateful: bool = False,
-) -> StreamingQuery:
+def start_query(stream: DataFrame, on_batch: Callable[[DataFrame], object], options: QueryOptions) -> StreamingQuery:
     """Start handing batches to ``on_batch``, which gets the last one again after a failure.
 
     Scratch tables that it makes are removed when the batch ends. The query copies the session's
@@ -71,10 +56,8 @@ def start_query(
 
     spark = stream.sparkSession
     settings = {key: spark.conf.get(key, default) for key, default in _QUERY_SETTINGS.items()}
-    if stateful and options.state_partitions is not None:
-        settings["spark.sql.shuffle.partitions"] = options.state_partitions
     trigger = {"availableNow": True} if options.every is None else {"processingTime": options.every}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
     with with_settings(spark, settings):
         return writer.start(checkpointLocation=options.checkpoint)
 

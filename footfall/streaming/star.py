@@ -19,7 +19,7 @@ from footfall.plans.reports.dashboard import DEFAULT_COUNTRY, DEFAULT_PRODUCT, S
 from footfall.plans.reports.live_dashboard import LiveDashboard
 from footfall.schemas import MESSAGES
 from footfall.sources.warehouse import Dataset
-from footfall.streaming.replay import REPLAY_BATCHES, replay
+from footfall.streaming.replay import replay
 from footfall.streaming.running import QueryOptions, start_query
 
 
@@ -45,7 +45,7 @@ class StarStream:
 
 
 def stream_star_load(
-    spark: SparkSession, data: str, target: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data: str, target: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Stream the archived messages into a copy of the stored star; returns all its facts with labels."""
     loader = loader_for_copy(spark, data, target)
@@ -59,7 +59,7 @@ def stream_live_dashboard(
     target: str | None = None,
     country: str = DEFAULT_COUNTRY,
     product: str = DEFAULT_PRODUCT,
-    batches: int = REPLAY_BATCHES,
+    batches: int | None = None,
 ) -> DataFrame:
     """Stream the archived messages into a copy of the star, publishing the reports after every batch."""
     loader = loader_for_copy(spark, data, target)
@@ -69,7 +69,7 @@ def stream_live_dashboard(
 
 
 def stream_star_to_database(
-    spark: SparkSession, data: str, target: str | None = None, url: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data: str, target: str | None = None, url: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Stream the archived messages into a copy of the star, mirroring every batch to a SQL database.
 

@@ -9,14 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.functions.times import period_start
 from footfall.operators.frames import stack
 from footfall.operators.joins import Lookup, is_long_history, look_up, narrow_to_batch
-from footfall.operators.pruning import on_days_of
+from footfall.operators.pruning import day_ranges_of, on_days_of, overlaps
 from footfall.plans.behaviour.visits import MAX_PAUSE_SECONDS, on_timeline
 from footfall.schemas import EVENTS
 from footfall.scratch import materialize, new_folder
 from footfall.sources.summaries import CurrentRows
 from footfall.sources.table import Table
 from footfall.sources.warehouse import Dataset
-from footfall.streaming.replay import REPLAY_BATCHES, replay
+from footfall.streaming.replay import replay
 from footfall.streaming.running import QueryOptions, start_query
 
 _COLUMNS = ("id", "device_id", "time_stamp", "collection")
@@ -86,7 +86,7 @@ class LiveVisits:
             F.expr("false AS is_stored"),
         )
         if self._visits.table.exists():
-            stored = self._visits.read(lambda rows: narrow_to_batch(rows, fresh, ["device_id"]))
+            stored = self._visits.read(lambda changes: _within_reach(changes, fresh))
             spans = stack([spans, stored.selectExpr("*", "true AS is_stored")])
 
         in_order = Window.partitionBy("device_id").orderBy("started_at", "is_stored")
@@ -104,6 +104,17 @@ class LiveVisits:
         )
 
 
+def _within_reach(changes: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The stored changes of the visits that the new events could touch.
+
+    A visit only grows, and its removal repeats its last span, so its last change is kept whenever an earlier one is.
+    """
+    if not is_long_history(changes):
+        return changes
+    in_time = overlaps("started_at", "ended_at", day_ranges_of(fresh, "time_stamp", MAX_PAUSE_SECONDS))
+    return narrow_to_batch(changes.where(in_time), fresh, ["device_id"])
+
+
 def _uncounted(spans: DataFrame, fresh: DataFrame, earlier: DataFrame) -> DataFrame:
     """One row with ``events`` = 1 for each id that a touched visit has yet to count.
 
@@ -130,7 +141,7 @@ def _uncounted(spans: DataFrame, fresh: DataFrame, earlier: DataFrame) -> DataFr
 
 
 def stream_visit_sessions(
-    spark: SparkSession, data: str, target: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data: str, target: str | None = None, batches: int | None = None
 ) -> DataFrame:
     """Stream the archived events into a table of visits, merging those that a late event bridges."""
     job = LiveVisits(spark, target or new_folder(spark, "live-visits"))

@@ -3,6 +3,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from footfall.functions.agents import AgentRule
+from footfall.plans.exports.compaction import compact_facts
 from footfall.plans.exports.flat import facts_with_labels
 from footfall.plans.loading.dimensions import merge_dim_location
 from footfall.plans.loading.facts import merge_fact
@@ -11,8 +12,9 @@ from footfall.plans.loading.star import StarLoader
 from footfall.plans.quality.audits import check_derived_columns
 from footfall.plans.quality.constraints import ConstraintError, validate_star
 from footfall.schemas import DIM_PRODUCT, EVENTS, FACT, MESSAGES, STAR
+from footfall.sources.key_ranges import KeyRanges
 from footfall.sources.warehouse import Dataset, Warehouse
-from tests.support import assert_same_rows, at, message, rows_of, run_sql, table, write_tables
+from tests.support import assert_same_rows, at, frame, message, rows_of, run_sql, table, write_tables
 
 RULES = [AgentRule("browser", "Fox", "Firefox")]
 
@@ -77,13 +79,30 @@ def test_the_load_time_is_utc(loaded):
         assert timedelta(0) < now - ingested_at < timedelta(minutes=30)
 
 
-def test_ids_are_forgotten_after_the_span_to_remember_and_events_without_one_are_kept_aside(spark, tmp_path):
+def test_an_id_is_stored_once_and_events_without_one_are_kept_aside(spark, tmp_path):
     events = table(spark, EVENTS, [at(1, id="a"), at(2, resolution="1x1")])
-    loader = StarLoader(Warehouse(spark, tmp_path), RULES, remember=timedelta(0))
-    assert [loader.load_events(events)[FACT.name] for _ in range(2)] == [1, 1]
+    loader = StarLoader(Warehouse(spark, tmp_path), RULES)
+    assert [loader.load_events(events)[FACT.name] for _ in range(2)] == [1, 0]
     assert rows_of(loader.warehouse.read()["rejected_events"].select("msg_offset", "resolution")) == [(2, "1x1")]
 
 
+def test_a_batch_opens_only_the_files_that_can_hold_its_ids_and_still_knows_the_oldest(large, tmp_path):
+    loader = StarLoader(Warehouse(large, tmp_path / "with space"), RULES)
+    facts = loader.warehouse.table(FACT)
+    for month in range(1, 5):
+        facts.append(table(large, FACT, [{"view_id": f"25{month:02}-{n}"} for n in range(5)]).coalesce(1))
+
+    def ids_read_for(*ids):
+        batch = frame(large, "view_id string", [(value,) for value in ids])
+        return KeyRanges(facts, "view_id").keys_near(facts.snapshot(), batch).count()
+
+    assert [ids_read_for("2505-0"), ids_read_for("2505-0", "2501-3"), ids_read_for()] == [0, 5, 0]
+    events = table(large, EVENTS, [at(1, id="2501-3"), at(2, id="2501-35"), at(3, id="2505-0")])
+    assert loader.load_events(events)[FACT.name] == 2
+    compact_facts(facts)
+    assert loader.load_events(events)[FACT.name] == 0
+
+
 def test_a_second_dimension_merge_changes_nothing(spark, awkward, tmp_path):
     first, second = (merge_dim_location(spark, awkward, str(tmp_path)) for _ in range(2))
     assert second.where("is_new").isEmpty()

@@ -5,6 +5,8 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from footfall.cli import main
+from footfall.cli.live_tables import LIVE_TABLES
 from footfall.plans.decoding.events import dedupe_events
 from footfall.schemas import EVENTS, MESSAGES, ddl
 from footfall.sources.feeds import FileFeed
@@ -20,8 +22,7 @@ from footfall.streaming.visits import LiveVisits
 from tests.support import START, at, message, rows_of, write_rows, write_tables
 
 START_SECONDS = int((START - datetime(1970, 1, 1)).total_seconds())
-
-with_and_without_forgetting = pytest.mark.parametrize("remember", [None, timedelta(days=1)], ids=["for-ever", "a-day"])
+MONTH = 30 * 86_400
 
 
 @pytest.fixture
@@ -42,7 +43,7 @@ def run(spark, tmp_path, monkeypatch):
         feed = FileFeed(str(tmp_path / "feed"), schema=ddl(spec.columns))
 
         def drain(checkpoint):
-            run_job(spark, job, feed, QueryOptions(str(tmp_path / checkpoint), every=None, state_partitions=1))
+            run_job(spark, job, feed, QueryOptions(str(tmp_path / checkpoint), every=None))
 
         write_rows(tmp_path / "feed" / "1.parquet", spec, first)
         drain("checkpoint")
@@ -55,9 +56,10 @@ def run(spark, tmp_path, monkeypatch):
     return run_batches
 
 
-def test_archived_events_serve_the_analyses_also_after_a_replay(spark, run, tmp_path):
-    job = EventArchive(spark, str(tmp_path / "warehouse" / EVENTS.name))
-    run(job, MESSAGES, [message(1, id="a", device_id="d")], [message(2, id="a"), message(3, id="b")])
+def test_archived_events_serve_the_analyses_also_after_a_replay(spark, either_size, run, tmp_path):
+    job = EventArchive(either_size, str(tmp_path / "warehouse" / EVENTS.name))
+    first = [message(1, id="a", device_id="d")]
+    assert len(run(job, MESSAGES, first, [*first, message(2, id="a"), message(3, id="b")])) == 3
     events = dedupe_events(spark, str(tmp_path / "warehouse"))
     assert rows_of(events.select("id", "device_id", "deliveries")) == [("a", "d", 2), ("b", None, 1)]
 
@@ -69,24 +71,22 @@ def test_clean_events_keep_first_deliveries_that_the_star_lacks(spark, run, targ
     assert [(row[0], row[2], row[4]) for row in found] == [("", 6, None), ("a", 1, None)]
 
 
-@with_and_without_forgetting
-def test_hourly_views_count_an_id_once_per_hour_and_product(spark, run, target, remember):
+def test_hourly_views_count_an_id_once_per_hour_and_product(either_size, run, target):
     def view(offset, event, seconds):
         return message(offset, id=event, product_id="p", time_stamp=START_SECONDS + seconds)
 
     first = [view(1, "a", 0), view(2, "b", 100 * 86_400)]
     second = [view(3, "a", 3599), view(4, "a", 3600), view(5, "months late", 1), message(6, id="c", product_id="p")]
-    assert run(HourlyProductViews(spark, target, remember), MESSAGES, first, second) == [
+    assert run(HourlyProductViews(either_size, target), MESSAGES, first, second) == [
         (START, "p", 2),
         (START + timedelta(hours=1), "p", 1),
         (START + timedelta(days=100), "p", 1),
     ]
 
 
-@with_and_without_forgetting
-def test_the_monitor_counts_each_position_once(spark, run, target, remember):
+def test_the_monitor_counts_each_position_once(either_size, run, target):
     on_time, late = (message(offset, id="a", time_stamp=START_SECONDS - 3599) for offset in (1, 2))
-    found = run(IngestMonitor(spark, target, remember), MESSAGES, [on_time, late], [late, at(7, value=None)])
+    found = run(IngestMonitor(either_size, target), MESSAGES, [on_time, late], [late, at(7, value=None)])
     assert found == [(0, START, 3, 2 * len(late["value"]), 1, 1, 7)]
 
 
@@ -117,14 +117,57 @@ def test_late_events_join_and_extend_visits_and_resent_ids_count_once(either_siz
     ]
 
 
-@with_and_without_forgetting
-def test_a_cart_add_meets_views_that_arrive_before_or_after_it(spark, run, target, remember):
+def test_a_cart_add_meets_views_that_arrive_before_or_after_it(either_size, run, target):
     def step(offset, event, seconds, collection="product_view"):
         return at(offset, id=event, device_id="d", product_id="p", time_stamp=seconds, collection=collection)
 
     first = [step(1, "cart", 5000, "cart_add"), step(2, "early", 3200), step(3, "too early", 3199)]
     second = [step(4, "late", 5000), step(5, "afterwards", 5001), step(6, "early", 3200)]
-    assert run(ViewToCart(spark, target, remember), EVENTS, first, second) == [
+    assert run(ViewToCart(either_size, target), EVENTS, first, second) == [
         ("cart", "early", "d", "p", 1800),
         ("cart", "late", "d", "p", 0),
     ]
+
+
+def test_a_month_late_first_delivery_counts_and_a_month_late_copy_does_not(large, run, target):
+    def view(arrival, event, sent):
+        return message(arrival, id=event, product_id="p", time_stamp=START_SECONDS + sent)
+
+    first = [view(1, "a", 0), view(MONTH, "recent", MONTH)]
+    lagging_partition = {**view(2, "b", 1), "msg_partition": 1}
+    found = run(HourlyProductViews(large, target), MESSAGES, first, [lagging_partition, view(MONTH + 1, "a", 0)])
+    assert found == [(START, "p", 2), (START + timedelta(seconds=MONTH), "p", 1)]
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [(ViewToCart, ("cart", "view", "d", "p", 1800)), (LiveVisits, ("d", 86_399, 88_199, 2, True))],
+)
+def test_a_month_late_event_reaches_its_partner_across_midnight(large, run, target, job, expected):
+    step = {"device_id": "d", "product_id": "p"}
+    first = [at(1, id="cart", time_stamp=88_199, collection="cart_add", **step)]
+    second = [at(MONTH, id="view", time_stamp=86_399, collection="product_view", **step)]
+    assert run(job(large, target), EVENTS, first, second) == [expected]
+
+
+@pytest.mark.parametrize("name", LIVE_TABLES)
+def test_starting_from_latest_and_restarting_equals_a_run_without_the_backlog(spark, tmp_path, empty, name):
+    live = LIVE_TABLES[name]
+
+    def deliver(feed, offset, collection):
+        event = {"device_id": "d", "product_id": "p", "time_stamp": 100 + offset, "current_url": "https://shop.fr/"}
+        rows = [message(offset, id=f"e{offset}", collection=collection, **event)]
+        write_rows(tmp_path / feed / f"{offset}.parquet", MESSAGES, rows)
+
+    def stream(start):
+        places = [f"--source={tmp_path}/{start}", f"--target={tmp_path}/{start}-t", f"--checkpoint={tmp_path}/{start}-c"]
+        lookups = [f"--{option}={empty}" for option in live.options]
+        assert main(["stream", name, *places, *lookups, f"--start-from={start}", "--drain"]) == 0
+        return live.job(spark, f"{tmp_path}/{start}-t", **dict.fromkeys(live.options))
+
+    for offset, collection in enumerate(["product_view", "product_view", "cart_add"]):
+        deliver("latest", offset, collection)
+        from_latest = stream("latest")
+        if offset:
+            deliver("earliest", offset, collection)
+    assert rows_of(from_latest.read()) == rows_of(stream("earliest").read()) != []

@@ -12,10 +12,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from footfall.operators.skew import MIN_ROWS_SETTING
 from footfall.schemas import AGENT_RULES, EVENTS, MESSAGES, STAGED_FACTS, STAR, TableSpec, ddl
+from footfall.sources.key_ranges import MIN_FILES_SETTING
 
 INPUT_TABLES = (*STAR, MESSAGES, EVENTS, STAGED_FACTS, AGENT_RULES)
 START = datetime(2025, 3, 20)
@@ -36,10 +38,14 @@ def as_if_large(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set(MIN_ROWS_SETTING, "10")
+    session.conf.set(MIN_FILES_SETTING, "0")
     return session
 
 
 def sample_folder(scale: str) -> str:
+    """The folder of sample tables at that scale. Without ``TEST_DATA_DIR`` the test that asks is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
