@@ -5,6 +5,8 @@ from __future__ import annotations
 import base64
 import os
 import re
+import string
+from array import array
 from itertools import chain
 from pathlib import Path
 from typing import Any
@@ -21,7 +23,7 @@ from footfall.llm.arrays import Ragged
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # A ``WordEncoder`` goes through its memory on every call, so it is best given about this many bytes at a time.
-ENCODED_AT_ONCE = 2**22
+ENCODED_AT_ONCE = 2**23
 
 # How byte-level vocabularies cut a text before they merge its bytes.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -29,6 +31,13 @@ _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 # The engine behind that pattern gives up on runs of white space that are ten times as long as this.
 _LONGEST_GAP = 100_000
 
+_LETTERS, _PUNCTUATION = "".join(filter(str.isalpha, map(chr, range(256)))), string.punctuation.replace("'", "")
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_PUNCTUATION)}]*)")
+
+# Byte-level models name a byte by its Latin-1 character, and number the invisible ones from U+0100 on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_NAMES = [256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)]
+
 
 class Vocabulary:
     """A tokenizer that is built from its file's content on first use, once in each process.
@@ -109,20 +118,36 @@ class ByteVocabulary(Vocabulary):
 
 
 class WordVocabulary(Vocabulary):
-    """A ``tokenizers`` file that drops white space, so that a text's ids are exactly those of its words, end to end."""
+    """A ``tokenizers`` file that drops white space, so that a text's ids are exactly those of its words, end to end.
+
+    Such files commonly fold case, set punctuation apart and merge UTF-8 bytes. If a probe with every Latin-1 letter
+    shows that this one does, plain words go straight to its model, which skips most of the cost of an encoding.
+    """
 
     def __init__(self, name: str) -> None:
         super().__init__(name)
-        whole, *words = self.encode_words(["one two\n\nthree", "one", "two", "three"])
-        if whole != list(chain(*words)):
+        if self._encode("one two\n\nthree") != list(chain(*map(self._encode, ["one", "two", "three"]))):
             raise ValueError(f"{name} has tokens for white space, so it cannot encode word by word")
+        probes = [f"{letter}a{letter}{end}" for letter in _LETTERS for end in ("", *_PUNCTUATION, _PUNCTUATION)]
+        self._has_plain_words = all(self._encode_if_plain(word) == self._encode(word) for word in probes)
 
     @property
     def size(self) -> int:
         return self.tokenizer.get_vocab_size()
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return [self._has_plain_words and self._encode_if_plain(word) or self._encode(word) for word in words]
+
+    def _encode(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_if_plain(self, word: str) -> list[int] | None:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return None
+        letters, punctuation = plain[1].lower(), plain[2]
+        tokenize = self.tokenizer.model.tokenize
+        tokens = tokenize(letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTE_NAMES))
+        return [token.id for token in (tokens + tokenize(punctuation) if punctuation else tokens)]
 
     def _build(self) -> tokenizers.Tokenizer:
         # Spark already runs one task per core.
@@ -164,5 +189,5 @@ class WordEncoder:
         return self._ids.take(places)
 
     def _ask(self, words: pa.Array) -> Ragged:
-        ids = self._vocabulary.encode_words(words.to_pylist())
-        return Ragged.with_sizes(np.fromiter(chain.from_iterable(ids), np.uint32), list(map(len, ids)))
+        ids = self._vocabulary.encode_words(words.to_numpy(zero_copy_only=False).tolist())
+        return Ragged.with_sizes(np.asarray(array("I", chain.from_iterable(ids))), list(map(len, ids)))
