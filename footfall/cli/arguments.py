@@ -9,6 +9,8 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
+from footfall.sources.database import CONNECTIONS_VARIABLE, URL_VARIABLE
+
 Commands = _SubParsersAction
 Handler = Callable[[SparkSession, Namespace], None]
 
@@ -28,3 +30,8 @@ def add_setting(parser: ArgumentParser, name: str, meaning: str, required: bool
     variable = f"FOOTFALL_{name.upper()}"
     default = os.environ.get(variable)
     parser.add_argument(f"--{name}", default=default, required=required and not default, help=f"{meaning} [{variable}]")
+
+
+def add_database_options(parser: ArgumentParser, forms: str = "sqlite:///FILE or postgresql://...") -> None:
+    parser.add_argument("--url", help=f"{forms} [{URL_VARIABLE}]")
+    parser.add_argument("--connections", type=int, help=f"how many tasks use a table at once [{CONNECTIONS_VARIABLE}]")

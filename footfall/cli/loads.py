@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.cli.arguments import Commands, add_command, add_setting
+from footfall.cli.arguments import Commands, add_command, add_database_options, add_setting
 from footfall.cli.live_tables import LIVE_TABLES, LiveTable
 from footfall.functions.agent_catalog import CATALOG
-from footfall.functions.agents import read_rules
+from footfall.functions.agents import AgentRule, read_rules
 from footfall.plans.decoding.messages import decode_messages
 from footfall.plans.exports.compaction import compact_if_crowded
 from footfall.plans.exports.database import mirror_star
 from footfall.plans.loading.facts import merge_staged_facts
+from footfall.plans.loading.into_database import DatabaseLoader
+from footfall.plans.loading.restating import relabel_devices
 from footfall.plans.loading.star import StarLoader
 from footfall.plans.quality.constraints import validate_star
 from footfall.plans.reports.dashboard import DEFAULT_COUNTRY, DEFAULT_PRODUCT, Selection
 from footfall.plans.reports.live_dashboard import LiveDashboard
-from footfall.schemas import AGENT_RULES, EVENTS, MESSAGES, STAGED_FACTS, TableSpec, ddl
+from footfall.schemas import AGENT_RULES, EVENTS, MESSAGES, STAGED_FACTS, STAR, TableSpec, ddl
 from footfall.sources.database import URL_VARIABLE, Database
 from footfall.sources.feeds import FileFeed, KafkaFeed
 from footfall.sources.warehouse import Warehouse
@@ -37,6 +40,19 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("--validate", action="store_true", help="check the rules of the whole star afterwards")
     _add_loader_options(parser)
 
+    parser = add_command(commands, "load-database", load_database)
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--messages", help="Parquet files of raw messages")
+    source.add_argument("--events", help="Parquet files of decoded events")
+    add_setting(parser, "target", "the folder for rows that are set aside")
+    _add_loader_options(parser)
+    add_database_options(parser)
+
+    parser = add_command(commands, "relabel", relabel)
+    parser.add_argument("warehouse")
+    parser.add_argument("--events", help="Parquet files of decoded events (default: the warehouse's view_events)")
+    _add_loader_options(parser)
+
     stream = commands.add_parser("stream", help="Keep the star or a live table current from raw messages.")
     jobs = stream.add_subparsers(required=True, metavar="JOB")
 
@@ -50,6 +66,11 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("--validate", action="store_true", help="check the rules of the whole star after every batch")
     parser.add_argument("--no-compaction", action="store_true", help="leave small files to a separate compact job")
 
+    parser = add_command(jobs, "database", stream_into_database)
+    _add_stream_options(parser)
+    _add_loader_options(parser)
+    add_database_options(parser)
+
     for name, table in LIVE_TABLES.items():
         parser = add_command(jobs, name, partial(stream_live_table, table), described_by=table.job)
         _add_stream_options(parser)
@@ -84,6 +105,27 @@ def stream_star(spark: SparkSession, arguments: Namespace) -> None:
     _run(StarStream(loader, steps), _messages(spark, arguments), arguments)
 
 
+def load_database(spark: SparkSession, arguments: Namespace) -> None:
+    """Load one batch straight into the star of a SQL database, taking every key from there."""
+    loader = _database_loader(spark, arguments)
+    if arguments.messages:
+        loader.load_messages(_read(spark, MESSAGES, arguments.messages))
+    else:
+        loader.load_events(_read(spark, EVENTS, arguments.events))
+
+
+def stream_into_database(spark: SparkSession, arguments: Namespace) -> None:
+    """Stream raw messages straight into the star of a SQL database; the target takes the quarantine."""
+    _run(StarStream(_database_loader(spark, arguments)), _messages(spark, arguments), arguments)
+
+
+def relabel(spark: SparkSession, arguments: Namespace) -> None:
+    """Restate the browser, system and device type of loaded facts by the given rules. Loads must pause meanwhile."""
+    warehouse = Warehouse.existing(spark, arguments.warehouse)
+    events = _read(spark, EVENTS, arguments.events) if arguments.events else warehouse.read()[EVENTS.name]
+    relabel_devices(warehouse, events, _rules(spark, arguments))
+
+
 def stream_live_table(table: LiveTable, spark: SparkSession, arguments: Namespace) -> None:
     job = table.job(spark, arguments.target, **{name: getattr(arguments, name) for name in table.options})
     messages = _messages(spark, arguments)
@@ -123,9 +165,19 @@ def _read(spark: SparkSession, spec: TableSpec, path: str) -> DataFrame:
     return spark.read.schema(ddl(spec.columns)).parquet(path)
 
 
+def _rules(spark: SparkSession, arguments: Namespace) -> Iterable[AgentRule]:
+    return read_rules(_read(spark, AGENT_RULES, arguments.rules)) if arguments.rules else CATALOG
+
+
 def _loader(spark: SparkSession, arguments: Namespace) -> StarLoader:
-    rules = read_rules(_read(spark, AGENT_RULES, arguments.rules)) if arguments.rules else CATALOG
-    return StarLoader(Warehouse(spark, arguments.target), rules)
+    return StarLoader(Warehouse(spark, arguments.target), _rules(spark, arguments))
+
+
+def _database_loader(spark: SparkSession, arguments: Namespace) -> DatabaseLoader:
+    database = Database.from_url(arguments.url, arguments.connections)
+    for spec in STAR:
+        database.create_table(spec)
+    return DatabaseLoader(Warehouse(spark, arguments.target), _rules(spark, arguments), database=database)
 
 
 def _messages(spark: SparkSession, arguments: Namespace) -> DataFrame:

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import os
 from argparse import Namespace
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from footfall.cli.arguments import DATA_HELP, Commands, add_command
+from footfall.cli.arguments import DATA_HELP, Commands, add_command, add_database_options
 from footfall.plans.exports.compaction import compact_warehouse
 from footfall.plans.exports.database import import_star, mirror_star
+from footfall.plans.exports.plain_tables import publish_star
+from footfall.plans.loading.restating import anonymize_addresses
 from footfall.plans.quality.constraints import validate_star
+from footfall.plans.reports.dashboard import DEFAULT_COUNTRY, DEFAULT_PRODUCT, Selection
 from footfall.sources.database import URL_VARIABLE, Database
 from footfall.sources.jdbc import JdbcSource
 from footfall.sources.table import Table
@@ -26,11 +30,21 @@ def add_commands(commands: Commands) -> None:
 
     parser = add_command(commands, "to-database", to_database)
     parser.add_argument("warehouse")
-    parser.add_argument("--url", help=f"sqlite:///FILE or postgresql://... [{URL_VARIABLE}]")
+    add_database_options(parser)
 
     parser = add_command(commands, "from-database", from_database)
     parser.add_argument("warehouse")
-    parser.add_argument("--url", help=f"sqlite:///FILE, postgresql://... or jdbc:... [{URL_VARIABLE}]")
+    add_database_options(parser, "sqlite:///FILE, postgresql://... or jdbc:...")
+
+    parser = add_command(commands, "publish", publish)
+    parser.add_argument("data", help=DATA_HELP)
+    parser.add_argument("target", help="the folder that gets one subfolder per table")
+    parser.add_argument("--country", default=DEFAULT_COUNTRY, help="the country of the store report")
+    parser.add_argument("--product", default=DEFAULT_PRODUCT, help="the product of the hourly report")
+
+    parser = add_command(commands, "anonymize", anonymize)
+    parser.add_argument("warehouse")
+    parser.add_argument("--loaded-before", type=datetime.fromisoformat, required=True, help="a time in UTC")
 
     parser = add_command(commands, "folders", folders)
     parser.add_argument("table", help="the folder of a table, such as WAREHOUSE/fact_product_view")
@@ -49,16 +63,26 @@ def compact(spark: SparkSession, arguments: Namespace) -> None:
 
 def to_database(spark: SparkSession, arguments: Namespace) -> None:
     """Send a SQL database the rows of the star that it has not been sent yet."""
-    mirror_star(Warehouse.existing(spark, arguments.warehouse), Database.from_url(arguments.url))
+    mirror_star(Warehouse.existing(spark, arguments.warehouse), Database.from_url(arguments.url, arguments.connections))
 
 
 def from_database(spark: SparkSession, arguments: Namespace) -> None:
     """Make a new warehouse from the star in a SQL database, keys included."""
     url = arguments.url or os.environ.get(URL_VARIABLE, "")
-    source = JdbcSource.from_url(url) if url.startswith("jdbc:") else Database.from_url(url)
+    source = JdbcSource.from_url(url) if url.startswith("jdbc:") else Database.from_url(url, arguments.connections)
     import_star(source, Warehouse(spark, arguments.warehouse))
 
 
+def publish(spark: SparkSession, arguments: Namespace) -> None:
+    """Write the star and its reports as plain Parquet tables for other tools, in place of an earlier publication."""
+    publish_star(Dataset(spark, arguments.data), arguments.target, Selection(arguments.country, arguments.product))
+
+
+def anonymize(spark: SparkSession, arguments: Namespace) -> None:
+    """Remove the visitors' addresses from old facts without changing a report. Loads must pause meanwhile."""
+    anonymize_addresses(Warehouse.existing(spark, arguments.warehouse), arguments.loaded_before)
+
+
 def folders(spark: SparkSession, arguments: Namespace) -> None:
     """List the Parquet folders that make up a table, for other tools to read."""
     table = Table(spark, arguments.table)

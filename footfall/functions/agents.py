@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import operator
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +17,8 @@ from pyspark.sql import functions as F
 UNMATCHED = {"browser": "Other", "os": "Other", "device_type": "Desktop"}
 UNKNOWN = "Unknown"
 
-# Rules become part of the query plan, so they are configuration and have to stay few.
-MAX_RULES = 5_000
+# This many rules are compiled into one pass over the agents.
+RULES_PER_BLOCK = 500
 
 _LITERAL = re.compile(r"[^\\^$.|?*+()\[\]{}]+")
 
@@ -40,26 +42,39 @@ class AgentRule(NamedTuple):
     label: str | None
 
 
-def read_rules(rule_table: DataFrame) -> list[AgentRule]:
-    """The rows of a rule table in order of ``rule_id``."""
-    rows = rule_table.orderBy("rule_id").select(*AgentRule._fields).take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"a rule table can hold at most {MAX_RULES} rules")
-    return [AgentRule(*row) for row in rows]
+@dataclass(frozen=True)
+class _StreamedRules:
+    """A long rule table, fetched piece by piece each time that it is gone through."""
 
+    in_order: DataFrame
 
-def agent_labels(user_agent: str, rules: Sequence[AgentRule]) -> dict[str, Column]:
-    """The columns ``browser``, ``os`` and ``device_type``, never null; they need no join or shuffle."""
+    def __iter__(self) -> Iterator[AgentRule]:
+        return (AgentRule(*row) for row in self.in_order.toLocalIterator())
+
+
+def read_rules(rule_table: DataFrame) -> Iterable[AgentRule]:
+    """The rows of a rule table of any length in order of ``rule_id``. A short table is read only once."""
+    in_order = rule_table.orderBy("rule_id").select(*AgentRule._fields)
+    first = in_order.take(RULES_PER_BLOCK + 1)
+    return [AgentRule(*row) for row in first] if len(first) <= RULES_PER_BLOCK else _StreamedRules(in_order)
+
+
+def in_blocks(rules: Iterable[AgentRule]) -> Iterator[list[AgentRule]]:
+    """The rules in their order, as many at a time as one query plan should hold."""
+    remaining = iter(rules)
+    while block := list(islice(remaining, RULES_PER_BLOCK)):
+        yield block
+
+
+def first_label(user_agent: str, facet: str, rules: Iterable[AgentRule]) -> Column:
+    """The label of the first of the facet's rules that matches; null if none does."""
     agent = F.col(user_agent)
-    labels = {}
-    for facet, fallback in UNMATCHED.items():
-        label = F.when(agent.isNull(), UNKNOWN)
-        for rule in rules:
-            if rule.facet == facet:
-                name = F.regexp_extract(agent, rule.regex, 1) if rule.label is None else rule.label
-                label = label.when(is_found(rule.regex, agent), name)
-        labels[facet] = label.otherwise(fallback)
-    return labels
+    label = F.when(agent.isNull(), F.lit(None).cast("string"))
+    for rule in rules:
+        if rule.facet == facet:
+            name = F.regexp_extract(agent, rule.regex, 1) if rule.label is None else rule.label
+            label = label.when(is_found(rule.regex, agent), name)
+    return label
 
 
 def device_model(user_agent: str) -> Column:

@@ -13,8 +13,8 @@ from footfall.plans.behaviour import addresses, identity, journeys, products, vi
 from footfall.plans.decoding import events, messages
 from footfall.plans.estimates import audiences
 from footfall.plans.estimates import feed as feed_estimates
-from footfall.plans.exports import database, flat
-from footfall.plans.loading import dimensions, facts, star
+from footfall.plans.exports import database, flat, plain_tables
+from footfall.plans.loading import dimensions, facts, restating, star
 from footfall.plans.models import cart_prediction, forecast, recommendations, robots, segments
 from footfall.plans.quality import audits, constraints, feed
 from footfall.plans.reports import daily_views, dashboard, rankings, traffic
@@ -47,6 +47,7 @@ LOADING = (
     dimensions.assign_surrogate_keys,
     facts.resolve_fact_keys,
     facts.merge_fact,
+    restating.anonymize_old_addresses,
 )
 BACKFILLS = (
     star_stream.stream_star_load,
@@ -96,6 +97,7 @@ QUALITY = (
 )
 EXPORTS = (
     flat.flat_view_export,
+    plain_tables.publish_plain_tables,
     database.export_star_to_database,
 )
 BEHAVIOUR = (

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import Lookup, look_up
-from footfall.scratch import materialize
+from footfall.scratch import materialize, materialized
 
 
+@materialized
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that the edges ``(a, b)`` link to another node.
 

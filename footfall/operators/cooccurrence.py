@@ -1,8 +1,9 @@
 """For each item, exactly the items that share most baskets with it.
 
 Counting basket by basket is quadratic in a basket's size, and one robot can hold the whole catalog.
-The largest baskets are therefore never expanded. Each becomes one bit in a mask on its items, and
-what two items share there is a bit count. All other baskets are counted in tiles of bounded size.
+The few largest baskets are therefore never expanded. Each becomes one bit in a mask on its items, and
+what two items share there is a bit count. All other baskets are counted in tiles of bounded size,
+which spreads their pairs over the cluster but does not make them fewer.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ from footfall.scratch import materialize
 from footfall.session import shuffle_partitions
 
 TILE_SIZE = 256
-MASK_BITS = 63
+
+# Distinct masks are compared with each other, so they must stay few: with ten bits, half a million pairs at most.
+MASK_BITS = 10
 
 
 def top_partners(

@@ -10,9 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from footfall.operators.joins import Lookup, look_up
-from footfall.scratch import materialize
+from footfall.scratch import materialize, materialized
 
 
+@materialized
 def find_roots(nodes: DataFrame, order: Sequence[str]) -> DataFrame:
     """For nodes ``(id, parent_id, label)``: ``id``, ``parent_id``, ``root_id``, ``depth`` and ``root_label``.
 

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from footfall.operators.joins import salted_join
 from footfall.operators.skew import find_hot_keys
-from footfall.scratch import materialize
+from footfall.scratch import materialize, materialized
 
 # Steps that run as one query, sharing one shuffle of the edges, before the scores are written out.
 _STEPS_PER_QUERY = 5
 
 
+@materialized
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """``node``, ``weight_in``, ``weight_out`` and ``score`` for edges ``(source, target, weight)``.
 

@@ -28,55 +28,44 @@ class Ranking:
     blocks: DataFrame
     summaries: Sequence[Row]
 
+    def count(self) -> int:
+        return self.total("_rows")
+
     def total(self, weight: str) -> int:
         """The sum of one of the weights over all rows."""
         return sum(summary[weight] for summary in self.summaries)
 
-    def within(self, group: object) -> Ranking:
-        """The ranking of one group alone."""
-        summaries = [summary for summary in self.summaries if summary["_group"] == group]
-        return Ranking(self.blocks.where(F.col("_group") == group), summaries)
-
     def rows(self, running: str | None = None) -> DataFrame:
         """The rows with their ``place`` from 1 and, if a weight is named, its ``running_total``."""
-        first_serials = {summary["_block"]: summary["_first"] for summary in reversed(self.summaries)}
+        first_serials = {summary["_block"]: summary["_first"] for summary in self.summaries}
         shifts = {block: rows + 1 - first_serials[block] for block, rows in self._before_each_block("_rows").items()}
         ranked = self.blocks.selectExpr("*", f"_serial + {_of_block(shifts)} AS place")
         if running is not None:
             so_far = f"sum(`{running}`) OVER (PARTITION BY _block ORDER BY _serial ROWS UNBOUNDED PRECEDING)"
             before = _of_block(self._before_each_block(running))
             ranked = ranked.selectExpr("*", f"{so_far} + {before} AS running_total")
-        return ranked.drop("_group", "_block", "_serial")
+        return ranked.drop("_block", "_serial")
 
     def _before_each_block(self, measure: str) -> dict[int, int]:
         before, so_far = {}, 0
         for summary in self.summaries:
-            before.setdefault(summary["_block"], so_far)
+            before[summary["_block"]] = so_far
             so_far += summary[measure]
         return before
 
 
-def rank_all(
-    rows: DataFrame, order: Sequence[Column | str], weights: Sequence[str] = (), group: str | None = None
-) -> Ranking:
+def rank_all(rows: DataFrame, order: Sequence[Column | str], weights: Sequence[str] = ()) -> Ranking:
     """Sort the rows so that they can be numbered and their integer ``weights`` summed up along the order.
 
     A window without partitions would do this in one task. Here a distributed sort cuts the rows into
     consecutive blocks, one line per block is collected, and each block is shifted by what precedes
     it. The blocks are written out, so they stay the same for both steps even if an executor is lost.
-
-    ``group`` names a column with a handful of values, each of which can then be ranked on its own.
     """
-    if group is None:
-        in_order = rows.orderBy(*order).withColumn("_group", F.lit(0))
-    else:
-        in_order = rows.orderBy(group, *order).withColumn("_group", F.col(group))
-    blocks = materialize(
-        in_order.selectExpr("*", "spark_partition_id() AS _block", "monotonically_increasing_id() AS _serial")
-    )
+    positions = ["spark_partition_id() AS _block", "monotonically_increasing_id() AS _serial"]
+    blocks = materialize(rows.orderBy(*order).selectExpr("*", *positions))
     measures = ["min(_serial) AS _first", "count(*) AS _rows"]
     measures += [f"coalesce(sum(`{weight}`), 0) AS `{weight}`" for weight in weights]
-    summaries = blocks.groupBy("_group", "_block").agg(*map(F.expr, measures)).collect()
+    summaries = blocks.groupBy("_block").agg(*map(F.expr, measures)).collect()
     return Ranking(blocks, sorted(summaries, key=lambda summary: summary["_first"]))
 
 

@@ -101,16 +101,16 @@ def purchase_funnel(spark: SparkSession, data: str) -> DataFrame:
 
 
 def abandoned_carts(spark: SparkSession, data: str) -> DataFrame:
-    """For each product, the visits that put it in the cart, and how many of them never checked out afterwards."""
+    """For each product, the visits that put it in the cart, and how many of them did not check out after that."""
     visit = ["device_id", "visit_no"]
     events = events_in_visits(Dataset(spark, data)[EVENTS.name], "collection", "product_id").rows
     steps = materialize(events.where("collection = 'checkout' OR collection = 'cart_add' AND product_id IS NOT NULL"))
     checkouts = steps.groupBy(*visit).agg(F.max(moment_of("checkout")).alias("last_checkout"))
-    adds = steps.groupBy(*visit, "product_id").agg(F.min(moment_of("cart_add")).alias("first_add")).dropna()
+    adds = steps.groupBy(*visit, "product_id").agg(F.max(moment_of("cart_add")).alias("last_add")).dropna()
     return (
         look_up(adds, Lookup(checkouts, visit), spread_by=["product_id"], profile=steps)
         .groupBy("product_id")
-        .agg(F.expr("count(*) AS carts"), F.expr("count(*) - count_if(first_add < last_checkout) AS abandoned"))
+        .agg(F.expr("count(*) AS carts"), F.expr("count(*) - count_if(last_add < last_checkout) AS abandoned"))
         .withColumn("abandoned_share", F.col("abandoned") / F.col("carts"))
     )
 

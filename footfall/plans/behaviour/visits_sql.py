@@ -42,9 +42,9 @@ FROM weeks JOIN cohorts USING (device_id) GROUP BY cohort_week, week, cohort_dev
 ABANDONED_CARTS_SQL = f"""
 WITH adds AS (
     SELECT device_id, visit_no, product_id,
-           bool_or(EXISTS (SELECT 1 FROM {EVENTS_IN_VISITS} later
-                           WHERE later.device_id = e.device_id AND later.visit_no = e.visit_no
-                             AND later.step > e.step AND later.collection = 'checkout')) AS paid
+           bool_and(EXISTS (SELECT 1 FROM {EVENTS_IN_VISITS} later
+                            WHERE later.device_id = e.device_id AND later.visit_no = e.visit_no
+                              AND later.step > e.step AND later.collection = 'checkout')) AS paid
     FROM {EVENTS_IN_VISITS} e WHERE collection = 'cart_add' AND product_id IS NOT NULL
     GROUP BY device_id, visit_no, product_id)
 SELECT product_id, count(*) AS carts, count(*) FILTER (NOT paid) AS abandoned, abandoned / carts AS abandoned_share

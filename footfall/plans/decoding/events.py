@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.agent_catalog import CATALOG
-from footfall.functions.agents import AgentRule, agent_labels, device_model, read_rules
+from footfall.functions.agents import UNMATCHED, AgentRule, device_model, read_rules
 from footfall.functions.times import hourly_date_key, local_timestamp
 from footfall.functions.urls import domain_country, url_domain
 from footfall.operators.dedupe import first_deliveries, once_per_message
 from footfall.operators.frames import use_idle_cores
+from footfall.plans.decoding.agents import label_agents, with_agent_labels
 from footfall.schemas import AGENT_RULES, EVENTS, MESSAGE_KEY, POSITION
 from footfall.sources.warehouse import Dataset
 
@@ -28,9 +29,14 @@ DERIVED_COLUMNS = (
 )
 
 
-def enrich(events: DataFrame, rules: Sequence[AgentRule]) -> DataFrame:
-    """Add the ``DERIVED_COLUMNS``. This is a plain projection; columns nobody reads cost nothing."""
-    return _with_local_time(events.withColumns({**agent_labels("user_agent", rules), **_domains()}))
+def enrich(events: DataFrame, rules: Iterable[AgentRule]) -> DataFrame:
+    """Add the ``DERIVED_COLUMNS``."""
+    return with_places_and_times(with_agent_labels(events, rules, spread_by=MESSAGE_KEY))
+
+
+def with_places_and_times(events: DataFrame) -> DataFrame:
+    """Add the derived domains and times. This is a plain projection; columns nobody reads cost nothing."""
+    return _with_local_time(events.withColumns(_domains()))
 
 
 def _domains() -> dict[str, Column]:
@@ -47,9 +53,8 @@ def _row_counts(events: DataFrame, value: Column | str) -> DataFrame:
     return events.groupBy(value).agg(F.count("*").alias("row_count"))
 
 
-def _label_distinct_agents(events: DataFrame, rules: Sequence[AgentRule]) -> DataFrame:
-    labels = agent_labels("user_agent", rules)
-    return _row_counts(events, "user_agent").withColumns(labels).select("user_agent", *labels, "row_count")
+def _label_distinct_agents(events: DataFrame, rules: Iterable[AgentRule]) -> DataFrame:
+    return label_agents(_row_counts(events, "user_agent"), rules).select("user_agent", *UNMATCHED, "row_count")
 
 
 def dedupe_events(spark: SparkSession, data: str) -> DataFrame:

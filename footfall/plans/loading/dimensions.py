@@ -1,16 +1,16 @@
 """Growing the six dimensions from events. Stored rows and their keys never change.
 
 A *member* is one value of a dimension's natural key. The members of all dimensions go through the
-same steps, so they travel in one frame: one join finds the stored ones and one sort numbers the rest.
+same steps, so they travel in one frame: one join finds the stored ones, and only the rest are sorted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.agents import read_rules
@@ -19,8 +19,8 @@ from footfall.functions.urls import domain_country
 from footfall.operators.dedupe import first_arrival
 from footfall.operators.frames import stack
 from footfall.operators.joins import Lookup, is_long_history, narrow_to_batch
-from footfall.operators.ranking import Ranking, rank_all
-from footfall.plans.decoding.events import enrich
+from footfall.operators.ranking import rank_all
+from footfall.plans.decoding.events import enrich, with_places_and_times
 from footfall.schemas import (
     AGENT_RULES,
     DIM_DATE,
@@ -40,81 +40,66 @@ from footfall.sources.warehouse import Dataset, Tables, Warehouse
 # What a key and the bookkeeping of a row add to the text of a member.
 _BYTES_PER_MEMBER = 16
 
+# Up to this many new members of a dimension are sorted and numbered by one task.
+_MEMBERS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class Members:
-    """The members of a dimension that a batch of events refers to, each with its key and ``is_new``."""
+    """The members of a dimension that a batch of events refers to.
+
+    ``stored_keys`` are the keys of those that it holds, and ``new_rows`` the complete rows to add for the others.
+    """
 
     dimension: TableSpec
-    rows: DataFrame
+    stored_keys: DataFrame
+    new_rows: DataFrame
     new_count: int
     size_in_bytes: int
 
-    def new_rows(self) -> DataFrame:
-        """The complete rows to add to the dimension."""
-        rows = self.rows.where("is_new = 1")
-        if self.dimension is DIM_DATE:
-            rows = rows.withColumns(date_key_parts("date_key"))
-        elif self.dimension is DIM_LOCATION:
-            rows = rows.withColumns({"country_code": domain_country("domain"), "country_name": F.expr("string(NULL)")})
-        return rows.selectExpr(*self.dimension.columns)
-
+    @property
     def keys(self) -> Lookup:
         """The surrogate key of every member. Its size follows the batch and not the dimension."""
-        natural_key = self.dimension.natural_key
-        return Lookup(self.rows.selectExpr(*natural_key, self.dimension.primary_key), natural_key, self.size_in_bytes)
+        keys = self.stored_keys
+        if self.new_count:
+            keys = keys.union(self.new_rows.select(*keys.columns))
+        return Lookup(keys, self.dimension.natural_key, self.size_in_bytes)
 
 
-def resolve_members(events: DataFrame, stored: Mapping[TableSpec, DataFrame]) -> list[Members]:
+def resolve_members(
+    events: DataFrame, stored: Mapping[TableSpec, DataFrame], newest: Mapping[TableSpec, DataFrame] | None = None
+) -> list[Members]:
     """For each of the stored dimensions, the members that the enriched events refer to.
 
     New surrogate keys continue from the largest stored one, without gaps and in the order of the
-    natural key. They depend only on the values, so a replayed batch gets the same keys.
+    natural key. They depend only on the values, so a replayed batch gets the same keys. Keys only rise,
+    so the largest is looked for in the ``newest`` rows of each dimension alone, if those are given.
     """
-    known = stack(
-        rows.selectExpr(f"'{spec.name}' AS dimension", *spec.natural_key, f"{spec.primary_key} AS stored_key")
-        for spec, rows in stored.items()
-    )
-    ranking, largest_keys = run_together(
-        events.sparkSession,
-        [partial(_rank_members, events, known, list(stored)), known.groupBy("dimension").max("stored_key").collect],
-    )
+    matched = materialize(_match_members(events, stored))
+    texts = ", ".join(name for dimension in stored for name in dimension.natural_key)
+    size = f"octet_length(concat_ws('', {texts})) + {_BYTES_PER_MEMBER} AS size"
+    measured = [matched.selectExpr("dimension", "stored_key IS NULL AS is_new", size)] + [
+        rows.selectExpr(f"'{spec.name}' AS dimension", f"{spec.primary_key} AS key")
+        for spec, rows in (newest or stored).items()
+    ]
+    per_dimension = stack(measured).groupBy("dimension").agg(F.count_if("is_new"), F.sum("size"), F.max("key"))
+    summaries = {name: [value or 0 for value in values] for name, *values in per_dimension.collect()}
 
     def members_of(dimension: TableSpec) -> Members:
-        own = ranking.within(dimension.name)
-        rows = own.rows()
+        new_count, size_in_bytes, largest_key = summaries.get(dimension.name, (0, 0, 0))
+        new_rows = describe_members(matched.where("stored_key IS NULL"), dimension)
         if dimension.has_surrogate_key:
-            largest = dict(largest_keys).get(dimension.name, 0)
-            rows = rows.selectExpr("*", f"coalesce(stored_key, place + {largest}) AS {dimension.primary_key}")
-        return Members(dimension, rows, own.total("is_new"), own.total("size"))
-
-    return [members_of(dimension) for dimension in stored]
-
-
-def _rank_members(events: DataFrame, known: DataFrame, dimensions: Sequence[TableSpec]) -> Ranking:
-    """The events' members with their ``stored_key``, sorted so that in each dimension the new ones come first."""
-    natural_keys = [name for dimension in dimensions for name in dimension.natural_key]
-    member = F.expr(f"struct({', '.join(natural_keys)})")
-    wanted = (
-        _distinct_members(events, dimensions)
-        .withColumns({"dimension": _owning_dimension(dimensions), "member": member})
-        .drop(*natural_keys)
-        .where("dimension IS NOT NULL")
-    )
-    known = known.select(member.alias("member"), "stored_key")
-    if is_long_history(known):
-        wanted = materialize(wanted)
-        known = narrow_to_batch(known, wanted, ["member"])
+            key = f"place + {largest_key} AS {dimension.primary_key}"
+            new_rows = _numbered(new_rows, dimension.natural_key, new_count).selectExpr(key, *new_rows.columns)
+        known = matched.where(f"dimension = '{dimension.name}' AND stored_key IS NOT NULL")
+        stored_keys = known.selectExpr(*dimension.natural_key, f"stored_key AS {dimension.primary_key}")
+        return Members(dimension, stored_keys, new_rows, new_count, size_in_bytes)
 
-    size = f"octet_length(concat_ws('', {', '.join(f'member.{name}' for name in natural_keys)})) + {_BYTES_PER_MEMBER}"
-    matched = wanted.join(known, "member", "left").selectExpr(
-        "* EXCEPT (member)", "member.*", "int(stored_key IS NULL) AS is_new", f"{size} AS size"
-    )
-    return rank_all(matched, [F.desc("is_new"), *natural_keys], weights=["is_new", "size"], group="dimension")
+    return run_together(events.sparkSession, (partial(members_of, dimension) for dimension in stored))
 
 
-def _distinct_members(events: DataFrame, dimensions: Sequence[TableSpec]) -> DataFrame:
-    """One row per member, null in the columns of other dimensions. An address has its first ``domain``."""
+def distinct_members(events: DataFrame, dimensions: Sequence[TableSpec]) -> DataFrame:
+    """One row per member with its ``dimension``, null in the columns of others. An address has its first ``domain``."""
     parts = []
     key_sets = [dimension.natural_key for dimension in dimensions if dimension is not DIM_LOCATION]
     if key_sets:
@@ -122,13 +107,41 @@ def _distinct_members(events: DataFrame, dimensions: Sequence[TableSpec]) -> Dat
         parts.append(events.groupingSets(key_sets, *columns).count().drop("count"))
     if DIM_LOCATION in dimensions:
         parts.append(first_arrival(events, "ip", ["domain"]).withColumnRenamed("ip", "ip_address"))
-    return stack(parts)
+    cases = " ".join(f"WHEN {spec.natural_key[0]} IS NOT NULL THEN '{spec.name}'" for spec in dimensions)
+    return stack(parts).selectExpr("*", f"CASE {cases} END AS dimension").where("dimension IS NOT NULL")
 
 
-def _owning_dimension(dimensions: Sequence[TableSpec]) -> Column:
-    """The name of the dimension whose natural key the row holds; null for a row that holds none."""
-    cases = " ".join(f"WHEN {spec.natural_key[0]} IS NOT NULL THEN '{spec.name}'" for spec in dimensions)
-    return F.expr(f"CASE {cases} END")
+def describe_members(members: DataFrame, dimension: TableSpec) -> DataFrame:
+    """The dimension's own members, with all of its columns but a surrogate key."""
+    rows = members.where(f"dimension = '{dimension.name}'")
+    if dimension is DIM_DATE:
+        rows = rows.withColumns(date_key_parts("date_key"))
+    elif dimension is DIM_LOCATION:
+        rows = rows.withColumns({"country_code": domain_country("domain"), "country_name": F.expr("string(NULL)")})
+    return rows.selectExpr(*list(dimension.columns)[dimension.has_surrogate_key :])
+
+
+def _match_members(events: DataFrame, stored: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """The events' members with their ``stored_key``. A long dimension is probed by its own natural key first."""
+    wanted, stored = distinct_members(events, list(stored)), dict(stored)
+    if long := [dimension for dimension, rows in stored.items() if is_long_history(rows)]:
+        wanted = materialize(wanted)
+        for dimension in long:
+            own = wanted.where(f"dimension = '{dimension.name}'")
+            stored[dimension] = narrow_to_batch(stored[dimension], own, dimension.natural_key)
+
+    member = f"struct({', '.join(name for dimension in stored for name in dimension.natural_key)}) AS member"
+    known = stack(
+        rows.selectExpr(*spec.natural_key, f"{spec.primary_key} AS stored_key") for spec, rows in stored.items()
+    )
+    return wanted.selectExpr("*", member).join(known.selectExpr(member, "stored_key"), "member", "left").drop("member")
+
+
+def _numbered(rows: DataFrame, order: Sequence[str], count: int) -> DataFrame:
+    """The ``count`` rows, sorted, with their ``place`` from 1."""
+    if count > _MEMBERS_PER_TASK:
+        return rank_all(rows, order).rows()
+    return rows.coalesce(1).sortWithinPartitions(*order).selectExpr("*", "monotonically_increasing_id() + 1 AS place")
 
 
 def merge_dimensions(
@@ -137,18 +150,28 @@ def merge_dimensions(
     """Add to each dimension table what the enriched events bring; returns all members they refer to."""
     tables = {dimension: warehouse.table(dimension) for dimension in dimensions}
     before = {dimension: table.snapshot() for dimension, table in tables.items()}
-    resolved = resolve_members(events, {dimension: tables[dimension].read(before[dimension]) for dimension in tables})
+    stored = {dimension: tables[dimension].read(now) for dimension, now in before.items()}
+    newest = {
+        dimension: stored[dimension] if now.newest() == now else tables[dimension].read(now.newest())
+        for dimension, now in before.items()
+    }
 
-    def append(members: Members) -> None:
-        tables[members.dimension].append(members.new_rows(), based_on=before[members.dimension])
+    def append(members: Members) -> Members:
+        if not members.new_count:
+            return members
+        table, based_on = tables[members.dimension], before[members.dimension]
+        table.append(members.new_rows, based_on)
+        return replace(members, new_rows=table.read_added_since(based_on))
 
-    run_together(events.sparkSession, (partial(append, members) for members in resolved if members.new_count))
-    return resolved
+    resolved = resolve_members(events, stored, newest)
+    return run_together(events.sparkSession, (partial(append, members) for members in resolved))
 
 
 def _accepted_events(tables: Tables, dimensions: Sequence[TableSpec]) -> DataFrame:
-    rules = read_rules(tables[AGENT_RULES.name]) if DIM_DEVICE in dimensions else []
-    return enrich(tables[EVENTS.name].where("id IS NOT NULL"), rules)
+    events = tables[EVENTS.name].where("id IS NOT NULL")
+    if DIM_DEVICE in dimensions:
+        return enrich(events, read_rules(tables[AGENT_RULES.name]))
+    return with_places_and_times(events)
 
 
 def _merge_into_copy(spark: SparkSession, data: str, target: str | None, dimension: TableSpec) -> DataFrame:
@@ -194,7 +217,7 @@ def assign_surrogate_keys(spark: SparkSession, data: str) -> DataFrame:
     tables = Dataset(spark, data)
     stored = {dimension: tables[dimension.name] for dimension in (DIM_PRODUCT, DIM_LOCATION, DIM_REFERRER)}
     return stack(
-        members.new_rows().select(
+        members.new_rows.select(
             F.lit(members.dimension.name).alias("table_name"),
             F.col(members.dimension.natural_key[0]).alias("natural_key"),
             F.col(members.dimension.primary_key).alias("surrogate_key"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from footfall.functions.agents import AgentRule, read_rules
 from footfall.functions.urls import domain_country
 from footfall.plans.behaviour.visits import at_first_event, events_in_visits
-from footfall.plans.decoding.events import enrich
+from footfall.plans.decoding.agents import with_agent_labels
+from footfall.plans.decoding.events import with_places_and_times
 from footfall.schemas import AGENT_RULES, EVENTS
 from footfall.scratch import materialize
 from footfall.sources.warehouse import Dataset
@@ -39,7 +40,7 @@ _HASH_BUCKETS = 2**15
 _PRIOR_PRECISION = 8.0
 
 
-def visit_features(events: DataFrame, rules: Sequence[AgentRule]) -> DataFrame:
+def visit_features(events: DataFrame, rules: Iterable[AgentRule]) -> DataFrame:
     """One row per visit: ``device_id``, ``started_at``, ``carted`` and the features of its first event."""
     visits = (
         events_in_visits(events, "collection", *_LANDING_FIELDS)
@@ -50,7 +51,9 @@ def visit_features(events: DataFrame, rules: Sequence[AgentRule]) -> DataFrame:
             at_first_event(*_LANDING_FIELDS).alias("landing"),
         )
     )
-    landings = enrich(visits.select("*", "landing.*"), rules).withColumn("country", domain_country("domain"))
+    landings = materialize(visits.select("device_id", "started_at", "carted", "landing.*"))
+    landings = with_places_and_times(with_agent_labels(landings, rules, spread_by=["device_id", "started_at"]))
+    landings = landings.withColumn("country", domain_country("domain"))
     features = (f"coalesce(string({value}), 'none') AS {name}" for name, value in _FEATURES.items())
     return landings.selectExpr("device_id", "started_at", "carted", *features)
 

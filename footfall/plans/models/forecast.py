@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,7 +29,8 @@ def forecast_hourly_views(
     The forecast is the country's daily level, times a weekday factor that all countries share, times
     an hour-of-day profile that leans on the common one the fewer views the country has.
     """
-    star = Dataset(spark, data)
+    day = origin.date()
+    star = Dataset(spark, data).star_between(day - timedelta(weeks=weeks), day + timedelta(weeks=1))
     hour = F.floor((epoch_seconds("event_ts") - epoch_seconds(wall_clock(origin))) / SECONDS_PER_HOUR)
     facts = star[FACT.name].withColumn("hour", hour)
     facts = facts.where(F.col("hour").between(-weeks * _HOURS_PER_WEEK, _HOURS_PER_WEEK - 1))

@@ -1,13 +1,15 @@
 """Telling robots from people by how an address behaves, without any labelled examples.
 
-Addresses are modelled as a mixture of two kinds. Each kind shows each tell-tale trait on an event
-with its own probability. Expectation-maximisation learns these probabilities and how common robots
-are. The user agent plays no part in it, so a robot that poses as a browser is found all the same.
+An address is observed in *moments* of a few seconds, and each moment shows a tell-tale trait or not. For every trait,
+addresses are a mixture of robots, which show it nearly always, and people, who show it now and then.
+Expectation-maximisation learns how often people do and how common such robots are. One trait is enough, and the user
+agent plays no part, so a robot that poses as a browser and sends cookies and referrers is found by its pace.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,99 +17,115 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.agent_catalog import ROBOT_LABEL
-from footfall.functions.agents import AgentRule, agent_labels, read_rules
+from footfall.functions.agents import AgentRule, read_rules
 from footfall.functions.times import is_plausible_time, period_start
 from footfall.operators.dedupe import first_deliveries
-from footfall.schemas import AGENT_RULES, EVENTS
+from footfall.operators.frames import stack
+from footfall.plans.decoding.agents import with_agent_labels
+from footfall.schemas import AGENT_RULES, EVENTS, MESSAGE_KEY
 from footfall.scratch import materialize
 from footfall.sources.warehouse import Dataset
 
-TRAITS = ("without_cookie", "without_referrer", "hurried")
+logger = logging.getLogger(__name__)
 
-# An event is hurried if its sender has this many events within the same few seconds.
-_HURRIED_EVENTS, _HURRIED_SECONDS = 3, 10
+# A sender is hurried with this many events in a moment of this length.
+_HURRIED_EVENTS, _MOMENT_SECONDS = 3, 10
 
-_MAX_STEPS, _SETTLED = 30, 1e-3
+# What most of a moment's events must be like: without cookie and referrer, from hurried senders, or many at once
+# with cookies that are never seen again. The crowd behind a gateway is busy too, but shows none of these.
+TRAITS = {
+    "bare": "2 * bare > sent",
+    "hurried": "2 * hurried > sent",
+    "churning": f"2 * throwaway > sent AND throwaway >= {_HURRIED_EVENTS} AND moment IS NOT NULL",
+}
+
+# How often a robot shows its trait, and how often people can at most.
+_ROBOT_RATE, _MAX_PERSON_RATE = 0.9, 0.5
+
+_MAX_STEPS, _SETTLED = 200, 0.01
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """The share of addresses that are robots, and each kind's probability of each trait."""
+    """For each trait, the share of addresses that are robots with it, and the rate at which people show it."""
 
-    robot_share: float
-    robot: np.ndarray
-    person: np.ndarray
+    robot_share: np.ndarray
+    person_rate: np.ndarray
 
-    def robot_probability(self) -> Column:
-        """The chance that an address is a robot, given its ``events`` and its count of each trait."""
-        per_event = np.log((1 - self.robot) / (1 - self.person))
-        per_trait = np.log(self.robot / self.person) - per_event
+    def robot_probabilities(self) -> Column:
+        """For each trait, the chance that an address is such a robot, given its ``moments`` and those with it."""
+        per_moment = np.log((1 - _ROBOT_RATE) / (1 - self.person_rate))
+        per_trait = np.log(_ROBOT_RATE / self.person_rate) - per_moment
         prior = np.log(self.robot_share / (1 - self.robot_share))
-        weights = F.lit([float(weight) for weight in (prior, per_event.sum(), *per_trait)])
-        terms = F.zip_with(weights, F.array(F.lit(1), "events", *TRAITS), lambda weight, count: weight * count)
-        log_odds = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-        return (1 + F.tanh(log_odds / 2)) / 2
+        weights = F.lit(np.column_stack([prior, per_moment, per_trait]).tolist())
+
+        def probability(weight: Column, shown: Column) -> Column:
+            return (1 + F.tanh((weight[0] + weight[1] * F.col("moments") + weight[2] * shown) / 2)) / 2
 
-    def found_robots(self) -> bool:
-        """Whether the second kind stands out on most traits; without robots it is just a group of people."""
-        return bool(np.median(self.robot - self.person) > 0.4)
+        return F.zip_with(weights, F.array(*TRAITS), probability)
 
 
-def address_behaviour(events: DataFrame, rules: Sequence[AgentRule]) -> DataFrame:
-    """Each address with its number of events, of events with each trait, and of self-declared ones."""
-    marked = events.withColumns(
+def address_behaviour(events: DataFrame, rules: Iterable[AgentRule]) -> DataFrame:
+    """Each address with its ``events``, those ``declared`` as a robot's, its ``moments`` and those with each trait."""
+    marked = with_agent_labels(events, rules, spread_by=MESSAGE_KEY).withColumns(
         {
-            "declared": agent_labels("user_agent", rules)["browser"].rlike(ROBOT_LABEL),
-            "unreferred": F.expr("coalesce(referrer_url, '') = ''"),
-            "moment": F.when(is_plausible_time("time_stamp"), period_start("time_stamp", _HURRIED_SECONDS)),
+            "declared": F.col("browser").rlike(ROBOT_LABEL),
+            "bare": F.expr("device_id IS NULL AND coalesce(referrer_url, '') = ''"),
+            "moment": F.when(is_plausible_time("time_stamp"), period_start("time_stamp", _MOMENT_SECONDS)),
         }
     )
-    moments = (
-        first_deliveries(marked, "ip", "device_id", "moment", "declared", "unreferred")
+    senders = materialize(
+        first_deliveries(marked, "ip", "device_id", "moment", "declared", "bare")
         .where("ip IS NOT NULL")
         .groupBy("ip", "device_id", "moment")
-        .agg(F.count("*").alias("sent"), *(F.count_if(flag).alias(flag) for flag in ("unreferred", "declared")))
+        .agg(F.count("*").alias("sent"), *(F.count_if(flag).alias(flag) for flag in ("bare", "declared")))
+        .withColumn("hurried", F.expr(f"if(moment IS NOT NULL AND sent >= {_HURRIED_EVENTS}, sent, 0)"))
     )
+    throwaway = (
+        senders.where("device_id IS NOT NULL")
+        .groupBy("device_id")
+        .agg(F.count("*").alias("uses"), *(F.min(name).alias(name) for name in ("ip", "moment", "sent")))
+        .where("uses = 1")
+        .selectExpr("ip", "moment", "sent AS throwaway")
+    )
+    counts = ("sent", "declared", "bare", "hurried", "throwaway")
+    moments = stack([senders, throwaway]).groupBy("ip", "moment").agg(*(F.sum(name).alias(name) for name in counts))
     return moments.groupBy(F.col("ip").alias("ip_address")).agg(
         F.expr("sum(sent) AS events"),
-        F.expr("sum(if(device_id IS NULL, sent, 0)) AS without_cookie"),
-        F.expr("sum(unreferred) AS without_referrer"),
-        F.expr(f"sum(if(moment IS NOT NULL AND sent >= {_HURRIED_EVENTS}, sent, 0)) AS hurried"),
         F.expr("sum(declared) AS declared"),
+        F.expr("count(*) AS moments"),
+        *(F.expr(f"count_if({shown}) AS {trait}") for trait, shown in TRAITS.items()),
     )
 
 
 def fit_mixture(behaviour: DataFrame) -> Mixture:
     """Learn the mixture. Each step is one aggregation over the distinct combinations of counts."""
-    counts = ("events", *TRAITS)
-    patterns = materialize(behaviour.groupBy(*counts).agg(F.count("*").alias("addresses")))
-    amounts = [F.col("addresses"), *(F.col("addresses") * F.col(name) for name in counts)]
-    sums = [F.sum(amount * weight) for weight in (F.col("robot"), 1 - F.col("robot")) for amount in amounts]
-
-    mixture = Mixture(0.01, robot=np.full(len(TRAITS), 0.9), person=np.full(len(TRAITS), 0.1))
+    patterns = materialize(behaviour.groupBy("moments", *TRAITS).agg(F.count("*").alias("addresses")))
+    sums = [
+        F.expr(f"coalesce(sum(addresses * {amount}), 0)")
+        for at, trait in enumerate(TRAITS)
+        for amount in ("1", f"robot[{at}]", f"(1 - robot[{at}]) * moments", f"(1 - robot[{at}]) * {trait}")
+    ]
+    mixture = Mixture(robot_share=np.full(len(TRAITS), 0.01), person_rate=np.full(len(TRAITS), 0.1))
     for _ in range(_MAX_STEPS):
-        totals = patterns.withColumn("robot", mixture.robot_probability()).agg(*sums).first()
-        robot, person = np.array([total or 0.0 for total in totals]).reshape(2, -1)
+        totals = patterns.withColumn("robot", mixture.robot_probabilities()).agg(*sums).first()
+        addresses, robots, moments, shown = np.array(totals, float).reshape(-1, 4).T
         before = mixture
-        mixture = Mixture(
-            robot_share=(robot[0] + 1) / (robot[0] + person[0] + 2),
-            robot=(robot[2:] + 1) / (robot[1] + 2),
-            person=(person[2:] + 1) / (person[1] + 2),
-        )
-        if np.abs(mixture.robot - before.robot).max() < _SETTLED:
-            break
+        mixture = Mixture((robots + 1) / (addresses + 2), np.minimum((shown + 1) / (moments + 2), _MAX_PERSON_RATE))
+        if np.allclose([mixture.robot_share, mixture.person_rate], [before.robot_share, before.person_rate], _SETTLED):
+            return mixture
+    logger.warning("the robot model has not settled after %d steps", _MAX_STEPS)
     return mixture
 
 
-def score_addresses(events: DataFrame, rules: Sequence[AgentRule]) -> DataFrame:
+def score_addresses(events: DataFrame, rules: Iterable[AgentRule]) -> DataFrame:
     """Each address with its trait shares and ``robot_probability``; ``is_robot`` also heeds its user agent."""
     behaviour = materialize(address_behaviour(events, rules))
-    mixture = fit_mixture(behaviour)
-    probability = mixture.robot_probability() if mixture.found_robots() else F.lit(0.0)
+    probability = F.array_max(fit_mixture(behaviour).robot_probabilities())
     return behaviour.withColumn("robot_probability", probability).selectExpr(
         "ip_address",
         "events",
-        *(f"{trait} / events AS {trait}_share" for trait in TRAITS),
+        *(f"{trait} / moments AS {trait}_share" for trait in TRAITS),
         "2 * declared > events AS declares_robot",
         "robot_probability",
         "robot_probability > 0.5 OR 2 * declared > events AS is_robot",

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.agents import is_found, read_rules
+from footfall.functions.agents import AgentRule, in_blocks, is_found, read_rules
 from footfall.functions.times import hourly_date_key
 from footfall.functions.urls import url_domain
 from footfall.operators.frames import constant_rows, stack
 from footfall.operators.joins import Lookup, look_up
 from footfall.plans.quality.constraints import as_key_value, facts_per_key
 from footfall.schemas import AGENT_RULES, DIM_LOCATION, DIM_REFERRER, DIMENSIONS, EVENTS, FACT
+from footfall.scratch import materialize
 from footfall.sources.warehouse import Dataset
 
 
@@ -62,17 +63,19 @@ def agent_rule_usage(spark: SparkSession, data: str) -> DataFrame:
     """Each user-agent rule with the event rows that it matches and those that it decides.
 
     A rule that matches nothing is dead, and one that matches but decides nothing is hidden by earlier rules.
-    Only distinct agents are matched, and ``read_rules`` bounds the table that is broadcast.
+    Only distinct agents are matched.
     """
     tables = Dataset(spark, data)
-    rule_table, rules = tables[AGENT_RULES.name], read_rules(tables[AGENT_RULES.name])
-    matches = F.array(*(F.when(is_found(rule.regex, F.col("user_agent")), F.lit(rule.regex)) for rule in rules))
+    rule_table, agents = tables[AGENT_RULES.name], materialize(tables[EVENTS.name].groupBy("user_agent").count())
+
+    def matches(rules: list[AgentRule]) -> DataFrame:
+        found = F.array(*(F.when(is_found(rule.regex, F.col("user_agent")), F.lit(rule.regex)) for rule in rules))
+        return agents.withColumn("regex", F.explode(F.array_compact(found.cast("array<string>"))))
+
     per_agent = (
-        tables[EVENTS.name]
-        .groupBy("user_agent")
-        .count()
-        .withColumn("regex", F.explode(F.array_distinct(F.array_compact(matches.cast("array<string>")))))
-        .join(F.broadcast(rule_table), "regex")
+        stack([matches([]), *(materialize(matches(block)) for block in in_blocks(read_rules(rule_table)))])
+        .distinct()
+        .join(rule_table, "regex")
         .selectExpr("rule_id", "count", "rule_id = min(rule_id) OVER (PARTITION BY user_agent, facet) AS decides")
     )
     per_rule = per_agent.groupBy("rule_id").agg(

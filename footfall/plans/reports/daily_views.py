@@ -2,61 +2,78 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.times import local_timestamp
 from footfall.operators.dedupe import first_deliveries
+from footfall.operators.frames import stack
+from footfall.operators.joins import narrow_to_batch
 from footfall.operators.merge import insert_absent
 from footfall.plans.reports.counting import count_views, dated_facts
 from footfall.schemas import EVENTS, FACT
 from footfall.scratch import new_folder, scratch_scope
 from footfall.sources.summaries import Totals
 from footfall.sources.table import Table
-from footfall.sources.warehouse import Dataset, Tables
+from footfall.sources.warehouse import Dataset
 
 _KEY = ("event_date", "product_id")
 
 
 class DailyProductViews:
-    """The summary, and beside it a ledger of the events it has counted, so that none counts twice."""
+    """Views per day and product: the facts of the star in the folder ``star``, plus events that it lacks so far.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._ledger = Table(spark, f"{folder}/counted_events")
-        self._summary = Totals(Table(spark, f"{folder}/daily_product_views"), _KEY)
+    A ledger holds the events that were counted ahead of the star. When one of them becomes a fact it moves from
+    the new views to the stored ones, so every event counts once in whatever order loads and upserts run.
+    """
 
-    def start_from(self, star: Tables) -> None:
-        """Count the stored facts, unless the summary exists. This is the only pass over their history."""
-        if not self._summary.table.exists():
-            counts = count_views(star, _KEY, dated_facts(star))
-            self._summary.table.append(counts.selectExpr(*_KEY, "views AS stored_views", "0L AS new_views"))
+    def __init__(self, spark: SparkSession, folder: str, star: str) -> None:
+        self._star = partial(Dataset, spark, star)
+        self._ledger = Table(spark, f"{folder}/counted_events")
+        self._of_events = Totals(Table(spark, f"{folder}/views_of_events"), _KEY)
+        self._of_facts = Totals(Table(spark, f"{folder}/views_of_facts"), _KEY)
 
-    def add(self, events: DataFrame, stored_facts: DataFrame) -> None:
-        """Upsert the counts of the events that are neither among the stored facts nor counted yet."""
+    def add(self, events: DataFrame) -> None:
+        """Upsert the counts of the events that are neither stored nor counted, and of facts loaded since last time."""
         event_date = F.to_date(local_timestamp("local_time"))
         dated = first_deliveries(events.withColumn("event_date", event_date), *_KEY)
         with scratch_scope(events.sparkSession):
-            insert_absent(self._ledger, dated, ["id"], also_stored=stored_facts.selectExpr("view_id AS id"))
-        self._summary.catch_up(self._ledger, _count_new)
+            star = self._star()
+            insert_absent(self._ledger, dated, ["id"], also_stored=star[FACT.name].selectExpr("view_id AS id"))
+            star.count_facts_into(self._of_facts, self._count_facts)
+        self._of_events.catch_up(self._ledger, _count_events)
         self._ledger.fold(lambda rows: rows.orderBy("id"))
 
     def read(self) -> DataFrame:
         """The views, and whether new events ``inserted`` or ``updated`` the row or it was ``kept``."""
-        return self._summary.read().selectExpr(
-            *_KEY,
-            "stored_views + new_views AS views",
-            "CASE WHEN stored_views = 0 THEN 'inserted' WHEN new_views = 0 THEN 'kept' ELSE 'updated' END AS change",
+        return (
+            stack([self._of_facts.table.read(), self._of_events.table.read()])
+            .groupBy(*_KEY)
+            .agg(F.sum("stored_views").alias("stored"), F.sum("new_views").alias("new"))
+            .selectExpr(
+                *_KEY,
+                "stored + new AS views",
+                "CASE WHEN stored = 0 THEN 'inserted' WHEN new = 0 THEN 'kept' ELSE 'updated' END AS change",
+            )
+            .where("views > 0")
         )
 
+    def _count_facts(self, facts: DataFrame) -> DataFrame:
+        stored = count_views(self._star(), _KEY, dated_facts({FACT.name: facts}))
+        ledger, ids = self._ledger.read(), facts.selectExpr("view_id AS id")
+        loaded = _count_events(ledger.join(narrow_to_batch(ids, ledger, ["id"]), "id", "left_semi"))
+        no_longer_new = loaded.withColumn("new_views", -F.col("new_views"))
+        return stored.selectExpr(*_KEY, "views AS stored_views", "0L AS new_views").union(no_longer_new)
+
 
-def _count_new(counted_events: DataFrame) -> DataFrame:
+def _count_events(counted_events: DataFrame) -> DataFrame:
     return counted_events.dropna().groupBy(*_KEY).agg(F.expr("0L AS stored_views"), F.expr("count(*) AS new_views"))
 
 
 def upsert_daily_product_views(spark: SparkSession, data: str, target: str | None = None) -> DataFrame:
-    """Daily views per product: written once from the stored facts, then updated from the new events."""
-    tables = Dataset(spark, data)
-    summary = DailyProductViews(spark, target or new_folder(spark, "daily-views"))
-    summary.start_from(tables)
-    summary.add(tables[EVENTS.name], tables[FACT.name])
+    """Daily views per product: written once from the stored facts, then updated from new events and facts."""
+    summary = DailyProductViews(spark, target or new_folder(spark, "daily-views"), star=data)
+    summary.add(Dataset(spark, data)[EVENTS.name])
     return summary.read()

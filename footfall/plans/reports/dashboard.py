@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from footfall.operators.frames import stack
 from footfall.plans.reports.counting import count_views
-from footfall.schemas import DIM_PRODUCT, FACT
+from footfall.schemas import DIM_DATE, DIM_PRODUCT, FACT, ddl
 from footfall.scratch import new_folder
 from footfall.session import run_together
-from footfall.sources.table import Table
+from footfall.sources.plain import publish
 from footfall.sources.warehouse import Dataset, Tables
 
 # What the dashboard shows until a user picks something else.
@@ -79,28 +79,30 @@ REPORTS = (TOTAL_EVENTS, TOP_PRODUCTS, TOP_COUNTRIES, TOP_REFERRERS, STORES_BY_C
 
 
 class Dashboard:
-    """A folder with one small table per report, for a reporting tool to show."""
+    """A folder with one small table of plain Parquet per report, for a reporting tool to show."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self.tables = {report: Table(spark, f"{folder}/{report.name}") for report in REPORTS}
 
     def publish(self, rows_of: Callable[[Report], DataFrame]) -> None:
         """Replace every report's table whole."""
 
         def replace(report: Report) -> None:
-            self.tables[report].replace(rows_of(report))
+            publish(rows_of(report).coalesce(1), f"{self.folder}/{report.name}")
 
         run_together(self.spark, (partial(replace, report) for report in REPORTS))
 
+    def rows_of(self, report: Report) -> DataFrame:
+        columns = {**{label: FACT.columns.get(label, "string") for label in report.labels}, "views": "bigint"}
+        return self.spark.read.schema(ddl(columns)).parquet(f"{self.folder}/{report.name}")
+
     def read(self) -> DataFrame:
         """All published reports in one frame: report, place, label, sublabel and views."""
 
         def lines(report: Report) -> DataFrame:
             texts: list[Column] = [*map(F.col, report.labels), F.lit(None), F.lit(None)]
-            rows = self.tables[report].read()
-            return rows.select(
+            return self.rows_of(report).select(
                 F.lit(report.name).alias("report"),
                 texts[0].cast("string").alias("label"),
                 texts[1].cast("string").alias("sublabel"),
@@ -174,7 +176,12 @@ def dashboard_for_latest_day(
 ) -> DataFrame:
     """Publish the seven reports for the latest complete day, or with ``days_back=0`` for today so far.
 
-    Today is the date of the latest load. The latest event date would not do: some clocks are years ahead.
+    Today is the date of the latest load. The latest event date would not do: some clocks are years ahead. If the
+    wanted day had no traffic, as after a backfill of old events, the last day before it that had some is shown.
     """
-    day = Dataset(spark, data)[FACT.name].agg(F.date_sub(F.to_date(F.max("ingested_at")), days_back)).first()[0]
+    star, day = Dataset(spark, data), None
+    if loaded_at := star.latest_load():
+        wanted = loaded_at.date() - timedelta(days=days_back)
+        hours = star[DIM_DATE.name].where(f"date_key <= {wanted:%Y%m%d}23")
+        day = hours.agg(F.max(F.make_date("year", "month", "day"))).first()[0] or wanted
     return dashboard_refresh(spark, data, target, country, product, first_day=day, last_day=day)

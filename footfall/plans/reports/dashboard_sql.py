@@ -56,6 +56,9 @@ REPORT_BROWSER_OS_SQL = _BROWSER_OS.format("")
 DASHBOARD_REFRESH_SQL = stacked_reports("")
 
 DASHBOARD_FOR_LATEST_DAY_SQL = f"""
-WITH facts_of_day AS (
-    SELECT * FROM fact_product_view WHERE event_ts::DATE = (SELECT max(ingested_at)::DATE - 1 FROM fact_product_view))
+WITH wanted AS (SELECT max(ingested_at)::DATE - 1 AS yesterday FROM fact_product_view),
+with_traffic AS (SELECT make_date(year, month, day) AS shown FROM dim_date, wanted WHERE shown <= yesterday),
+facts_of_day AS (
+    SELECT * FROM fact_product_view
+    WHERE event_ts::DATE = coalesce((SELECT max(shown) FROM with_traffic), (SELECT yesterday FROM wanted)))
 {stacked_reports("").replace("fact_product_view", "facts_of_day")}"""

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from footfall.operators.frames import stack
-from footfall.operators.joins import narrow_to_batch
+from footfall.operators.joins import is_long_history, narrow_to_batch
 from footfall.plans.reports.counting import count_views
 from footfall.plans.reports.dashboard import REPORTS, Dashboard, Report, Selection
 from footfall.schemas import FACT, KEYED_DIMENSIONS
+from footfall.scratch import materialize
 from footfall.sources.summaries import Totals
 from footfall.sources.table import Table
 from footfall.sources.warehouse import Warehouse
@@ -18,35 +19,46 @@ from footfall.sources.warehouse import Warehouse
 class LiveDashboard:
     """Publishes the seven reports in the folder ``reports`` of a warehouse.
 
-    The reports are ranked from running counts to which each refresh adds only the new facts. The counts
+    Each report is ranked from its own running counts, to which a refresh adds only the new facts. Counts
+    never fall, so a top list is found among its last leaders and the keys that have just gained. The counts
     cover every country and product, so the selection can change from one start to the next.
     """
 
     def __init__(self, warehouse: Warehouse, selection: Selection = Selection()) -> None:
-        keys = dict.fromkeys(column for report in REPORTS for column in report.counted_by)
         self._warehouse = warehouse
         self._selection = selection
-        self._counts = Totals(Table(warehouse.spark, f"{warehouse.root}/report_counts"), ["report", *keys])
+        self._counts = {
+            report: Totals(Table(warehouse.spark, f"{warehouse.root}/counts/{report.name}"), report.counted_by)
+            for report in REPORTS
+        }
         self._dashboard = Dashboard(warehouse.spark, f"{warehouse.root}/reports")
+        self._shows_all_counted = False
 
     def refresh(self) -> None:
         """Count the facts that are not counted yet, and replace the report tables."""
-        self._counts.catch_up(self._warehouse.table(FACT), self._count)
-        counts = self._counts.read()
-
-        def rows_of(report: Report) -> DataFrame:
-            return report.rank(counts.where(F.col("report") == report.name), self._selection)
-
-        self._dashboard.publish(rows_of)
+        knows_leaders, self._shows_all_counted = self._shows_all_counted, False
+        self._dashboard.publish(partial(self._current_rows, knows_leaders))
+        self._shows_all_counted = True
 
     def read(self) -> DataFrame:
         return self._dashboard.read()
 
-    def _count(self, facts: DataFrame) -> DataFrame:
+    def _current_rows(self, knows_leaders: bool, report: Report) -> DataFrame:
+        totals = self._counts[report]
+        gained = totals.catch_up(self._warehouse.table(FACT), partial(self._count, report))
+
+        def contenders(counts: DataFrame) -> DataFrame:
+            if not (knows_leaders and report.limit and report.chosen is None and is_long_history(counts)):
+                return counts
+            keys = gained.select(*report.labels).union(self._dashboard.rows_of(report).select(*report.labels))
+            return narrow_to_batch(counts, materialize(keys), report.labels)
+
+        return report.rank(totals.read(contenders), self._selection)
+
+    def _count(self, report: Report, facts: DataFrame) -> DataFrame:
         star = {
             dimension.name: narrow_to_batch(self._warehouse.table(dimension).read(), facts, [dimension.primary_key])
             for dimension in KEYED_DIMENSIONS
+            if any(name in dimension.columns for name in report.counted_by)
         }
-        return stack(
-            count_views(star, report.counted_by, facts).withColumn("report", F.lit(report.name)) for report in REPORTS
-        )
+        return count_views(star, report.counted_by, facts)

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -13,6 +14,7 @@ class Location:
     """A path, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -30,6 +32,30 @@ class Location:
             while entries.hasNext():
                 yield entries.next().getPath().getName()
 
+    def visible_files(self) -> Iterator[str]:
+        """The files at any depth that readers of the folder would take, by their paths within it."""
+        if self.exists():
+            entries, prefix = self._file_system.listFiles(self._path, True), f"{self.absolute()}/"
+            while entries.hasNext():
+                path = entries.next().getPath().toString().removeprefix(prefix)
+                if not any(part.startswith(("_", ".")) for part in path.split("/")):
+                    yield path
+
+    def move_over(self, target: Location) -> None:
+        """Let this file take the target's place, in one step where the file system can do that."""
+        self._file_system.mkdirs(target._path.getParent())
+        if not self._file_system.rename(self._path, target._path):
+            hadoop, configuration = self._jvm.org.apache.hadoop.fs, self._file_system.getConf()
+            options = SparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+            options[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+            context = hadoop.FileContext.getFileContext(self._file_system.getUri(), configuration)
+            context.rename(self._path, target._path, options)
+
+    def copy_over(self, target: Location) -> None:
+        """Give the target the content of this small file."""
+        files = self._file_system
+        self._jvm.org.apache.hadoop.fs.FileUtil.copy(files, self._path, files, target._path, False, files.getConf())
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)
         try:

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Iterable, Iterator, Mapping
-from datetime import date
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from footfall.schemas import DIMENSIONS, FACT, STAR, TABLES, TableSpec, ddl
 from footfall.scratch import new_folder
 from footfall.sources.files import Location
+from footfall.sources.summaries import Totals
 from footfall.sources.table import Folder, Table
 
 Tables = Mapping[str, DataFrame]
@@ -60,6 +61,27 @@ class Dataset(Mapping[str, DataFrame]):
         facts = facts.where(F.to_date("event_ts").between(*bounds))
         return {FACT.name: facts, **{spec.name: self[spec.name] for spec in DIMENSIONS}}
 
+    def latest_load(self) -> datetime | None:
+        """When the last fact was loaded. Of a warehouse only the newest folder that has facts is read."""
+        if not self._fact_snapshot.version:
+            return self[FACT.name].agg(F.max("ingested_at")).first()[0]
+        unread = self._fact_snapshot
+        while (newest := unread.newest()).folders:
+            if loaded_at := self._facts.read(newest).agg(F.max("ingested_at")).first()[0]:
+                return loaded_at
+            unread = unread.only(lambda folder: folder not in newest.folders)
+        return None
+
+    def count_facts_into(self, totals: Totals, summarise: Callable[[DataFrame], DataFrame]) -> None:
+        """Bring totals over the facts up to date.
+
+        Plain files do not tell which facts are new, so they are all counted again if their number has changed.
+        """
+        if self._fact_snapshot.version:
+            totals.catch_up(self._facts, summarise)
+        elif (state := self[FACT.name].count() + 1) != totals.table.snapshot().source_revision:
+            totals.table.replace(summarise(self[FACT.name]), source_revision=state)
+
     def folders_of(self, name: str) -> list[Folder]:
         """Where the table's rows lie, as absolute paths."""
         table = self._table(name)

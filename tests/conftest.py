@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from footfall.schemas import DIMENSIONS, FACT
 from footfall.session import build_session
 from tests.awkward import write_awkward_tables
-from tests.support import as_if_large, write_tables
+from tests.support import as_if_large, run_sql, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +48,16 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def awkward_but_sound(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The awkward tables without the facts whose keys lead nowhere, which a database refuses."""
+    folder = write_awkward_tables(tmp_path_factory.mktemp("sound"))
+    keys = {dimension.primary_key: dimension.name for dimension in DIMENSIONS}
+    found = " AND ".join(f"({key} IS NULL OR {key} IN (SELECT {key} FROM {name}))" for key, name in keys.items())
+    pq.write_table(run_sql(f"SELECT * FROM {FACT.name} WHERE {found}", folder), f"{folder}/{FACT.name}.parquet")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -4,9 +4,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.functions.agent_catalog import CATALOG
-from footfall.functions.agents import MAX_RULES, AgentRule, agent_labels, device_model, is_found, read_rules
-from tests.support import evaluate, frame
+from footfall.functions.agents import RULES_PER_BLOCK, AgentRule, device_model, is_found, read_rules
+from footfall.plans.decoding.agents import with_agent_labels
+from footfall.plans.decoding.events import classify_agents_full_catalog
+from tests.support import at, evaluate, frame, rows_of, write_tables
 
 WEBKIT = "AppleWebKit/537.36 (KHTML, like Gecko)"
 WINDOWS = f"Mozilla/5.0 (Windows NT 10.0; Win64; x64) {WEBKIT} Chrome/130.0 Safari/537.36"
@@ -34,7 +35,16 @@ LABELS = {
     android("QX-1", "Chrome/130.0 Mobile"): ["Chrome Mobile", "Android", "Mobile"],
     android("QX-1", "Chrome/130.0"): ["Chrome", "Android", "Tablet"],
     android("QX-1; wv", "Chrome/130.0 Mobile"): ["Chrome Mobile WebView", "Android", "Mobile"],
-    android("SM-T870", "SamsungBrowser/25.0 Chrome/121.0 Mobile"): ["Samsung Internet", "Android", "Tablet"],
+    android("SM-T870", "SamsungBrowser/25.0 Chrome/121.0 Mobile"): ["Samsung Internet", "Android", "Mobile"],
+    android("SM-T870", "SamsungBrowser/25.0 Chrome/121.0"): ["Samsung Internet", "Android", "Tablet"],
+    android("HarmonyOS; QX-1", "Chrome/99.0 HuaweiBrowser/14.0 Mobile"): ["Huawei Browser", "HarmonyOS", "Mobile"],
+    android("QX-1", "Chrome/130.0 AcornBrowser/2.0 Mobile"): ["AcornBrowser", "Android", "Mobile"],
+    f"{WINDOWS} Avast/130.0": ["Avast Secure Browser", "Windows", "Desktop"],
+    "Mozilla/5.0 (X11; Gentoo; Linux) Gecko/20100101 Firefox/128.0 Floorp/11.0": ["Floorp", "Gentoo", "Desktop"],
+    "Mozilla/5.0 (Mobile; Nokia_8110_4G; rv:48.0) Firefox/48.0 KAIOS/2.5": ["Firefox Mobile", "KaiOS", "Mobile"],
+    "Opera/9.80 (J2ME/MIDP; Opera Mini/9.80; U; en) Presto/2.5": ["Opera Mini", "Other", "Mobile"],
+    "Mozilla/5.0 (compatible; Pricewatch/1.2; +https://example.com/about)": ["Pricewatch", "Other", "Desktop"],
+    "PostmanRuntime/7.36.0": ["PostmanRuntime", "Other", "Desktop"],
     android("BRAVIA 4K", "Chrome/130.0"): ["Chrome", "Android", "Desktop"],
     "Mozilla/5.0 (compatible; Googlebot/2.1)": ["Googlebot", "Other", "Desktop"],
     "Mozilla/5.0 (compatible; Shelfbot/2.1)": ["Shelfbot", "Other", "Desktop"],
@@ -49,11 +59,17 @@ LABELS = {
 
 
 def labels_of(spark, agents, rules):
-    return evaluate(spark, "string", agents, F.array(*agent_labels("value", rules).values()))
+    rows = frame(spark, "position int, user_agent string", list(enumerate(agents)))
+    labelled = with_agent_labels(rows, rules, spread_by=["position"]).drop("user_agent")
+    return [labels for _, *labels in rows_of(labelled)]
 
 
-def test_catalog_labels_common_agents(spark):
-    assert dict(zip(LABELS, labels_of(spark, list(LABELS), CATALOG))) == LABELS
+def test_catalog_labels_common_and_rare_agents(spark, tmp_path):
+    events = [at(offset, user_agent=agent) for offset, agent in enumerate([*LABELS, WINDOWS])]
+    found = rows_of(classify_agents_full_catalog(spark, write_tables(tmp_path, view_events=events)))
+    assert {agent: labels for agent, *labels, _, _ in found} == LABELS
+    assert (WINDOWS, *LABELS[WINDOWS], 2, None) in found
+    assert (android("QX-1", "Chrome/130.0"), "Chrome", "Android", "Tablet", 1, "QX-1") in found
 
 
 def test_phones_and_tablets_name_their_model(spark):
@@ -92,7 +108,9 @@ def test_a_match_counts_at_the_end_of_a_long_agent(spark):
     assert labels == [["Edge", "Other", "Desktop"]]
 
 
-def test_an_oversized_rule_table_is_refused_and_not_cut(spark):
-    rules = spark.range(MAX_RULES + 1).selectExpr("id AS rule_id", "'os' AS facet", "'x' AS regex", "'X' AS label")
-    with pytest.raises(ValueError, match="at most"):
-        read_rules(rules)
+def test_a_rule_table_of_several_blocks_is_applied_whole_and_in_order(either_size):
+    last = 2 * RULES_PER_BLOCK
+    columns = ["id AS rule_id", "'os' AS facet", "concat('<', id, '>') AS regex", "string(id) AS label"]
+    rules = read_rules(either_size.range(last, -1, -1).selectExpr(*columns))
+    found = labels_of(either_size, [f"<{last}>", f"<{last}> <3>", "none", None], rules)
+    assert [system for _, system, _ in found] == [str(last), "3", "Other", "Unknown"]

@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import pytest
 
-from footfall.operators.cooccurrence import top_partners
+from footfall.operators.cooccurrence import MASK_BITS, top_partners
 from tests.support import frame, rows_of
 
 
@@ -18,11 +18,11 @@ def brute_force(contents, limit, min_shared):
                 yield item, other, place, -minus_shared, len(own | baskets[other])
 
 
-@pytest.mark.parametrize("mask_bits", [0, 3, 63])
+@pytest.mark.parametrize("mask_bits", [0, 3, MASK_BITS])
 def test_partners_are_exact_however_large_baskets_are_handled(large, mask_bits):
     chance = random.Random(8)
     items = [f"i{number}" for number in range(60)]
-    sizes = [60, 45, 30, 30, 12, *(chance.randint(1, 8) for _ in range(130 if mask_bits == 63 else 25))]
+    sizes = [60, 45, 30, 30, 12, *(chance.randint(1, 8) for _ in range(130 if mask_bits == MASK_BITS else 25))]
     contents = [(f"b{basket}", item) for basket, size in enumerate(sizes) for item in chance.sample(items, size)]
 
     rows = frame(large, "basket string, item string", contents)

@@ -33,13 +33,6 @@ def test_places_and_running_totals_continue_across_blocks(many_blocks, rows):
     assert ranking.total("weight") == sum(weights)
 
 
-def test_each_group_is_numbered_from_one(many_blocks, rows):
-    ranking = rank_all(frame(many_blocks, SCHEMA, rows), ["name"], group="kind")
-    for kind in ("a", "b", "absent"):
-        names = sorted(name for name, own_kind, _ in rows if own_kind == kind)
-        assert rows_of(ranking.within(kind).rows().select("place", "name")) == list(enumerate(names, start=1))
-
-
 def test_top_lists_are_cut_before_the_shuffle(spark, rows):
     plan = plan_of(top_per_group(frame(spark, SCHEMA, rows), ["kind"], ["name"], limit=3))
     assert "WindowGroupLimit" in plan.split("Exchange")[1]

@@ -86,7 +86,7 @@ def test_store_overlap(spark, data):
     exact = """SELECT store_id, list(ip_address) FROM fact_product_view JOIN dim_store USING (store_key)
                WHERE ip_address IS NOT NULL GROUP BY ALL"""
     audiences = {store: set(addresses) for store, addresses in rows_of(run_sql(exact, data))}
-    assert rows_of(approx_store_overlap(spark, data)) == [
+    assert rows_of(approx_store_overlap(spark, data, block_size=2)) == [
         (one, other, pytest.approx(len(a & b), abs=0.01 * len(a | b)), about(len(a | b)))
         for one, a in audiences.items()
         for other, b in audiences.items()

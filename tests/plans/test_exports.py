@@ -1,15 +1,25 @@
 from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PythonException
 
 from footfall.plans.exports.compaction import CompactionError, compact_facts, compact_warehouse, require_same_rows
-from footfall.plans.exports.database import compare_with_database, export_star, import_star, mirror_star
+from footfall.plans.exports.database import (
+    KeyConflictError,
+    compare_with_database,
+    export_star,
+    import_star,
+    mirror_star,
+)
 from footfall.plans.exports.flat import flat_view_export
+from footfall.plans.exports.plain_tables import publish_star
 from footfall.schemas import DIM_PRODUCT, DIM_STORE, FACT, STAR
-from footfall.sources.database import URL_VARIABLE, Database
+from footfall.sources.database import CONNECTIONS_VARIABLE, URL_VARIABLE, Database
+from footfall.sources.plain import publish
 from footfall.sources.warehouse import Dataset, Warehouse
-from tests.support import assert_same_rows, frame, rows_of, table
+from tests.support import START, assert_same_rows, frame, rows_of, table, write_tables
 
 
 @pytest.fixture
@@ -50,15 +60,36 @@ def test_validation_sees_a_value_that_moved_to_another_column(spark):
         require_same_rows(*(frame(spark, "a string, b string", [row]) for row in [("x", None), (None, "x")]))
 
 
-def test_a_second_flat_export_replaces_the_first(spark, awkward, tmp_path):
-    flat_view_export(spark, awkward, str(tmp_path))
-    export = flat_view_export(spark, awkward, str(tmp_path))
-    assert export.count() == Dataset(spark, awkward)[FACT.name].count()
+def test_other_tools_read_each_row_of_a_repeated_flat_export_once(spark, awkward, tmp_path):
+    target = tmp_path / "export"
+    for _ in range(2):
+        flat_view_export(spark, awkward, str(target))
+    export = spark.read.parquet(str(target))
+    assert export.count() == pq.read_table(target).num_rows == Dataset(spark, awkward)[FACT.name].count()
     assert any("/year=2025/month=3/" in file for file in export.inputFiles())
 
+    flat_view_export(spark, write_tables(tmp_path / "other", fact_product_view=[{"view_id": "only"}]), str(target))
+    assert rows_of(spark.read.parquet(str(target)).select("view_id", "year")) == [("only", None)]
 
-def test_a_retry_completes_a_partial_export_and_the_star_survives_the_round_trip(spark, awkward, database, tmp_path):
-    star = Dataset(spark, awkward)
+
+def test_publishing_never_touches_a_folder_with_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not ours")
+    with pytest.raises(FileExistsError):
+        publish(spark.range(1), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
+def test_a_later_publication_leaves_no_earlier_row_even_if_it_is_empty(spark, awkward, empty, tmp_path):
+    for data in (awkward, empty):
+        publish_star(Dataset(spark, data), str(tmp_path))
+    tables = {folder.name: pq.read_table(list(folder.rglob("*.parquet"))) for folder in tmp_path.iterdir()}
+    assert tables.pop("report_total_events").to_pylist() == [{"total": 0}]
+    assert [rows.num_rows for rows in tables.values()] == [0] * 13
+    assert tables[FACT.name].column_names == list(FACT.columns)
+
+
+def test_a_retry_completes_an_export_and_the_star_survives_the_round_trip(spark, awkward_but_sound, database, tmp_path):
+    star = Dataset(spark, awkward_but_sound)
     export_star({**star, FACT.name: star[FACT.name].where("view_id < 'f3'")}, database)
     export_star(star, database)
 
@@ -82,17 +113,40 @@ def test_mirroring_sends_only_new_rows_and_never_changes_stored_ones(spark, data
 
     add_and_mirror(sent=1)
     database.execute("UPDATE dim_product SET product_key = 9, product_id = 'held'")
-    add_and_mirror(held=2, new=3)
+    add_and_mirror(new=3)
+    assert ("dim_product", 2, 1) in rows_of(compare_with_database(warehouse.read(), database))
 
+    with pytest.raises(KeyConflictError, match="held"):
+        add_and_mirror(held=2, newer=4)
     assert database.execute("SELECT * FROM dim_product ORDER BY 1") == [(3, "new"), (9, "held")]
-    assert ("dim_product", 2, 2) in rows_of(compare_with_database(warehouse.read(), database))
 
 
-def test_nul_is_replaced_for_a_database_that_cannot_store_it(spark, database):
-    database = replace(database, stores_nul=False)
+def test_a_database_refuses_a_key_that_means_something_else_and_a_fact_that_points_nowhere(spark, database, tmp_path):
+    def export(name, **tables):
+        export_star(Dataset(spark, write_tables(tmp_path / name, **tables)), database)
+
+    export("first", dim_store=[{"store_key": 1, "store_id": "a"}])
+    with pytest.raises(KeyConflictError):
+        export("other keys", dim_store=[{"store_key": 1, "store_id": "b"}])
+    with pytest.raises(PythonException, match="FOREIGN KEY"):
+        export("orphan", fact_product_view=[{"view_id": "v", "store_key": 2, "ingested_at": START}])
+    assert database.is_empty(FACT)
+
+
+def test_nul_survives_a_database_that_cannot_store_it(spark, database):
+    database = replace(database, escapes_nul=True)
+    names = ["a\0", "a\N{SYMBOL FOR NULL}", "a\ufdd0-", "a\ufdd0+-", "a\ufdd0\0", "a"]
+    stores = table(spark, DIM_STORE, [{"store_key": key, "store_id": name} for key, name in enumerate(names)])
     database.create_table(DIM_STORE)
-    database.insert_absent(DIM_STORE, table(spark, DIM_STORE, [{"store_key": 1, "store_id": "a\0"}]))
-    assert database.execute("SELECT store_id FROM dim_store") == [("a\N{SYMBOL FOR NULL}",)]
+    assert [database.insert_absent(DIM_STORE, stores) for _ in range(2)] == [len(names), 0]
+    assert not any("\0" in name for (name,) in database.execute("SELECT store_id FROM dim_store"))
+    assert_same_rows(database.read(spark, DIM_STORE), stores)
+    assert_same_rows(database.keys_of(DIM_STORE, stores), stores)
+
+
+def test_the_number_of_connections_is_an_option(monkeypatch):
+    monkeypatch.setenv(CONNECTIONS_VARIABLE, "32")
+    assert [Database.from_url("sqlite:///unused", given).max_connections for given in (None, 2)] == [32, 2]
 
 
 def test_a_database_has_no_default_address(monkeypatch):

@@ -5,6 +5,7 @@ import pytest
 from footfall.functions.agents import AgentRule
 from footfall.plans.exports.compaction import compact_facts
 from footfall.plans.exports.flat import facts_with_labels
+from footfall.plans.loading import dimensions
 from footfall.plans.loading.dimensions import merge_dim_location
 from footfall.plans.loading.facts import merge_fact
 from footfall.plans.loading.facts_sql import MERGED_FACTS_WITHOUT_LOAD_TIME_SQL
@@ -103,6 +104,12 @@ def test_a_batch_opens_only_the_files_that_can_hold_its_ids_and_still_knows_the_
     assert loader.load_events(events)[FACT.name] == 0
 
 
+def test_many_new_members_get_the_same_keys_from_a_distributed_sort(spark, awkward, monkeypatch):
+    in_one_task = rows_of(dimensions.assign_surrogate_keys(spark, awkward))
+    monkeypatch.setattr(dimensions, "_MEMBERS_PER_TASK", 1)
+    assert rows_of(dimensions.assign_surrogate_keys(spark, awkward)) == in_one_task
+
+
 def test_a_second_dimension_merge_changes_nothing(spark, awkward, tmp_path):
     first, second = (merge_dim_location(spark, awkward, str(tmp_path)) for _ in range(2))
     assert second.where("is_new").isEmpty()

@@ -2,11 +2,13 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from footfall.plans.behaviour.visits_sql import EVENTS_IN_VISITS
 from footfall.plans.decoding.events_sql import FIRST_DELIVERIES
@@ -15,7 +17,7 @@ from footfall.plans.models.forecast import forecast_hourly_views
 from footfall.plans.models.recommendations import CONTEXT, SHRINKAGE, recommend, recommend_products
 from footfall.plans.models.robots import detect_robot_traffic
 from footfall.plans.models.segments import segment_visitors
-from tests.support import at, frame, rows_of, run_sql, sample_folder, write_tables
+from tests.support import at, frame, plan_of, rows_of, run_sql, sample_folder, write_tables
 
 MODELS = [recommend_products, predict_cart_add, forecast_hourly_views, segment_visitors, detect_robot_traffic]
 
@@ -119,6 +121,32 @@ def test_forecast_learns_the_daily_rhythm_and_never_sees_the_future(spark, tmp_p
     ]
 
 
+def test_cart_prediction_ranks_later_sample_visits_and_is_unbiased(spark):
+    found = predict_cart_add(spark, sample_folder("sf0.1")).toPandas()
+    carted = found.carted.sum()
+    area = (found.probability.rank()[found.carted].sum() - carted * (carted + 1) / 2) / carted / (len(found) - carted)
+    assert len(found) >= 2000 and area >= 0.65
+    assert found.probability.mean() == pytest.approx(found.carted.mean(), abs=0.03)
+
+
+def test_forecast_beats_a_flat_average_and_asks_the_scan_for_its_weeks_only(spark, monkeypatch):
+    plans, write, data = [], DataFrameWriter.parquet, sample_folder("sf0.1")
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    found = rows_of(forecast_hourly_views(spark, data))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_ts,2025-02-17.*LessThan\(event_ts,2025-03", plans[0])
+
+    averages = """SELECT country_code, count(*) / 504 FROM fact_product_view JOIN dim_location USING (location_key)
+                  WHERE event_ts >= '2025-02-17' AND event_ts < '2025-03-10' GROUP BY ALL"""
+    flat = dict(rows_of(run_sql(averages, data)))
+    error = sum((actual - forecast) ** 2 for _, _, actual, forecast in found)
+    assert error <= 0.9 * sum((actual - flat[country]) ** 2 for country, _, actual, _ in found)
+
+
 def test_segments_are_tight_and_ordered_by_activity(spark):
     data = sample_folder("sf0.01")
     activity = f"""SELECT device_id, count(*), count(DISTINCT product_id), count(DISTINCT msg_time::DATE),
@@ -148,10 +176,24 @@ def shoppers(chance):
             yield {**sender, "time_stamp": 1000 + 45 * step, "referrer_url": referrer}
 
 
-@pytest.mark.parametrize("robots", [0, 4])
-def test_robots_that_pose_as_browsers_are_found_and_a_busy_gateway_is_not(spark, tmp_path, robots):
-    crawl = [{"ip": f"robot {robot}", "time_stamp": 1000 + step} for robot in range(robots) for step in range(60)]
-    events = [*shoppers(random.Random(12)), *crawl, {"time_stamp": -1}]
+@pytest.mark.parametrize(
+    ("robots", "cookie", "seconds_apart"),
+    [(0, None, 1), (4, None, 30), (4, "steady {0}", 0.2), (4, "new {0} {1}", 0.2)],
+    ids=["none", "slow-without-cookie", "fast-with-steady-cookie", "fast-with-rotating-cookies"],
+)
+def test_robots_that_pose_as_browsers_are_found_and_people_are_spared(spark, tmp_path, robots, cookie, seconds_apart):
+    crawl = [
+        {
+            "ip": f"robot {robot}",
+            "time_stamp": int(1000 + step * seconds_apart),
+            "device_id": cookie and cookie.format(robot, step),
+            "referrer_url": cookie and "https://shop.de/",
+        }
+        for robot in range(robots)
+        for step in range(600)
+    ]
+    quick_clicks = [{"ip": "impatient", "device_id": "quick", "time_stamp": 1000 + step} for step in range(4)]
+    events = [*shoppers(random.Random(12)), *quick_clicks, *crawl, {"time_stamp": -1}]
     rows = [at(number, id=str(number), user_agent="Chrome/1", **event) for number, event in enumerate(events)]
 
     found = rows_of(detect_robot_traffic(spark, write_tables(tmp_path, view_events=rows)))

@@ -1,15 +1,23 @@
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
+
+from footfall.plans.exports.compaction import compact_warehouse
+from footfall.plans.loading.star import StarLoader
 from footfall.plans.reports.daily_views import upsert_daily_product_views
 from footfall.plans.reports.daily_views_sql import UPSERT_DAILY_PRODUCT_VIEWS_SQL
 from footfall.plans.reports.dashboard import (
+    dashboard_for_latest_day,
     dashboard_refresh,
     report_hourly_views,
     report_stores_by_country,
     report_top_products,
 )
-from tests.support import assert_same_rows, plan_of, rows_of, run_sql
+from footfall.plans.reports.live_dashboard import LiveDashboard
+from footfall.schemas import EVENTS
+from footfall.sources.warehouse import Warehouse
+from tests.support import assert_same_rows, at, plan_of, rows_of, run_sql, table, write_rows, write_tables
 
 
 def test_choices_are_values_and_never_query_text(spark, awkward):
@@ -40,9 +48,50 @@ def test_a_refresh_for_other_choices_and_days_replaces_the_reports_whole(spark,
     in_range = "SELECT count(*) FROM fact_product_view WHERE event_ts >= '2025-03-02' AND event_ts < '2025-03-09'"
     assert [(views,) for report, *_, views in lines if report == "total_events"] == rows_of(run_sql(in_range, awkward))
     assert "stores_by_country" not in {report for report, *_ in lines}
+    assert sum(pq.read_table(folder).num_rows for folder in tmp_path.iterdir()) == len(lines)
 
 
 def test_daily_views_count_a_batch_once_however_often_it_is_applied(spark, awkward, tmp_path):
     upsert_daily_product_views(spark, awkward, str(tmp_path))
     again = upsert_daily_product_views(spark, awkward, str(tmp_path))
     assert_same_rows(again, run_sql(UPSERT_DAILY_PRODUCT_VIEWS_SQL, awkward))
+
+
+def views_of(product, *ids):
+    return [at(ord(event), id=event, product_id=product, local_time="2025-03-20 10:00:00") for event in ids]
+
+
+def test_daily_views_count_events_that_are_loaded_between_two_upserts(spark, tmp_path):
+    loader, summary = StarLoader(Warehouse(spark, tmp_path / "star"), rules=[]), str(tmp_path / "summary")
+    loader.load_events(table(spark, EVENTS, views_of("p", "a")))
+    write_rows(tmp_path / "star" / "view_events.parquet", EVENTS, views_of("p", "a", "b"))
+
+    def upsert(target):
+        return rows_of(upsert_daily_product_views(spark, loader.warehouse.root, target).select("views", "change"))
+
+    assert upsert(summary) == [(2, "updated")]
+    loader.load_events(table(spark, EVENTS, views_of("p", "b", "c")))
+    assert upsert(summary) == upsert(None) == [(3, "kept")]
+    loader.load_events(table(spark, EVENTS, views_of("p", "d")))
+    compact_warehouse(loader.warehouse)
+    assert upsert(summary) == [(4, "kept")]
+
+
+def test_daily_views_notice_facts_added_to_plain_files(spark, tmp_path):
+    for count in (1, 3):
+        facts = [{"view_id": str(n), "product_key": 1, "event_ts": at(0)["msg_time"]} for n in range(count)]
+        products = [{"product_key": 1, "product_id": "p"}]
+        data = write_tables(tmp_path / "data", fact_product_view=facts, dim_product=products)
+        assert rows_of(upsert_daily_product_views(spark, data, str(tmp_path / "sums")).select("views")) == [(count,)]
+
+
+def test_a_product_from_below_the_top_list_can_take_the_lead_and_a_backfill_has_a_latest_day(large, tmp_path):
+    loader = StarLoader(Warehouse(large, tmp_path), rules=[])
+    dashboard = LiveDashboard(loader.warehouse)
+    leaders = [view for n in range(10) for view in views_of(f"p{n}", chr(200 + n), chr(300 + n))]
+    for batch in ([*leaders, *views_of("z", "a", "b")], views_of("z", "c")):
+        loader.load_events(table(large, EVENTS, batch))
+        dashboard.refresh()
+    top = rows_of(dashboard.read().where("report = 'top_products'").select("place", "label", "views"))
+    assert top == [(1, "z", 3), *((n + 2, f"p{n}", 2) for n in range(9))]
+    assert_same_rows(dashboard_for_latest_day(large, str(tmp_path)), dashboard.read())

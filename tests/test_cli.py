@@ -4,7 +4,9 @@ import pytest
 from footfall.cli import build_parser, main
 from footfall.jobs import JOBS
 from footfall.schemas import MESSAGES
-from tests.support import message, rows_of, write_rows
+from footfall.sources.database import Database
+from footfall.sources.warehouse import Dataset
+from tests.support import at, message, rows_of, write_rows, write_tables
 
 
 def test_every_job_is_a_command_with_help(capsys):
@@ -52,6 +54,32 @@ def test_a_live_table_is_streamed_and_exported(spark, tmp_path):
     assert rows_of(pq.read_table(output)) == [("d", 100, 100, 1, False)]
 
 
+def test_a_warehouse_is_relabelled_anonymized_and_published(spark, tmp_path):
+    data = write_tables(tmp_path / "data", view_events=[at(1, id="a", ip="1.1", user_agent="curl/8")])
+    events, warehouse = f"--events={data}/view_events.parquet", str(tmp_path / "star")
+
+    assert main(["load", events, "--target", warehouse, "--rules", f"{data}/agent_rules.parquet"]) == 0
+    assert main(["relabel", warehouse, events]) == 0
+    assert main(["anonymize", warehouse, "--loaded-before", "2999-01-01"]) == 0
+    assert main(["publish", warehouse, str(tmp_path / "plain")]) == 0
+    assert rows_of(pq.read_table(tmp_path / "plain" / "report_browser_os")) == [("curl", "Other", 1)]
+    assert pq.read_table(tmp_path / "plain" / "fact_product_view")["ip_address"].to_pylist() == [None]
+
+
+def test_a_stream_takes_the_keys_that_another_loader_gave_in_the_database(spark, tmp_path):
+    url, feed = f"sqlite://{tmp_path}/star.sqlite", tmp_path / "feed"
+    database, options = Database.from_url(url), [f"--url={url}", f"--target={tmp_path}/rejects", "--connections=2"]
+    write_rows(feed / "1.parquet", MESSAGES, [message(1, id="a", product_id="p1"), message(2)])
+    assert main(["load-database", f"--messages={feed}", *options]) == 0
+
+    database.execute("INSERT INTO dim_product VALUES (70, 'p2')")
+    write_rows(feed / "2.parquet", MESSAGES, [message(3, id="b", product_id="p2"), message(4, id="c", product_id="p3")])
+    assert main(["stream", "database", f"--source={feed}", f"--checkpoint={tmp_path}/c", "--drain", *options]) == 0
+    facts = database.execute("SELECT view_id, product_key FROM fact_product_view ORDER BY 1")
+    assert facts == [("a", 1), ("b", 70), ("c", 71)]
+    assert Dataset(spark, tmp_path / "rejects")["quarantine"].count() == 1
+
+
 def test_a_broken_rule_gives_exit_status_one(spark, awkward):
     assert main(["validate", awkward]) == 1
 

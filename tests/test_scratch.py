@@ -7,7 +7,7 @@ from urllib.parse import urlsplit
 
 import pytest
 
-from footfall.scratch import materialize, scratch_scope, shared_folder
+from footfall.scratch import materialize, materialized, scratch_scope, shared_folder
 from footfall.session import run_together
 from footfall.sources.files import Location
 
@@ -36,6 +36,18 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     assert not in_other_thread.exists()
 
 
+def test_a_materialized_step_keeps_its_result_and_nothing_else(spark):
+    steps = []
+
+    @materialized
+    def doubled(rows):
+        steps.append(materialize(rows))
+        return steps[0].selectExpr("2 * id")
+
+    assert doubled(spark.range(2, 3)).first()[0] == 4
+    assert not file_of(steps[0]).exists()
+
+
 def test_an_existing_folder_never_becomes_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError), Location(spark, str(tmp_path)).as_temporary_folder():
         pass
