@@ -9,17 +9,21 @@ still contains it. A containing document must therefore hit the sketch several t
 
 from __future__ import annotations
 
-import math
+from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import Ragged, Words, ngrams, ranges, running_total
+from footfall.llm.corpus import text_key
 from footfall.llm.tasks import text_expression
+from footfall.operators.frames import stack
+from footfall.scratch import materialize
 
 _MATCHES = "array<struct<containment: double, item_id: bigint>>"
 _NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -29,43 +33,64 @@ _OTHER_SEPARATORS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 _SPARE_HASHES = 3
 
 
-def contained_items(
-    items: DataFrame, threshold: float = 0.8, shingle_words: int = 5, block_bytes: int = 2**24
-) -> Column:
-    """An expression over the column ``text``: the ``items`` (``item_id``, ``text``) that it contains, best first.
+@dataclass(frozen=True)
+class Containment:
+    """A text contains an item if it has at least ``threshold`` of the item's distinct shingles.
 
-    Each match is a struct of ``containment`` and ``item_id``. Containment is the exact share of the item's distinct
-    shingles that the text has too, and must reach the threshold. Words are runs of letters and digits in lower
-    case, so changed punctuation or spacing hides nothing. An item of fewer words than a shingle must occur whole.
-
-    Null texts and texts without words match nothing, on either side, and repeated items count once. The items are
-    broadcast in blocks of about ``block_bytes`` of text; documents are never shuffled.
+    Words are runs of letters and digits in lower case, so changed punctuation or spacing hides nothing. An item of
+    fewer words than a shingle must occur whole. Items are broadcast in blocks of about ``block_bytes`` of text.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
-    items = items.selectExpr("bigint(item_id)", "make_valid_utf8(text) AS text").where("text IS NOT NULL").distinct()
-    blocks = math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes)
-    found = [F.array().cast(_MATCHES)]
-    for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        if rows.num_rows:
-            index = _ItemIndex(*(column.combine_chunks() for column in rows.columns), threshold, shingle_words)
-            found.append(text_expression(items.sparkSession, index.search, _MATCHES))
-    return F.sort_array(F.concat(*found), asc=False)
 
+    threshold: float = 0.8
+    shingle_words: int = 5
+    block_bytes: int = 2**24
+
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1:
+            raise ValueError("the threshold must lie in (0, 1]")
+
+    def needed(self, shingles: np.ndarray | int) -> np.ndarray:
+        """How many of that many shingles reach the threshold, safe from rounding in the product."""
+        return np.ceil(self.threshold * shingles - 1e-9).astype(np.int64)
 
-def flag_contamination(docs: DataFrame, items: DataFrame, **options: float) -> DataFrame:
-    """For each row of ``docs``: ``doc_id``, ``contaminated`` and the ``matches`` of ``contained_items``.
 
-    Null and repeated ids pass through, other columns are ignored, and without items nothing is contaminated.
+def flag_contamination(docs: DataFrame, items: DataFrame, rule: Containment = Containment()) -> DataFrame:
+    """For each row ``doc_id``, ``contaminated``, and its ``matches`` among the ``items`` (``item_id``, ``text``).
+
+    A match is a struct of the exact ``containment`` and the ``item_id``; the best comes first, on a tie the larger id.
+    Texts of any length are searched whole. Null texts and texts without words match nothing, on either side, and
+    repeated items count once. Null and repeated ids pass through, other columns are ignored, no documents give no
+    rows, and without items nothing is contaminated.
     """
-    matched = docs.select("doc_id", contained_items(items, **options).alias("matches"))
+    matched = _with_matches(docs.select("doc_id", "text"), items, rule)
     return matched.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, **options: float) -> DataFrame:
-    """The rows that contain no item, with all their columns."""
-    return docs.where(F.size(contained_items(items, **options)) == 0)
+def drop_contaminated(docs: DataFrame, items: DataFrame, rule: Containment = Containment()) -> DataFrame:
+    """The rows that ``flag_contamination`` does not flag, with all their columns."""
+    matched = _with_matches(docs.select("text", F.struct("*").alias("document")), items, rule)
+    return matched.where(F.size("matches") == 0).select("document.*")
+
+
+def _with_matches(rows: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
+    """One block of items is searched in passing. Of several, each takes a scan that keeps only the texts it hits."""
+    items = items.selectExpr("bigint(item_id)", "make_valid_utf8(text) AS text").where("text IS NOT NULL").distinct()
+    blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // rule.block_bytes
+
+    def searched(block: int) -> DataFrame:
+        table = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+        index = _ItemIndex(table["item_id"].combine_chunks(), table["text"].combine_chunks(), rule)
+        return rows.withColumn("matches", text_expression(rows.sparkSession, index.search, _MATCHES))
+
+    def hits_of(block: int) -> DataFrame:
+        return materialize(searched(block).select(text_key().alias("key"), F.explode("matches").alias("match")))
+
+    if blocks == 1:
+        matched = searched(0)
+    else:
+        hits = stack(map(hits_of, range(blocks))).groupBy("key").agg(F.collect_set("match").alias("matches"))
+        matched = rows.withColumn("key", text_key()).join(materialize(hits), "key", "left")
+    return matched.withColumn("matches", F.expr("sort_array(array_distinct(coalesce(matches, array())), false)"))
 
 
 def _words(texts: pa.Array) -> Ragged:
@@ -73,16 +98,12 @@ def _words(texts: pa.Array) -> Ragged:
     return Words(plain, _NOT_ALPHANUMERIC).hashes()
 
 
-class _Sketches:
-    """The sketches and full shingle sets of the items whose shingles have the same number of words."""
-
-    def __init__(self, items: np.ndarray, sets: Ragged, threshold: float) -> None:
-        self._items, self._sets = items, sets
-        self._needed = _at_least(threshold, sets.sizes)
+class _Partition:
+    """The items of one size class, each with its full set of shingles and a sketch of the least of them."""
 
-        largest_in_partition = 2 ** np.ceil(np.log2(sets.sizes)).astype(np.int64)
-        per_partition = largest_in_partition - _at_least(threshold, largest_in_partition) + _SPARE_HASHES
-        lengths = np.minimum(per_partition, sets.sizes)
+    def __init__(self, items: np.ndarray, sets: Ragged, largest: int, rule: Containment) -> None:
+        self._items, self._sets, self._needed = items, sets, rule.needed(sets.sizes)
+        lengths = np.minimum(largest - rule.needed(largest) + _SPARE_HASHES, sets.sizes)
         self._needed_hits = lengths - (sets.sizes - self._needed)
 
         hashes = sets.values[ranges(sets.offsets[:-1], lengths)]
@@ -100,6 +121,7 @@ class _Sketches:
                 yield text, self._items[candidates[found]], shared[found] / sets.sizes[found]
 
     def _candidates(self, shingles: Ragged) -> Iterator[tuple[int, np.ndarray]]:
+        """The items whose sketch a text hits often enough. Two cheap tests spare most shingles the binary search."""
         probes = shingles.where(self._is_slot_used[self._slots(shingles.values)])
         probes = probes.where(probes.values <= self._hashes[-1])
         probes = probes.where(self._hashes[np.searchsorted(self._hashes, probes.values)] == probes.values)
@@ -116,26 +138,25 @@ class _Sketches:
 class _ItemIndex:
     """One block of items, searchable from any executor."""
 
-    def __init__(self, ids: pa.Array, texts: pa.Array, threshold: float, shingle_words: int) -> None:
-        self._ids = ids
+    def __init__(self, ids: pa.Array, texts: pa.Array, rule: Containment) -> None:
+        self._ids, self._partitions = ids, defaultdict(list)
         words = _words(texts)
-        widths = np.minimum(words.sizes, shingle_words)
-        self._by_width = {}
+        widths = np.minimum(words.sizes, rule.shingle_words)
         for width in np.unique(widths[widths > 0]).tolist():
             items = np.flatnonzero(widths == width)
-            self._by_width[width] = _Sketches(items, ngrams(words.take(items), width).distinct(), threshold)
+            sets = ngrams(words.take(items), width).distinct()
+            size_classes = 2 ** np.ceil(np.log2(sets.sizes)).astype(np.int64)
+            for largest in np.unique(size_classes):
+                own = np.flatnonzero(size_classes == largest)
+                self._partitions[width].append(_Partition(items[own], sets.take(own), largest, rule))
 
     def search(self, texts: pa.Array) -> pa.Array:
-        words = _words(texts)
-        found = sorted(
-            match for width, sketches in self._by_width.items() for match in sketches.matches(ngrams(words, width))
-        )
+        words, found = _words(texts), []
+        for width, partitions in self._partitions.items():
+            shingles = ngrams(words, width)
+            found += [match for partition in partitions for match in partition.matches(shingles)]
+        found.sort()
         rows, items = (np.array([match[part] for match in found], np.int64) for part in (0, 1))
         fields = [pa.array([containment for *_, containment in found], pa.float64()), self._ids.take(items)]
         offsets = running_total(np.bincount(rows, minlength=len(texts)))
         return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["containment", "item_id"]))
-
-
-def _at_least(share: float, sizes: np.ndarray) -> np.ndarray:
-    """The fewest of ``sizes`` things that make up the share, safe from rounding in the product."""
-    return np.ceil(share * sizes - 1e-9).astype(np.int64)

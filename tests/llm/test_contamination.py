@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from footfall.llm.contamination import drop_contaminated, flag_contamination
+from footfall.llm.contamination import Containment, drop_contaminated, flag_contamination
 from tests.llm.support import ODD_ROWS, bag, documents, edited, prose
 from tests.support import frame, plan_of
 
@@ -34,7 +34,8 @@ def test_matches_equal_those_of_searching_every_item_in_every_text(spark, block_
         texts += [" ".join(words[: 4 + round(share * (len(words) - 4))]) for share in (0.5, 0.75, 0.8, 0.85)]
     rows, items = [*enumerate(texts), *ODD_ROWS], ITEMS + ODD_ITEMS
 
-    found = flag_contamination(documents(spark, rows), items_of(spark, items), block_bytes=block_bytes).collect()
+    rule = Containment(block_bytes=block_bytes)
+    found = flag_contamination(documents(spark, rows), items_of(spark, items), rule).collect()
     expected = Counter((doc_id, frozenset(brute_force(text, items))) for doc_id, text in rows)
     assert Counter((row.doc_id, frozenset(map(tuple, row.matches))) for row in found) == expected
     assert all(row.contaminated == bool(row.matches) and len(set(row.matches)) == len(row.matches) for row in found)
@@ -49,5 +50,5 @@ def test_clean_rows_keep_their_columns_without_a_join(spark):
 
 
 def test_empty_tables(spark):
-    assert bag(flag_contamination(documents(spark, [(1, "text")]), items_of(spark, [])), "contaminated") == {(False,): 1}
+    assert flag_contamination(documents(spark, [(1, "text")]), items_of(spark, [])).collect() == [(1, False, [])]
     assert flag_contamination(documents(spark, []), items_of(spark, ITEMS)).collect() == []
