@@ -23,7 +23,9 @@ from footfall.llm.tasks import share
 from footfall.llm.vocabularies import ByteVocabulary
 
 RULES = ("first", "middle", "last")
-SENTENCE_END = r"[.!?]+(?= )|\n+"
+
+# A sentence keeps the white space after it, so the first token of the next one usually crosses the border.
+SENTENCE_END = r"[.!?]\s+|\n\s*"
 
 _COUNTS = (
     "doc_id bigint, section bigint, name string, start bigint, end bigint, "
