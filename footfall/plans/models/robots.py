@@ -42,6 +42,9 @@ TRAITS = {
 # How often a robot shows its trait, and how often people can at most.
 _ROBOT_RATE, _MAX_PERSON_RATE = 0.9, 0.5
 
+# Every address is credited with this many unremarkable moments, so that a single odd one does not convict it.
+_BENEFIT_OF_DOUBT = 2
+
 _MAX_STEPS, _SETTLED = 200, 0.01
 
 
@@ -56,7 +59,7 @@ class Mixture:
         """For each trait, the chance that an address is such a robot, given its ``moments`` and those with it."""
         per_moment = np.log((1 - _ROBOT_RATE) / (1 - self.person_rate))
         per_trait = np.log(_ROBOT_RATE / self.person_rate) - per_moment
-        prior = np.log(self.robot_share / (1 - self.robot_share))
+        prior = np.log(self.robot_share / (1 - self.robot_share)) + _BENEFIT_OF_DOUBT * per_moment
         weights = F.lit(np.column_stack([prior, per_moment, per_trait]).tolist())
 
         def probability(weight: Column, shown: Column) -> Column:
