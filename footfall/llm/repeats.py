@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.arrays import SPREAD, Ragged, eight_bytes_at, mix, ranges, running_total, text_slices
 from footfall.llm.corpus import row_key, text_or_empty
+from footfall.operators.frames import stack
 from footfall.operators.skew import find_hot_keys
 from footfall.scratch import materialize, materialized
 
@@ -119,7 +120,9 @@ def _rank_by_doubling(segments: DataFrame, stride: int, blocks: int) -> DataFram
     in_segment = Window.partitionBy(F.expr(f"position div {_POSITIONS_PER_SEGMENT}")).orderBy("position")
     while spanned < blocks:
         offset = min(spanned, blocks - spanned)
-        further = F.max("rank").over(in_segment.rangeBetween(offset, offset))
+        # If a position on the way has been dropped, the longer string holds a unique one and is unique too.
+        is_unbroken = F.lead("position", offset).over(in_segment) == F.col("position") + offset
+        further = F.when(is_unbroken, F.lead("rank", offset).over(in_segment))
         pairs = ranked.select("position", "copies", F.col("rank").alias("here"), further.alias("further"))
         ranked = _tied(materialize(pairs.where("further IS NOT NULL")), ["here", "further"], **ranks)
         spanned += offset
@@ -138,33 +141,41 @@ def _repeated_windows(cores: DataFrame, segments: DataFrame, window: int, stride
         .where("low <= high")
     )
 
-    # Where all positions of a rank have copies, no refinement can make one of them unique.
-    settled = placed.where("fewest_copies > 1").select("segment", "low", "high")
+    # Where all positions of a rank have copies, no refinement can make one of them unique. Other ranks are first
+    # refined by all that surrounds their core, and window by window only if that leaves some position on its own.
+    contested = placed.where("fewest_copies = 1").selectExpr(
+        *("segment", "low", "high", "copies", "rank"),
+        "substring(bytes, low + 1, core - low) AS before",
+        f"substring(bytes, core + {core_bytes + 1}, high + {window - core_bytes} - core) AS after",
+    )
+    contested = materialize(_per_key(contested, ["rank", "before", "after"], alike="sum(copies)"))
+    contested = materialize(_per_key(contested, ["rank"], fewest_copies="min(alike)"))
     windows = (
-        placed.where("fewest_copies = 1")
+        contested.where("fewest_copies = 1")
         .selectExpr("*", "explode(sequence(low, high)) AS start")
-        .selectExpr(
-            "segment",
-            "start",
-            "copies",
-            "rank",
-            "substring(bytes, start + 1, core - start) AS before",
-            f"substring(bytes, core + {core_bytes + 1}, start + {window - core_bytes} - core) AS after",
-        )
+        .withColumn("before", F.expr("substring(before, start - low + 1)"))
+        .withColumn("after", F.expr("substring(after, 1, length(after) - high + start)"))
+        .selectExpr("segment", "start", "copies", "rank", "before", "after", "hash(rank, before, after) AS bucket")
     )
-    refined = _tied(windows, ["rank", "before", "after"]).selectExpr("segment", "start AS low", "start AS high")
-    extents = settled.unionByName(refined).groupBy("segment")
+    refined = _tied(windows, ["bucket", "rank", "before", "after"])
+    refined = refined.selectExpr("segment", "start AS low", "start AS high")
+    settled = (rows.where("fewest_copies > 1").select("segment", "low", "high") for rows in (placed, contested))
+    extents = stack([*settled, refined]).groupBy("segment")
     extents = extents.agg(F.min("low").alias("first_window"), F.max("high").alias("last_window"))
     return segments.select("segment", "digest").join(extents, "segment").drop("segment").distinct()
 
 
 def _tied(rows: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
-    """Sort the rows by their keys and keep those whose key has two ``copies`` or more, with aggregates per key.
+    """The rows whose key has two ``copies`` or more, with aggregates per key."""
+    return _per_key(rows, keys, all_copies="sum(copies)", **measures).where("all_copies > 1").drop("all_copies")
+
+
+def _per_key(rows: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
+    """Sort the rows by their keys and give each the aggregates over all rows with its key.
 
     Keys too frequent for one task are aggregated instead. They are fewer than the shuffle partitions, which
     bounds their broadcast.
     """
-    measures = {"all_copies": "sum(copies)", **measures}
     (hot,) = find_hot_keys(rows, keys)
     equal_keys = Window.partitionBy(*keys)
     measured = rows.where(~hot.holds_row()).select(
@@ -174,7 +185,7 @@ def _tied(rows: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
         frequent = rows.where(hot.holds_row())
         totals = frequent.groupBy(*keys).agg(*(F.expr(measure).alias(name) for name, measure in measures.items()))
         measured = measured.unionByName(frequent.join(F.broadcast(totals), list(keys)))
-    return measured.where("all_copies > 1").drop("all_copies")
+    return measured
 
 
 def _cut_segments(window: int, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
