@@ -60,6 +60,7 @@ def similar(sets: Ragged, threshold: float) -> np.ndarray:
         holds = np.zeros((len(sets), columns[block][-1] - first + 1), np.float32)
         holds[owners[block], columns[block] - first] = 1
         common += holds @ holds.T
+    np.fill_diagonal(common, sets.sizes)
     return np.array([both >= threshold * (size + sets.sizes - both) - 1e-7 for size, both in zip(sets.sizes, common)])
 
 

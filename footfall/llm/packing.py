@@ -25,6 +25,7 @@ from footfall.llm.arrays import SPREAD, Ragged, cuts_by_size, mix, ranges, runni
 from footfall.llm.corpus import ids_and_texts
 from footfall.llm.tasks import share
 from footfall.llm.vocabularies import ENCODED_AT_ONCE, WordEncoder, WordVocabulary
+from footfall.operators.skew import find_hot_keys
 from footfall.scratch import materialize
 
 # BM25's usual constants: how quickly a term's count saturates, and how much a document's length discounts it.
@@ -129,13 +130,17 @@ def _with_shards(encoded: DataFrame, shard_tokens: int) -> DataFrame:
     """Lay the topics end to end, scatter each one's documents over its stretch, and cut the line into shards.
 
     There are no more topics than tokens in the vocabulary, which bounds what is collected and broadcast.
+    Rows with a very frequent id may be equal throughout, so those are scattered by where they are stored.
     """
     room = F.sum(F.greatest("tokens", F.lit(_MIN_ROOM)))
     topics = encoded.groupBy("topic").agg(room.alias("room")).toArrow().sort_by("topic")
     topics = topics.append_column("before", pa.array(running_total(topics["room"].to_numpy())[:-1]))
     layout = encoded.sparkSession.createDataFrame(topics, "topic int, room bigint, before bigint")
-    shard = f"(before + pmod(xxhash64(doc_id, ids), room)) div {shard_tokens} AS shard"
-    return encoded.join(F.broadcast(layout), "topic").selectExpr(shard, "doc_id", "ids")
+    (hot,) = find_hot_keys(encoded, ["doc_id"])
+    where_stored = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    scattered = encoded.withColumn("lot", F.when(hot.holds_row(), where_stored).otherwise(F.xxhash64("doc_id", "ids")))
+    shard = f"(before + pmod(lot, room)) div {shard_tokens} AS shard"
+    return scattered.join(F.broadcast(layout), "topic").selectExpr(shard, "doc_id", "ids")
 
 
 class _Index:

@@ -27,7 +27,7 @@ def spans_of():
 def test_counts_equal_those_of_comparing_every_token_with_every_section(spark, vocabulary, spans_of, rule):
     rows = [(1, prose(1, 30)), (2, prose(2, 30, "ru")), (3, "internationalization 東京😀 it's"), (4, None), (5, "a")]
     bounds = [(None, 3), (3, 4), (4, 4), (4, 22), (10, 23), (23, None), (50, 9999), (-4, 2), (9, 7)]
-    sections = F.array(*(F.struct(F.lit("part"), F.lit(start).cast("int"), F.lit(end).cast("int")) for start, end in bounds))
+    sections = F.array(*(F.struct(F.lit("part"), *(F.lit(bound).cast("int") for bound in pair)) for pair in bounds))
     found = tokens_per_section(documents(spark, rows), vocabulary, sections, rule)
 
     expected = Counter()

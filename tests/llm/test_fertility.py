@@ -57,10 +57,11 @@ def test_each_language_or_script_has_its_own_bands(either_size, vocabularies):
     choose = random.Random(0)
     garbage = [
         (100, " ".join(base64.b64encode(choose.randbytes(9)).decode() for _ in range(100)), "en"),
-        (101, prose(1, 200, "ru").encode()[:1500].decode("utf-16").replace("퀠", " "), "ru"),
+        (101, prose(1, 200, "ru").encode()[:1500].decode("utf-16").replace("\ud020", " "), "ru"),
         (102, " ".join("".join(choose.choices(["the", "and"], k=6)) for _ in range(100)), "en"),
     ]
-    found = {row.doc_id: row for row in judge_fertility(documents(either_size, clean + garbage), vocabularies).collect()}
+    judged = judge_fertility(documents(either_size, clean + garbage), vocabularies)
+    found = {row.doc_id: row for row in judged.collect()}
     assert {doc_id for doc_id, row in found.items() if not row.kept} == {100, 101, 102}
     assert [found[doc_id].band for doc_id in (0, 1, 50, 51)] == ["lang:en", "lang:ru", *["script:CYRILLIC"] * 2]
     for doc_id, measure in [(100, "chars_per_token"), (101, "fallback_share"), (102, "entropy")]:

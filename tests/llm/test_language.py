@@ -25,7 +25,7 @@ def test_short_unseen_texts_are_recognised_whatever_their_label_says(spark, prof
 def test_the_score_estimates_the_cosine_of_the_trigrams_and_heeds_their_order(spark):
     learned = learn_profiles(documents(spark, [(1, "abcdefgh", "forward"), (2, "hgfedcba", "backward")]))
     found = learned.identify(documents(spark, [(1, "ABCDEFGH!"), (2, "hgfedcba"), (3, "abcdexyz")])).orderBy("doc_id")
-    expected = [("forward", pytest.approx(1)), ("backward", pytest.approx(1)), ("forward", pytest.approx(0.5, abs=0.07))]
+    expected = [("forward", 1.0), ("backward", 1.0), ("forward", pytest.approx(0.5, abs=0.07))]
     assert [(row.lang_pred, row.score) for row in found.collect()] == expected
 
 

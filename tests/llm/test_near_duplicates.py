@@ -50,7 +50,8 @@ def test_exactly_one_row_of_each_group_stays(spark):
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert bag(kept, "doc_id", "text") == Counter({row for row, (*_, stays) in zip(rows, brute_force(rows, 80, 5)) if stays})
+    expected = {row for row, (*_, stays) in zip(rows, brute_force(rows, 80, 5)) if stays}
+    assert bag(kept, "doc_id", "text") == Counter(expected)
 
 
 def test_no_rows_give_no_rows(spark):

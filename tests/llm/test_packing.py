@@ -52,6 +52,12 @@ def test_documents_on_one_subject_follow_each_other_however_the_input_is_spread(
     assert bag(pack_by_retrieval(docs.coalesce(1), vocabulary, end_id=1, window=7)) == bag(packed)
 
 
+def test_a_mass_of_identical_rows_is_spread_over_shards(large, vocabulary):
+    packed = pack_by_retrieval(documents(large, [(None, "same")] * 400), vocabulary, end_id=1, shard_tokens=20_000)
+    rows_per_shard = Counter(piece.sequence_id >> 32 for piece in packed.collect())
+    assert rows_per_shard.total() == 400 and max(rows_per_shard.values()) < 100
+
+
 def test_no_rows_give_no_pieces(spark, vocabulary):
     assert pack_by_retrieval(documents(spark, []), vocabulary, end_id=1).collect() == []
 

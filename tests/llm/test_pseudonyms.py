@@ -2,6 +2,7 @@
 
 import random
 import re
+import unicodedata
 from collections import Counter
 from datetime import date, timedelta
 
@@ -32,7 +33,7 @@ def replaced(spark, values, key=KEY, inverse=False):
 
 
 def shape(text):
-    return "".join("0" if each.isdigit() else "a" if each.islower() else "A" if each.isupper() else each for each in text)
+    return [unicodedata.category(symbol) if symbol.isalnum() else symbol for symbol in text]
 
 
 def test_valid_values_change_within_their_format_and_others_stay(spark):

@@ -4,14 +4,14 @@ import pytest
 
 from footfall.llm import queries, queries_sql
 from footfall.llm.corpus import read_table
-from tests.llm.support import run_sql
+from tests.llm.support import documents, run_sql
 from tests.support import assert_same_rows, sample_folder
 
 
 @pytest.mark.parametrize("name", ["warc_round_trip", "chosen_path_duplicates", "benchmark_contamination"])
 def test_query_matches_its_sql(spark, name):
-    folder = sample_folder("sf0.001")
-    assert_same_rows(getattr(queries, name)(spark, folder), run_sql(getattr(queries_sql, f"{name.upper()}_SQL"), folder))
+    folder, sql = sample_folder("sf0.001"), getattr(queries_sql, f"{name.upper()}_SQL")
+    assert_same_rows(getattr(queries, name)(spark, folder), run_sql(sql, folder))
 
 
 @pytest.mark.parametrize(
@@ -30,6 +30,40 @@ def test_models_are_accurate_on_the_held_out_documents(spark, query, table, is_r
     assert sum(verdicts) >= 0.97 * len(verdicts) > 0
 
 
+@pytest.fixture(scope="module")
+def wordless(spark, tmp_path_factory):
+    """A corpus in which no batch has a single word to work on."""
+    folder, docs = tmp_path_factory.mktemp("wordless"), documents(spark, [(1, None, "en"), (2, "", "de"), (3, None)])
+    tables = {
+        "documents": docs,
+        "pages": docs.selectExpr("doc_id AS page_id", "text AS url", "text AS html"),
+        "benchmark": docs.selectExpr("doc_id AS item_id", "text"),
+        "labels": docs.selectExpr("doc_id", "int(doc_id % 2) AS quality"),
+    }
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.warc_round_trip,
+        queries.tokeniser_fertility,
+        queries.feistel_pseudonyms,
+        queries.chosen_path_duplicates,
+        queries.hyperdimensional_languages,
+        queries.benchmark_contamination,
+        queries.repeated_spans,
+        queries.retrieval_packing,
+        queries.token_attribution,
+        queries.quality_scores,
+    ],
+)
+def test_a_corpus_without_any_word_still_gives_one_row_each(spark, wordless, query):
+    assert sorted(row[0] for row in query(spark, wordless).collect()) == [1, 2, 3]
+
+
 def test_the_key_for_pseudonyms_comes_from_the_environment(spark, monkeypatch):
     folder = sample_folder("sf0.001")
     texts = []

@@ -7,7 +7,7 @@ import pytest
 
 from footfall.llm.warc import read_archives, resolve_revisits, write_archives
 from footfall.llm.warc_records import GZIP_MAGIC, DamagedArchive, encode_record, records_starting_in
-from tests.llm.support import ODD_ROWS, documents, prose
+from tests.llm.support import ODD_ROWS, bag, documents, prose
 
 
 def pages(spark, rows):
@@ -33,9 +33,9 @@ def test_pages_come_back_and_large_copies_become_revisits(either_size, tmp_path)
 
     stored = read_archives(either_size, folder, split_bytes=3000)
     assert stored.where("record_type = 'revisit' AND length(payload) > 0").isEmpty()
-    found = resolve_revisits(stored).selectExpr("bigint(headers['page-id'])", "string(payload)", "record_type")
+    found = resolve_revisits(stored).selectExpr("bigint(headers['page-id']) AS id", "string(payload)", "record_type")
     kinds = ["revisit" if row[0] in range(59) else "response" for row in rows]
-    assert Counter(map(tuple, found.collect())) == Counter((row[0], row[1] or "", kind) for row, kind in zip(rows, kinds))
+    assert bag(found) == Counter((row[0], row[1] or "", kind) for row, kind in zip(rows, kinds))
 
 
 def test_files_are_ordinary_gzip_and_an_occupied_folder_is_refused(spark, tmp_path):
