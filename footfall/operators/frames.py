@@ -30,7 +30,7 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def useful_tasks(scan: DataFrame) -> int:
+def _useful_tasks(scan: DataFrame) -> int:
     """How many of the cluster's cores the scan has enough rows for; at least one."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return max(1, min(cores, estimated_bytes(scan) // _BYTES_WORTH_A_TASK))
@@ -41,5 +41,5 @@ def use_idle_cores(scan: DataFrame) -> DataFrame:
 
     A large input has enough splits and is returned as it is, so this only ever shuffles little.
     """
-    tasks, splits = useful_tasks(scan), math.ceil(estimated_bytes(scan) / _MIN_SPLIT_BYTES)
+    tasks, splits = _useful_tasks(scan), math.ceil(estimated_bytes(scan) / _MIN_SPLIT_BYTES)
     return scan.repartition(tasks) if tasks > 2 * max(splits, 1) else scan

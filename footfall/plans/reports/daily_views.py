@@ -63,7 +63,9 @@ class DailyProductViews:
     def _count_facts(self, facts: DataFrame) -> DataFrame:
         stored = count_views(self._star(), _KEY, dated_facts({FACT.name: facts}))
         ledger, ids = self._ledger.read(), facts.selectExpr("view_id AS id")
-        loaded = _count_events(ledger.join(narrow_to_batch(ids, ledger, ["id"]), "id", "left_semi"))
+        # The facts are the long side on a first run, and the ledger later on.
+        ledger, ids = narrow_to_batch(ledger, ids, ["id"]), narrow_to_batch(ids, ledger, ["id"])
+        loaded = _count_events(ledger.join(ids, "id", "left_semi"))
         no_longer_new = loaded.withColumn("new_views", -F.col("new_views"))
         return stored.selectExpr(*_KEY, "views AS stored_views", "0L AS new_views").union(no_longer_new)
 

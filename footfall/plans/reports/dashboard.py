@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -59,11 +60,14 @@ class Report:
         return counts.orderBy(*by_label) if by_label else counts
 
     def run(self, star: Tables, selection: Selection = Selection()) -> DataFrame:
-        """The report from the star. A chosen product has one key, which filters the scan of the facts."""
+        """The report from the star. A choice filters its dimension first, and a product's one key also the facts."""
         facts = star[FACT.name]
         if self.chosen == "product_id":
             product = star[DIM_PRODUCT.name].where(F.col("product_id") == F.lit(selection.product_id))
             facts = facts.where(F.col("product_key") == product.select("product_key").scalar())
+        elif self.chosen == "country_code":
+            locations = star[DIM_LOCATION.name].where(F.col("country_code") == F.lit(selection.country_code))
+            star = ChainMap({DIM_LOCATION.name: locations}, star)
         return self.rank(count_views(star, self.counted_by, facts), selection)
 
 

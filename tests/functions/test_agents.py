@@ -1,7 +1,6 @@
 import random
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from footfall.functions.agents import RULES_PER_BLOCK, AgentRule, device_model, is_found, read_rules

@@ -160,10 +160,11 @@ def test_starting_from_latest_and_restarting_equals_a_run_without_the_backlog(sp
         write_rows(tmp_path / feed / f"{offset}.parquet", MESSAGES, rows)
 
     def stream(start):
-        places = [f"--source={tmp_path}/{start}", f"--target={tmp_path}/{start}-t", f"--checkpoint={tmp_path}/{start}-c"]
+        feed = tmp_path / start
+        places = [f"--source={feed}", f"--target={feed}-target", f"--checkpoint={feed}-checkpoint"]
         lookups = [f"--{option}={empty}" for option in live.options]
         assert main(["stream", name, *places, *lookups, f"--start-from={start}", "--drain"]) == 0
-        return live.job(spark, f"{tmp_path}/{start}-t", **dict.fromkeys(live.options))
+        return live.job(spark, f"{feed}-target", **dict.fromkeys(live.options))
 
     for offset, collection in enumerate(["product_view", "product_view", "cart_add"]):
         deliver("latest", offset, collection)
