@@ -118,3 +118,17 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read_table(spark, folder, "documents"), in_fold(0, folds=5)
     model = fit_quality_model(docs, read_table(spark, folder, "labels").where(~held_out))
     return model.classify(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+QUERIES = (
+    warc_round_trip,
+    tokeniser_fertility,
+    feistel_pseudonyms,
+    chosen_path_duplicates,
+    hyperdimensional_languages,
+    benchmark_contamination,
+    repeated_spans,
+    retrieval_packing,
+    token_attribution,
+    quality_scores,
+)

@@ -3,6 +3,7 @@ import zlib
 import pytest
 
 from footfall.llm import queries, queries_sql
+from footfall.llm.__main__ import main
 from footfall.llm.corpus import read_table
 from tests.llm.support import documents, run_sql
 from tests.support import assert_same_rows, sample_folder
@@ -45,23 +46,10 @@ def wordless(spark, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.warc_round_trip,
-        queries.tokeniser_fertility,
-        queries.feistel_pseudonyms,
-        queries.chosen_path_duplicates,
-        queries.hyperdimensional_languages,
-        queries.benchmark_contamination,
-        queries.repeated_spans,
-        queries.retrieval_packing,
-        queries.token_attribution,
-        queries.quality_scores,
-    ],
-)
-def test_a_corpus_without_any_word_still_gives_one_row_each(spark, wordless, query):
-    assert sorted(row[0] for row in query(spark, wordless).collect()) == [1, 2, 3]
+@pytest.mark.parametrize("query", queries.QUERIES)
+def test_a_corpus_without_any_word_still_gives_one_row_each(spark, wordless, query, tmp_path):
+    main([query.__name__, wordless, str(tmp_path / "result")])
+    assert sorted(row[0] for row in spark.read.parquet(str(tmp_path / "result")).collect()) == [1, 2, 3]
 
 
 def test_the_key_for_pseudonyms_comes_from_the_environment(spark, monkeypatch):
