@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.frames import stack
 from footfall.plans.reports.counting import count_views
-from footfall.schemas import DIM_DATE, DIM_PRODUCT, FACT, ddl
+from footfall.schemas import DIM_DATE, DIM_LOCATION, DIM_PRODUCT, FACT, ddl
 from footfall.scratch import new_folder
 from footfall.session import run_together
 from footfall.sources.plain import publish
