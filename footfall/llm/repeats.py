@@ -9,7 +9,8 @@ Ranking every byte would shuffle a hundred times the corpus. Three exact reducti
 * A *window* is a string of the threshold's length. Its *anchor* is the substring with the least hash, so equal
   windows have equal anchors in the same place. Consecutive windows with the same anchor form a *segment*, and
   a segment whose anchor no other segment has is unique from the start.
-* Equal segments are ranked once, with their number of copies as a weight.
+* Copies of a whole text go whole, and count as one text in the search. Equal segments are ranked once, with their
+  number of copies as a weight.
 * Only positions a multiple of the *stride* away from the anchor are ranked, since those correspond in equal windows.
   The last step pairs a rank with the few bytes of each window before and after the blocks that it spans.
 """
@@ -39,7 +40,10 @@ _POSITIONS_PER_SEGMENT = 4 * _BLOCKS_PER_WINDOW
 # Anchors are chosen for 2**16 windows at a time; the low bits of a hash hold its place among them.
 _WINDOWS_AT_ONCE = 2**16
 
-_SEGMENTS = "row binary, start long, last_start long, copies long, length int, phase int, anchor long, digest binary"
+_SEGMENTS = (
+    "row binary, content bigint, start bigint, last_start bigint, copies bigint, length int, phase int, "
+    "anchor bigint, digest binary"
+)
 _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 
 
@@ -58,7 +62,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     texts = docs.select(
         F.col("doc_id").cast("long"), row_key().alias("row"), text_or_empty().cast("binary").alias("text")
     )
-    spans = _repeated_spans(texts, min_bytes)
+    spans = _repeated_spans(texts.where(F.length("text") >= min_bytes), min_bytes)
     return texts.join(spans, "row", "left").drop("row").mapInArrow(_cut_out, _RESULT)
 
 
@@ -76,13 +80,23 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
 
     # A segment has fewer windows than a window has bytes, so its first and last repeated ones cover all between.
     span = F.expr(f"named_struct('start', start + first_window, 'end', last_start + last_window + {window})")
-    return occurrences.join(repeated, "digest").groupBy("row").agg(F.collect_set(span).alias("spans"))
+    spans = occurrences.join(repeated, "digest").select("row", span.alias("span")).union(_copied_texts(texts))
+    return spans.groupBy("row").agg(F.collect_set("span").alias("spans"))
+
+
+def _copied_texts(texts: DataFrame) -> DataFrame:
+    whole = "named_struct('start', 0L, 'end', bigint(length(text))) AS span"
+    digests = materialize(texts.selectExpr("row", whole, "unhex(sha2(text, 256)) AS digest", "1L AS copies"))
+    return _tied(digests, ["digest"]).select("row", "span")
 
 
 @materialized
 def _segments_with_shared_anchor(texts: DataFrame, window: int, stride: int) -> DataFrame:
-    long_enough = texts.where(F.length("text") >= window).select("row", "text")
-    return _tied(materialize(long_enough.mapInArrow(partial(_cut_segments, window, stride), _SEGMENTS)), ["anchor"])
+    """The segments whose anchor occurs in different texts, or at different places of one."""
+    hashed = texts.select("row", "text", F.xxhash64("text").alias("content"))
+    segments = materialize(hashed.mapInArrow(partial(_cut_segments, window, stride), _SEGMENTS))
+    extremes = {"one": "min(content)", "other": "max(content)", "first": "min(start)", "last": "max(last_start)"}
+    return _per_key(segments, ["anchor"], **extremes).where("one < other OR first < last").drop("content", *extremes)
 
 
 def _distinct_segments(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
@@ -211,6 +225,7 @@ def _cut_segments(window: int, stride: int, batches: Iterator[pa.RecordBatch]) -
             yield pa.record_batch(
                 {
                     "row": batch["row"].take(rows[first]),
+                    "content": batch["content"].take(rows[first]),
                     "start": starts[first] + in_text,
                     "last_start": starts[last] + in_text,
                     "copies": last - first + 1,
