@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.arrays import WHITE_SPACE, Ragged, Words, code_points, ngrams, recode, text_slices
 from footfall.llm.corpus import ids_and_texts
-from footfall.llm.tasks import share
+from footfall.llm.tasks import mapped_table, share
 from footfall.llm.vocabularies import ENCODED_AT_ONCE, ByteVocabulary, PieceVocabulary, WordEncoder
 from footfall.operators.joins import Lookup, look_up
 from footfall.scratch import materialize
@@ -80,7 +80,7 @@ def judge_fertility(
     encoders = {name: (WordEncoder(vocabulary), vocabulary.fallbacks()) for name, vocabulary in vocabularies.items()}
     measure_all = partial(_measure, share(docs.sparkSession, encoders))
     texts = ids_and_texts(docs, F.col("lang").cast("string"))
-    measured = materialize(texts.mapInArrow(measure_all, ", ".join(columns)).selectExpr("*", _BASE_FAILED))
+    measured = mapped_table(texts, measure_all, ", ".join(columns)).selectExpr("*", _BASE_FAILED)
 
     norms = [Lookup(_medians(measured, group, measures, bands), [group]) for group in ("lang", "script")]
     judged = look_up(measured, *norms, spread_by=["doc_id"]).withColumn("norm", F.coalesce("lang_norm", "script_norm"))

@@ -28,6 +28,7 @@ from footfall.llm import minhash
 from footfall.llm.arrays import SLICE_BYTES, Ragged, cuts_by_size, text_slices
 from footfall.llm.corpus import ids_and_texts, row_key, text_key
 from footfall.llm.minhash import COORDINATES
+from footfall.llm.tasks import mapped_table
 from footfall.operators.components import connected_components
 from footfall.operators.frames import stack
 from footfall.operators.joins import Lookup, look_up, narrow_to_batch
@@ -95,7 +96,7 @@ def drop_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) ->
 @materialized
 def _groups(docs: DataFrame, paths: ChosenPaths) -> DataFrame:
     texts = ids_and_texts(docs, row_key().alias("row"), text_key().alias("key"))
-    rows = materialize(texts.mapInArrow(partial(_sketch, paths.shingle_words), _SKETCHES))
+    rows = mapped_table(texts, partial(_sketch, paths.shingle_words), _SKETCHES)
     by_id = [F.asc_nulls_last("doc_id")]
     sketches = materialize(top_per_group(rows.where("n_shingles > 0"), ["key"], by_id, limit=1).drop("place"))
 
@@ -202,18 +203,17 @@ def _compare_tokens(members: DataFrame, paths: ChosenPaths) -> DataFrame:
     return members.groupBy("node").agg(listed).mapInArrow(compare, "keys array<binary>")
 
 
-@materialized
 def _confirm(candidates: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataFrame:
     """Edges ``(a, b)`` that span the texts which exact similarity connects within each candidate group."""
     wanted = materialize(candidates.select("key").distinct())
     needed = narrow_to_batch(texts.select("key", "text"), wanted, ["key"])
     needed = top_per_group(needed, ["key"], ["key"], limit=1).join(wanted, "key", "left_semi").drop("place")
-    return (
+    groups = (
         look_up(candidates, Lookup(materialize(needed), ["key"]), spread_by=["group"])
         .groupBy("group")
         .agg(F.collect_list(F.struct("key", "text")).alias("members"), F.sum(F.octet_length("text")).alias("bytes"))
-        .mapInArrow(partial(_compare_sets, paths), "a binary, b binary")
     )
+    return mapped_table(groups, partial(_compare_sets, paths), "a binary, b binary")
 
 
 def _uniform(*columns: str) -> Column:

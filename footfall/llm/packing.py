@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 
 from footfall.llm.arrays import SPREAD, Ragged, cuts_by_size, mix, ranges, running_total, text_slices
 from footfall.llm.corpus import ids_and_texts
-from footfall.llm.tasks import share
+from footfall.llm.tasks import mapped_table, share
 from footfall.llm.vocabularies import ENCODED_AT_ONCE, WordEncoder, WordVocabulary
 from footfall.operators.skew import find_hot_keys
-from footfall.scratch import materialize
 
 # BM25's usual constants: how quickly a term's count saturates, and how much a document's length discounts it.
 _K1, _B = 1.2, 0.75
@@ -67,7 +66,7 @@ def pack_by_retrieval(
     size = max(vocabulary.size, end_id + 1)
     kind = "<u2" if size <= 2**16 else "<u4"
     encode = partial(_encode, share(docs.sparkSession, WordEncoder(vocabulary)), end_id, size, kind)
-    encoded = materialize(ids_and_texts(docs).mapInArrow(encode, "doc_id bigint, ids binary, tokens bigint, topic int"))
+    encoded = mapped_table(ids_and_texts(docs), encode, "doc_id bigint, ids binary, tokens bigint, topic int")
     statistics = _corpus_statistics(encoded, size, kind)
 
     def pack(shard: pa.Table) -> pa.Table:

@@ -1,17 +1,22 @@
-"""Getting models and indexes of bounded size to the tasks that apply them."""
+"""Running Python over texts: getting models of bounded size to the tasks, and keeping their batches small."""
 
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.arrays import text_slices
 from footfall.llm.corpus import text_or_empty
+from footfall.scratch import materialize
+from footfall.session import with_settings
+
+# A batch is held twice by the JVM, outside its heap, and once more by Python. Spark's default suits narrow rows.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "7m"}
 
 
 class _WithItsCode:
@@ -38,3 +43,9 @@ def text_expression(spark: SparkSession, function: Callable[[pa.Array], pa.Array
         return pa.concat_arrays([shared.value(part["text"]) for part in slices])
 
     return F.arrow_udf(apply, result_type)(F.make_valid_utf8(text_or_empty()))
+
+
+def mapped_table(rows: DataFrame, function: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """The materialized result of a function over batches of the rows."""
+    with with_settings(rows.sparkSession, _SMALL_BATCHES):
+        return materialize(rows.mapInArrow(function, schema))

@@ -18,12 +18,14 @@ import sentencepiece
 import tiktoken
 import tokenizers
 
-from footfall.llm.arrays import Ragged
+from footfall.llm.arrays import Ragged, cuts_by_size
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # A ``WordEncoder`` goes through its memory on every call, so it is best given about this many bytes at a time.
 ENCODED_AT_ONCE = 2**23
+_WORDS_AT_ONCE = 2**15
+_MAX_LOTS = 256
 
 # How byte-level vocabularies cut a text before they merge its bytes.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -158,36 +160,50 @@ class WordVocabulary(Vocabulary):
 class WordEncoder:
     """Encodes texts word by word, and asks the vocabulary only about words that it has not met.
 
-    Beyond ``remembered_words`` it forgets the half that it met last, which are the rarer ones.
+    The new words of each call are remembered as one lot. Beyond ``remembered_words``, the latest half of the lots
+    is forgotten, since words that turn up late are the rarer ones.
     """
 
-    def __init__(self, vocabulary: Vocabulary, remembered_words: int = 2**21) -> None:
+    def __init__(self, vocabulary: Vocabulary, remembered_words: int = 1_500_000) -> None:
         self._vocabulary, self._limit = vocabulary, remembered_words
-        self._words = pa.array([], pa.large_string())
-        self._ids = Ragged.with_sizes(np.empty(0, np.uint32), [])
+        self._lots: list[tuple[pa.Array, Ragged]] = []
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of all words of each text, which must not be null."""
-        split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
-        words = split.flatten().dictionary_encode()
-        ids = self._recall(words.dictionary).take(words.indices.to_numpy())
-        return Ragged(ids.values, ids.offsets[split.offsets.to_numpy()])
+        uses, words = _numbered_words(texts)
+        known = self._recall(words)
+        pa.default_memory_pool().release_unused()
+        parts = []
+        for start, end in cuts_by_size(uses.sizes, _WORDS_AT_ONCE):
+            bounds = uses.offsets[start : end + 1]
+            ids = known.take(uses.values[bounds[0] : bounds[-1]])
+            parts.append(Ragged(ids.values, ids.offsets[bounds - bounds[0]]))
+        return Ragged.stack(parts)
 
     def _recall(self, words: pa.Array) -> Ragged:
-        if len(self._words) > self._limit:
-            kept = np.arange(self._limit // 2)
-            self._words, self._ids = self._words.take(kept), self._ids.take(kept)
-        asked_as = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
-
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
-        new_words = words.take(unknown)
-        new_ids = [self._ask(new_words[start : start + 512]) for start in range(0, len(new_words), 512)]
-        self._words, self._ids = pa.concat_arrays([self._words, new_words]), Ragged.stack([self._ids, *new_ids])
-        return self._ids.take(places)
+        """The ids of each of the distinct words."""
+        if sum(len(lot) for lot, _ in self._lots) > self._limit or len(self._lots) > _MAX_LOTS:
+            del self._lots[len(self._lots) // 2 :]
+        asked_as = pc.index_in(pa.chunked_array([lot for lot, _ in self._lots], words.type), value_set=words)
+        places, answers, unknown = [], [], np.ones(len(words), bool)
+        for lot, ids in self._lots:
+            asked, asked_as = asked_as[: len(lot)].fill_null(-1).to_numpy(), asked_as[len(lot) :]
+            places.append(asked[asked >= 0])
+            answers.append(ids.take(np.flatnonzero(asked >= 0)))
+            unknown[places[-1]] = False
+
+        new_words = words.filter(unknown)
+        new_ids = Ragged.stack([self._ask(new_words[at : at + 512]) for at in range(0, len(new_words) + 1, 512)])
+        self._lots.append((new_words, new_ids))
+        return Ragged.stack([*answers, new_ids]).take(np.argsort(np.concatenate([*places, np.flatnonzero(unknown)])))
 
     def _ask(self, words: pa.Array) -> Ragged:
         ids = self._vocabulary.encode_words(words.to_numpy(zero_copy_only=False).tolist())
         return Ragged.with_sizes(np.asarray(array("I", chain.from_iterable(ids))), list(map(len, ids)))
+
+
+def _numbered_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
+    """Each text's words as numbers, and the distinct words that these stand for."""
+    split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+    words = split.flatten().dictionary_encode()
+    return Ragged(words.indices.to_numpy(), split.offsets.to_numpy().astype(np.int64)), words.dictionary
