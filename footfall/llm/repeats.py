@@ -6,9 +6,8 @@ new rank, drops positions that have become unique, and doubles the offset until
 
 Ranking every byte would shuffle a hundred times the corpus. Three exact reductions come first:
 
-* A *window* is a string of the threshold's length. Its *anchor* is the substring with the least hash, so equal
-  windows have equal anchors in the same place. Consecutive windows with the same anchor form a *segment*, and
-  a segment whose anchor no other segment has is unique from the start.
+* Strings of the threshold's length, the *windows*, are grouped into *segments* by their *anchors* (see ``segments``).
+  A segment whose anchor no other segment has is unique from the start.
 * Copies of a whole text go whole, and count as one text in the search. Equal segments are ranked once, with their
   number of copies as a weight.
 * Only positions a multiple of the *stride* away from the anchor are ranked, since those correspond in equal windows.
@@ -18,16 +17,15 @@ Ranking every byte would shuffle a hundred times the corpus. Three exact reducti
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import SPREAD, Ragged, eight_bytes_at, mix, ranges, running_total, text_slices
+from footfall.llm.arrays import Ragged, ranges, running_total, text_slices
 from footfall.llm.corpus import row_key, text_or_empty
+from footfall.llm.segments import segments_of
 from footfall.operators.frames import stack
 from footfall.operators.skew import find_hot_keys
 from footfall.scratch import materialize, materialized
@@ -37,13 +35,6 @@ _BLOCKS_PER_WINDOW = 8
 # A position is its segment's number times this, plus its block. A segment is shorter than two windows.
 _POSITIONS_PER_SEGMENT = 4 * _BLOCKS_PER_WINDOW
 
-# Anchors are chosen for 2**16 windows at a time; the low bits of a hash hold its place among them.
-_WINDOWS_AT_ONCE = 2**16
-
-_SEGMENTS = (
-    "row binary, content bigint, start bigint, last_start bigint, copies bigint, length int, phase int, "
-    "anchor bigint, digest binary"
-)
 _RESULT = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 
 
@@ -93,8 +84,7 @@ def _copied_texts(texts: DataFrame) -> DataFrame:
 @materialized
 def _segments_with_shared_anchor(texts: DataFrame, window: int, stride: int) -> DataFrame:
     """The segments whose anchor occurs in different texts, or at different places of one."""
-    hashed = texts.select("row", "text", F.xxhash64("text").alias("content"))
-    segments = materialize(hashed.mapInArrow(partial(_cut_segments, window, stride), _SEGMENTS))
+    segments = segments_of(texts, window, stride)
     extremes = {"one": "min(content)", "other": "max(content)", "first": "min(start)", "last": "max(last_start)"}
     return _per_key(segments, ["anchor"], **extremes).where("one < other OR first < last").drop("content", *extremes)
 
@@ -171,6 +161,7 @@ def _repeated_windows(cores: DataFrame, segments: DataFrame, window: int, stride
         .withColumn("after", F.expr("substring(after, 1, length(after) - high + start)"))
         .selectExpr("segment", "start", "copies", "rank", "before", "after", "hash(rank, before, after) AS bucket")
     )
+    # The hash comes first only because numbers sort faster than bytes.
     refined = _tied(windows, ["bucket", "rank", "before", "after"])
     refined = refined.selectExpr("segment", "start AS low", "start AS high")
     settled = (rows.where("fewest_copies > 1").select("segment", "low", "high") for rows in (placed, contested))
@@ -202,59 +193,6 @@ def _per_key(rows: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame
     return measured
 
 
-def _cut_segments(window: int, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The segments of each text. Equal ones that follow each other, as in periodic text, become one row."""
-    for batch in batches:
-        texts = Ragged.from_arrow(batch["text"])
-        for base in range(0, len(texts.values) - window + 1, _WINDOWS_AT_ONCE):
-            data = texts.values[base : base + _WINDOWS_AT_ONCE + window - 1]
-            starts, ends, anchors, hashes = _runs_with_one_anchor(data, window)
-            rows = np.searchsorted(texts.offsets, base + anchors, "right") - 1
-            starts = np.maximum(starts, texts.offsets[rows] - base)
-            ends = np.minimum(ends, texts.offsets[rows + 1] - base)
-            inside = np.flatnonzero(ends - starts >= window)
-            if not len(inside):
-                continue
-
-            content, bounds = data.tobytes(), zip(starts[inside].tolist(), ends[inside].tolist())
-            digests = pa.array([xxhash.xxh3_128_digest(content[start:end]) for start, end in bounds])
-            identity = np.column_stack([Ragged.from_arrow(digests, "i8").values.reshape(-1, 2), rows[inside]])
-            is_new = np.append(True, (identity[1:] != identity[:-1]).any(axis=1))
-            first, last = inside[is_new], inside[np.roll(is_new, -1)]
-            in_text = base - texts.offsets[rows[first]]
-            yield pa.record_batch(
-                {
-                    "row": batch["row"].take(rows[first]),
-                    "content": batch["content"].take(rows[first]),
-                    "start": starts[first] + in_text,
-                    "last_start": starts[last] + in_text,
-                    "copies": last - first + 1,
-                    "length": (ends - starts)[first].astype(np.int32),
-                    "phase": ((anchors - starts) % stride)[first].astype(np.int32),
-                    "anchor": hashes[first].view(np.int64),
-                    "digest": digests.filter(is_new),
-                }
-            )
-
-
-def _runs_with_one_anchor(data: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """For each run of windows with the same anchor: its start and end, and the anchor's place and hash."""
-    hashed = min(8, max(1, window // 3))
-    hashes = mix((eight_bytes_at(data)[: len(data) - hashed + 1] << np.uint64(64 - 8 * hashed)) + SPREAD)
-    while 2 * hashed <= window // 3:
-        hashes = hashes[:-hashed] * (SPREAD + np.uint64(2 * hashed)) + hashes[hashed:]
-        hashed *= 2
-
-    place_bits = np.uint64((1 << (_WINDOWS_AT_ONCE + window).bit_length()) - 1)
-    least, among = (hashes & ~place_bits) | np.arange(len(hashes), dtype=np.uint64), 1
-    while step := min(among, window - hashed + 1 - among):
-        least, among = np.minimum(least[:-step], least[step:]), among + step
-
-    starts = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
-    anchors = (least[starts] & place_bits).astype(np.int64)
-    return starts, np.append(starts[1:], len(least)) + window - 1, anchors, hashes[anchors]
-
-
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge each text's spans where they touch, and remove them from it."""
     for batch in text_slices(batches):
