@@ -35,6 +35,7 @@ from footfall.schemas import (
 )
 from footfall.scratch import materialize
 from footfall.session import run_together
+from footfall.sources.table import Snapshot, Table
 from footfall.sources.warehouse import Dataset, Tables, Warehouse
 
 # What a key and the bookkeeping of a row add to the text of a member.
@@ -75,21 +76,15 @@ def resolve_members(
     natural key. They depend only on the values, so a replayed batch gets the same keys. Keys only rise,
     so the largest is looked for in the ``newest`` rows of each dimension alone, if those are given.
     """
-    matched = materialize(_match_members(events, stored))
-    texts = ", ".join(name for dimension in stored for name in dimension.natural_key)
-    size = f"octet_length(concat_ws('', {texts})) + {_BYTES_PER_MEMBER} AS size"
-    measured = [matched.selectExpr("dimension", "stored_key IS NULL AS is_new", size)] + [
-        rows.selectExpr(f"'{spec.name}' AS dimension", f"{spec.primary_key} AS key")
-        for spec, rows in (newest or stored).items()
-    ]
-    per_dimension = stack(measured).groupBy("dimension").agg(F.count_if("is_new"), F.sum("size"), F.max("key"))
-    summaries = {name: [value or 0 for value in values] for name, *values in per_dimension.collect()}
+    (matched, sizes), largest_keys = run_together(
+        events.sparkSession, [partial(_stage_members, events, stored), partial(_largest_keys, newest or stored)]
+    )
 
     def members_of(dimension: TableSpec) -> Members:
-        new_count, size_in_bytes, largest_key = summaries.get(dimension.name, (0, 0, 0))
+        new_count, size_in_bytes = sizes.get(dimension.name, (0, 0))
         new_rows = describe_members(matched.where("stored_key IS NULL"), dimension)
         if dimension.has_surrogate_key:
-            key = f"place + {largest_key} AS {dimension.primary_key}"
+            key = f"place + {largest_keys.get(dimension.name, 0)} AS {dimension.primary_key}"
             new_rows = _numbered(new_rows, dimension.natural_key, new_count).selectExpr(key, *new_rows.columns)
         known = matched.where(f"dimension = '{dimension.name}' AND stored_key IS NOT NULL")
         stored_keys = known.selectExpr(*dimension.natural_key, f"stored_key AS {dimension.primary_key}")
@@ -121,6 +116,20 @@ def describe_members(members: DataFrame, dimension: TableSpec) -> DataFrame:
     return rows.selectExpr(*list(dimension.columns)[dimension.has_surrogate_key :])
 
 
+def _largest_keys(rows_of: Mapping[TableSpec, DataFrame]) -> dict[str, int]:
+    keys = (rows.selectExpr(f"'{spec.name}' AS name", f"{spec.primary_key} AS key") for spec, rows in rows_of.items())
+    return dict(stack(keys).groupBy("name").max("key").collect())
+
+
+def _stage_members(events: DataFrame, stored: Mapping[TableSpec, DataFrame]) -> tuple[DataFrame, dict[str, list[int]]]:
+    """The matched members, written out, and for each dimension how many are new and how many bytes all take."""
+    matched = materialize(_match_members(events, stored))
+    texts = (name for dimension in stored for name in dimension.natural_key)
+    size = F.sum(F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_MEMBER)
+    per_dimension = matched.groupBy("dimension").agg(F.expr("count_if(stored_key IS NULL)"), size)
+    return matched, {name: figures for name, *figures in per_dimension.collect()}
+
+
 def _match_members(events: DataFrame, stored: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """The events' members with their ``stored_key``. A long dimension is probed by its own natural key first."""
     wanted, stored = distinct_members(events, list(stored)), dict(stored)
@@ -149,12 +158,14 @@ def merge_dimensions(
 ) -> list[Members]:
     """Add to each dimension table what the enriched events bring; returns all members they refer to."""
     tables = {dimension: warehouse.table(dimension) for dimension in dimensions}
-    before = {dimension: table.snapshot() for dimension, table in tables.items()}
-    stored = {dimension: tables[dimension].read(now) for dimension, now in before.items()}
-    newest = {
-        dimension: stored[dimension] if now.newest() == now else tables[dimension].read(now.newest())
-        for dimension, now in before.items()
-    }
+
+    def open_table(table: Table) -> tuple[Snapshot, DataFrame, DataFrame]:
+        now = table.snapshot()
+        rows = table.read(now)
+        return now, rows, rows if now.newest() == now else table.read(now.newest())
+
+    opened = run_together(events.sparkSession, (partial(open_table, table) for table in tables.values()))
+    before, stored, newest = (dict(zip(tables, part)) for part in zip(*opened))
 
     def append(members: Members) -> Members:
         if not members.new_count:
