@@ -97,10 +97,11 @@ def _distinct_segments(occurrences: DataFrame, texts: DataFrame) -> DataFrame:
         .groupBy("one.row")
         .agg(F.collect_list(F.struct("digest", "copies", "one.phase", "one.start", "one.length")).alias("parts"))
     )
-    cut = "part -> struct(part.digest, part.copies, part.phase, substring(text, part.start + 1, part.length) AS bytes)"
+    # The outer lambda fetches the text once. Reading the column for every part would copy all of it each time.
+    cut = "part -> struct(part.digest, part.copies, part.phase, substring(own, part.start + 1, part.length) AS bytes)"
     return (
         texts.join(wanted, "row")
-        .selectExpr(f"inline(transform(parts, {cut}))")
+        .selectExpr(f"inline(transform(array(text), own -> transform(parts, {cut}))[0])")
         .withColumn("segment", F.monotonically_increasing_id())
     )
 
