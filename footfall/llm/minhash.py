@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from footfall.llm.arrays import SPREAD, Ragged, Words, mix, ngrams
 
 COORDINATES = 128
+CHECKSUMS = 32
 
 _CELLS_AT_ONCE = 2**21
 
@@ -29,6 +30,13 @@ def minwise_tokens(sets: Ragged) -> np.ndarray:
     return np.column_stack([sets.reduce(np.minimum, elements * order) for order in orders])
 
 
+def checksums(sets: Ragged) -> np.ndarray:
+    """A sum over each of a few parts of every set. Unlike the tokens, these notice a single changed element."""
+    parts = sets.row_numbers() * CHECKSUMS + (sets.values % CHECKSUMS).astype(np.int64)
+    sums = np.bincount(parts, sets.values >> np.uint64(40), len(sets) * CHECKSUMS)
+    return sums.astype(np.int64).astype(np.uint32).reshape(-1, CHECKSUMS)
+
+
 def least_agreement(similarity: float, risk: float) -> int:
     """The number of equal tokens that two sets of that similarity fall short of with at most the given risk."""
     chances = (

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from footfall.llm import minhash
 from footfall.llm.arrays import SLICE_BYTES, Ragged, cuts_by_size, text_slices
 from footfall.llm.corpus import ids_and_texts, row_key, text_key
-from footfall.llm.minhash import COORDINATES
+from footfall.llm.minhash import CHECKSUMS, COORDINATES
 from footfall.llm.tasks import mapped_table
 from footfall.operators.components import connected_components
 from footfall.operators.frames import stack
@@ -154,7 +154,10 @@ def _children(members: DataFrame) -> DataFrame:
 
 
 def _with_differences(members: DataFrame) -> DataFrame:
-    """The members of large nodes, each with the coordinates where it ``differs`` from its node's most common tokens."""
+    """The members of large nodes, each with the coordinates where it ``differs`` from its node's most common tokens.
+
+    ``flaws`` also counts the differing checksums, so it is 0 only for the very text that the others are edits of.
+    """
     members = materialize(members.select("node", "texts", "key", "bytes", "tokens"))
     voters = members.where(_uniform("node", "key") * F.col("texts") < _VOTERS)
     common = (
@@ -164,16 +167,19 @@ def _with_differences(members: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("coordinate", "token")))["token"].alias("common"))
     )
-    differs = f"filter(sequence(0, {COORDINATES - 1}), at -> NOT tokens[at] <=> common[at]) AS differs"
-    joined = look_up(members, Lookup(materialize(common), ["node"]), spread_by=["key"])
-    return joined.selectExpr("node", "key", "bytes", "tokens", differs)
+    return (
+        look_up(members, Lookup(materialize(common), ["node"]), spread_by=["key"])
+        .withColumn("differs", F.expr("filter(sequence(0, size(tokens) - 1), at -> NOT tokens[at] <=> common[at])"))
+        .withColumns({"flaws": F.size("differs"), "differs": F.filter("differs", lambda at: at < COORDINATES)})
+        .drop("texts", "common")
+    )
 
 
 def _pairs_with_centre(members: DataFrame, paths: ChosenPaths) -> DataFrame:
     """Each large node's most typical member, paired with every other that may agree with it often enough."""
-    members = members.selectExpr("node", "key", "size(differs) AS distance")
+    members = members.selectExpr("node", "key", "flaws", "size(differs) AS distance", "hash(node, key) AS lot")
     slack = COORDINATES - paths.agreement
-    centres = members.groupBy("node").agg(F.min(F.struct("distance", "key")).alias("centre"))
+    centres = members.groupBy("node").agg(F.min(F.struct("flaws", "lot", "distance", "key")).alias("centre"))
     centres = Lookup(materialize(centres.where(f"centre.distance <= {slack}")), ["node"])
     return (
         look_up(members, centres, spread_by=["key"])
@@ -222,16 +228,18 @@ def _uniform(*columns: str) -> Column:
 
 
 def _sketch(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``tokens`` are the minwise ones followed by the checksums; small nodes need only the former's ``low_bytes``."""
     for batch in text_slices(batches):
         sets = minhash.shingle_sets(batch["text"], shingle_words)
-        tokens, bounds = minhash.minwise_tokens(sets).ravel(), np.arange(len(sets) + 1) * COORDINATES
+        minwise, rows = minhash.minwise_tokens(sets), np.arange(len(sets) + 1)
+        tokens = np.hstack([minwise, minhash.checksums(sets)]).view(np.int32)
         yield pa.record_batch(
             {
                 **{name: batch[name] for name in ("doc_id", "row", "key")},
                 "bytes": Ragged.from_arrow(batch["text"]).sizes,
                 "n_shingles": sets.sizes,
-                "tokens": pa.ListArray.from_arrays(bounds, tokens.view(np.int32)),
-                "low_bytes": Ragged(tokens.astype(np.uint8), bounds).to_arrow(),
+                "tokens": pa.ListArray.from_arrays(rows * (COORDINATES + CHECKSUMS), tokens.ravel()),
+                "low_bytes": Ragged(minwise.astype(np.uint8).ravel(), rows * COORDINATES).to_arrow(),
             }
         )
 

@@ -36,8 +36,10 @@ def test_groups_equal_those_of_comparing_all_pairs(either_size):
 
 def test_a_group_far_larger_than_a_node_is_found_through_its_original(large):
     # Most variants are similar enough to the original and not to each other, and unrelated texts share a passage.
-    original, passage = prose(1, 200), prose(2, 60)
+    original, passage = prose(1, 188), prose(2, 60)
     texts = [*(edited(original, seed, 4 + seed % 3) for seed in range(200)), original]
+    # These differ from the original too little for their minwise tokens to show it.
+    texts += [f"{original} more{number} words{number}" for number in range(400)]
     texts += [f"{passage} {prose(1000 + seed // 2, 60)} {seed}" for seed in range(100)]
     texts += [prose(3, 30) + " " * spaces for spaces in range(40)]
     rows = list(enumerate(texts))
