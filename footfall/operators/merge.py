@@ -29,6 +29,7 @@ def insert_absent(
 
     A long history is filtered by the rows before it is shuffled. ``near`` turns the rows into a
     condition that all their stored copies meet, so that the rest of the history is not read at all.
+    Rows are written in order of their keys, which lets the reader skip most pages of a file too.
     """
     before = table.snapshot()
     histories = [table.read(before)] if before.folders else []
@@ -36,7 +37,7 @@ def insert_absent(
         histories.append(also_stored)
     if histories:
         rows = _not_in(stack(history.select(*keys) for history in histories), rows, keys, near)
-    table.append(rows, based_on=before)
+    table.append(rows.sortWithinPartitions(*keys), based_on=before)
 
 
 def _not_in(stored: DataFrame, rows: DataFrame, keys: Sequence[str], near: Vicinity | None) -> DataFrame:

@@ -62,7 +62,7 @@ class Totals:
 
 @dataclass(frozen=True)
 class CurrentRows:
-    """The row last written for each key. Writing the same rows twice changes nothing."""
+    """The row last written for each key, stored in order of the keys. Writing the same rows twice changes nothing."""
 
     table: Table
     keys: Sequence[str]
@@ -75,8 +75,8 @@ class CurrentRows:
         if removed is not None:
             changes.append(removed.select(*rows.columns, F.lit(False).alias("_live")))
         stamped = stack(changes).withColumn("_revision", F.lit(own.revision + 1).cast("bigint"))
-        self.table.append(stamped, own, source_revision)
-        self.table.fold(self._merged, self.fold_after)
+        self.table.append(stamped.sortWithinPartitions(*self.keys), own, source_revision)
+        self.table.fold(lambda stored: self._merged(stored).orderBy(*self.keys), self.fold_after)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         """The current rows. ``narrow`` may drop any changes of a key, but its last one only with all others."""

@@ -37,7 +37,7 @@ class LiveVisits:
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         self._log = Table(spark, f"{target}/events")
-        self._visits = CurrentRows(Table(spark, f"{target}/visits"), ["device_id", "started_at"])
+        self._visits = CurrentRows(Table(spark, f"{target}/visits"), ["started_at", "device_id"])
 
     def start(self, events: DataFrame, options: QueryOptions) -> StreamingQuery:
         entries = events.where(F.isnotnull("id") & on_timeline()).select(
@@ -50,7 +50,7 @@ class LiveVisits:
         return start_query(entries, self._add, options)
 
     def read(self) -> DataFrame:
-        return self._visits.read()
+        return self._visits.read().select("device_id", "started_at", "ended_at", "events", "has_cart")
 
     def _add(self, entries: DataFrame) -> None:
         """Log the events and update their visits. Visits count distinct ids, so logging twice is harmless."""
