@@ -73,7 +73,8 @@ def pack_by_retrieval(
         shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
         ids = Ragged.from_arrow(shard["ids"].combine_chunks(), kind)
         order = _fill_windows(_Index(ids, statistics, query_terms), ids.sizes.tolist(), window)
-        return _cut_pieces(shard["doc_id"].take(order), ids.take(order), window, shard["shard"][0].as_py() << 32)
+        in_order = Ragged.from_arrow(shard["ids"].take(order).combine_chunks(), kind)
+        return _cut_pieces(shard["doc_id"].take(order), in_order, window, shard["shard"][0].as_py() << 32)
 
     return _with_shards(encoded, shard_tokens).groupBy("shard").applyInArrow(pack, _PIECES)
 

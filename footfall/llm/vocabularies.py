@@ -131,25 +131,31 @@ class WordVocabulary(Vocabulary):
         if self._encode("one two\n\nthree") != list(chain(*map(self._encode, ["one", "two", "three"]))):
             raise ValueError(f"{name} has tokens for white space, so it cannot encode word by word")
         probes = [f"{letter}a{letter}{end}" for letter in _LETTERS for end in ("", *_PUNCTUATION, _PUNCTUATION)]
-        self._has_plain_words = all(self._encode_if_plain(word) == self._encode(word) for word in probes)
+        self._has_plain_words = self._encode_directly(probes) == list(map(self._encode, probes))
 
     @property
     def size(self) -> int:
         return self.tokenizer.get_vocab_size()
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
-        return [self._has_plain_words and self._encode_if_plain(word) or self._encode(word) for word in words]
+        return self._encode_directly(words) if self._has_plain_words else list(map(self._encode, words))
 
     def _encode(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_if_plain(self, word: str) -> list[int] | None:
-        if not (plain := _PLAIN_WORD.fullmatch(word)):
-            return None
-        letters, punctuation = plain[1].lower(), plain[2]
-        tokenize = self.tokenizer.model.tokenize
-        tokens = tokenize(letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTE_NAMES))
-        return [token.id for token in (tokens + tokenize(punctuation) if punctuation else tokens)]
+    def _encode_directly(self, words: list[str]) -> list[list[int]]:
+        tokenize, endings, ids = self.tokenizer.model.tokenize, {"": []}, []
+        for word, plain in zip(words, map(_PLAIN_WORD.fullmatch, words)):
+            if not plain:
+                ids.append(self._encode(word))
+                continue
+            letters, punctuation = plain[1].lower(), plain[2]
+            if not letters.isascii():
+                letters = letters.encode().decode("latin-1").translate(_BYTE_NAMES)
+            if punctuation not in endings:
+                endings[punctuation] = [token.id for token in tokenize(punctuation)]
+            ids.append([token.id for token in tokenize(letters)] + endings[punctuation])
+        return ids
 
     def _build(self) -> tokenizers.Tokenizer:
         # Spark already runs one task per core.
@@ -171,17 +177,17 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of all words of each text, which must not be null."""
         uses, words = _numbered_words(texts)
-        known = self._recall(words)
+        known, rows = self._recall(words)
         pa.default_memory_pool().release_unused()
         parts = []
         for start, end in cuts_by_size(uses.sizes, _WORDS_AT_ONCE):
             bounds = uses.offsets[start : end + 1]
-            ids = known.take(uses.values[bounds[0] : bounds[-1]])
+            ids = known.take(rows[uses.values[bounds[0] : bounds[-1]]])
             parts.append(Ragged(ids.values, ids.offsets[bounds - bounds[0]]))
         return Ragged.stack(parts)
 
-    def _recall(self, words: pa.Array) -> Ragged:
-        """The ids of each of the distinct words."""
+    def _recall(self, words: pa.Array) -> tuple[Ragged, np.ndarray]:
+        """The ids of the distinct words, and for each word its row among them."""
         if sum(len(lot) for lot, _ in self._lots) > self._limit or len(self._lots) > _MAX_LOTS:
             del self._lots[len(self._lots) // 2 :]
         asked_as = pc.index_in(pa.chunked_array([lot for lot, _ in self._lots], words.type), value_set=words)
@@ -195,7 +201,9 @@ class WordEncoder:
         new_words = words.filter(unknown)
         new_ids = Ragged.stack([self._ask(new_words[at : at + 512]) for at in range(0, len(new_words) + 1, 512)])
         self._lots.append((new_words, new_ids))
-        return Ragged.stack([*answers, new_ids]).take(np.argsort(np.concatenate([*places, np.flatnonzero(unknown)])))
+        rows = np.empty(len(words), np.int64)
+        rows[np.concatenate([*places, np.flatnonzero(unknown)])] = np.arange(len(words))
+        return Ragged.stack([*answers, new_ids]), rows
 
     def _ask(self, words: pa.Array) -> Ragged:
         ids = self._vocabulary.encode_words(words.to_numpy(zero_copy_only=False).tolist())
