@@ -87,14 +87,16 @@ class Ragged:
 
     def counted(self) -> tuple[Ragged, np.ndarray]:
         """Each row's distinct values in ascending order, and beside them how often the row holds each."""
-        values = self.values.copy()
+        # On most processors NumPy has vector instructions only for sorting numbers of 32 bits or more.
+        values = self.values.astype(np.int32 if self.values.itemsize < 4 else self.values.dtype)
         for start, end in pairwise(self.offsets.tolist()):
             values[start:end].sort()
         is_first = np.ones(len(values) + 1, bool)
         is_first[1:-1] = values[1:] != values[:-1]
         is_first[self.offsets] = True
         firsts = np.flatnonzero(is_first)
-        return Ragged(values[firsts[:-1]], np.searchsorted(firsts, self.offsets)), np.diff(firsts)
+        distinct = values[firsts[:-1]].astype(self.values.dtype, copy=False)
+        return Ragged(distinct, np.searchsorted(firsts, self.offsets)), np.diff(firsts)
 
     def distinct(self) -> Ragged:
         return self.counted()[0]

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import base64
+import codecs
 import os
 import re
 import string
 from array import array
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 from typing import Any
@@ -27,6 +29,9 @@ ENCODED_AT_ONCE = 2**23
 _WORDS_AT_ONCE = 2**15
 _MAX_LOTS = 256
 
+# Tokenizers answer with a Python list per word. So few of them are gone before the garbage collector looks at them.
+_ASKED_AT_ONCE = 512
+
 # How byte-level vocabularies cut a text before they merge its bytes.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -34,11 +39,10 @@ _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 _LONGEST_GAP = 100_000
 
 _LETTERS, _PUNCTUATION = "".join(filter(str.isalpha, map(chr, range(256)))), string.punctuation.replace("'", "")
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_PUNCTUATION)}]*)")
 
 # Byte-level models name a byte by its Latin-1 character, and number the invisible ones from U+0100 on.
 _INVISIBLE_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-_BYTE_NAMES = [256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)]
+_BYTE_NAMES = bytes(range(256)).decode("latin-1").translate(dict(zip(_INVISIBLE_BYTES, range(256, 512))))
 
 
 class Vocabulary:
@@ -61,8 +65,15 @@ class Vocabulary:
             self._tokenizer = self._build()
         return self._tokenizer
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
+    def encode_words(self, words: pa.Array) -> Ragged:
         """The token ids of each word, as it is encoded after a space."""
+        ids, sizes = array("I"), []
+        for encoded in map(self._encode_each, _few_at_a_time(words)):
+            ids.extend(chain.from_iterable(encoded))
+            sizes += map(len, encoded)
+        return Ragged.with_sizes(np.asarray(ids), sizes)
+
+    def _encode_each(self, words: list[str]) -> list[list[int]]:
         raise NotImplementedError
 
     def _build(self) -> Any:
@@ -72,14 +83,14 @@ class Vocabulary:
 class PieceVocabulary(Vocabulary):
     """A SentencePiece model, which spells characters that it does not know as single bytes."""
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        return self.tokenizer.encode(words, num_threads=1)
-
     def fallbacks(self) -> np.ndarray:
         """By id, whether the token stands for a single byte or for something unknown."""
         model = self.tokenizer
         return np.array([model.is_byte(token) or model.is_unknown(token) for token in range(model.vocab_size())])
 
+    def _encode_each(self, words: list[str]) -> list[list[int]]:
+        return self.tokenizer.encode(words, num_threads=1)
+
     def _build(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self._definition)
 
@@ -91,10 +102,6 @@ class ByteVocabulary(Vocabulary):
         """The token ids of each whole text. The names of special tokens are ordinary text."""
         return Ragged.from_rows([self._encode_one(text) for text in texts.to_pylist()])
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        encode = self.tokenizer.encode_ordinary
-        return [encode(f" {word}") if word else [] for word in words]
-
     def fallbacks(self) -> np.ndarray:
         """By id, whether the token holds only a part of some character."""
         return np.array([content.decode(errors="ignore").encode() != content for content in self._contents()])
@@ -106,6 +113,10 @@ class ByteVocabulary(Vocabulary):
     def _contents(self) -> list[bytes]:
         return self.tokenizer.decode_tokens_bytes(range(self.tokenizer.n_vocab))
 
+    def _encode_each(self, words: list[str]) -> list[list[int]]:
+        encode = self.tokenizer.encode_ordinary
+        return [encode(f" {word}") if word else [] for word in words]
+
     def _encode_one(self, text: str) -> np.ndarray:
         cuts = []
         if len(text) > _LONGEST_GAP:
@@ -131,31 +142,44 @@ class WordVocabulary(Vocabulary):
         if self._encode("one two\n\nthree") != list(chain(*map(self._encode, ["one", "two", "three"]))):
             raise ValueError(f"{name} has tokens for white space, so it cannot encode word by word")
         probes = [f"{letter}a{letter}{end}" for letter in _LETTERS for end in ("", *_PUNCTUATION, _PUNCTUATION)]
-        self._has_plain_words = self._encode_directly(probes) == list(map(self._encode, probes))
+        direct, usual = self._encode_directly(pa.array(probes)), super().encode_words(pa.array(probes))
+        self._has_plain_words = direct.to_arrow() == usual.to_arrow()
 
     @property
     def size(self) -> int:
         return self.tokenizer.get_vocab_size()
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        return self._encode_directly(words) if self._has_plain_words else list(map(self._encode, words))
+    def encode_words(self, words: pa.Array) -> Ragged:
+        return self._encode_directly(words) if self._has_plain_words else super().encode_words(words)
+
+    def _encode_each(self, words: list[str]) -> list[list[int]]:
+        return list(map(self._encode, words))
 
     def _encode(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_directly(self, words: list[str]) -> list[list[int]]:
-        tokenize, endings, ids = self.tokenizer.model.tokenize, {"": []}, []
-        for word, plain in zip(words, map(_PLAIN_WORD.fullmatch, words)):
-            if not plain:
-                ids.append(self._encode(word))
-                continue
-            letters, punctuation = plain[1].lower(), plain[2]
-            if not letters.isascii():
-                letters = letters.encode().decode("latin-1").translate(_BYTE_NAMES)
-            if punctuation not in endings:
-                endings[punctuation] = [token.id for token in tokenize(punctuation)]
-            ids.append([token.id for token in tokenize(letters)] + endings[punctuation])
-        return ids
+    def _encode_directly(self, words: pa.Array) -> Ragged:
+        """A plain word is a stem of letters and an ending of punctuation. Each distinct one is merged once."""
+        stems, endings = pc.ascii_rtrim(words, _PUNCTUATION), pc.utf8_ltrim(words, _LETTERS)
+        in_stem, in_ending, in_word = (pc.binary_length(part).to_numpy() for part in (stems, endings, words))
+        is_plain = (in_stem > 0) & (in_stem + in_ending == in_word)
+        halves = [pc.if_else(is_plain, half, "") for half in (pc.utf8_lower(stems), endings)]
+        parts = pa.concat_arrays(halves).dictionary_encode()
+
+        merged, others = self._merge_bytes(parts.dictionary), super().encode_words(words.filter(~is_plain))
+        rows = parts.indices.to_numpy().reshape(2, -1).T.copy()
+        rows[~is_plain, 0] = len(merged) + np.arange(len(others))
+        ids = Ragged.stack([merged, others]).take(rows.ravel())
+        return Ragged(ids.values, ids.offsets[::2])
+
+    def _merge_bytes(self, parts: pa.Array) -> Ragged:
+        tokenize, ids, sizes = self.tokenizer.model.tokenize, array("I"), []
+        for few in _few_at_a_time(parts):
+            named, _ = codecs.charmap_decode(" ".join(few).encode(), "strict", _BYTE_NAMES)
+            merged = list(map(tokenize, named.split(_BYTE_NAMES[ord(" ")])))
+            ids.fromlist([token.id for tokens in merged for token in tokens])
+            sizes += map(len, merged)
+        return Ragged.with_sizes(np.asarray(ids), sizes)
 
     def _build(self) -> tokenizers.Tokenizer:
         # Spark already runs one task per core.
@@ -199,15 +223,16 @@ class WordEncoder:
             unknown[places[-1]] = False
 
         new_words = words.filter(unknown)
-        new_ids = Ragged.stack([self._ask(new_words[at : at + 512]) for at in range(0, len(new_words) + 1, 512)])
+        new_ids = self._vocabulary.encode_words(new_words)
         self._lots.append((new_words, new_ids))
         rows = np.empty(len(words), np.int64)
         rows[np.concatenate([*places, np.flatnonzero(unknown)])] = np.arange(len(words))
         return Ragged.stack([*answers, new_ids]), rows
 
-    def _ask(self, words: pa.Array) -> Ragged:
-        ids = self._vocabulary.encode_words(words.to_numpy(zero_copy_only=False).tolist())
-        return Ragged.with_sizes(np.asarray(array("I", chain.from_iterable(ids))), list(map(len, ids)))
+
+def _few_at_a_time(words: pa.Array) -> Iterator[list[str]]:
+    for start in range(0, len(words), _ASKED_AT_ONCE):
+        yield words.slice(start, _ASKED_AT_ONCE).to_numpy(zero_copy_only=False).tolist()
 
 
 def _numbered_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:

@@ -4,6 +4,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from footfall.llm.packing import assemble_sequences, pack_by_retrieval
 from footfall.llm.vocabularies import WordEncoder, WordVocabulary
@@ -70,6 +72,13 @@ def test_an_encoder_that_forgets_still_gives_the_ids_of_the_whole_text(vocabular
         assert [ids[row].tolist() for row in range(3)] == [ids_of(vocabulary, text) for text in texts]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text(st.sampled_from("aZéÉßµÿİ東😀7'.,!<|>\xa0\xad"), max_size=6), max_size=12))
+def test_any_word_gets_the_ids_that_the_tokenizer_gives_it(vocabulary, words):
+    ids = vocabulary.encode_words(pa.array(words, pa.string()))
+    assert [ids[row].tolist() for row in range(len(ids))] == [ids_of(vocabulary, word) for word in words]
+
+
 def test_a_vocabulary_with_tokens_for_white_space_is_refused():
     with pytest.raises(ValueError):
         WordVocabulary("byte_bpe_50k.json")
