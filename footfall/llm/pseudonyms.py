@@ -23,6 +23,30 @@ Cipher = Callable[[Column, Column], Column]
 # The days from 1900 to 2099 as two digits: there are 17 * 4297 of them.
 _FIRST_DAY, _DAY_RADICES = "1900-01-01", (17, 4297)
 
+# Three in five days fall after the 12th of their month, so this many permutations reach one for all practical purposes.
+_LONGEST_WALK = 64
+
+# The countries that issue IBANs of each length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+
 # In an e-mail address, a character is replaced by another of its alphabet.
 _ALPHABETS = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
 
@@ -45,9 +69,10 @@ def pseudonymized(text: Column | str, key: str, inverse: bool = False) -> Column
     * ``card``: 13 to 19 digits with a valid Luhn digit. The first digit stays and the last is computed anew.
     * ``iban``: valid by its remainder of 97. Its letters stay and its check digits are computed anew.
     * ``ssn``: an area, group and serial number that can be issued.
-    * ``phone``: North American numbers, and international ones of 8 to 15 digits, which keep their first three.
+    * ``phone``: North American numbers, and international ones of 8 digits or more, which keep their first three.
     * ``ip``: four numbers up to 255, each of which keeps its number of digits.
     * ``date``: a real day from 1900 to 2099 as ``YYYY-MM-DD``, ``YYYY/MM/DD``, ``DD.MM.YYYY`` or ``MM/DD/YYYY``.
+      What can only be ``DD/MM/YYYY`` stays so, and has a pseudonym of its own where the usual one would not show that.
     * ``email``: the letters and digits before the ``@``.
 
     Separators, case and length stay, and a value gets the same pseudonym however it is punctuated. Candidates that
@@ -136,6 +161,17 @@ def _iban(value: Column, cipher: Cipher) -> Column:
     return F.when(completed(account) == value, let(other_account, completed))
 
 
+def _iban_pattern() -> str:
+    """In groups of four, an IBAN ends where its country says, so that a number or word after it is not taken in."""
+    known = []
+    for length, countries in _IBAN_COUNTRIES.items():
+        groups, rest = divmod(length - 4, 4)
+        last = f" [0-9A-Z]{{{rest}}}" if rest else ""
+        known.append(rf"(?:{'|'.join(countries.split())})\d\d(?: [0-9A-Z]{{4}}){{{groups}}}{last}")
+    of_any_country = r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d{1,3})?)"
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{'|'.join([*known, of_any_country])})"
+
+
 def _social_security_number(value: Column, cipher: Cipher) -> Column:
     def written(parts: Column) -> Column:
         skips_666 = (parts[0] >= 665).cast("int")
@@ -179,20 +215,33 @@ def _ip_address(value: Column, cipher: Cipher) -> Column:
     return let(F.split(value, r"\.").cast("array<bigint>"), replace)
 
 
-def _date(fields: str, value: Column, cipher: Cipher) -> Column:
-    """``fields`` gives the order of year, month and day, such as ``dmy``."""
+def _date(fields: str, value: Column, cipher: Cipher, from_day: int = 1) -> Column:
+    """``fields`` gives the order of year, month and day, such as ``dmy``.
+
+    Dates from the ``from_day`` of a month on are permuted among themselves, by repeating the permutation until it
+    gives another of them (Black and Rogaway, 2002).
+    """
     first_day, (groups, group_size) = F.lit(_FIRST_DAY).cast("date"), _DAY_RADICES
 
-    def written(digits: Column) -> Column:
-        parts = F.split(F.date_add(first_day, (digits[0] * group_size + digits[1]).cast("int")).cast("string"), "-")
+    def permuted(day: Column) -> Column:
+        number = F.date_diff(day, first_day)
+        moved = cipher(F.array(F.floor(number / group_size), number % group_size), F.lit(list(_DAY_RADICES)))
+        return let(moved, lambda digits: F.date_add(first_day, (digits[0] * group_size + digits[1]).cast("int")))
+
+    def walk(day: Column, step: Column) -> Column:
+        return F.when((step > 1) & (F.day(day) >= from_day), day).otherwise(permuted(day))
+
+    def written(day: Column) -> Column:
+        parts = F.split(day.cast("string"), "-")
         return _with_digits(value, _digits(F.concat(*(parts["ymd".index(field)] for field in fields))))
 
-    def replace(number: Column) -> Column:
-        moved = cipher(F.array(F.floor(number / group_size), number % group_size), F.lit(list(_DAY_RADICES)))
-        return F.when(number.between(0, groups * group_size - 1), let(moved, written))
+    def replace(day: Column) -> Column:
+        steps = F.sequence(F.lit(1), F.lit(1 if from_day == 1 else _LONGEST_WALK))
+        is_valid = F.date_diff(day, first_day).between(0, groups * group_size - 1) & (F.day(day) >= from_day)
+        return F.when(is_valid, let(F.aggregate(steps, day, walk), written))
 
-    day = F.concat_ws("-", *(F.split(value, "[-./]")[fields.index(field)] for field in "ymd")).try_cast("date")
-    return let(F.date_diff(day, first_day), replace)
+    year_first = F.concat_ws("-", *(F.split(value, "[-./]")[fields.index(field)] for field in "ymd"))
+    return let(year_first.try_cast("date"), replace)
 
 
 def _email_address(value: Column, cipher: Cipher) -> Column:
@@ -210,16 +259,23 @@ def _email_address(value: Column, cipher: Cipher) -> Column:
     return F.concat(_interleave(F.split(mailbox, movable), let(own_alphabets, replace)), F.lit("@"), domain)
 
 
+# Plain or in groups, with the area code in brackets, and with more dots than a decimal number or an amount has.
+_INTERNATIONAL_PHONES = (
+    r"\+[2-9](?:[ -]?\d){7,14}",
+    r"\+[2-9]\d{0,2} ?\(\d{1,4}\)(?:[ -]?\d){6,10}",
+    r"\+[2-9]\d{0,2}\.\d{1,3}(?:\.\d\d){3,4}",
+)
 _EMAIL = _Format("email", _IN_MAILBOX + r"{1,64}+@(?:[\p{L}0-9-]{1,63}+\.){1,8}[A-Za-z]{2,63}", _email_address)
 _NUMBERS = (
-    _Format("iban", r"[A-Z]{2}\d{2}(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d{1,3})?)", _iban),
+    _Format("iban", _iban_pattern(), _iban),
     _Format("date", r"\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d", partial(_date, "ymd"), after=r"(?![.-]?\d)"),
     _Format("date", r"\d\d\.\d\d\.\d{4}", partial(_date, "dmy")),
     _Format("date", r"\d\d/\d\d/\d{4}", partial(_date, "mdy")),
+    _Format("date", r"\d\d/\d\d/\d{4}", partial(_date, "dmy", from_day=13)),
     _Format("ip", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     _Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     _Format("phone", r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1\d{10}", _north_american_phone),
-    _Format("phone", r"\+[2-9](?:[ -]?\d){7,14}", _international_phone),
+    _Format("phone", "|".join(_INTERNATIONAL_PHONES), _international_phone),
     _Format("card", r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
 )
 _ANY_NUMBER = "|".join(f"(?:{form.pattern}){form.after}" for form in _NUMBERS)

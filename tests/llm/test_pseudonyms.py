@@ -17,15 +17,19 @@ from tests.support import evaluate, plan_of
 KEY = "a key for tests"
 VALID = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005"],
-    "iban": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"],
+    "iban": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"],
     "ssn": ["123-45-6789", "667-01-0001"],
-    "phone": ["+1 (212) 555-0187", "212-555-0187", "+12125550187", "+49 30 5550187"],
+    "phone": [
+        *("+1 (212) 555-0187", "212-555-0187", "+12125550187"),
+        *("+49 30 5550187", "+49 (30) 555-0187", "+33.1.99.00.12.34"),
+    ],
     "ip": ["192.0.2.17", "10.200.30.4"],
-    "date": ["1984-02-29", "29.02.1984", "02/29/1984"],
+    "date": ["1984-02-29", "29.02.1984", "02/29/1984", "29/02/1984"],
     "email": ["Jo.Doe+42@example.com", "zoé@mail.example.org"],
 }
 INVALID = ["4111111111111112", "DE88370400440532013000", "666-12-3456", "123-00-4567", "300.1.1.1", "1.2.3.4.5"]
 INVALID += ["01.2.3.4", "1983-02-29", "1850-01-01", "13/13/2000", "a@b", "id4111111111111111", "version 2.0, page 17"]
+INVALID += ["31/04/2000", "+48.8583701", "+25.000.000.000"]
 
 
 def replaced(spark, values, key=KEY, inverse=False):
@@ -48,6 +52,7 @@ def test_valid_values_change_within_their_format_and_others_stay(spark):
 
     assert pseudonyms["4111111111111111"] == pseudonyms["4111 1111 1111 1111"]
     assert pseudonyms["+1 (212) 555-0187"] == "1" + pseudonyms["212-555-0187"] == pseudonyms["+12125550187"]
+    assert pseudonyms["+49 30 5550187"] == pseudonyms["+49 (30) 555-0187"]
     day = date.fromisoformat(pseudonyms["1984-02-29"])
     assert (pseudonyms["29.02.1984"], pseudonyms["02/29/1984"]) == (f"{day:%d%m%Y}", f"{day:%m%d%Y}")
 
@@ -63,6 +68,21 @@ def test_only_the_same_key_turns_pseudonyms_back(spark):
     assert all(result["text"] != text for result, text in zip(replaced(spark, values[:18], "another key"), hidden))
 
 
+def test_an_iban_is_replaced_whatever_follows_it(spark):
+    iban, followers = "BE68 5390 0754 7034", ["", " 100 euros", " BANK", " 2024"]
+    alone, *followed = (result["text"] for result in replaced(spark, [iban + after for after in followers]))
+    assert alone != iban and followed == [alone + after for after in followers[1:]]
+
+
+def test_dates_with_the_day_first_stay_apart_from_those_with_the_month_first(spark):
+    days = [date(1984, 1, 1) + timedelta(number) for number in range(366)]
+    values = [f"{day:%d/%m/%Y}" for day in days]
+    hidden = [result["text"] for result in replaced(spark, values)]
+    assert all(text != value for text, value in zip(hidden, values))
+    assert [int(text[:2]) > 12 for text in hidden] == [day.day > 12 for day in days]
+    assert [result["text"] for result in replaced(spark, hidden, inverse=True)] == values
+
+
 def test_the_network_permutes_its_whole_domain(spark):
     digits = F.expr("array(value % 7, value div 7 % 10, value div 70)")
     found = evaluate(spark, "int", range(210), permute(digits, F.lit([7, 10, 3]), F.lit(KEY)))
