@@ -81,7 +81,7 @@ def write_archives(
 def read_archives(
     spark: SparkSession, folder: str, split_bytes: int | None = None, skip_damage: bool = False
 ) -> DataFrame:
-    """Every record of the ``*.warc.gz`` files in the folder, with its headers and payload.
+    """Every record of the ``*.warc.gz`` files in the folder or below it, with its headers and payload.
 
     Files are cut into ranges of ``split_bytes``, by default small enough to occupy all cores. A task scans its
     range for the gzip magic, accepts the first candidate that decodes as a WARC record, and owns all records
@@ -89,7 +89,8 @@ def read_archives(
 
     Damaged bytes fail the job, or are passed over with ``skip_damage``. Empty files and folders give no rows.
     """
-    files = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.warc.gz").select("path", "length")
+    listing = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    files = listing.select("path", "length")
     total = files.agg(F.sum("length")).first()[0] or 0
     if split_bytes is None:
         share = total // (2 * spark.sparkContext.defaultParallelism)

@@ -14,6 +14,9 @@ _VERSION_PREFIX = b"WARC/1."
 _BLANK_LINE = b"\r\n\r\n"
 _MANDATORY_HEADERS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 
+_SENT_IN_CHUNKS = re.compile(rb"\r\ntransfer-encoding:[^\r]*chunked", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r]*)?\r\n")
+
 # Deflate copies at most this many bytes verbatim in one go. An archive inside a payload can therefore
 # look like an unbroken chain of members for no longer than that.
 _LONGEST_VERBATIM_RUN = 2**16
@@ -34,9 +37,11 @@ class Record(NamedTuple):
     block: bytes
 
     def payload(self) -> bytes:
-        """The block without its HTTP headers, if it has any."""
-        is_http = self.headers.get("content-type", "").lower().startswith("application/http")
-        return self.block.partition(_BLANK_LINE)[2] if is_http else self.block
+        """The block without its HTTP headers, if it has any, and in one piece if it was sent in chunks."""
+        if not self.headers.get("content-type", "").lower().startswith("application/http"):
+            return self.block
+        head, _, body = self.block.partition(_BLANK_LINE)
+        return _joined_chunks(body) if _SENT_IN_CHUNKS.search(head) else body
 
 
 def encode_record(headers: Mapping[str, object], block: bytes) -> bytes:
@@ -74,6 +79,17 @@ def records_starting_in(file: BinaryIO, size: int, start: int, end: int, skip_da
             raise DamagedArchive(f"no valid record shortly after byte {record.end}")
 
 
+def _joined_chunks(body: bytes) -> bytes:
+    """Some crawlers join the chunks and keep the header, so a body that is no whole series of chunks stays as it is."""
+    chunks, start = [], 0
+    while line := _CHUNK_SIZE.match(body, start):
+        if not (size := int(line[1], 16)):
+            return b"".join(chunks)
+        chunks.append(body[line.end() : line.end() + size])
+        start = line.end() + len(chunks[-1]) + len(b"\r\n")
+    return body
+
+
 def _valid_members(file: BinaryIO, start: int, end: int) -> Iterator[Record]:
     """Every record that can be decoded at an occurrence of the gzip magic in the range."""
     while start < end:

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from footfall.llm.warc import read_archives, resolve_revisits, write_archives
-from footfall.llm.warc_records import GZIP_MAGIC, DamagedArchive, encode_record, records_starting_in
+from footfall.llm.warc_records import GZIP_MAGIC, DamagedArchive, Record, encode_record, records_starting_in
 from tests.llm.support import ODD_ROWS, bag, documents, prose
 
 
@@ -52,6 +52,27 @@ def test_no_pages_give_no_records(spark, tmp_path):
     assert read_archives(spark, str(tmp_path / "none")).collect() == []
 
 
+def test_a_crawl_is_read_from_all_its_subfolders(spark, tmp_path):
+    for number, folder in enumerate([tmp_path, tmp_path / "segments" / "1", tmp_path / "segments" / "2"]):
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / "crawl.warc.gz").write_bytes(record(number, b"text"))
+    assert bag(read_archives(spark, str(tmp_path)), "record_id") == Counter([("0",), ("1",), ("2",)])
+
+
+@pytest.mark.parametrize(
+    ("body", "payload"),
+    [
+        (b"3\r\n<p>\r\nB;note=x\r\na\r\n0\r\nb</p>\r\n0\r\nExpires: 0\r\n\r\n", b"<p>a\r\n0\r\nb</p>"),
+        (b"0\r\n\r\n", b""),
+        (b"<p>joined by the crawler</p>", b"<p>joined by the crawler</p>"),
+        (b"f" * 40 + b"\r\nshort", b"f" * 40 + b"\r\nshort"),
+    ],
+)
+def test_a_page_sent_in_chunks_comes_back_whole(body, payload):
+    block = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n" + body
+    assert Record(0, 0, {"content-type": "application/http"}, block).payload() == payload
+
+
 def test_each_record_has_one_owner_wherever_the_cuts_fall():
     blocks = [prose(seed, seed * 3).encode() for seed in range(12)]
     archive = b"".join(record(*numbered) for numbered in enumerate(blocks))
