@@ -23,6 +23,7 @@ from footfall.llm.arrays import Ragged, Words, ngrams, ranges, running_total
 from footfall.llm.corpus import text_key
 from footfall.llm.tasks import text_expression
 from footfall.operators.frames import stack
+from footfall.operators.joins import Lookup, look_up
 from footfall.scratch import materialize
 
 _MATCHES = "array<struct<containment: double, item_id: bigint>>"
@@ -68,7 +69,7 @@ def flag_contamination(docs: DataFrame, items: DataFrame, rule: Containment = Co
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: Containment = Containment()) -> DataFrame:
     """The rows that ``flag_contamination`` does not flag, with all their columns."""
-    matched = _with_matches(docs.select("text", F.struct("*").alias("document")), items, rule)
+    matched = _with_matches(docs.select("doc_id", "text", F.struct("*").alias("document")), items, rule)
     return matched.where(F.size("matches") == 0).select("document.*")
 
 
@@ -89,7 +90,7 @@ def _with_matches(rows: DataFrame, items: DataFrame, rule: Containment) -> DataF
         matched = searched(0)
     else:
         hits = stack(map(hits_of, range(blocks))).groupBy("key").agg(F.collect_set("match").alias("matches"))
-        matched = rows.withColumn("key", text_key()).join(materialize(hits), "key", "left")
+        matched = look_up(rows.withColumn("key", text_key()), Lookup(materialize(hits), ["key"]), spread_by=["doc_id"])
     return matched.withColumn("matches", F.expr("sort_array(array_distinct(coalesce(matches, array())), false)"))
 
 

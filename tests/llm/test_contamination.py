@@ -49,6 +49,13 @@ def test_clean_rows_keep_their_columns_without_a_join(spark):
     assert "Join" not in plan_of(kept)
 
 
+def test_a_mass_of_copies_is_scattered_before_it_meets_the_hits_of_several_blocks(large):
+    rows = [*((number, ITEMS[2][1]) for number in range(300)), (300, prose(99, 40))]
+    kept = drop_contaminated(documents(large, rows), items_of(large, ITEMS), Containment(block_bytes=2000))
+    assert bag(kept, "doc_id") == Counter([(300,)])
+    assert "_salt" in plan_of(kept)
+
+
 def test_empty_tables(spark):
     assert flag_contamination(documents(spark, [(1, "text")]), items_of(spark, [])).collect() == [(1, False, [])]
     assert flag_contamination(documents(spark, []), items_of(spark, ITEMS)).collect() == []
