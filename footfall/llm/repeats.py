@@ -27,6 +27,7 @@ from footfall.llm.arrays import Ragged, ranges, running_total, text_slices
 from footfall.llm.corpus import row_key, text_or_empty
 from footfall.llm.segments import segments_of
 from footfall.operators.frames import stack
+from footfall.operators.joins import salted_join
 from footfall.operators.skew import find_hot_keys
 from footfall.scratch import materialize, materialized
 
@@ -71,8 +72,9 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
 
     # A segment has fewer windows than a window has bytes, so its first and last repeated ones cover all between.
     span = F.expr(f"named_struct('start', start + first_window, 'end', last_start + last_window + {window})")
-    spans = occurrences.join(repeated, "digest").select("row", span.alias("span")).union(_copied_texts(texts))
-    return spans.groupBy("row").agg(F.collect_set("span").alias("spans"))
+    (common,) = find_hot_keys(occurrences, ["digest"])
+    spans = salted_join(occurrences, repeated, common, ["row", "start"], "inner").select("row", span.alias("span"))
+    return spans.union(_copied_texts(texts)).groupBy("row").agg(F.collect_set("span").alias("spans"))
 
 
 def _copied_texts(texts: DataFrame) -> DataFrame:
