@@ -5,10 +5,10 @@ each text to one child per coordinate, named by the text's token there, so a sim
 on at least one path. Small nodes are compared exhaustively, first by their tokens and then on the full sets, and
 independent trees make a miss as rare as wanted.
 
-A large node of near copies would hardly shrink that way, since most members hold the same token everywhere. So the
-path of the node's most common tokens is walked in one step: each text branches off at the first coordinate where it
-differs from them. Texts close to that path are also compared with the member closest to it, which is the best
-partner for any text that shares its differences with no other. Work per text stays bounded however many copies it has.
+A large node of near copies would hardly shrink that way, since most members hold the same token everywhere. Such a
+node, and any that is still large at the full depth, is a crowd and is settled exactly. Comparing its members with the
+most typical one connects most of them cheaply; a prefix-filter join on the full sets then finds every link that remains
+between texts which are not connected yet.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ from footfall.llm import minhash
 from footfall.llm.arrays import SLICE_BYTES, Ragged, cuts_by_size, text_slices
 from footfall.llm.corpus import ids_and_texts, row_key, text_key
 from footfall.llm.minhash import CHECKSUMS, COORDINATES
+from footfall.llm.prefix_filter import groups_across_clusters
 from footfall.llm.tasks import mapped_table
 from footfall.operators.components import connected_components
 from footfall.operators.frames import stack
@@ -35,7 +36,7 @@ from footfall.operators.joins import Lookup, look_up, narrow_to_batch
 from footfall.operators.ranking import top_per_group
 from footfall.scratch import materialize, materialized
 
-# About this many members of a large node vote on its most common tokens. That steers the split, not who takes part.
+# About this many members of a large node vote on its most common tokens. That steers the work, not who takes part.
 _VOTERS = 64
 
 _SKETCHES = "doc_id long, row binary, key binary, bytes long, n_shingles long, tokens array<int>, low_bytes binary"
@@ -46,7 +47,8 @@ class ChosenPaths:
     """What counts as similar, and how hard to look.
 
     ``recall`` is the chance of finding a pair right at the threshold that is ``depth`` levels away from a small
-    node. A node is small with up to ``node_texts`` texts of ``node_bytes`` together; larger ones branch further.
+    node. A node is small with up to ``node_texts`` texts of ``node_bytes`` together; larger ones branch further, for
+    ``depth`` levels at most, or are joined exactly.
     """
 
     threshold: float = 0.8
@@ -100,9 +102,8 @@ def _groups(docs: DataFrame, paths: ChosenPaths) -> DataFrame:
     by_id = [F.asc_nulls_last("doc_id")]
     sketches = materialize(top_per_group(rows.where("n_shingles > 0"), ["key"], by_id, limit=1).drop("place"))
 
-    links = _confirm(_candidate_groups(sketches, paths), texts, paths)
     classes = materialize(
-        sketches.join(connected_components(links).toDF("key", "component"), "key", "left").selectExpr(
+        sketches.join(_components(sketches, texts, paths), "key", "left").selectExpr(
             "key", "coalesce(component, key) AS component", "struct(doc_id IS NULL AS no_id, doc_id, row) AS name"
         )
     )
@@ -118,12 +119,35 @@ def _groups(docs: DataFrame, paths: ChosenPaths) -> DataFrame:
     )
 
 
+def _components(sketches: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataFrame:
+    """``key`` and ``component`` for every text that is linked to another."""
+    candidates = _candidates(sketches, paths)
+    links = _confirm(candidates.where("home IS NULL").select("group", "key"), texts, paths)
+    known = connected_components(links).toDF("key", "component")
+    crowded = candidates.where("home IS NOT NULL").select("key", "home", "bytes")
+    if crowded.isEmpty():
+        return known
+
+    # Two blocks together are about as large as a small node may be.
+    room = 2 * F.greatest(F.col("bytes") / paths.node_bytes, F.lit(1 / paths.node_texts))
+    cluster = F.xxhash64(F.coalesce("component", "key"))
+    members = crowded.join(known, "key", "left").select("key", "home", cluster.alias("cluster"), room.alias("room"))
+    texts = _texts_of(crowded, texts)
+    remaining = groups_across_clusters(materialize(members), texts, paths.threshold, paths.shingle_words)
+    if remaining.isEmpty():
+        return known
+    return connected_components(_confirm(remaining, texts, paths).union(known)).toDF("key", "component")
+
+
 @materialized
-def _candidate_groups(sketches: DataFrame, paths: ChosenPaths) -> DataFrame:
-    """``group`` and ``key`` for bounded groups of texts whose full sets are to be compared with each other."""
+def _candidates(sketches: DataFrame, paths: ChosenPaths) -> DataFrame:
+    """``group`` and ``key`` for bounded groups of texts whose full sets are to be compared with each other.
+
+    Each text that is in a crowd has one more row, without a group: its ``bytes``, and its largest crowd as ``home``.
+    """
     roots = sketches.withColumn("node", F.explode(F.sequence(F.lit(1), F.lit(paths.trees))))
-    members, groups = _children(_with_coordinates(roots, paths)), []
-    while True:
+    members, groups, crowds = _children(_with_coordinates(roots, paths)), [], []
+    for level in count(1):
         nodes = members.groupBy("node").agg(F.count("*").alias("texts"), F.sum("bytes").alias("bytes"))
         is_small = f"texts = 2 OR (texts <= {paths.node_texts} AND bytes <= {paths.node_bytes}) AS is_small"
         nodes = materialize(nodes.where("texts > 1").selectExpr("node", "texts", is_small))
@@ -133,13 +157,19 @@ def _candidate_groups(sketches: DataFrame, paths: ChosenPaths) -> DataFrame:
             break
 
         large = materialize(_with_differences(members.where("NOT is_small").join(sketches.drop("bytes"), "key")))
-        groups.append(_pairs_with_centre(large, paths))
-        branches_off = F.expr("coalesce(get(filter(differs, at -> at >= coordinate), 0), differs[0])")
-        leaving = _with_coordinates(large.where("size(differs) > 0"), paths)
-        members = materialize(_children(leaving.withColumn("coordinate", branches_off)))
+        large = _with_centres(large, is_last_level=level >= paths.depth)
+        crowds.append(materialize(large.where("is_crowd").drop("tokens")))
+        groups.append(_pairs_with_centre(crowds[-1], paths))
+        members = materialize(_children(_with_coordinates(large.where("NOT is_crowd"), paths)))
+        if members.isEmpty():
+            break
 
     group = F.unhex(F.md5(F.expr("array_join(transform(keys, key -> hex(key)), '')")))
-    return stack(groups).distinct().select(group.alias("group"), "keys").selectExpr("group", "explode(keys) AS key")
+    found = stack(groups).distinct().select(group.alias("group"), "keys").selectExpr("group", "explode(keys) AS key")
+    if not crowds:
+        return found.selectExpr("*", "bigint(NULL) AS bytes", "bigint(NULL) AS home")
+    homes = stack(crowds).groupBy("key", "bytes").agg(F.max(F.struct("texts", "node"))["node"].alias("home"))
+    return found.unionByName(homes, allowMissingColumns=True)
 
 
 def _with_coordinates(members: DataFrame, paths: ChosenPaths) -> DataFrame:
@@ -154,7 +184,7 @@ def _children(members: DataFrame) -> DataFrame:
 
 
 def _with_differences(members: DataFrame) -> DataFrame:
-    """The members of large nodes, each with the coordinates where it ``differs`` from its node's most common tokens.
+    """The members of large nodes, each with its ``distance``: how many tokens differ from its node's most common.
 
     ``flaws`` also counts the differing checksums, so it is 0 only for the very text that the others are edits of.
     """
@@ -170,22 +200,24 @@ def _with_differences(members: DataFrame) -> DataFrame:
     return (
         look_up(members, Lookup(materialize(common), ["node"]), spread_by=["key"])
         .withColumn("differs", F.expr("filter(sequence(0, size(tokens) - 1), at -> NOT tokens[at] <=> common[at])"))
-        .withColumns({"flaws": F.size("differs"), "differs": F.filter("differs", lambda at: at < COORDINATES)})
-        .drop("texts", "common")
+        .withColumns({"flaws": F.size("differs"), "distance": F.size(F.filter("differs", lambda at: at < COORDINATES))})
+        .drop("differs", "common")
     )
 
 
+def _with_centres(members: DataFrame, is_last_level: bool) -> DataFrame:
+    """Add each large node's most typical member as ``centre``, and whether the node ``is_crowd`` or branches on."""
+    centre = F.min(F.struct("flaws", F.hash("node", "key").alias("lot"), "distance", "key"))
+    is_crowd = F.lit(is_last_level) | (F.avg("distance") < COORDINATES / 2)
+    nodes = members.groupBy("node").agg(centre.alias("centre"), is_crowd.alias("is_crowd"))
+    return look_up(members, Lookup(materialize(nodes), ["node"]), spread_by=["key"])
+
+
 def _pairs_with_centre(members: DataFrame, paths: ChosenPaths) -> DataFrame:
-    """Each large node's most typical member, paired with every other that may agree with it often enough."""
-    members = members.selectExpr("node", "key", "flaws", "size(differs) AS distance", "hash(node, key) AS lot")
+    """Each crowd's most typical member, paired with every other that may agree with it often enough."""
     slack = COORDINATES - paths.agreement
-    centres = members.groupBy("node").agg(F.min(F.struct("flaws", "lot", "distance", "key")).alias("centre"))
-    centres = Lookup(materialize(centres.where(f"centre.distance <= {slack}")), ["node"])
-    return (
-        look_up(members, centres, spread_by=["key"])
-        .where(f"distance <= centre.distance + {slack} AND key != centre.key")
-        .selectExpr("sort_array(array(key, centre.key)) AS keys")
-    )
+    near = members.where(f"centre.distance <= {slack} AND distance <= centre.distance + {slack} AND key != centre.key")
+    return near.selectExpr("sort_array(array(key, centre.key)) AS keys")
 
 
 def _compare_tokens(members: DataFrame, paths: ChosenPaths) -> DataFrame:
@@ -211,17 +243,21 @@ def _compare_tokens(members: DataFrame, paths: ChosenPaths) -> DataFrame:
 
 def _confirm(candidates: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataFrame:
     """Edges ``(a, b)`` that span the texts which exact similarity connects within each candidate group."""
-    wanted = materialize(candidates.select("key").distinct())
-    needed = narrow_to_batch(texts.select("key", "text"), wanted, ["key"])
-    needed = top_per_group(needed, ["key"], ["key"], limit=1).join(wanted, "key", "left_semi").drop("place")
     groups = (
-        look_up(candidates, Lookup(materialize(needed), ["key"]), spread_by=["group"])
+        look_up(candidates, Lookup(_texts_of(candidates, texts), ["key"]), spread_by=["group"])
         .groupBy("group")
         .agg(F.collect_list(F.struct("key", "text")).alias("members"), F.sum(F.octet_length("text")).alias("bytes"))
     )
     return mapped_table(groups, partial(_compare_sets, paths), "a binary, b binary")
 
 
+def _texts_of(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """``key`` and ``text``, once for each key among the rows."""
+    wanted = materialize(rows.select("key").distinct())
+    needed = narrow_to_batch(texts.select("key", "text"), wanted, ["key"])
+    return materialize(top_per_group(needed, ["key"], ["key"], limit=1).join(wanted, "key", "left_semi").drop("place"))
+
+
 def _uniform(*columns: str) -> Column:
     """A number in [0, 1) that looks random and is the same on every attempt."""
     return F.pmod(F.xxhash64(*columns), F.lit(2**48)) / 2**48

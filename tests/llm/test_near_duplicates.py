@@ -1,8 +1,10 @@
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
+from footfall.llm import minhash
 from footfall.llm.near_duplicates import ChosenPaths, drop_near_duplicates, near_duplicate_groups
 from tests.llm.support import ODD_ROWS, bag, documents, edited, prose
 
@@ -47,6 +49,30 @@ def test_a_group_far_larger_than_a_node_is_found_through_its_original(large):
     assert bag(near_duplicate_groups(documents(large, rows), paths)) == Counter(brute_force(rows, 85, 3))
 
 
+@pytest.mark.parametrize("limit", [{"node_texts": 24}, {"node_bytes": 20_000}], ids=["texts", "bytes"])
+def test_chains_in_a_large_node_are_found_though_no_token_shows_their_common_edit(spark, limit):
+    # Each far text is similar to its near one alone, and the near ones have all the tokens of the original.
+    original = prose(1, 102)
+    near = [f"{original} near{number} copy{number}" for number in range(300)]
+    tokens = minhash.minwise_tokens(minhash.shingle_sets(pa.array([original, *near]), 3))
+    hidden = [text for text, own in zip(near, tokens[1:]) if (own == tokens[0]).all()]
+    far = [text + "".join(f" far{number}x{place}" for place in range(17)) for number, text in enumerate(hidden)]
+    too_far = original + "".join(f" stray{place}" for place in range(18))
+    rows = list(enumerate([original, *near, *far, too_far]))
+    expected = Counter(brute_force(rows, 85, 3))
+    assert len(far) > 10 and sum(kept for *_, kept in expected) == 2
+    paths = ChosenPaths(threshold=0.85, shingle_words=3, **limit)
+    assert bag(near_duplicate_groups(documents(spark, rows), paths)) == expected
+
+
+def test_a_node_that_is_still_large_at_the_full_depth_loses_no_link(spark):
+    # Neighbours share 34 of 40 shingles, which is exactly the threshold, and no text is typical of the others.
+    words = [f"w{number}" for number in range(300)]
+    rows = [(start, " ".join(words[start : start + 39])) for start in range(0, 240, 3) if start != 120]
+    paths = ChosenPaths(threshold=0.85, shingle_words=3, depth=2, node_texts=2)
+    assert bag(near_duplicate_groups(documents(spark, rows), paths)) == Counter(brute_force(rows, 85, 3))
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     rows = [*ODD_ROWS, (2, prose(1, 200)), (1, edited(prose(1, 200), 0, 2)), (None, prose(1, 200))]
     docs = documents(spark, rows)
