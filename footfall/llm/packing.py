@@ -35,6 +35,9 @@ _MIN_ROOM = 512
 
 _TOKENS_AT_ONCE = 2**18
 
+# Once this share of a shard's documents holds a term, adding a weight for every document beats following its postings.
+_COMMON_SHARE = 1 / 8
+
 _PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
@@ -51,13 +54,12 @@ def pack_by_retrieval(
     end_id: int,
     window: int = 2048,
     shard_tokens: int = 2**21,
-    query_terms: int = 32,
 ) -> DataFrame:
     """Cut the documents into pieces and place each in a sequence of at most ``window`` tokens.
 
     A document is its token ids followed by ``end_id``. Each piece has ``doc_id``, ``start`` within the document,
     ``length``, ``ids`` as little-endian unsigned 32-bit numbers, ``doc_tokens``, ``sequence_id`` and ``offset``
-    within the sequence. Every id is in exactly one piece. A seed searches with its ``query_terms`` weightiest terms,
+    within the sequence. Every id is in exactly one piece. A seed searches with all of its distinct terms,
     and a task holds about ``shard_tokens`` tokens at a time.
 
     A null or empty text is just ``end_id``, and a long one spans many sequences. Equal scores go to the smaller id.
@@ -72,7 +74,7 @@ def pack_by_retrieval(
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
         ids = Ragged.from_arrow(shard["ids"].combine_chunks(), kind)
-        order = _fill_windows(_Index(ids, statistics, query_terms), ids.sizes.tolist(), window)
+        order = _fill_windows(_Index(ids, statistics), ids.sizes.tolist(), window)
         in_order = Ragged.from_arrow(shard["ids"].take(order).combine_chunks(), kind)
         return _cut_pieces(shard["doc_id"].take(order), in_order, window, shard["shard"][0].as_py() << 32)
 
@@ -144,27 +146,36 @@ def _with_shards(encoded: DataFrame, shard_tokens: int) -> DataFrame:
 
 
 class _Index:
-    """An inverted index of one shard: for each term, the documents that hold it and their BM25 weights."""
+    """An inverted index of one shard: for each term, the documents that hold it and their BM25 weights.
+
+    A common term also has a row with a weight for every document, 0 for those that lack it.
+    """
 
-    def __init__(self, ids: Ragged, statistics: _Statistics, query_terms: int) -> None:
-        self._query_terms = query_terms
+    def __init__(self, ids: Ragged, statistics: _Statistics) -> None:
         self._terms, counts = ids.counted()
         documents, terms = self._terms.row_numbers(), self._terms.values
         damping = _K1 * (1 - _B + _B * ids.sizes / statistics.mean_length)
         weights = statistics.inverse_frequency[terms] * counts * (_K1 + 1) / (counts + damping[documents])
-        self._weights = Ragged(weights, self._terms.offsets)
 
         by_term = np.argsort(terms, kind="stable")
         self._postings = Ragged.with_sizes(documents[by_term], np.bincount(terms))
         self._posting_weights = weights[by_term]
 
+        self._is_common = self._postings.sizes >= _COMMON_SHARE * len(ids)
+        common, held = np.flatnonzero(self._is_common), self._is_common[terms]
+        rows = np.zeros((len(common), len(ids)))
+        rows[running_total(self._is_common)[terms[held]], documents[held]] = weights[held]
+        self._rows = dict(zip(common.tolist(), rows))
+
     def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every document of the shard for the seed's weightiest terms."""
+        """The BM25 score of every document of the shard for all of the seed's distinct terms."""
         query = self._terms[seed]
-        if len(query) > self._query_terms:
-            query = query[np.argpartition(self._weights[seed], -self._query_terms)[-self._query_terms :]]
-        found = ranges(self._postings.offsets[query], self._postings.sizes[query])
-        return np.bincount(self._postings.values[found], self._posting_weights[found], len(self._terms))
+        common, rare = query[self._is_common[query]], query[~self._is_common[query]]
+        scores = np.zeros(len(self._terms))
+        for term in common.tolist():
+            scores += self._rows[term]
+        found = ranges(self._postings.offsets[rare], self._postings.sizes[rare])
+        return scores + np.bincount(self._postings.values[found], self._posting_weights[found], len(scores))
 
 
 def _fill_windows(index: _Index, lengths: list[int], window: int) -> np.ndarray:

@@ -1,3 +1,4 @@
+import math
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -54,6 +55,23 @@ def test_documents_on_one_subject_follow_each_other_however_the_input_is_spread(
     assert bag(pack_by_retrieval(docs.coalesce(1), vocabulary, end_id=1, window=7)) == bag(packed)
 
 
+def test_neighbours_are_ranked_by_bm25_over_all_terms_of_the_seed(spark, vocabulary):
+    texts = [prose(0, 400), *(prose(seed, 5 + seed) for seed in range(1, 80))]
+    counts = [Counter([*ids_of(vocabulary, text), 1]) for text in texts]
+    holders = Counter(term for own in counts for term in own)
+    rarity = {term: math.log1p((len(texts) - held + 0.5) / (held + 0.5)) for term, held in holders.items()}
+    mean_length = sum(own.total() for own in counts) / len(texts)
+
+    def score(number):
+        own = counts[number]
+        damping = 1.2 * (0.25 + 0.75 * own.total() / mean_length)
+        return sum(rarity[term] * own[term] * 2.2 / (own[term] + damping) for term in counts[0])
+
+    packed = pack_by_retrieval(documents(spark, enumerate(texts)), vocabulary, end_id=1, window=2**20)
+    order = [piece.doc_id for piece in packed.orderBy("offset").collect()]
+    assert order == [0, *sorted(range(1, len(texts)), key=score, reverse=True)]
+
+
 def test_a_mass_of_identical_rows_is_spread_over_shards(large, vocabulary):
     packed = pack_by_retrieval(documents(large, [(None, "same")] * 400), vocabulary, end_id=1, shard_tokens=20_000)
     rows_per_shard = Counter(piece.sequence_id >> 32 for piece in packed.collect())
