@@ -3,6 +3,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from footfall.functions.agents import AgentRule
+from footfall.operators.joins import narrow_to_batch
 from footfall.plans.exports.compaction import compact_facts
 from footfall.plans.exports.flat import facts_with_labels
 from footfall.plans.loading import dimensions
@@ -13,7 +14,7 @@ from footfall.plans.loading.star import StarLoader
 from footfall.plans.quality.audits import check_derived_columns
 from footfall.plans.quality.constraints import ConstraintError, validate_star
 from footfall.schemas import DIM_PRODUCT, EVENTS, FACT, MESSAGES, STAR
-from footfall.sources.key_ranges import KeyRanges
+from footfall.session import with_settings
 from footfall.sources.warehouse import Dataset, Warehouse
 from tests.support import assert_same_rows, at, frame, message, rows_of, run_sql, table, write_tables
 
@@ -87,7 +88,7 @@ def test_an_id_is_stored_once_and_events_without_one_are_kept_aside(spark, tmp_p
     assert rows_of(loader.warehouse.read()["rejected_events"].select("msg_offset", "resolution")) == [(2, "1x1")]
 
 
-def test_a_batch_opens_only_the_files_that_can_hold_its_ids_and_still_knows_the_oldest(large, tmp_path):
+def test_a_batch_reads_only_the_files_that_can_hold_its_ids_and_still_knows_the_oldest(large, tmp_path):
     loader = StarLoader(Warehouse(large, tmp_path / "with space"), RULES)
     facts = loader.warehouse.table(FACT)
     for month in range(1, 5):
@@ -95,7 +96,11 @@ def test_a_batch_opens_only_the_files_that_can_hold_its_ids_and_still_knows_the_
 
     def ids_read_for(*ids):
         batch = frame(large, "view_id string", [(value,) for value in ids])
-        return KeyRanges(facts, "view_id").keys_near(facts.snapshot(), batch).count()
+        with with_settings(large, {"spark.sql.adaptive.enabled": "false"}):
+            stored = narrow_to_batch(facts.read().select("view_id"), batch, ["view_id"])
+            stored.collect()
+        scan = stored._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
 
     assert [ids_read_for("2505-0"), ids_read_for("2505-0", "2501-3"), ids_read_for()] == [0, 5, 0]
     events = table(large, EVENTS, [at(1, id="2501-3"), at(2, id="2501-35"), at(3, id="2505-0")])
@@ -104,6 +109,17 @@ def test_a_batch_opens_only_the_files_that_can_hold_its_ids_and_still_knows_the_
     assert loader.load_events(events)[FACT.name] == 0
 
 
+def test_a_redelivery_is_recognised_among_many_files_without_a_table_beside_the_star(large, tmp_path):
+    loader = StarLoader(Warehouse(large, tmp_path), RULES)
+    facts = loader.warehouse.table(FACT)
+    with with_settings(large, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        facts.append(table(large, FACT, [{"view_id": f"{n:04}"} for n in range(210)]))
+    assert len(facts.read().inputFiles()) >= 210
+    events = table(large, EVENTS, [at(1, id="0000"), at(2, id="0209"), at(3, id="0210")])
+    assert loader.load_events(events)[FACT.name] == 1
+    assert {path.name for path in tmp_path.iterdir()} == {spec.name for spec in STAR}
+
+
 def test_many_new_members_get_the_same_keys_from_a_distributed_sort(spark, awkward, monkeypatch):
     in_one_task = rows_of(dimensions.assign_surrogate_keys(spark, awkward))
     monkeypatch.setattr(dimensions, "_MEMBERS_PER_TASK", 1)

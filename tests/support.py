@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from footfall.operators.skew import MIN_ROWS_SETTING
 from footfall.schemas import AGENT_RULES, EVENTS, MESSAGES, STAGED_FACTS, STAR, TableSpec, ddl
-from footfall.sources.key_ranges import MIN_FILES_SETTING
 
 INPUT_TABLES = (*STAR, MESSAGES, EVENTS, STAGED_FACTS, AGENT_RULES)
 START = datetime(2025, 3, 20)
@@ -38,7 +37,6 @@ def as_if_large(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set(MIN_ROWS_SETTING, "10")
-    session.conf.set(MIN_FILES_SETTING, "0")
     return session
 
 
