@@ -121,6 +121,19 @@ def test_mirroring_sends_only_new_rows_and_never_changes_stored_ones(spark, data
     assert database.execute("SELECT * FROM dim_product ORDER BY 1") == [(3, "new"), (9, "held")]
 
 
+def test_a_comparison_pairs_rows_by_key_and_sees_every_kind_of_difference(spark, database, tmp_path):
+    facts = [{"view_id": name, "current_url": "", "ingested_at": START} for name in "abcde"]
+    star = Dataset(spark, write_tables(tmp_path / "data", fact_product_view=[*facts, facts[0], facts[-1]]))
+    export_star(star, database)
+    changes = ["current_url = NULL, referrer_url = ''", "current_url = ' '", "time_stamp = 0", "view_id = 'D'"]
+    for name, change in zip("abcd", changes):
+        database.execute(f"UPDATE {FACT.name} SET {change} WHERE view_id = ?", [name])
+
+    compared = compare_with_database(star, database)
+    assert "to_json" not in compared._jdf.queryExecution().analyzed().toString()
+    assert rows_of(compared) == sorted((spec.name, *((5, 5) if spec is FACT else (0, 0))) for spec in STAR)
+
+
 def test_a_database_refuses_a_key_that_means_something_else_and_a_fact_that_points_nowhere(spark, database, tmp_path):
     def export(name, **tables):
         export_star(Dataset(spark, write_tables(tmp_path / name, **tables)), database)
