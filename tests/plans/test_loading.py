@@ -6,7 +6,7 @@ from footfall.functions.agents import AgentRule
 from footfall.operators.joins import narrow_to_batch
 from footfall.plans.exports.compaction import compact_facts
 from footfall.plans.exports.flat import facts_with_labels
-from footfall.plans.loading import dimensions
+from footfall.plans.loading import dimensions, star
 from footfall.plans.loading.dimensions import merge_dim_location
 from footfall.plans.loading.facts import merge_fact
 from footfall.plans.loading.facts_sql import MERGED_FACTS_WITHOUT_LOAD_TIME_SQL
@@ -120,6 +120,20 @@ def test_a_redelivery_is_recognised_among_many_files_without_a_table_beside_the_
     assert {path.name for path in tmp_path.iterdir()} == {spec.name for spec in STAR}
 
 
+def test_a_replayed_backfill_writes_nothing_and_one_new_id_in_it_is_still_found(large, tmp_path, monkeypatch):
+    monkeypatch.setattr(star, "_BACKFILL_EVENTS", 5, raising=False)
+    loader = StarLoader(Warehouse(large, tmp_path), RULES)
+    facts = loader.warehouse.table(FACT)
+    before = facts.append(table(large, FACT, [{"view_id": f"v{n}"} for n in range(30)]))
+    replayed = [at(n, id=f"v{n % 20}", collection="again") for n in range(25)]
+
+    assert loader.load_events(table(large, EVENTS, replayed))[FACT.name] == 0
+    assert facts.snapshot() == before
+    new = [at(31, id="V1", collection="second"), at(30, id="V1", collection="first")]
+    assert loader.load_events(table(large, EVENTS, replayed + new))[FACT.name] == 1
+    assert rows_of(facts.read().select("view_id", "collection").dropna()) == [("V1", "first")]
+
+
 def test_many_new_members_get_the_same_keys_from_a_distributed_sort(spark, awkward, monkeypatch):
     in_one_task = rows_of(dimensions.assign_surrogate_keys(spark, awkward))
     monkeypatch.setattr(dimensions, "_MEMBERS_PER_TASK", 1)
